@@ -1,0 +1,116 @@
+"""Strict reading of the top-level fields of JSON objects.
+
+A field is first reduced to a *token*: for a string, its content behind `STRING_MARK`; for
+anything else, its JSON text. Tokens keep `25`, `25.0` and `"25"` apart, so a field of the wrong
+kind becomes null alone, and of a repeated field the last one decides.
+"""
+
+import math
+from collections.abc import Sequence
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+STRING_MARK = "'"
+
+# Pieces of the JSON grammar. Possessive quantifiers keep long values off the regex stack.
+INTEGER = r"-?(?:0|[1-9]\d*+)"
+NUMBER = INTEGER + r"(?:\.\d++)?(?:[eE][+-]?\d++)?"
+UNESCAPED_TEXT = r'[^"\\\x00-\x1f\x{fffd}]*+'
+_STRING_BODY = r'[^"\\]*+(?:\\.[^"\\]*+)*+'
+
+_STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "corrupt",
+}
+
+
+def named_tokens(text: Column, names: Sequence[str]) -> Column:
+    """A struct of the tokens of `names`; null unless `text` is exactly one JSON object."""
+    marked = ", ".join(f"`{STRING_MARK}{name}` STRING" for name in names)
+    plain = ", ".join(f"`{name}` STRING" for name in names)
+    return _parse(text, f"STRUCT<{marked}, _stop STRING>").cast(f"STRUCT<{plain}, _stop STRING>")
+
+
+def all_tokens(text: Column) -> Column:
+    """An array of (name, token), one per field name; null unless `text` is one JSON object."""
+
+    def keep_last(kept: Column, entry: Column) -> Column:
+        name = as_string(entry["key"])
+        field = F.struct(name.alias("name"), entry["value"].alias("token"))
+        return F.array_append(F.filter(kept, lambda other: other["name"] != name), field)
+
+    none = F.array().cast("ARRAY<STRUCT<name STRING, token STRING>>")
+    return F.aggregate(F.map_entries(_parse(text, "MAP<STRING, STRING>")), none, keep_last)
+
+
+def _parse(text: Column, object_type: str) -> Column:
+    """Parse `text` with every string marked, field names included.
+
+    `from_json` ignores whatever follows the first value. The text is therefore parsed as the
+    first of two array elements. The second has an unmarked field, which no text can forge.
+    """
+    marked = F.regexp_replace(
+        F.try_validate_utf8(text), f'"({_STRING_BODY}"?)', f'"{STRING_MARK}$1'
+    )
+    wrapped = F.concat(F.lit('{"items":['), marked, F.lit(',{"_stop":1}]}'))
+    parsed = F.from_json(wrapped, f"items ARRAY<{object_type}>, corrupt STRING", _STRICT)
+
+    def first_item(document: Column) -> Column:
+        items = document["items"]
+        complete = document["corrupt"].isNull() & F.get(items, 1)["_stop"].isNotNull()
+        return F.when(complete, F.get(items, 0))
+
+    # Bound to a lambda variable, the document is parsed once however often it is looked at.
+    return F.get(F.transform(F.array(parsed), first_item), 0)
+
+
+def skeleton(text: Column) -> Column:
+    """`text` with string values emptied and numbers shortened.
+
+    Validity, field names and kinds are untouched, and most payloads share their skeleton.
+    """
+    name = rf'("{_STRING_BODY}"\s*+:)'
+    plain_value = f'("){UNESCAPED_TEXT}(")'
+    other_string = f'("{_STRING_BODY}"?)'
+    digits = r"([1-9])\d++"
+    return F.regexp_replace(text, f"{name}|{plain_value}|{other_string}|{digits}", "$1$2$3$4$5")
+
+
+def is_integer(token: Column) -> Column:
+    return token.rlike(rf"\A{INTEGER}\z")
+
+
+def as_string(token: Column) -> Column:
+    """The content of a JSON string; null for other kinds."""
+    return F.when(token.startswith(STRING_MARK), F.substr(token, F.lit(2)))
+
+
+def as_text(token: Column) -> Column:
+    """The content of a JSON string, or the JSON text of any other kind."""
+    return F.coalesce(as_string(token), token)
+
+
+def as_int(token: Column) -> Column:
+    """A JSON integer that fits 32 bits; null for anything else."""
+    return F.when(is_integer(token), token.try_cast("int"))
+
+
+def as_double(token: Column) -> Column:
+    """A JSON number that a double can hold; null for anything else."""
+    number = token.try_cast("double")
+    return F.when(token.rlike(rf"\A{NUMBER}\z") & (F.abs(number) < math.inf), number)
+
+
+def kind_of(token: Column) -> Column:
+    """One of integer, fraction, string, boolean, null, array and object."""
+    return (
+        F.when(token.isNull(), "null")
+        .when(token.startswith(STRING_MARK), "string")
+        .when(is_integer(token), "integer")
+        .when(token.isin("true", "false"), "boolean")
+        .when(token.startswith("["), "array")
+        .when(token.startswith("{"), "object")
+        .otherwise("fraction")
+    )
