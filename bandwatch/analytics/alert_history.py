@@ -12,21 +12,21 @@ from bandwatch.operators.register import building_means
 from bandwatch.operators.rules import match_codes
 from bandwatch.operators.windows import assign_windows, window_means, window_totals
 from bandwatch.schemas import TEMPERATURE
-from bandwatch.sources.versioned_table import VersionedTable
+from bandwatch.sources.files import replace_dates
 from bandwatch.workspace import materialize
 
 
-def backfill(readings: DataFrame, rules: DataFrame, path: str) -> VersionedTable:
-    """Raise the alerts of `readings` into the table at `path`, partitioned by `alert_date`.
+def backfill(readings: DataFrame, rules: DataFrame, path: str) -> DataFrame:
+    """Raise the alerts of `readings` into the Parquet table at `path`, and return the table.
 
-    Every date on which a window starts is replaced, even if it no longer has an alert. Other
-    dates stay as they are.
+    Every `alert_date` on which a window starts is replaced, even if it no longer has an alert.
+    Other dates stay as they are.
     """
-    table = VersionedTable(readings.sparkSession, path, partition_by="alert_date")
     dated = window_means(readings).withColumn("alert_date", utc_date("win_start"))
     means = materialize(dated, "means")
-    table.replace(raise_alerts(means, rules, by=["alert_date"]), covering=means)
-    return table
+    alerts = raise_alerts(means, rules, by=["alert_date"])
+    replace_dates(alerts, path, "alert_date", covering=means)
+    return readings.sparkSession.read.schema(alerts.schema).parquet(path).select(*alerts.columns)
 
 
 def sensor_alerts(readings: DataFrame, rules: DataFrame) -> DataFrame:

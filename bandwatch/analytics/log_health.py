@@ -3,14 +3,13 @@
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bandwatch.functions import json_tokens as tokens
 from bandwatch.functions.times import HOUR, period_number, plus_seconds, seconds_between, utc_date
-from bandwatch.operators import payloads
 from bandwatch.operators.ordered import with_max_before
-from bandwatch.operators.payloads import Field, FieldType
+from bandwatch.operators.payloads import Field
 from bandwatch.operators.quantiles import exact_median
 from bandwatch.operators.windows import ALERT_WINDOWS, assign_windows
 from bandwatch.operators.wire import decode_readings
@@ -22,15 +21,13 @@ CANDIDATE_DELAYS = (0, 10, 30, 60, 300, 3600)
 _OFFSETS_PER_BLOCK = 2**22
 _PARTITION = ("log_name", "topic", "partition_no")
 
-# The id inside a payload, where it is an integer or a string of digits.
-_CLAIMED_ID = Field(
-    "id",
-    FieldType(
-        payloads.first_quoted,
-        lambda token: F.when(token.rlike(rf"\A[-{tokens.STRING_MARK}]?\d++\z"), tokens.as_text(token)),
-    ),
-    "claimed_id",
-)
+
+def _whole_number_text(token: Column) -> Column:
+    """The text of a JSON integer or of a string of digits."""
+    return F.when(token.rlike(r'\A["-]?\d++\z'), F.ltrim(token, F.lit('"')))
+
+
+_CLAIMED_ID = Field("claimed_id", "id", _whole_number_text)
 
 
 def audit_offsets(logs: Mapping[str, DataFrame]) -> DataFrame:
@@ -174,7 +171,7 @@ def sweep_delays(
 
 def fractional_means(records: DataFrame) -> DataFrame:
     """Unrounded window means over any JSON numbers, and how many the integer schema would drop."""
-    any_numbers = [Field(m.name, payloads.DOUBLE, f"any_{m.short}") for m in METRICS]
+    any_numbers = [Field(f"any_{m.short}", m.name, tokens.as_double) for m in METRICS]
     recovered = " + ".join(f"count(any_{m.short}) - count({m.name})" for m in METRICS)
     return (
         assign_windows(decode_readings(records, also=any_numbers))

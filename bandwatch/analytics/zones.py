@@ -5,8 +5,11 @@ never become rows, though. A building is cut into tiles of bounded size; a task
 tiles by matrix products and returns one edge per sensor, enough to keep its groups connected.
 """
 
+import sys
+
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,6 +31,8 @@ def climate_zones(
     tile_sensors: int = TILE_SENSORS,
 ) -> DataFrame:
     """Each sensor's zone, named after its least sensor: all that chains of close pairs reach."""
+    # Tasks get this module's helpers by value, so executors need not have the package.
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
     register = placed_sensors(sensors)
     tile_counts = register.groupBy("building_id").agg(
         F.expr(f"int(ceil(count(*) / {tile_sensors})) AS tiles")

@@ -1,6 +1,6 @@
 """Strict reading of the top-level fields of JSON objects.
 
-A field is first reduced to a *token*: for a string, its content behind `STRING_MARK`; for
+A field is first reduced to a *token*: for a string, a double quote and then its content; for
 anything else, its JSON text. Tokens keep `25`, `25.0` and `"25"` apart, so a field of the wrong
 kind becomes null alone, and of a repeated field the last one decides.
 """
@@ -11,12 +11,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-STRING_MARK = "'"
-
 # Pieces of the JSON grammar. Possessive quantifiers keep long values off the regex stack.
-INTEGER = r"-?(?:0|[1-9]\d*+)"
-NUMBER = INTEGER + r"(?:\.\d++)?(?:[eE][+-]?\d++)?"
-UNESCAPED_TEXT = r'[^"\\\x00-\x1f\x{fffd}]*+'
+INTEGER = r"-?+(?:0|[1-9]\d*+)"
+DECIMAL = INTEGER + r"(?:\.\d++)?+"
+NUMBER = DECIMAL + r"(?:[eE][+-]?\d++)?+"
+# The common characters that need no escape. As a negated class, this is ten times slower in Java.
+UNESCAPED_TEXT = r"[ !#-\[\]-\ud7ff]*+"
 _STRING_BODY = r'[^"\\]*+(?:\\.[^"\\]*+)*+'
 
 _STRICT = {
@@ -28,7 +28,7 @@ _STRICT = {
 
 def named_tokens(text: Column, names: Sequence[str]) -> Column:
     """A struct of the tokens of `names`; null unless `text` is exactly one JSON object."""
-    marked = ", ".join(f"`{STRING_MARK}{name}` STRING" for name in names)
+    marked = ", ".join(f'`"{name}` STRING' for name in names)
     plain = ", ".join(f"`{name}` STRING" for name in names)
     return _parse(text, f"STRUCT<{marked}, _stop STRING>").cast(f"STRUCT<{plain}, _stop STRING>")
 
@@ -46,14 +46,12 @@ def all_tokens(text: Column) -> Column:
 
 
 def _parse(text: Column, object_type: str) -> Column:
-    """Parse `text` with every string marked, field names included.
+    """Parse `text` with a quote put before the content of every string, field names included.
 
     `from_json` ignores whatever follows the first value. The text is therefore parsed as the
     first of two array elements. The second has an unmarked field, which no text can forge.
     """
-    marked = F.regexp_replace(
-        F.try_validate_utf8(text), f'"({_STRING_BODY}"?)', f'"{STRING_MARK}$1'
-    )
+    marked = F.regexp_replace(F.try_validate_utf8(text), f'"({_STRING_BODY}"?)', r'"\\"$1')
     wrapped = F.concat(F.lit('{"items":['), marked, F.lit(',{"_stop":1}]}'))
     parsed = F.from_json(wrapped, f"items ARRAY<{object_type}>, corrupt STRING", _STRICT)
 
@@ -63,7 +61,9 @@ def _parse(text: Column, object_type: str) -> Column:
         return F.when(complete, F.get(items, 0))
 
     # Bound to a lambda variable, the document is parsed once however often it is looked at.
-    return F.get(F.transform(F.array(parsed), first_item), 0)
+    checked = F.get(F.transform(F.array(parsed), first_item), 0)
+    # A parse that fails is slow, and most broken values do not even have both braces.
+    return F.when(text.rlike(r"(?s)\A\s*+\{.*\}\s*+\z"), checked)
 
 
 def skeleton(text: Column) -> Column:
@@ -78,18 +78,22 @@ def skeleton(text: Column) -> Column:
     return F.regexp_replace(text, f"{name}|{plain_value}|{other_string}|{digits}", "$1$2$3$4$5")
 
 
+def is_number(token: Column) -> Column:
+    """Only numbers begin with a minus sign or a digit, and the colon sorts just after those."""
+    return (token >= "-") & (token < ":")
+
+
+def has_exponent(number: Column) -> Column:
+    return number.contains("e") | number.contains("E")
+
+
 def is_integer(token: Column) -> Column:
-    return token.rlike(rf"\A{INTEGER}\z")
+    return is_number(token) & ~token.contains(".") & ~has_exponent(token)
 
 
 def as_string(token: Column) -> Column:
     """The content of a JSON string; null for other kinds."""
-    return F.when(token.startswith(STRING_MARK), F.substr(token, F.lit(2)))
-
-
-def as_text(token: Column) -> Column:
-    """The content of a JSON string, or the JSON text of any other kind."""
-    return F.coalesce(as_string(token), token)
+    return F.when(token.startswith('"'), F.substr(token, F.lit(2)))
 
 
 def as_int(token: Column) -> Column:
@@ -99,18 +103,18 @@ def as_int(token: Column) -> Column:
 
 def as_double(token: Column) -> Column:
     """A JSON number that a double can hold; null for anything else."""
-    number = token.try_cast("double")
-    return F.when(token.rlike(rf"\A{NUMBER}\z") & (F.abs(number) < math.inf), number)
+    number = F.when(is_number(token), token.try_cast("double"))
+    return F.when(F.abs(number) < math.inf, number)
 
 
 def kind_of(token: Column) -> Column:
     """One of integer, fraction, string, boolean, null, array and object."""
     return (
         F.when(token.isNull(), "null")
-        .when(token.startswith(STRING_MARK), "string")
+        .when(token.startswith('"'), "string")
         .when(is_integer(token), "integer")
-        .when(token.isin("true", "false"), "boolean")
+        .when(is_number(token), "fraction")
         .when(token.startswith("["), "array")
         .when(token.startswith("{"), "object")
-        .otherwise("fraction")
+        .otherwise("boolean")
     )

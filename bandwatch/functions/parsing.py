@@ -3,7 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from bandwatch.functions.json_tokens import as_double
+from bandwatch.functions import json_tokens as tokens
+from bandwatch.functions.times import MICROS_PER_SECOND
 
 # The first and last second of the years 1 to 9999.
 FIRST_SECOND = -62_135_596_800
@@ -11,7 +12,6 @@ LAST_SECOND = 253_402_300_799
 
 _ISO_MINUTE = r"\d{4}-\d\d-\d\dT\d\d:\d\d"
 _ISO_ZONE = r"(?:Z|[+-]\d\d(?::?\d\d)?)"
-ISO_INSTANT = rf"{_ISO_MINUTE}:\d\d(?:\.\d++)?{_ISO_ZONE}"
 
 
 def sensor_id(record_key: Column) -> Column:
@@ -25,22 +25,32 @@ def strict_int(text: Column) -> Column:
     return F.when(text.rlike(r"\A[+-]?\d++\z"), text.try_cast("int"))
 
 
-def epoch_instant(text: Column) -> Column:
-    """Epoch seconds, written as a JSON number, cut toward zero to a whole second.
+def epoch_instant(token: Column) -> Column:
+    """Epoch seconds in a JSON number or in a string that holds one, cut to a whole second.
 
     Times outside the years 1 to 9999 are null. Otherwise a single clock that counts
     milliseconds would push the watermark past every real reading.
     """
-    seconds = as_double(text)
-    in_range = (seconds > FIRST_SECOND - 1) & (seconds < LAST_SECOND + 1)
-    return F.when(in_range, F.timestamp_seconds(seconds.cast("long")))
+    number = F.when(tokens.is_number(token), token).when(
+        token.rlike(rf'\A"{tokens.NUMBER}\z'), tokens.as_string(token)
+    )
+    seconds = F.when(tokens.has_exponent(number), number.try_cast("double").try_cast("long"))
+    seconds = seconds.otherwise(F.substring_index(number, ".", 1).try_cast("long"))
+    return F.when(seconds.between(FIRST_SECOND, LAST_SECOND), F.timestamp_seconds(seconds))
+
+
+def epoch_micros(token: Column) -> Column:
+    """Epoch seconds in a JSON number, as whole microseconds."""
+    seconds = F.when(tokens.is_number(token), token.try_cast("decimal(19,6)"))
+    return (seconds * MICROS_PER_SECOND).try_cast("long")
 
 
-def iso_instant(text: Column) -> Column:
-    """An ISO 8601 time that names its zone by `Z` or an offset. Seconds are optional."""
-    to_the_minute = rf"\A({_ISO_MINUTE})({_ISO_ZONE})\z"
+def iso_instant(token: Column) -> Column:
+    """An ISO 8601 time in a JSON string, with `Z` or an offset. Seconds are optional."""
+    to_the_second = rf'\A"{_ISO_MINUTE}:\d\d(?:\.\d++)?+{_ISO_ZONE}\z'
+    to_the_minute = rf'\A"({_ISO_MINUTE})({_ISO_ZONE})\z'
     return (
-        F.when(text.rlike(rf"\A{ISO_INSTANT}\z"), text)
-        .when(text.rlike(to_the_minute), F.regexp_replace(text, to_the_minute, "$1:00$2"))
+        F.when(token.rlike(to_the_second), tokens.as_string(token))
+        .when(token.rlike(to_the_minute), F.regexp_replace(token, to_the_minute, "$1:00$2"))
         .try_cast("timestamp")
     )

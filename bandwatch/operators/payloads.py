@@ -1,8 +1,8 @@
 """Typed columns from the JSON object in `record_value`.
 
-Parsing is the largest cost of every job that reads a log, and nearly all records of a topic are
-spelled alike. A record in its topic's *usual spelling* is recognized by one regular expression
-and sliced. Only the others go through the JSON parser. Both ways give the same values.
+Parsing is the largest cost of every job that reads a log, and nearly all records of a topic come
+from one serializer. A record in its topic's *usual layout* is recognized by one regular
+expression and sliced. Only the others go through the JSON parser. Both ways give the same tokens.
 """
 
 import functools
@@ -13,80 +13,88 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bandwatch.functions import json_tokens as tokens
-from bandwatch.functions.parsing import epoch_instant, iso_instant
 
 
 @dataclass(frozen=True)
-class FieldType:
-    """Two ways to one value: from the text after `"name":` in a usual record, and from a token."""
+class Spelling:
+    """A way to write a value: its pattern, and how to cut its token from the text it begins."""
 
-    from_slice: Callable[[Column], Column]
-    from_token: Callable[[Column], Column]
+    pattern: str
+    cut: Callable[[Column], Column]
 
 
-@dataclass(frozen=True)
-class Field:
-    """A top-level JSON field. It becomes the column `alias`, or a column of its own name."""
+def _cut_number(text: Column) -> Column:
+    return F.substring_index(F.substring_index(text, ",", 1), "}", 1)
 
-    name: str
-    type: FieldType
-    alias: str | None = None
 
+def _cut_word(text: Column) -> Column:
+    return F.substring_index(text, '"', 2)
 
-def before(text: Column, delimiter: str) -> Column:
-    return F.substring_index(text, delimiter, 1)
 
+def _cut_sentence(text: Column) -> Column:
+    # JSON allows no raw line break in a string, so one can stand in for an escaped quote.
+    masked = F.replace(text, F.lit('\\"'), F.lit("\n"))
+    return F.replace(_cut_word(masked), F.lit("\n"), F.lit('"'))
 
-def first_quoted(text: Column) -> Column:
-    return F.substring_index(F.substring_index(text, '"', 2), '"', -1)
 
+NUMBER = Spelling(f"(?:{tokens.DECIMAL}|null)", _cut_number)
+WORD = Spelling(f'"{tokens.UNESCAPED_TEXT}"', _cut_word)
+SENTENCE = Spelling(rf'"{tokens.UNESCAPED_TEXT}(?:\\"{tokens.UNESCAPED_TEXT})*+"', _cut_sentence)
 
-def _closing_string(text: Column) -> Column:
-    """The content of `"..."}`, in which only quotes are escaped."""
-    return F.replace(F.substr(text, F.lit(2), F.length(text) - 3), F.lit('\\"'), F.lit('"'))
+# The fields of a topic's usual records, in order. Any but the first may be absent.
+Layout = tuple[tuple[str, Spelling], ...]
 
 
-INT = FieldType(lambda rest: before(rest, ",").try_cast("int"), tokens.as_int)
-DOUBLE = FieldType(lambda rest: before(rest, ",").try_cast("double"), tokens.as_double)
-ISO_TIME = FieldType(
-    lambda rest: first_quoted(rest).try_cast("timestamp"),
-    lambda token: iso_instant(tokens.as_string(token)),
-)
-# These two are sliced as the last field of their object.
-TEXT = FieldType(_closing_string, tokens.as_string)
-EPOCH_SECONDS = FieldType(
-    lambda rest: F.timestamp_seconds(before(before(rest, "}"), ".").try_cast("long")),
-    lambda token: epoch_instant(tokens.as_text(token)),
-)
+@dataclass(frozen=True)
+class Field:
+    """The `column` that `convert` makes from the token of the JSON field `name`."""
+
+    column: str
+    name: str
+    convert: Callable[[Column], Column]
 
 
-def decode_fields(records: DataFrame, usual: str, fields: tuple[Field, ...]) -> DataFrame:
-    """Add a column for each of `fields`. `usual` is the pattern of the topic's usual spelling.
+def decode_fields(records: DataFrame, layout: Layout, fields: tuple[Field, ...]) -> DataFrame:
+    """Add a column for each of `fields`, and `is_object`.
 
-    The added column `is_object` says whether the value was a complete UTF-8 JSON object. If it
-    was not, every field is null.
+    `is_object` says whether the value was a complete UTF-8 JSON object. If it was not, every
+    field is null.
     """
-    is_usual, parsed, decoded = _expressions(usual, fields)
-    staged = records.withColumn("_usual", is_usual).withColumn("_tokens", parsed)
+    is_usual, parsed, found, decoded = _steps(layout, fields)
     # Filters cannot be pushed through a generator. Without one, each later filter on a decoded
     # column would be given its own copy of the parsing.
-    return staged.withColumn("_decoded", decoded).select(
-        *records.columns, F.inline(F.array("_decoded"))
+    return (
+        records.withColumn("_usual", is_usual)
+        .withColumn("_parsed", parsed)
+        .withColumns(found)
+        .withColumn("_decoded", decoded)
+        .select(*records.columns, F.inline(F.array("_decoded")))
     )
 
 
 @functools.cache
-def _expressions(usual: str, fields: tuple[Field, ...]) -> tuple[Column, Column, Column]:
-    text = F.col("record_value").cast("string")
-    is_usual, parsed = F.col("_usual"), F.col("_tokens")
-    values = [
-        F.when(is_usual, field.type.from_slice(F.substring_index(text, f'"{field.name}":', -1)))
-        .otherwise(field.type.from_token(parsed[field.name]))
-        .alias(field.alias or field.name)
-        for field in fields
-    ]
+def _steps(layout: Layout, fields: tuple[Field, ...]) -> tuple[Column, Column, dict, Column]:
+    text, is_usual = F.col("record_value").cast("string"), F.col("_usual")
+    names = sorted({field.name for field in fields})
+
+    def token(name: str) -> Column:
+        # For an absent field this is the whole record, which no conversion accepts.
+        after_name = F.ltrim(F.substring_index(text, f'"{name}":', -1))
+        sliced = dict(layout)[name].cut(after_name)
+        return F.when(is_usual, sliced).otherwise(F.col("_parsed")[name])
+
+    values = [field.convert(F.col(f"_{field.name}")).alias(field.column) for field in fields]
     return (
-        F.coalesce(text.rlike(usual), F.lit(False)),
-        F.when(~is_usual, tokens.named_tokens(text, sorted({field.name for field in fields}))),
-        F.struct((is_usual | parsed.isNotNull()).alias("is_object"), *values),
+        F.coalesce(text.rlike(_pattern(layout)), F.lit(False)),
+        F.when(~is_usual, tokens.named_tokens(text, names)),
+        {f"_{name}": token(name) for name in names},
+        F.struct(F.expr("_usual OR _parsed IS NOT NULL AS is_object"), *values),
     )
+
+
+def _pattern(layout: Layout) -> str:
+    """Matches an object in `layout`, which may end with further fields that hold numbers."""
+    first, *others = [f'"{name}": ?+{spelling.pattern}' for name, spelling in layout]
+    optional = "".join(f"(?:, ?+{member})?+" for member in others)
+    further = rf'(?:, ?+"\w++": ?+{NUMBER.pattern})*+'
+    return rf"\A\{{{first}{optional}{further}\}}\z"

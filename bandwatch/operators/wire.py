@@ -6,67 +6,57 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bandwatch.functions import json_tokens as tokens
-from bandwatch.functions.parsing import ISO_INSTANT, sensor_id
-from bandwatch.functions.times import MICROS_PER_SECOND
-from bandwatch.operators import payloads
-from bandwatch.operators.payloads import Field, FieldType
+from bandwatch.functions.parsing import epoch_instant, epoch_micros, iso_instant, sensor_id
+from bandwatch.operators.payloads import NUMBER, SENTENCE, WORD, Field, decode_fields
 from bandwatch.schemas import ALERT_COLUMNS
 from bandwatch.topics import COMBINED, ROUTES, Subscription, alert_ending
 
-_WHOLE = r"-?(?:0|[1-9]\d{0,8})"
-_MEAN = _WHOLE + r"\.\d{1,2}"
-
 # {"id": "100001", "temperature": 25, "humidity": 50, "event_time": 1704067205.25}
-USUAL_READING = (
-    rf'\A\{{"id": ?"\d++", ?"temperature": ?{_WHOLE}, ?"humidity": ?{_WHOLE}, ?'
-    r'"event_time": ?[1-9]\d{0,10}(?:\.\d{1,7})?\}\z'
+READING_LAYOUT = (
+    ("id", WORD),
+    ("temperature", NUMBER),
+    ("humidity", NUMBER),
+    ("event_time", NUMBER),
 )
 READING_FIELDS = (
-    Field("temperature", payloads.INT),
-    Field("humidity", payloads.INT),
-    Field("event_time", payloads.EPOCH_SECONDS),
+    Field("temperature", "temperature", tokens.as_int),
+    Field("humidity", "humidity", tokens.as_int),
+    Field("event_time", "event_time", epoch_instant),
 )
+# What the alert job ignores, for callers of `decode_readings` that audit payloads.
+PAYLOAD_ID = Field("payload_id", "id", tokens.as_string)
+EVENT_MICROS = Field("event_micros", "event_time", epoch_micros)
 
 # {"win_start":"2024-01-01T00:00:00.000Z","win_end":"2024-01-01T00:01:00.000Z",
 #  "avg_temp":25.0,"avg_hum":50.0,"code":103,"message":"Too cold"}
-USUAL_ALERT = (
-    rf'\A\{{"win_start":"{ISO_INSTANT}","win_end":"{ISO_INSTANT}",'
-    rf'"avg_temp":{_MEAN},"avg_hum":{_MEAN},"code":{_WHOLE},'
-    rf'"message":"{tokens.UNESCAPED_TEXT}(?:\\"{tokens.UNESCAPED_TEXT})*+"\}}\z'
+ALERT_LAYOUT = (
+    ("win_start", WORD),
+    ("win_end", WORD),
+    ("avg_temp", NUMBER),
+    ("avg_hum", NUMBER),
+    ("code", NUMBER),
+    ("message", SENTENCE),
 )
 ALERT_FIELDS = (
-    Field("win_start", payloads.ISO_TIME),
-    Field("win_end", payloads.ISO_TIME),
-    Field("avg_temp", payloads.DOUBLE),
-    Field("avg_hum", payloads.DOUBLE),
-    Field("code", payloads.INT),
-    Field("message", payloads.TEXT),
+    Field("win_start", "win_start", iso_instant),
+    Field("win_end", "win_end", iso_instant),
+    Field("avg_temp", "avg_temp", tokens.as_double),
+    Field("avg_hum", "avg_hum", tokens.as_double),
+    Field("code", "code", tokens.as_int),
+    Field("message", "message", tokens.as_string),
 )
 
 _UTC_TIMES = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSXXX"}
 _OMIT_NULLS = {"ignoreNullFields": "true"}
 
 
-def _micros(seconds: Column) -> Column:
-    return (seconds.try_cast("decimal(19,6)") * MICROS_PER_SECOND).try_cast("long")
-
-
-# Fields that the alert job ignores, for callers of `decode_readings` that audit payloads.
-PAYLOAD_ID = Field("id", FieldType(payloads.first_quoted, tokens.as_text), "payload_id")
-EVENT_MICROS = Field(
-    "event_time",
-    FieldType(lambda rest: _micros(payloads.before(rest, "}")), _micros),
-    "event_micros",
-)
-
-
 def decode_readings(records: DataFrame, also: Sequence[Field] = ()) -> DataFrame:
     """Add `id`, `temperature`, `humidity`, `event_time` and the fields in `also` to records.
 
     The id comes from the key, and the event time is cut to whole seconds. An unusable field is
     null; no record is dropped and none stops the job.
     """
-    decoded = payloads.decode_fields(records, USUAL_READING, (*READING_FIELDS, *also))
+    decoded = decode_fields(records, READING_LAYOUT, (*READING_FIELDS, *also))
     return decoded.withColumn("id", sensor_id(F.col("record_key")))
 
 
@@ -104,11 +94,11 @@ def decode_alerts(
     Records on other topics are left out before anything is parsed. An unusable field is null.
     """
     subscribed = records.where(Subscription.to_alerts(routes=routes).covers(F.col("topic")))
-    fields = tuple(field for field in ALERT_FIELDS if field.name in columns)
+    fields = tuple(field for field in ALERT_FIELDS if field.column in columns)
     route = F.split_part("topic", F.lit("_"), F.lit(-2))
     site = F.left("topic", F.length("topic") - F.length(route) - len(alert_ending("")))
     key = F.nullif(F.make_valid_utf8(F.col("record_key").cast("string")), F.lit(""))
-    return payloads.decode_fields(subscribed, USUAL_ALERT, fields).select(
+    return decode_fields(subscribed, ALERT_LAYOUT, fields).select(
         "topic",
         site.alias("site"),
         route.alias("route"),

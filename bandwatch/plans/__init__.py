@@ -3,3 +3,24 @@
 A plan only wires tables to the library. Plans that stream or store something work in a new
 folder under the session's shared folder, run to their end, and return what they wrote.
 """
+
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+from bandwatch.plans import alerting, history, logs, rules, sensors, streams
+
+Plan = Callable[[SparkSession, str], DataFrame]
+
+
+def catalogue() -> dict[str, Plan]:
+    """Every plan by name: the public functions of this package's modules."""
+    return {
+        name: function
+        for module in (alerting, streams, history, rules, logs, sensors)
+        for name, function in vars(module).items()
+        if inspect.isfunction(function)
+        and function.__module__ == module.__name__
+        and not name.startswith("_")
+    }

@@ -41,7 +41,7 @@ def backfill_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raise the alerts of the stored readings into a dated table that can be rebuilt safely."""
     data = Dataset(spark, data_dir)
     path = new_folder(spark, "alerts")
-    return alert_history.backfill(data.read("readings"), data.read("alert_rules"), path).read()
+    return alert_history.backfill(data.read("readings"), data.read("alert_rules"), path)
 
 
 def sensor_window_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

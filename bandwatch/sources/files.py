@@ -25,9 +25,6 @@ class Files:
         system, path = self._resolve(location)
         return system.isFile(path)
 
-    def scheme(self, location: str) -> str:
-        return self._resolve(location)[0].getScheme()
-
     def make_folder(self, location: str) -> None:
         system, path = self._resolve(location)
         system.mkdirs(path)
@@ -85,6 +82,27 @@ def write_segment(rows: DataFrame, folder: str, name: str) -> None:
         files.discard(draft)
 
 
+def replace_dates(rows: DataFrame, path: str, column: str, covering: DataFrame) -> None:
+    """Overwrite the partitions of the table at `path` whose date occurs in `covering`.
+
+    A dynamic overwrite only touches dates that have rows, so the others are emptied one by one.
+    """
+    stored = Files(rows.sparkSession).names(path)
+    rows.hint("rebalance", column).write.option("partitionOverwriteMode", "dynamic").parquet(
+        path, mode="overwrite", partitionBy=column
+    )
+    if stored:
+        for name in partition_names(covering.select(column).subtract(rows.select(column)), column):
+            if name in stored:
+                rows.drop(column).limit(0).write.parquet(f"{path}/{name}", mode="overwrite")
+
+
+def partition_names(rows: DataFrame, column: str) -> list[str]:
+    """The folders that `rows` fall in when they are partitioned by the date `column`."""
+    names = rows.select(column).distinct().selectExpr(f"concat('{column}=', {column})")
+    return [name for (name,) in names.collect()]
+
+
 def read_folder(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """The Parquet file `path`, or the Parquet files at any depth below it."""
     return spark.read.schema(schema).option("recursiveFileLookup", True).parquet(path)

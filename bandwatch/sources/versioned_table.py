@@ -14,11 +14,10 @@ import uuid
 from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from bandwatch.sources.files import Files
+from bandwatch.sources.files import Files, partition_names
 from bandwatch.sources.micro_batch import MicroBatch, each_batch
 
 # Readers that began on one of this many latest versions can finish undisturbed.
@@ -51,13 +50,9 @@ class VersionedTable:
             {"version": 0, "schema": schema.jsonValue(), "partitions": {}, "batches": {}}
         )
 
-    def replace(self, rows: DataFrame, covering: DataFrame | None = None) -> None:
-        """Replace the partitions that `rows` fall in; without partitions, the whole table.
-
-        Partitions whose dates occur in `covering` are replaced too, if need be by nothing.
-        """
-        emptied = [] if covering is None else self._partitions_of(covering)
-        self._write(self.create(rows.schema), rows, emptied)
+    def replace(self, rows: DataFrame) -> None:
+        """Replace the partitions that `rows` fall in; without partitions, the whole table."""
+        self._write(self.create(rows.schema), rows)
 
     def merge(self, changes: DataFrame, combine: Transform, batch: MicroBatch | None = None) -> None:
         """Replace the partitions that `changes` touch by `combine` of their rows and the changes.
@@ -70,7 +65,7 @@ class VersionedTable:
             touched = self._partitions_of(changes)
             if touched and not _holds(manifest, batch):
                 stored = self._read(changes.sparkSession, manifest, touched)
-                self._write(manifest, combine(stored.unionByName(changes)), touched, batch)
+                self._write(manifest, combine(stored.unionByName(changes)), batch)
         finally:
             changes.unpersist()
 
@@ -89,9 +84,7 @@ class VersionedTable:
         """The names of the partition folders for `rows`; the empty name is the whole table."""
         if self.partition_by is None:
             return [""] if rows.count() else []
-        dates = rows.select(self.partition_by).distinct()
-        names = dates.select(F.concat_ws("=", F.lit(self.partition_by), self.partition_by))
-        return [name for (name,) in names.collect()]
+        return partition_names(rows, self.partition_by)
 
     def _manifest(self) -> dict | None:
         names = self._files.names(f"{self.path}/_manifests")
@@ -106,9 +99,7 @@ class VersionedTable:
         reader = spark.read.schema(schema).option("basePath", self.path)
         return reader.parquet(*folders).select(*schema.names)
 
-    def _write(
-        self, manifest: dict, rows: DataFrame, emptied: list[str], batch: MicroBatch | None = None
-    ) -> None:
+    def _write(self, manifest: dict, rows: DataFrame, batch: MicroBatch | None = None) -> None:
         folder = f"write=w{uuid.uuid4().hex}"
         target = f"{self.path}/{folder}"
         if self.partition_by is None:
@@ -119,12 +110,11 @@ class VersionedTable:
             balanced.write.parquet(target, partitionBy=self.partition_by)
             filled = self._files.names(target)
         self._written[folder] = manifest["version"]
-        kept = {name: at for name, at in manifest["partitions"].items() if name not in emptied}
         self._commit(
             {
                 "version": manifest["version"] + 1,
                 "schema": manifest["schema"],
-                "partitions": kept | dict.fromkeys(filled, folder),
+                "partitions": manifest["partitions"] | dict.fromkeys(filled, folder),
                 "batches": manifest["batches"] | ({batch.stream_id: batch.number} if batch else {}),
             }
         )

@@ -1,13 +1,16 @@
 """Working folders on storage that every executor can reach and that outlives any of them."""
 
-import functools
 import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from bandwatch.sources.files import Files
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_OWN_FOLDER = f"bandwatch-{uuid.uuid4().hex}"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a single-machine session may go without one."""
@@ -16,17 +19,17 @@ def shared_folder(spark: SparkSession) -> str:
         return folder.rstrip("/")
     if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-    return _single_machine_folder()
+    return tempfile.gettempdir()
 
 
-@functools.cache
-def _single_machine_folder() -> str:
-    return tempfile.mkdtemp(prefix="bandwatch-")
+def new_folder(spark: SparkSession, label: str) -> str:
+    """An unused path inside this process's part of the shared folder."""
+    return f"{shared_folder(spark)}/{_OWN_FOLDER}/{label}-{uuid.uuid4().hex}"
 
 
-def new_folder(spark: SparkSession, label: str) -> str:
-    """An unused path inside the shared folder."""
-    return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
+def clear_folders(spark: SparkSession) -> None:
+    """Remove what this process wrote to `new_folder`s, once their results are no longer read."""
+    Files(spark).discard(f"{shared_folder(spark)}/{_OWN_FOLDER}")
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
