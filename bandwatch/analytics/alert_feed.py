@@ -21,7 +21,7 @@ from bandwatch.operators.ordered import find_runs
 from bandwatch.operators.quantiles import percentile_position, values_at
 from bandwatch.operators.windows import ALERT_WINDOWS
 from bandwatch.operators.wire import combined_alerts, decode_alerts
-from bandwatch.topics import ROUTES
+from bandwatch.topics import COMBINED, ROUTES
 
 
 def incomplete_alerts(records: DataFrame) -> DataFrame:
@@ -170,3 +170,30 @@ def delivery_latency(records: DataFrame) -> DataFrame:
     }
     ranked = values_at(latencies, ["site", "route"], "latency", positions)
     return ranked.withColumnRenamed("n", "alerts")
+
+
+def replay_conflicts(records: DataFrame) -> DataFrame:
+    """Alerts that a combined topic carried with different means, and their first and last means.
+
+    A job that restarts from the earliest offset sees the late readings too, so it may contradict
+    what it published before.
+    """
+    alert, means = ["site", "win_start", "code"], ["avg_temp", "avg_hum"]
+    sent = F.struct("arrived_at", "partition_no", "log_offset", *means)
+    return (
+        decode_alerts(records, [COMBINED], ["win_start", "code", *means])
+        .where("win_start IS NOT NULL AND code IS NOT NULL")
+        .groupBy(*alert)
+        .agg(
+            F.min(sent).alias("first"),
+            F.max(sent).alias("last"),
+            (F.min(F.struct(*means)) != F.max(F.struct(*means))).alias("conflicting"),
+        )
+        .where("conflicting")
+        .selectExpr(
+            *alert,
+            *(f"{end}.{name} AS {end}_{name}" for end in ("first", "last") for name in means),
+            "first.arrived_at AS first_seen",
+            "last.arrived_at AS last_seen",
+        )
+    )

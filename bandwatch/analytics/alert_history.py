@@ -108,3 +108,24 @@ def debounce(means: DataFrame, rules: DataFrame, streak: int = 3) -> DataFrame:
         .where("transition != coalesce(previous.transition, 'cleared')")
         .drop("previous")
     )
+
+
+def corrected_alerts(corrections: DataFrame, rules: DataFrame) -> DataFrame:
+    """The alerts that late readings overturn, from the corrections of `WindowStore.repair`.
+
+    A code was `missed` if only the corrected means fire it, and a `false_alarm` if only the
+    published ones did.
+    """
+    both = corrections.selectExpr(
+        "win_start",
+        "new_readings - old_readings AS late_readings",
+        """stack(2, 'false_alarm', old_avg_temp, old_avg_hum, 'missed', new_avg_temp, new_avg_hum)
+            AS (verdict, avg_temp, avg_hum)""",
+    )
+    return (
+        match_codes(both, rules, ["win_start", "late_readings", "verdict"])
+        .groupBy("win_start", "code", "late_readings")
+        .agg(F.min("verdict").alias("verdict"), F.count("*").alias("versions"))
+        .where("versions = 1")
+        .select("win_start", "code", "verdict", "late_readings")
+    )

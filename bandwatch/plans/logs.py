@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bandwatch.analytics import alert_feed, log_health, sketches
+from bandwatch.analytics import alert_feed, log_health, sketches, topic_load
 from bandwatch.operators import wire
 from bandwatch.schemas import POSITION_COLUMNS, READING_COLUMNS
 from bandwatch.sources.dataset import Dataset
@@ -78,3 +78,19 @@ def alert_daily_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def alert_delivery_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long after a window's end its alert first reached each topic."""
     return alert_feed.delivery_latency(Dataset(spark, data_dir).read("alert_records"))
+
+
+def alert_replay_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alerts that were published again with other means, as after a restart from scratch."""
+    return alert_feed.replay_conflicts(Dataset(spark, data_dir).read("alert_records"))
+
+
+def topic_peak_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each topic's daily traffic and busiest minute, to size its partitions and retention."""
+    data = Dataset(spark, data_dir)
+    return topic_load.peak_load(data.read("sensor_records").union(data.read("alert_records")))
+
+
+def scattered_sensor_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sensors whose records are spread over partitions and so lose their order."""
+    return topic_load.scattered_sensors(Dataset(spark, data_dir).read("sensor_records"))

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bandwatch.analytics import (
     calibration,
+    facilities,
     forecasting,
     profiles,
     sensor_health,
@@ -116,3 +117,15 @@ def detect_climate_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The moments when a building's normal temperature or humidity changed for good."""
     data = Dataset(spark, data_dir)
     return shifts.climate_shifts(data.read("readings"), data.read("sensors"))
+
+
+def building_degree_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far and how long each building was too cold or too warm each day."""
+    data = Dataset(spark, data_dir)
+    return facilities.degree_hours(data.read("readings"), data.read("sensors"))
+
+
+def sensor_model_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mute sensors and faulty readings by make and year of installation."""
+    data = Dataset(spark, data_dir)
+    return facilities.model_reliability(data.read("readings"), data.read("sensors"))

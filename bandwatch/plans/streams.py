@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from bandwatch.analytics.alert_history import corrected_alerts
+from bandwatch.operators.register import with_building
 from bandwatch.operators.wire import decode_alerts, decode_readings
 from bandwatch.schemas import POSITION_COLUMNS
 from bandwatch.sources.dataset import Dataset
@@ -78,6 +80,12 @@ def repair_late_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.repair(decode_readings(Dataset(spark, data_dir).read("sensor_records")))
 
 
+def repair_late_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The alerts that were missed, or raised in error, because readings came too late."""
+    rules = Dataset(spark, data_dir).read("alert_rules")
+    return corrected_alerts(repair_late_windows(spark, data_dir), rules)
+
+
 def stream_readings_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pass every record on as a decoded reading as soon as it arrives."""
     table, checkpoint = _table_and_checkpoint(spark, "feed")
@@ -113,6 +121,15 @@ def stream_building_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(table)
 
 
+def stream_building_silence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raise an alarm whenever a whole building has sent nothing for ten minutes."""
+    data = Dataset(spark, data_dir)
+    table, checkpoint = _table_and_checkpoint(spark, "silence")
+    placed = with_building(data.stream("readings"), data.read("sensors"), data.read("readings"))
+    finish(aggregates.start_silence_alarms(placed, table, checkpoint, BACKLOG))
+    return spark.read.parquet(table)
+
+
 def incremental_hourly_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge each day's records into an hourly summary per sensor, however late they are."""
     table, checkpoint = _table_and_checkpoint(spark, "rollup")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from bandwatch.functions.means import rounded_means, totals
+from bandwatch.functions.times import MINUTE, plus_seconds
 from bandwatch.operators.windows import ALERT_WINDOWS, Sliding
 from bandwatch.sources.versioned_table import VersionedTable
 from bandwatch.streaming.runner import LIVE, REFRESH, start, start_table
@@ -77,15 +78,18 @@ def start_means_snapshot(
 
 
 def streaming_sessions(
-    readings: DataFrame, gap: int = SESSION_GAP_SECONDS, lateness: int = LATENESS_SECONDS
+    readings: DataFrame,
+    by: str = "id",
+    gap: int = SESSION_GAP_SECONDS,
+    lateness: int = LATENESS_SECONDS,
 ) -> DataFrame:
-    """Each sensor's bursts of readings at most `gap` seconds apart, with their means."""
+    """For each non-null `by`, the bursts of readings at most `gap` seconds apart, with means."""
     return (
-        with_lateness(readings.where("id IS NOT NULL"), lateness)
-        .groupBy("id", F.session_window("clock", f"{gap} seconds"))
+        with_lateness(readings.where(F.isnotnull(by)), lateness)
+        .groupBy(by, F.session_window("clock", f"{gap} seconds"))
         .agg(*totals())
         .select(
-            "id",
+            by,
             real_time("session_window.start").alias("session_start"),
             real_time("session_window.end").alias("session_end"),
             "n_readings",
@@ -100,3 +104,21 @@ def start_sessions(
     """Append each session to `table` once its sensor has fallen quiet."""
     settings = keyed_state(readings.sparkSession) | _MERGE_LOCALLY
     return start_table(streaming_sessions(readings), table, checkpoint, trigger, settings)
+
+
+def start_silence_alarms(
+    placed: DataFrame, table: str, checkpoint: str, trigger: str = LIVE, after: int = 10 * MINUTE
+) -> StreamingQuery:
+    """Append an alarm to `table` whenever a building has sent nothing for over `after` seconds.
+
+    An empty window matches no rule, so an outage is otherwise taken for good news. `placed` is a
+    stream of readings with their `building_id`; those of other buildings keep the time.
+    """
+    alarms = streaming_sessions(placed, "building_id", after).select(
+        "building_id",
+        plus_seconds("session_end", -after).alias("last_heard"),
+        F.col("session_end").alias("alarm_at"),
+        F.col("n_readings").alias("readings_before"),
+    )
+    settings = keyed_state(placed.sparkSession) | _MERGE_LOCALLY
+    return start_table(alarms, table, checkpoint, trigger, settings)
