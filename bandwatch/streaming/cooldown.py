@@ -100,8 +100,8 @@ def _walk_days(alerts: DataFrame, cooldowns: DataFrame, wait: int) -> DataFrame:
 
 def _morning_states(days: DataFrame, wait: int) -> DataFrame:
     """Per series and day, the state in which the day begins."""
-    # No cooldown from an earlier day outlasts the first `wait` of this one.
-    n_openers = f"size(filter(starts, start -> start < day * {DAY * MICROS_PER_SECOND} + {wait})) + 1"
+    # A cooldown that is already running ends within `wait` of the day's first alert.
+    n_openers = f"size(filter(starts, start -> start < starts[0] + {wait})) + 1"
     from_opener = _walk("slice(starts, i + 1, size(starts))", "bigint(NULL)", "0L", wait)
     outcomes = f"""transform(
         transform(slice(starts, 1, {n_openers}), (opener, i) -> {from_opener}),
