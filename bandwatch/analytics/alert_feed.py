@@ -22,6 +22,7 @@ from bandwatch.operators.quantiles import percentile_position, values_at
 from bandwatch.operators.windows import ALERT_WINDOWS
 from bandwatch.operators.wire import combined_alerts, decode_alerts
 from bandwatch.topics import COMBINED, ROUTES
+from bandwatch.workspace import materialize
 
 
 def incomplete_alerts(records: DataFrame) -> DataFrame:
@@ -168,7 +169,7 @@ def delivery_latency(records: DataFrame) -> DataFrame:
         "p95_seconds": percentile_position(95),
         "max_seconds": percentile_position(100),
     }
-    ranked = values_at(latencies, ["site", "route"], "latency", positions)
+    ranked = values_at(materialize(latencies, "latencies"), ["site", "route"], "latency", positions)
     return ranked.withColumnRenamed("n", "alerts")
 
 

@@ -6,10 +6,10 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from bandwatch.functions import json_tokens as tokens
+from bandwatch.functions import json_values
 from bandwatch.functions.times import HOUR, period_number, plus_seconds, seconds_between, utc_date
 from bandwatch.operators.ordered import with_max_before
-from bandwatch.operators.payloads import Field
+from bandwatch.operators.payloads import DIGITS, DOUBLE, Field
 from bandwatch.operators.quantiles import exact_median
 from bandwatch.operators.windows import ALERT_WINDOWS, assign_windows
 from bandwatch.operators.wire import decode_readings
@@ -22,12 +22,15 @@ _OFFSETS_PER_BLOCK = 2**22
 _PARTITION = ("log_name", "topic", "partition_no")
 
 
-def _whole_number_text(token: Column) -> Column:
-    """The text of a JSON integer or of a string of digits."""
-    return F.when(token.rlike(r'\A["-]?\d++\z'), F.ltrim(token, F.lit('"')))
+def _whole_number_text(value: Column) -> Column:
+    """The text of a JSON integer of any size, or of a string of digits."""
+    is_integer = json_values.as_integer(value, "bigint").isNotNull()
+    beyond_64_bits = F.abs(json_values.as_number(value, "double")) >= 2.0**63
+    is_digits = json_values.as_string(value).rlike(r"\A\d++\z")
+    return F.when(is_integer | beyond_64_bits | is_digits, value.cast("string"))
 
 
-_CLAIMED_ID = Field("claimed_id", "id", _whole_number_text)
+_CLAIMED_ID = Field("id", DIGITS._replace(convert=_whole_number_text), alias="claimed_id")
 
 
 def audit_offsets(logs: Mapping[str, DataFrame]) -> DataFrame:
@@ -81,25 +84,6 @@ def _join_spans(spans: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def schema_drift(records: DataFrame) -> DataFrame:
-    """Per arrival date, the top-level fields that payloads had and the JSON kinds of their values.
-
-    Payloads are counted by skeleton first, and only the distinct skeletons are parsed.
-    """
-    skeleton = tokens.skeleton(F.try_validate_utf8(F.col("record_value").cast("string")))
-    return (
-        records.groupBy(utc_date("arrived_at").alias("arrival_date"), skeleton.alias("skeleton"))
-        .agg(F.count("*").alias("records"), F.min("arrived_at").alias("first_seen"))
-        .select("*", F.inline(tokens.all_tokens(F.col("skeleton"))))
-        .groupBy(
-            "arrival_date",
-            F.col("name").alias("field_name"),
-            tokens.kind_of(F.col("token")).alias("json_kind"),
-        )
-        .agg(F.sum("records").alias("records"), F.min("first_seen").alias("first_seen"))
-    )
-
-
 def sensor_quality(records: DataFrame) -> DataFrame:
     """Per sensor, its unusable fields, its wrong payload ids and the median lag of its clock."""
     findings = materialize(
@@ -120,8 +104,8 @@ def sensor_quality(records: DataFrame) -> DataFrame:
         F.count_if(F.isnull("lag")).alias("null_times"),
         F.count_if("wrong_id").alias("id_mismatches"),
     )
-    lags = exact_median(findings, ["id"], "lag").selectExpr("id", "median AS median_lag_seconds")
-    return counts.join(lags, "id", "left")
+    lags = exact_median(findings, ["id"], "lag", bin_width=0.125)
+    return counts.join(lags.selectExpr("id", "median AS median_lag_seconds"), "id", "left")
 
 
 def sweep_delays(
@@ -171,7 +155,7 @@ def sweep_delays(
 
 def fractional_means(records: DataFrame) -> DataFrame:
     """Unrounded window means over any JSON numbers, and how many the integer schema would drop."""
-    any_numbers = [Field(f"any_{m.short}", m.name, tokens.as_double) for m in METRICS]
+    any_numbers = [Field(m.name, DOUBLE, alias=f"any_{m.short}") for m in METRICS]
     recovered = " + ".join(f"count(any_{m.short}) - count({m.name})" for m in METRICS)
     return (
         assign_windows(decode_readings(records, also=any_numbers))

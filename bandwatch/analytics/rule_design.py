@@ -9,6 +9,7 @@ from bandwatch.operators.quantiles import percentile_position, values_at
 from bandwatch.operators.rules import bands_by_metric, index_bands, normalize_rules
 from bandwatch.operators.windows import ALERT_WINDOWS, with_neighbours
 from bandwatch.schemas import BOUND_COLUMNS, HUMIDITY, METRICS, TEMPERATURE, UNUSED_BOUND, Metric
+from bandwatch.workspace import materialize
 
 # The rules that `propose_bands` writes: metric, code, lower bound, upper bound and message.
 # `low` and `high` are the ends of the building's normal range.
@@ -126,8 +127,9 @@ def sweep_thresholds(building_means: DataFrame) -> DataFrame:
 def propose_bands(building_means: DataFrame, min_windows: int = 50, tail: int = 5) -> DataFrame:
     """Per building, rules that alarm on the lowest and highest `tail` percent of its means."""
     ends = {"low": percentile_position(tail), "high": percentile_position(100 - tail)}
+    means = materialize(_by_metric(building_means, "building_id"), "means")
     normal = (
-        values_at(_by_metric(building_means, "building_id"), ["building_id", "metric"], "mean_value", ends)
+        values_at(means, ["building_id", "metric"], "mean_value", ends)
         .where(f"n >= {min_windows}")
         .selectExpr("building_id", "metric", "int(floor(low)) AS low", "int(ceil(high)) AS high")
     )

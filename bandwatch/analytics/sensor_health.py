@@ -6,7 +6,12 @@ from pyspark.sql import functions as F
 from bandwatch.functions.bands import is_plausible
 from bandwatch.functions.times import DAY, period_number, seconds_between
 from bandwatch.operators.lookup import join_lookup
-from bandwatch.operators.ordered import SENSOR_BLOCK_SECONDS, find_runs, with_previous
+from bandwatch.operators.ordered import (
+    SENSOR_BLOCK_SECONDS,
+    find_runs,
+    with_previous,
+    with_recent_previous,
+)
 from bandwatch.schemas import METRICS
 from bandwatch.workspace import materialize
 
@@ -79,21 +84,20 @@ def stuck_runs(readings: DataFrame, min_readings: int = 15) -> DataFrame:
 
 
 def jumps(readings: DataFrame, degrees: int = 20, within: int = 10) -> DataFrame:
-    """Readings at least `degrees` away from the sensor's previous one, at most `within` seconds on."""
-    order = ["event_time", "temperature"]
-    distinct = readings.select("sensor_id", *order).dropna().distinct()
-    block = period_number("event_time", SENSOR_BLOCK_SECONDS)
+    """Readings that follow the sensor's last `within` seconds and are `degrees` or more from it."""
+    timed = readings.select("sensor_id", F.unix_micros("event_time").alias("at"), "temperature")
+    distinct = timed.dropna().distinct()
     return (
-        with_previous(distinct, ["sensor_id"], order, block)
-        .selectExpr(
+        with_recent_previous(distinct, ["sensor_id"], ["at", "temperature"], within)
+        .select(
             "sensor_id",
-            *order,
-            "previous.event_time AS previous_time",
-            "previous.temperature AS previous_temperature",
-            "bigint(temperature) - previous.temperature AS jump",
+            F.timestamp_micros("at").alias("event_time"),
+            "temperature",
+            F.timestamp_micros("previous_at").alias("previous_time"),
+            "previous_temperature",
+            (F.col("temperature").cast("bigint") - F.col("previous_temperature")).alias("jump"),
         )
-        .where(f"abs(jump) >= {degrees}")
-        .where(seconds_between("previous_time", "event_time") <= within)
+        .where(F.abs("jump") >= degrees)
     )
 
 

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from bandwatch.functions.bands import is_plausible
 from bandwatch.functions.times import DAY, MICROS_PER_SECOND, MINUTE, period_number, period_start
-from bandwatch.operators.ordered import SENSOR_BLOCK_SECONDS, with_previous
+from bandwatch.operators.lookup import join_lookup
+from bandwatch.operators.ordered import with_recent_previous
 from bandwatch.operators.quantiles import exact_median
 from bandwatch.operators.rules import match_codes
 from bandwatch.operators.windows import assign_windows
@@ -15,7 +16,6 @@ from bandwatch.schemas import METRICS, TEMPERATURE
 from bandwatch.workspace import materialize
 
 _NAMED_AND_TIMED = "sensor_id IS NOT NULL AND event_time IS NOT NULL"
-_BLOCK_MICROS = SENSOR_BLOCK_SECONDS * MICROS_PER_SECOND
 
 
 def resample(readings: DataFrame, step: int = 10, longest_pause: int = 60) -> DataFrame:
@@ -26,20 +26,21 @@ def resample(readings: DataFrame, step: int = 10, longest_pause: int = 60) -> Da
         .agg(F.avg("temperature").alias("value"))
     )
     grid = step * MICROS_PER_SECOND
-    bridged = f"at - previous.at <= {longest_pause * MICROS_PER_SECOND}"
-    between = "previous.value + (value - previous.value) * (tick - previous.at) / (at - previous.at)"
-    # An instant supplies the grid times after `since`, up to and including itself.
+    at, value, tick = F.col("at"), F.col("value"), F.col("tick")
+    previous_at, previous_value = F.col("previous_at"), F.col("previous_value")
+    # An instant supplies the grid times after the one before it, up to and including itself.
+    since = F.coalesce(previous_at, at - 1)
+    first_tick = since - F.pmod(since, grid) + grid
+    on_line = previous_value + (value - previous_value) * (tick - previous_at) / (at - previous_at)
     return (
-        with_previous(instants, ["sensor_id"], ["at"], F.expr(f"floor(at / {_BLOCK_MICROS})"))
-        .selectExpr("*", f"if({bridged}, previous.at, at - 1) AS since")
-        .selectExpr("*", f"since - pmod(since, {grid}) + {grid} AS first_tick")
-        .where("first_tick <= at")
-        .selectExpr("*", f"explode(sequence(first_tick, at, {grid}L)) AS tick")
-        .selectExpr(
+        with_recent_previous(instants, ["sensor_id"], ["at"], longest_pause)
+        .where(first_tick <= at)
+        .withColumn("tick", F.explode(F.sequence(first_tick, at, F.lit(grid))))
+        .select(
             "sensor_id",
-            "timestamp_micros(tick) AS grid_time",
-            f"if(tick = at, value, {between}) AS temperature",
-            "tick != at AS interpolated",
+            F.timestamp_micros(tick).alias("grid_time"),
+            F.when(tick == at, value).otherwise(on_line).alias("temperature"),
+            (tick != at).alias("interpolated"),
         )
     )
 
@@ -94,16 +95,18 @@ def time_in_band(readings: DataFrame, rules: DataFrame, longest_hold: int = 30)
     A reading holds until the sensor's next, for at most `longest_hold` seconds.
     """
     # Time runs backwards here, so that the previous row is the next instant.
-    instants = (
-        readings.where(_NAMED_AND_TIMED)
-        .groupBy("sensor_id", F.expr("-unix_micros(event_time) AS ago"))
-        .agg(*(F.avg(metric.name).alias(metric.mean) for metric in METRICS))
-    )
-    held = f"least(coalesce(ago - previous.ago, 0), {longest_hold * MICROS_PER_SECOND}) AS held"
-    block = F.expr(f"floor(ago / {_BLOCK_MICROS})")
-    spans = with_previous(instants, ["sensor_id"], ["ago"], block).selectExpr("*", held)
+    timed = readings.where(_NAMED_AND_TIMED).withColumn("ago", -F.unix_micros("event_time"))
+    means = [F.avg(metric.name).alias(metric.mean) for metric in METRICS]
+    instants = timed.groupBy("sensor_id", "ago").agg(*means)
+    ends = materialize(timed.groupBy("sensor_id").agg(F.min("ago").alias("last")), "series-ends")
+
+    until_next = F.coalesce(F.expr("ago - previous_ago"), F.lit(longest_hold * MICROS_PER_SECOND))
+    held = F.when(F.col("ago") == F.col("last"), 0).otherwise(until_next)
+    followed = with_recent_previous(instants, ["sensor_id"], ["ago"], longest_hold)
+    spans = join_lookup(followed, ends, "sensor_id").withColumn("held", held)
+    # With the block among the keys, an instant's codes are made distinct without a shuffle.
     return (
-        match_codes(spans, rules, ["sensor_id", "ago", "held"])
+        match_codes(spans, rules, ["block", "sensor_id", "ago", "held"])
         .groupBy("sensor_id", "code")
         .agg(F.count("*").alias("instants"), F.sum("held").alias("micros_in_band"))
     )

@@ -1,15 +1,15 @@
-"""Ids, integers and instants from untrusted text. Bad text gives null and never an error."""
+"""Ids, integers and instants from untrusted input. Bad input gives null and never an error."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from bandwatch.functions import json_tokens as tokens
-from bandwatch.functions.times import MICROS_PER_SECOND
+from bandwatch.functions.json_values import as_number, as_string
 
 # The first and last second of the years 1 to 9999.
 FIRST_SECOND = -62_135_596_800
 LAST_SECOND = 253_402_300_799
 
+_JSON_NUMBER = r"\A-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?\z"
 _ISO_MINUTE = r"\d{4}-\d\d-\d\dT\d\d:\d\d"
 _ISO_ZONE = r"(?:Z|[+-]\d\d(?::?\d\d)?)"
 
@@ -25,32 +25,20 @@ def strict_int(text: Column) -> Column:
     return F.when(text.rlike(r"\A[+-]?\d++\z"), text.try_cast("int"))
 
 
-def epoch_instant(token: Column) -> Column:
+def epoch_instant(value: Column) -> Column:
     """Epoch seconds in a JSON number or in a string that holds one, cut to a whole second.
 
     Times outside the years 1 to 9999 are null. Otherwise a single clock that counts
     milliseconds would push the watermark past every real reading.
     """
-    number = F.when(tokens.is_number(token), token).when(
-        token.rlike(rf'\A"{tokens.NUMBER}\z'), tokens.as_string(token)
-    )
-    seconds = F.when(tokens.has_exponent(number), number.try_cast("double").try_cast("long"))
-    seconds = seconds.otherwise(F.substring_index(number, ".", 1).try_cast("long"))
+    quoted = as_string(value)
+    number = F.when(quoted.rlike(_JSON_NUMBER), F.try_parse_json(quoted)).otherwise(value)
+    seconds = as_number(number, "bigint")
     return F.when(seconds.between(FIRST_SECOND, LAST_SECOND), F.timestamp_seconds(seconds))
 
 
-def epoch_micros(token: Column) -> Column:
-    """Epoch seconds in a JSON number, as whole microseconds."""
-    seconds = F.when(tokens.is_number(token), token.try_cast("decimal(19,6)"))
-    return (seconds * MICROS_PER_SECOND).try_cast("long")
-
-
-def iso_instant(token: Column) -> Column:
+def iso_instant(value: Column) -> Column:
     """An ISO 8601 time in a JSON string, with `Z` or an offset. Seconds are optional."""
-    to_the_second = rf'\A"{_ISO_MINUTE}:\d\d(?:\.\d++)?+{_ISO_ZONE}\z'
-    to_the_minute = rf'\A"({_ISO_MINUTE})({_ISO_ZONE})\z'
-    return (
-        F.when(token.rlike(to_the_second), tokens.as_string(token))
-        .when(token.rlike(to_the_minute), F.regexp_replace(token, to_the_minute, "$1:00$2"))
-        .try_cast("timestamp")
-    )
+    text = F.regexp_replace(as_string(value), rf"\A({_ISO_MINUTE})({_ISO_ZONE})\z", "$1:00$2")
+    well_formed = text.rlike(rf"\A{_ISO_MINUTE}:\d\d(?:\.\d+)?{_ISO_ZONE}\z")
+    return F.when(well_formed, text.try_cast("timestamp"))

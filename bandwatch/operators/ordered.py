@@ -1,9 +1,9 @@
 """Order-dependent operators that never bring a whole series into one task.
 
-A window partitioned by key alone puts the busiest key on one core. Each operator here takes a
-`block` column that cuts every series into consecutive stretches, such as five minutes of time.
-Blocks are worked on in parallel, and only a row or two per block meets the key's other blocks.
-`block` must never decrease along `order`, and keys must not be null.
+A window partitioned by key alone puts the busiest key on one core. Each operator here cuts every
+series into consecutive blocks, such as five minutes of time. Blocks are worked on in parallel,
+and only their borders meet the key's other blocks. A `block` column must never decrease along
+`order`, and keys must not be null.
 """
 
 from collections.abc import Callable, Sequence
@@ -11,10 +11,37 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from bandwatch.functions.times import MICROS_PER_SECOND
+
 # The block for raw readings. It cuts a week of the busiest sensor into some 2,000 pieces.
 SENSOR_BLOCK_SECONDS = 300
 
 
+def with_recent_previous(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], reach: int
+) -> DataFrame:
+    """Add `previous_<column>` from the key's preceding row; null if over `reach` seconds back.
+
+    The first column of `order` is a time in microseconds. Rows near the end of a block are also
+    shown to the next one, so blocks never meet. The result is partitioned by `block` and `keys`.
+    """
+    time, reach = F.col(order[0]), reach * MICROS_PER_SECOND
+    length = max(SENSOR_BLOCK_SECONDS * MICROS_PER_SECOND, 10 * reach)
+    own_block, reached_block = (at - F.pmod(at, length) for at in (time, time + reach))
+    in_block = Window.partitionBy("block", *keys).orderBy(*order)
+    is_recent = time - F.lag(time).over(in_block) <= reach
+    previous = {
+        f"previous_{name}": F.when(is_recent, F.lag(name).over(in_block))
+        for name in rows.columns
+        if name not in keys
+    }
+    return (
+        rows.withColumn("block", F.explode(F.sequence(own_block, reached_block, F.lit(length))))
+        .withColumns(previous)
+        .where(F.col("block") == own_block)
+    )
+
+
 def with_previous(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], block: Column
 ) -> DataFrame:
@@ -56,7 +83,7 @@ def _with_parts_before(
     value: Column,
     aggregate: Callable[[str], Column],
 ) -> DataFrame:
-    """Add `_near`, the aggregate of the block's earlier rows, and `_far`, that of earlier blocks."""
+    """Add the aggregates of the block's earlier rows, `_near`, and of earlier blocks, `_far`."""
     blocked = rows.withColumns({"_block": block, "_value": value})
     earlier = Window.rowsBetween(Window.unboundedPreceding, -1)
     earlier_blocks = earlier.partitionBy(*keys).orderBy("_block")
@@ -88,7 +115,7 @@ def find_runs(
     def breaks(previous: Column, row: Column) -> Column:
         return ~F.coalesce(continues(previous, row), F.lit(False))
 
-    in_block = Window.partitionBy(*keys, "block").orderBy(*order)
+    in_block = Window.partitionBy("block", *keys).orderBy(*order)
     row = F.struct(*order)
     marked = rows.withColumn("block", block).select(
         "*",

@@ -2,99 +2,121 @@
 
 Parsing is the largest cost of every job that reads a log, and nearly all records of a topic come
 from one serializer. A record in its topic's *usual layout* is recognized by one regular
-expression and sliced. Only the others go through the JSON parser. Both ways give the same tokens.
+expression and sliced, at a fraction of the cost. All others go through Spark's JSON parser.
 """
 
 import functools
 from collections.abc import Callable
-from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bandwatch.functions import json_tokens as tokens
+from bandwatch.functions import json_values
+from bandwatch.functions.parsing import epoch_instant, iso_instant
 
 
-@dataclass(frozen=True)
-class Spelling:
-    """A way to write a value: its pattern, and how to cut its token from the text it begins."""
+class Kind(NamedTuple):
+    """A kind of value, and the `pattern` of its usual spelling.
+
+    `cut` reads that spelling from the start of a text. `convert` reads any spelling from a VARIANT.
+    """
 
     pattern: str
     cut: Callable[[Column], Column]
+    convert: Callable[[Column], Column]
 
 
-def _cut_number(text: Column) -> Column:
-    return F.substring_index(F.substring_index(text, ",", 1), "}", 1)
-
-
-def _cut_word(text: Column) -> Column:
-    return F.substring_index(text, '"', 2)
+class Field(NamedTuple):
+    """The JSON field `name`, read as `kind` into a column of that name or of `alias`."""
 
+    name: str
+    kind: Kind
+    alias: str | None = None
 
-def _cut_sentence(text: Column) -> Column:
-    # JSON allows no raw line break in a string, so one can stand in for an escaped quote.
-    masked = F.replace(text, F.lit('\\"'), F.lit("\n"))
-    return F.replace(_cut_word(masked), F.lit("\n"), F.lit('"'))
+    @property
+    def column(self) -> str:
+        return self.alias or self.name
 
 
-NUMBER = Spelling(f"(?:{tokens.DECIMAL}|null)", _cut_number)
-WORD = Spelling(f'"{tokens.UNESCAPED_TEXT}"', _cut_word)
-SENTENCE = Spelling(rf'"{tokens.UNESCAPED_TEXT}(?:\\"{tokens.UNESCAPED_TEXT})*+"', _cut_sentence)
+def _before_comma(text: Column) -> Column:
+    return F.substring_index(text, ",", 1)
 
-# The fields of a topic's usual records, in order. Any but the first may be absent.
-Layout = tuple[tuple[str, Spelling], ...]
 
+def _between_quotes(text: Column) -> Column:
+    return F.substr(F.substring_index(text, '"', 2), F.lit(2))
 
-@dataclass(frozen=True)
-class Field:
-    """The `column` that `convert` makes from the token of the JSON field `name`."""
 
-    column: str
-    name: str
-    convert: Callable[[Column], Column]
-
-
-def decode_fields(records: DataFrame, layout: Layout, fields: tuple[Field, ...]) -> DataFrame:
-    """Add a column for each of `fields`, and `is_object`.
+def _unescaped(text: Column) -> Column:
+    # JSON allows no raw line break in a string, so one can stand in for an escaped quote.
+    masked = F.replace(text, F.lit('\\"'), F.lit("\n"))
+    return F.replace(_between_quotes(masked), F.lit("\n"), F.lit('"'))
+
+
+# Possessive quantifiers keep long values off the regex stack.
+_SMALL_INTEGER = r"-?+(?:[1-9]\d{0,8}+|0)"
+# The common characters that need no escape. As a negated class, this is ten times slower in Java.
+_PLAIN_TEXT = r"[ !#-\[\]-\ud7ff]*+"
+
+INTEGER = Kind(
+    pattern=_SMALL_INTEGER,
+    cut=lambda text: _before_comma(text).cast("int"),
+    convert=json_values.as_integer,
+)
+DOUBLE = Kind(
+    pattern=rf"{_SMALL_INTEGER}\.\d++",
+    cut=lambda text: _before_comma(text).cast("double"),
+    convert=json_values.as_double,
+)
+DIGITS = Kind(pattern=r'"\d++"', cut=_between_quotes, convert=json_values.as_string)
+TEXT = Kind(
+    pattern=rf'"{_PLAIN_TEXT}(?:\\"{_PLAIN_TEXT})*+"', cut=_unescaped, convert=json_values.as_string
+)
+EPOCH_TIME = Kind(
+    pattern=r"[1-9]\d{9}(?:\.\d++)?+",
+    cut=lambda text: F.timestamp_seconds(F.substring(text, 1, 10).cast("bigint")),
+    convert=epoch_instant,
+)
+ISO_TIME = Kind(
+    pattern=r'"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d\.\d++(?:Z|[+-]\d\d:\d\d)"',
+    cut=lambda text: _between_quotes(text).try_cast("timestamp"),
+    convert=iso_instant,
+)
+
+
+def decode_fields(
+    records: DataFrame, layout: tuple[Field, ...], fields: tuple[Field, ...]
+) -> DataFrame:
+    """Add a column for each of `fields`, and `is_object`, to records that are mostly in `layout`.
 
     `is_object` says whether the value was a complete UTF-8 JSON object. If it was not, every
     field is null.
     """
-    is_usual, parsed, found, decoded = _steps(layout, fields)
     # Filters cannot be pushed through a generator. Without one, each later filter on a decoded
     # column would be given its own copy of the parsing.
     return (
-        records.withColumn("_usual", is_usual)
-        .withColumn("_parsed", parsed)
-        .withColumns(found)
-        .withColumn("_decoded", decoded)
-        .select(*records.columns, F.inline(F.array("_decoded")))
+        records.withColumn("_payload", _payload(layout, fields))
+        .withColumn("_payload", F.explode(F.array("_payload")))
+        .select(*records.columns, F.isnotnull("_payload").alias("is_object"), "_payload.*")
     )
 
 
 @functools.cache
-def _steps(layout: Layout, fields: tuple[Field, ...]) -> tuple[Column, Column, dict, Column]:
-    text, is_usual = F.col("record_value").cast("string"), F.col("_usual")
-    names = sorted({field.name for field in fields})
-
-    def token(name: str) -> Column:
-        # For an absent field this is the whole record, which no conversion accepts.
-        after_name = F.ltrim(F.substring_index(text, f'"{name}":', -1))
-        sliced = dict(layout)[name].cut(after_name)
-        return F.when(is_usual, sliced).otherwise(F.col("_parsed")[name])
-
-    values = [field.convert(F.col(f"_{field.name}")).alias(field.column) for field in fields]
-    return (
-        F.coalesce(text.rlike(_pattern(layout)), F.lit(False)),
-        F.when(~is_usual, tokens.named_tokens(text, names)),
-        {f"_{name}": token(name) for name in names},
-        F.struct(F.expr("_usual OR _parsed IS NOT NULL AS is_object"), *values),
+def _payload(layout: tuple[Field, ...], fields: tuple[Field, ...]) -> Column:
+    """A struct of `fields`; null if the record's value is not a JSON object."""
+    text = F.col("record_value").cast("string")
+    members = ", ?+".join(f'"{field.name}": ?+{field.kind.pattern}' for field in layout)
+
+    def sliced(field: Field) -> Column:
+        after_name = F.ltrim(F.substring_index(text, f'"{field.name}":', -1))
+        return field.kind.cut(after_name).alias(field.column)
+
+    def converted(values: Column) -> Column:
+        return F.struct(*(f.kind.convert(values[f.name]).alias(f.column) for f in fields))
+
+    # Bound to a lambda variable, the text is parsed once however many fields are read.
+    values = json_values.parse_fields(text, sorted({field.name for field in fields}))
+    parsed = F.transform(F.array(values), converted)[0]
+    return F.when(text.rlike(rf"\A\{{{members}\}}\z"), F.struct(*map(sliced, fields))).when(
+        json_values.is_object(text), parsed
     )
-
-
-def _pattern(layout: Layout) -> str:
-    """Matches an object in `layout`, which may end with further fields that hold numbers."""
-    first, *others = [f'"{name}": ?+{spelling.pattern}' for name, spelling in layout]
-    optional = "".join(f"(?:, ?+{member})?+" for member in others)
-    further = rf'(?:, ?+"\w++": ?+{NUMBER.pattern})*+'
-    return rf"\A\{{{first}{optional}{further}\}}\z"

@@ -1,7 +1,8 @@
 """Exact order statistics for groups of any size.
 
-Values are counted in bins of width 1. The bin counts show which bin holds a wanted position,
-and only that bin is sorted. No task sees more than one bin of a group's distinct values.
+A first pass counts values in bins, which shows the bin that holds each wanted position. A second
+pass keeps only those bins and sorts their distinct values. Give these functions rows that are
+cheap to read twice.
 """
 
 from collections.abc import Mapping, Sequence
@@ -9,6 +10,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from bandwatch.operators.lookup import join_lookup
+from bandwatch.workspace import materialize
+
 
 def percentile_position(percent: int) -> Column:
     """The nearest-rank position `ceil(percent * n / 100)`, for `values_at`."""
@@ -16,27 +20,27 @@ def percentile_position(percent: int) -> Column:
 
 
 def values_at(
-    rows: DataFrame, keys: Sequence[str], value: str, positions: Mapping[str, Column]
+    rows: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    positions: Mapping[str, Column],
+    bin_width: float = 1.0,
 ) -> DataFrame:
     """Per group, the number `n` of non-null values and the value at each of `positions`.
 
     A position is an expression over `n` that counts from 1 in ascending order. Keys must not be
-    null. A group without values has no row.
+    null. A group without values has no row. `bin_width` affects only the speed.
     """
-    counts = (
-        rows.where(F.col(value).isNotNull())
-        .groupBy(*keys, value)
-        .count()
-        .withColumn("_bin", F.floor(value))
-    )
+    binned = rows.where(F.isnotnull(value)).withColumn("_bin", F.floor(F.col(value) / bin_width))
     group = Window.partitionBy(*keys).orderBy("_bin")
     whole_group = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     below, size = F.col("_below"), F.col("_size")
     wanted_bins = (
-        counts.groupBy(*keys, "_bin")
-        .agg(F.sum("count").alias("_size"))
+        binned.groupBy(*keys, "_bin")
+        .agg(F.count("*").alias("_size"))
         .withColumns({"_below": F.sum(size).over(group) - size, "n": F.sum(size).over(whole_group)})
         .where(F.exists(F.array(*positions.values()), lambda p: (p - below).between(1, size)))
+        .drop("_size")
     )
     reached = below + F.sum("count").over(Window.partitionBy(*keys, "_bin").orderBy(value))
     picks = [
@@ -44,15 +48,19 @@ def values_at(
         for name, position in positions.items()
     ]
     return (
-        counts.join(wanted_bins, [*keys, "_bin"])
+        join_lookup(binned, materialize(wanted_bins, "bins"), *keys, "_bin")
+        .groupBy(*keys, "n", "_bin", "_below", value)
+        .count()
         .withColumn("_reached", reached)
-        .groupBy(*keys)
-        .agg(F.max("n").alias("n"), *picks)
+        .groupBy(*keys, "n")
+        .agg(*picks)
     )
 
 
-def exact_median(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+def exact_median(
+    rows: DataFrame, keys: Sequence[str], value: str, bin_width: float = 1.0
+) -> DataFrame:
     """Per group, `n` and the `median` of `value`: the mean of the middle two if `n` is even."""
     middle = {"lower": F.expr("(n + 1) div 2"), "upper": F.expr("n div 2 + 1")}
-    picked = values_at(rows, keys, value, middle)
+    picked = values_at(rows, keys, value, middle, bin_width)
     return picked.selectExpr(*keys, "n", "(lower + upper) / 2 AS median")

@@ -5,45 +5,30 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bandwatch.functions import json_tokens as tokens
-from bandwatch.functions.parsing import epoch_instant, epoch_micros, iso_instant, sensor_id
-from bandwatch.operators.payloads import NUMBER, SENTENCE, WORD, Field, decode_fields
+from bandwatch.functions.parsing import sensor_id
+from bandwatch.functions.times import MICROS_PER_SECOND
+from bandwatch.operators import payloads
+from bandwatch.operators.payloads import Field, decode_fields
 from bandwatch.schemas import ALERT_COLUMNS
 from bandwatch.topics import COMBINED, ROUTES, Subscription, alert_ending
 
 # {"id": "100001", "temperature": 25, "humidity": 50, "event_time": 1704067205.25}
-READING_LAYOUT = (
-    ("id", WORD),
-    ("temperature", NUMBER),
-    ("humidity", NUMBER),
-    ("event_time", NUMBER),
-)
 READING_FIELDS = (
-    Field("temperature", "temperature", tokens.as_int),
-    Field("humidity", "humidity", tokens.as_int),
-    Field("event_time", "event_time", epoch_instant),
+    Field("temperature", payloads.INTEGER),
+    Field("humidity", payloads.INTEGER),
+    Field("event_time", payloads.EPOCH_TIME),
 )
-# What the alert job ignores, for callers of `decode_readings` that audit payloads.
-PAYLOAD_ID = Field("payload_id", "id", tokens.as_string)
-EVENT_MICROS = Field("event_micros", "event_time", epoch_micros)
+READING_LAYOUT = (Field("id", payloads.DIGITS), *READING_FIELDS)
 
 # {"win_start":"2024-01-01T00:00:00.000Z","win_end":"2024-01-01T00:01:00.000Z",
 #  "avg_temp":25.0,"avg_hum":50.0,"code":103,"message":"Too cold"}
 ALERT_LAYOUT = (
-    ("win_start", WORD),
-    ("win_end", WORD),
-    ("avg_temp", NUMBER),
-    ("avg_hum", NUMBER),
-    ("code", NUMBER),
-    ("message", SENTENCE),
-)
-ALERT_FIELDS = (
-    Field("win_start", "win_start", iso_instant),
-    Field("win_end", "win_end", iso_instant),
-    Field("avg_temp", "avg_temp", tokens.as_double),
-    Field("avg_hum", "avg_hum", tokens.as_double),
-    Field("code", "code", tokens.as_int),
-    Field("message", "message", tokens.as_string),
+    Field("win_start", payloads.ISO_TIME),
+    Field("win_end", payloads.ISO_TIME),
+    Field("avg_temp", payloads.DOUBLE),
+    Field("avg_hum", payloads.DOUBLE),
+    Field("code", payloads.INTEGER),
+    Field("message", payloads.TEXT),
 )
 
 _UTC_TIMES = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSXXX"}
@@ -72,6 +57,23 @@ def encode_readings(readings: DataFrame, topic: str) -> DataFrame:
     )
 
 
+def inspect_readings(records: DataFrame) -> DataFrame:
+    """The records of `encode_readings` as text, beside the exact values in their payloads."""
+    schema = "id STRING, temperature INT, humidity INT, event_time DECIMAL(19, 6)"
+    texts = records.withColumns(
+        {name: F.col(name).cast("string") for name in ("record_key", "record_value")}
+    )
+    return texts.withColumn("payload", F.from_json("record_value", schema)).select(
+        "topic",
+        "record_key",
+        "record_value",
+        F.col("payload.id").alias("payload_id"),
+        "payload.temperature",
+        "payload.humidity",
+        (F.col("payload.event_time") * MICROS_PER_SECOND).cast("bigint").alias("event_micros"),
+    )
+
+
 def alert_json() -> Column:
     """A row's alert columns as compact JSON, with times in UTC and null fields left out."""
     return F.to_json(F.struct(*ALERT_COLUMNS), _UTC_TIMES | _OMIT_NULLS)
@@ -94,8 +96,8 @@ def decode_alerts(
     Records on other topics are left out before anything is parsed. An unusable field is null.
     """
     subscribed = records.where(Subscription.to_alerts(routes=routes).covers(F.col("topic")))
-    fields = tuple(field for field in ALERT_FIELDS if field.column in columns)
-    route = F.split_part("topic", F.lit("_"), F.lit(-2))
+    fields = tuple(field for field in ALERT_LAYOUT if field.name in columns)
+    route = F.coalesce(*(F.when(F.col("topic").endswith(alert_ending(r)), r) for r in routes))
     site = F.left("topic", F.length("topic") - F.length(route) - len(alert_ending("")))
     key = F.nullif(F.make_valid_utf8(F.col("record_key").cast("string")), F.lit(""))
     return decode_fields(subscribed, ALERT_LAYOUT, fields).select(

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bandwatch.operators.wire import EVENT_MICROS, PAYLOAD_ID, decode_alerts, decode_readings
+from bandwatch.operators.wire import decode_alerts, inspect_readings
 from bandwatch.schemas import ALERT_COLUMNS, RULE_COLUMNS
 from bandwatch.sources.dataset import SITE, Dataset
 from bandwatch.sources.files import Files
@@ -136,15 +136,7 @@ def publish_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the stored readings to the sensor topic, and read the records back."""
     topics = RecordFolder(new_folder(spark, "topics"))
     feeds.publish_readings(Dataset(spark, data_dir).read("readings"), topics, SITE)
-    return decode_readings(topics.read(spark), also=[PAYLOAD_ID, EVENT_MICROS]).selectExpr(
-        "topic",
-        "string(record_key) AS record_key",
-        "string(record_value) AS record_value",
-        "payload_id",
-        "temperature",
-        "humidity",
-        "event_micros",
-    )
+    return inspect_readings(topics.read(spark))
 
 
 def listen_alert_feed(spark: SparkSession, data_dir: str) -> DataFrame:

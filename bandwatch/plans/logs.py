@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bandwatch.analytics import alert_feed, log_health, sketches, topic_load
+from bandwatch.analytics import alert_feed, log_health, schema_drift, sketches, topic_load
 from bandwatch.operators import wire
 from bandwatch.schemas import POSITION_COLUMNS, READING_COLUMNS
 from bandwatch.sources.dataset import Dataset
@@ -27,7 +27,7 @@ def audit_log_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields and types that sensors really sent each day."""
-    return log_health.schema_drift(Dataset(spark, data_dir).read("sensor_records"))
+    return schema_drift.field_kinds(Dataset(spark, data_dir).read("sensor_records"))
 
 
 def sensor_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:

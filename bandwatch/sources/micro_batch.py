@@ -18,7 +18,9 @@ class MicroBatch(NamedTuple):
         return f"{self.stream_id}-{self.number:010d}"
 
 
-def each_batch(stream: DataFrame, write: Callable[[DataFrame, MicroBatch], None]) -> DataStreamWriter:
+def each_batch(
+    stream: DataFrame, write: Callable[[DataFrame, MicroBatch], None]
+) -> DataStreamWriter:
     """A writer, not yet started, that hands each micro-batch and its identity to `write`."""
 
     def identify(rows: DataFrame, number: int) -> None:
@@ -28,3 +30,8 @@ def each_batch(stream: DataFrame, write: Callable[[DataFrame, MicroBatch], None]
         write(rows, MicroBatch(stream_id, number))
 
     return stream.writeStream.foreachBatch(identify)
+
+
+def drain(rows: DataFrame) -> None:
+    """Compute a micro-batch that is not needed: a stream only saves its state while it does so."""
+    rows.write.format("noop").mode("append").save()

@@ -18,11 +18,15 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from bandwatch.sources.files import Files, partition_names
-from bandwatch.sources.micro_batch import MicroBatch, each_batch
+from bandwatch.sources.micro_batch import MicroBatch, drain, each_batch
+from bandwatch.workspace import cached
 
 # Readers that began on one of this many latest versions can finish undisturbed.
 VERSIONS_KEPT = 100
 
+# The name of the only partition of a table that has no partition column.
+_WHOLE_TABLE = ""
+
 Transform = Callable[[DataFrame], DataFrame]
 
 
@@ -54,20 +58,27 @@ class VersionedTable:
         """Replace the partitions that `rows` fall in; without partitions, the whole table."""
         self._write(self.create(rows.schema), rows)
 
-    def merge(self, changes: DataFrame, combine: Transform, batch: MicroBatch | None = None) -> None:
+    def merge(
+        self, changes: DataFrame, combine: Transform, batch: MicroBatch | None = None
+    ) -> None:
         """Replace the partitions that `changes` touch by `combine` of their rows and the changes.
 
         A `batch` that has been merged before changes nothing.
         """
         manifest = self.create(changes.schema)
-        changes = changes.persist()
-        try:
-            touched = self._partitions_of(changes)
-            if touched and not _holds(manifest, batch):
-                stored = self._read(changes.sparkSession, manifest, touched)
-                self._write(manifest, combine(stored.unionByName(changes)), batch)
-        finally:
-            changes.unpersist()
+
+        def rewrite(partitions: list[str]) -> None:
+            stored = self._read(changes.sparkSession, manifest, partitions)
+            self._write(manifest, combine(stored.unionByName(changes)), batch)
+
+        if _holds(manifest, batch):
+            drain(changes)
+        elif self.partition_by is None:
+            rewrite([_WHOLE_TABLE])
+        else:
+            with cached(changes):
+                if touched := partition_names(changes, self.partition_by):
+                    rewrite(touched)
 
     def merging_writer(
         self, stream: DataFrame, summarize: Transform, combine: Transform
@@ -77,15 +88,10 @@ class VersionedTable:
         return each_batch(stream, lambda rows, batch: self.merge(summarize(rows), combine, batch))
 
     def holds(self, batch: MicroBatch) -> bool:
+        """Whether `batch` has been merged."""
         manifest = self._manifest()
         return manifest is not None and _holds(manifest, batch)
 
-    def _partitions_of(self, rows: DataFrame) -> list[str]:
-        """The names of the partition folders for `rows`; the empty name is the whole table."""
-        if self.partition_by is None:
-            return [""] if rows.count() else []
-        return partition_names(rows, self.partition_by)
-
     def _manifest(self) -> dict | None:
         names = self._files.names(f"{self.path}/_manifests")
         if not names:
@@ -104,10 +110,9 @@ class VersionedTable:
         target = f"{self.path}/{folder}"
         if self.partition_by is None:
             rows.write.parquet(target)
-            filled = [""]
+            filled = [_WHOLE_TABLE]
         else:
-            balanced = rows.hint("rebalance", self.partition_by)
-            balanced.write.parquet(target, partitionBy=self.partition_by)
+            rows.write.parquet(target, partitionBy=self.partition_by)
             filled = self._files.names(target)
         self._written[folder] = manifest["version"]
         self._commit(

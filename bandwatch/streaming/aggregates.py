@@ -63,18 +63,19 @@ def start_window_means(
     readings: DataFrame, table: str, checkpoint: str, trigger: str = LIVE
 ) -> StreamingQuery:
     """Append each fleet-wide window to `table` when it closes."""
-    return start_table(streaming_means(readings), table, checkpoint, trigger, fleet_state())
+    settings = fleet_state(readings.sparkSession)
+    return start_table(streaming_means(readings), table, checkpoint, trigger, settings)
 
 
 def start_means_snapshot(
     readings: DataFrame, table: VersionedTable, checkpoint: str, trigger: str = REFRESH
 ) -> StreamingQuery:
     """Replace `table` at each refresh by all windows so far. No reading is too late for it."""
-    means = streaming_means(readings)
+    spark, means = readings.sparkSession, streaming_means(readings)
     table.create(means.schema)
     writer = means.writeStream.outputMode("complete")
     writer = writer.foreachBatch(lambda snapshot, _: table.replace(snapshot))
-    return start(readings.sparkSession, writer, checkpoint, trigger, fleet_state())
+    return start(spark, writer, checkpoint, trigger, fleet_state(spark))
 
 
 def streaming_sessions(

@@ -66,8 +66,8 @@ class AlertService:
     ) -> StreamingQuery:
         """Like `start`, for a stream of typed readings and a table of rules."""
         records = encode_alerts(self.alerts(readings, _frozen(rules, checkpoint)))
-        writer = target.writer(records)
-        return start(readings.sparkSession, writer, checkpoint, trigger, fleet_state())
+        spark = readings.sparkSession
+        return start(spark, target.writer(records), checkpoint, trigger, fleet_state(spark))
 
     def preview(
         self, spark: SparkSession, source: Transport, rule_file: str, rows: int = 20
@@ -80,7 +80,7 @@ class AlertService:
         rules = _frozen(read_rules(spark, rule_file), folder)
         stream = self.alerts(reading_stream(spark, source, self.site), rules)
         table = f"{folder}/alerts"
-        finish(start_table(stream, table, f"{folder}/checkpoint", BACKLOG, fleet_state()))
+        finish(start_table(stream, table, f"{folder}/checkpoint", BACKLOG, fleet_state(spark)))
 
         alerts = spark.read.schema(stream.schema).parquet(table)
         for route in self.routes:

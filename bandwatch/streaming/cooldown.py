@@ -6,7 +6,7 @@ one of the few near its start. Each day is walked once per possible opener, the
 chained to find the state in which each day begins, and the days are then walked in parallel.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -17,6 +17,7 @@ from bandwatch.sources.files import write_segment
 from bandwatch.sources.micro_batch import MicroBatch, each_batch
 from bandwatch.sources.versioned_table import VersionedTable
 from bandwatch.streaming.runner import LIVE, start
+from bandwatch.workspace import cached
 
 COOLDOWN_SECONDS = 300
 
@@ -43,85 +44,98 @@ def start_cooldown(
     spark = records.sparkSession
     cooldowns = VersionedTable(spark, f"{checkpoint}/cooldowns")
     cooldowns.create(StructType.fromDDL(_COOLDOWNS))
+    wait = cooldown * MICROS_PER_SECOND
 
     def notify(alerts: DataFrame, batch: MicroBatch) -> None:
         if cooldowns.holds(batch):
             return
-        days = _walk_days(alerts, cooldowns.read(), cooldown * MICROS_PER_SECOND).persist()
-        try:
+        with (
+            cached(_new_alerts_by_day(alerts, cooldowns.read())) as days,
+            cached(_walk_days(days, wait)) as walked,
+        ):
             # Notifications go first: until the cooldowns move, a rerun produces the same ones.
-            write_segment(days.selectExpr(*_SERIES, "inline(sent)"), table, batch.name)
-            cooldowns.merge(days.drop("sent"), _latest_cooldowns, batch)
-        finally:
-            days.unpersist()
+            write_segment(walked.select(*_SERIES, F.inline("sent")), table, batch.name)
+            cooldowns.merge(walked.drop("sent"), _latest_cooldowns, batch)
 
     return start(spark, each_batch(combined_alerts(records), notify), checkpoint, trigger)
 
 
-def _walk(starts: str, notified: str, suppressed: str, wait: int) -> str:
-    """SQL that walks the sorted array `starts` from a state, to the state after it."""
-    return f"""aggregate(
-        {starts},
-        named_struct(
-            'notified', {notified},
-            'suppressed', {suppressed},
-            'sent', cast(array() AS ARRAY<STRUCT<win_start TIMESTAMP, suppressed_before BIGINT>>)),
-        (state, start) -> if(
-            start < state.notified + {wait},
-            named_struct(
-                'notified', state.notified, 'suppressed', state.suppressed + 1, 'sent', state.sent),
-            named_struct(
-                'notified', start,
-                'suppressed', 0L,
-                'sent', array_append(state.sent, named_struct(
-                    'win_start', timestamp_micros(start), 'suppressed_before', state.suppressed))))
-    )"""
-
-
-def _walk_days(alerts: DataFrame, cooldowns: DataFrame, wait: int) -> DataFrame:
-    """Per series and day, the notifications `sent` and the state at the end of the day."""
-    days = (
+def _new_alerts_by_day(alerts: DataFrame, cooldowns: DataFrame) -> DataFrame:
+    """Per series and day, the sorted `starts` not seen before, and the series' `stored` state."""
+    seen = F.col("seen")
+    return (
         alerts.groupBy(*_SERIES, period_number("win_start", DAY).alias("day"))
         .agg(F.sort_array(F.collect_set(F.unix_micros("win_start"))).alias("starts"))
         .join(cooldowns, _SERIES, "left")
-        .withColumn("starts", F.expr("filter(starts, start -> seen IS NULL OR start > seen)"))
-        .where("size(starts) > 0")
-    )
-    return (
-        days.select(*_SERIES, "day", "starts")
-        .join(_morning_states(days, wait), [*_SERIES, "day"])
-        .selectExpr(
+        .select(
             *_SERIES,
-            "array_max(starts) AS seen",
-            f"inline(array({_walk('starts', 'morning.notified', 'morning.suppressed', wait)}))",
+            "day",
+            F.filter("starts", lambda at: seen.isNull() | (at > seen)).alias("starts"),
+            _state(F.col("notified"), F.zeroifnull("suppressed")).alias("stored"),
+        )
+        .where(F.size("starts") > 0)
+    )
+
+
+def _state(notified: Column, suppressed: Column) -> Column:
+    return F.struct(
+        notified.cast("bigint").alias("notified"), suppressed.cast("bigint").alias("suppressed")
+    )
+
+
+def _notifies(state: Column, at: Column, wait: int) -> Column:
+    return state.notified.isNull() | (at >= state.notified + wait)
+
+
+def _after_alert(state: Column, at: Column, wait: int) -> Column:
+    one_more_suppressed = _state(state.notified, state.suppressed + 1)
+    return F.when(_notifies(state, at, wait), _state(at, F.lit(0))).otherwise(one_more_suppressed)
+
+
+def _walk_days(days: DataFrame, wait: int) -> DataFrame:
+    """Per series and day, the notifications `sent` and the cooldown at the end of the day."""
+
+    def step(walk: Column, at: Column) -> Column:
+        notification = F.struct(
+            F.timestamp_micros(at).alias("win_start"),
+            walk.state.suppressed.alias("suppressed_before"),
         )
+        sent = F.when(_notifies(walk.state, at, wait), F.array_append(walk.sent, notification))
+        state = _after_alert(walk.state, at, wait)
+        return F.struct(state.alias("state"), sent.otherwise(walk.sent).alias("sent"))
+
+    none_sent = F.array().cast("ARRAY<STRUCT<win_start TIMESTAMP, suppressed_before BIGINT>>")
+    morning = F.struct(F.col("morning").alias("state"), none_sent.alias("sent"))
+    return (
+        days.join(_morning_states(days, wait), [*_SERIES, "day"])
+        .withColumn("walk", F.aggregate("starts", morning, step))
+        .select(*_SERIES, F.array_max("starts").alias("seen"), "walk.state.*", "walk.sent")
     )
 
 
 def _morning_states(days: DataFrame, wait: int) -> DataFrame:
     """Per series and day, the state in which the day begins."""
+    starts = F.col("starts")
+
+    def outcome(opener: Column, index: Column) -> Column:
+        rest, fresh = F.slice(starts, index + 1, F.size(starts)), _state(F.lit(None), F.lit(0))
+        night = F.aggregate(rest, fresh, lambda state, at: _after_alert(state, at, wait))
+        return F.struct(opener.alias("opener"), night.alias("night"))
+
+    def after_day(state: Column, day: Column) -> Column:
+        possible = F.filter(day.outcomes, lambda way: _notifies(state, way.opener, wait))
+        all_suppressed = _state(state.notified, state.suppressed + day.alerts)
+        return F.coalesce(F.get(possible, 0).night, all_suppressed)
+
     # A cooldown that is already running ends within `wait` of the day's first alert.
-    n_openers = f"size(filter(starts, start -> start < starts[0] + {wait})) + 1"
-    from_opener = _walk("slice(starts, i + 1, size(starts))", "bigint(NULL)", "0L", wait)
-    outcomes = f"""transform(
-        transform(slice(starts, 1, {n_openers}), (opener, i) -> {from_opener}),
-        (night, i) -> named_struct(
-            'opener', starts[i],
-            'night', named_struct('notified', night.notified, 'suppressed', night.suppressed))
-    )"""
-    morning = f"""aggregate(
-        earlier_days,
-        named_struct('notified', notified, 'suppressed', coalesce(suppressed, 0)),
-        (state, past) -> coalesce(
-            get(filter(past.outcomes, o -> coalesce(o.opener >= state.notified + {wait}, true)), 0)
-                .night,
-            named_struct('notified', state.notified, 'suppressed', state.suppressed + past.alerts))
-    )"""
+    n_openers = F.size(F.filter(starts, lambda at: at < starts[0] + wait)) + 1
+    outcomes = F.transform(F.slice(starts, 1, n_openers), outcome)
+    summary = F.struct(F.size(starts).alias("alerts"), outcomes.alias("outcomes"))
     earlier = Window.partitionBy(*_SERIES).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
     return (
-        days.withColumn("summary", F.expr(f"struct(size(starts) AS alerts, {outcomes} AS outcomes)"))
+        days.withColumn("summary", summary)
         .withColumn("earlier_days", F.collect_list("summary").over(earlier))
-        .selectExpr(*_SERIES, "day", f"{morning} AS morning")
+        .select(*_SERIES, "day", F.aggregate("earlier_days", "stored", after_day).alias("morning"))
     )
 
 

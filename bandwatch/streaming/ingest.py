@@ -12,6 +12,7 @@ from bandwatch.sources.files import write_segment
 from bandwatch.sources.micro_batch import MicroBatch, each_batch
 from bandwatch.streaming.runner import LIVE, start
 from bandwatch.streaming.state import LATENESS_SECONDS, keyed_state, with_lateness
+from bandwatch.workspace import cached
 
 QUARANTINE = f"{RECORDS}, reason STRING"
 DEDUPLICATED = "id INT, temperature INT, humidity INT, event_time TIMESTAMP"
@@ -75,14 +76,11 @@ def start_quarantine(
     )
 
     def split(rows: DataFrame, batch: MicroBatch) -> None:
-        rows.persist()
-        try:
+        with cached(rows):
             accepted = rows.where("reason IS NULL").select(*origin, *READING_COLUMNS)
             rejected = rows.where("reason IS NOT NULL").drop(*READING_COLUMNS)
             write_segment(accepted, clean, batch.name)
             write_segment(rejected, quarantine, batch.name)
-        finally:
-            rows.unpersist()
 
     return start(records.sparkSession, each_batch(judged, split), checkpoint, trigger)
 

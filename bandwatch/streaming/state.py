@@ -1,5 +1,7 @@
 """Watermarks, and state store settings that suit the size of a query's state."""
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from bandwatch.functions.times import DAY, plus_seconds
@@ -11,16 +13,22 @@ LATENESS_SECONDS = 10
 # reports show the year 2025 as 4025, with the date and time unchanged.
 CLOCK_LEAD = 730_485 * DAY
 
-FLEET_STATE_PARTITIONS = 2
-
 _PROVIDER_SETTING = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_ROCKSDB_SETTINGS = {
+    _PROVIDER_SETTING: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    # A commit uploads the batch's changes and not a snapshot.
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the rows in state costs a read before every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # A join keeps one store per partition instead of four.
+    "spark.sql.streaming.join.stateFormatVersion": "3",
+}
 
 
 def with_lateness(
     rows: DataFrame, seconds: int = LATENESS_SECONDS, time: str = "event_time", clock: str = "clock"
 ) -> DataFrame:
-    """The rows that have a `time`, with a `clock` whose watermark trails the latest by `seconds`."""
+    """The rows that have a `time`, with a `clock` whose watermark trails by `seconds`."""
     return (
         rows.where(f"{time} IS NOT NULL")
         .withColumn(clock, plus_seconds(time, CLOCK_LEAD))
@@ -33,19 +41,18 @@ def real_time(clock: Column | str) -> Column:
     return plus_seconds(clock, -CLOCK_LEAD)
 
 
-def fleet_state() -> dict[str, str]:
+def fleet_state(spark: SparkSession) -> dict[str, str]:
     """For state with a row per window, whatever the size of the fleet.
 
-    Each state partition costs a file per micro-batch, and tasks send only their partial sums.
+    Tasks send only their partial sums, and each state partition costs a file per micro-batch. A
+    small part of the session's shuffle partitions is therefore enough, and faster.
     """
-    return {"spark.sql.shuffle.partitions": str(FLEET_STATE_PARTITIONS)}
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return {"spark.sql.shuffle.partitions": str(math.isqrt(partitions))}
 
 
 def keyed_state(spark: SparkSession) -> dict[str, str]:
-    """For state that grows with the fleet: off the heap, unless the session names a store."""
+    """For state that grows with the fleet: off the heap. What the session has set is kept."""
     if spark.conf.get(_PROVIDER_SETTING, None):
         return {}
-    return {
-        _PROVIDER_SETTING: _ROCKSDB,
-        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    }
+    return {name: spark.conf.get(name, value) for name, value in _ROCKSDB_SETTINGS.items()}

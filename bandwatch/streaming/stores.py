@@ -1,7 +1,7 @@
 """Tables that a stream keeps current by merging a summary of each micro-batch into them.
 
-A summary has a row per key, however many records the key had. Only the dates that it touches
-are rewritten, and earlier records are never read again.
+Only the dates that a micro-batch touches are rewritten, and earlier records are never read again.
+Every step is an aggregate that tasks begin on their own rows, so a busy key costs no more.
 """
 
 from abc import ABC, abstractmethod
@@ -27,7 +27,7 @@ class Store(ABC):
 
     @abstractmethod
     def summarize(self, rows: DataFrame) -> DataFrame:
-        """The rows that the table would hold if `rows` were all there is."""
+        """What `rows` add to the table, in the table's columns."""
 
     @abstractmethod
     def combine(self, summaries: DataFrame) -> DataFrame:
@@ -100,16 +100,18 @@ class AlertStore(Store):
     _CONTENT = ("win_end", "avg_temp", "avg_hum", "message")
 
     def summarize(self, rows: DataFrame) -> DataFrame:
-        latest = F.max(F.struct("arrived_at", "partition_no", "log_offset", *self._CONTENT))
+        record = ("arrived_at", "partition_no", "log_offset", *self._CONTENT)
         return (
             rows.where("win_start IS NOT NULL AND code IS NOT NULL")
-            .groupBy(*self._KEY)
-            .agg(
-                latest.alias("latest"),
-                F.min("arrived_at").alias("first_seen"),
-                F.count_distinct("partition_no", "log_offset").alias("copies"),
+            .select(*self._KEY, *record)
+            .distinct()
+            .select(
+                *self._KEY,
+                F.struct(*record).alias("latest"),
+                F.col("arrived_at").alias("first_seen"),
+                F.lit(1).cast("bigint").alias("copies"),
+                utc_date("win_start").alias("alert_date"),
             )
-            .withColumn("alert_date", utc_date("win_start"))
         )
 
     def combine(self, summaries: DataFrame) -> DataFrame:

@@ -26,7 +26,8 @@ class WindowStore:
         """Store each window of a stream of readings when the watermark closes it."""
         means = streaming_means(readings).select("win_start", *_VALUES, F.lit(0).alias("repairs"))
         writer = self.table.merging_writer(means, _dated, _latest_repair)
-        return start(readings.sparkSession, writer, checkpoint, trigger, fleet_state())
+        spark = readings.sparkSession
+        return start(spark, writer, checkpoint, trigger, fleet_state(spark))
 
     def read(self) -> DataFrame:
         end = plus_seconds("win_start", ALERT_WINDOWS.length).alias("win_end")

@@ -1,7 +1,9 @@
 """Working folders on storage that every executor can reach and that outlives any of them."""
 
+import contextlib
 import tempfile
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -42,3 +44,12 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     path = new_folder(spark, label)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextlib.contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """`rows`, kept by the executors for the length of the block. Lost pieces are recomputed."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from bandwatch import schemas
-from bandwatch.analytics.log_health import schema_drift
+from bandwatch.analytics.schema_drift import field_kinds
 from bandwatch.operators import wire
 from tests.building import T0, at, bag, frame, instant, record, rows_of
 
@@ -121,7 +121,7 @@ def test_damaged_payloads_decode_as_a_json_parser_reads_them(spark):
 
 def test_schema_drift_counts_a_repeated_field_once_with_its_last_kind(spark):
     values = ['{"a": 1, "a": "x", "b": 1e3, "c": 99999999999999999999}', '{"a": "y", "": {}}', "{}"]
-    drift = schema_drift(frame(spark, [record(None, v) for v in values], schemas.RECORDS))
+    drift = field_kinds(frame(spark, [record(None, v) for v in values], schemas.RECORDS))
     assert set(rows_of(drift, "field_name", "json_kind", "records")) == {
         ("a", "string", 2),
         ("b", "fraction", 1),
