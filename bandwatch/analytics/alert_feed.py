@@ -56,7 +56,7 @@ def episodes(records: DataFrame) -> DataFrame:
         keys=["site", "code"],
         order=["win_start"],
         block=period_number("win_start", HOUR),
-        continues=lambda earlier, later: seconds_between(earlier.win_start, later.win_start) <= length,
+        continues=lambda a, b: seconds_between(a.win_start, b.win_start) <= length,
     )
     return runs.select(
         "site",
@@ -111,7 +111,7 @@ def code_overlap(records: DataFrame) -> DataFrame:
         .groupBy("site", "codes")
         .count()
         .selectExpr("*", "posexplode(codes) AS (i, code_a)")
-        .selectExpr("site", "count", "code_a", "explode(slice(codes, i + 1, size(codes))) AS code_b")
+        .selectExpr("*", "explode(slice(codes, i + 1, size(codes))) AS code_b")
         .groupBy("site", "code_a", "code_b")
         .agg(F.sum("count").alias("windows_both"))
     )

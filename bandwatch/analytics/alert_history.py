@@ -1,29 +1,40 @@
 """Alerts over stored readings: rebuilding them, explaining them and calming them."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bandwatch.functions.means import rounded_ratio
-from bandwatch.functions.times import DAY, period_number, utc_date
+from bandwatch.functions.times import DAY, period_number, plus_seconds, utc_date, utc_midnight
 from bandwatch.operators.alerts import raise_alerts
 from bandwatch.operators.lookup import join_lookup
 from bandwatch.operators.ordered import with_previous, with_sum_before
 from bandwatch.operators.register import building_means
 from bandwatch.operators.rules import match_codes
-from bandwatch.operators.windows import assign_windows, window_means, window_totals
+from bandwatch.operators.windows import ALERT_WINDOWS, assign_windows, window_means, window_totals
 from bandwatch.schemas import TEMPERATURE
 from bandwatch.sources.files import replace_dates
 from bandwatch.workspace import materialize
 
 
-def backfill(readings: DataFrame, rules: DataFrame, path: str) -> DataFrame:
+def backfill(
+    readings: DataFrame, rules: DataFrame, path: str, dates: tuple[date, date] | None = None
+) -> DataFrame:
     """Raise the alerts of `readings` into the Parquet table at `path`, and return the table.
 
     Every `alert_date` on which a window starts is replaced, even if it no longer has an alert.
-    Other dates stay as they are.
+    Windows reach across midnight, so to rebuild part of a table, pass all readings and name the
+    first and last of the `dates`. Only the readings that those dates need are then read.
     """
-    dated = window_means(readings).withColumn("alert_date", utc_date("win_start"))
-    means = materialize(dated, "means")
+    if dates is None:
+        means = window_means(readings)
+    else:
+        begin, end = utc_midnight(dates[0]), plus_seconds(utc_midnight(dates[1]), DAY)
+        needed = F.col("event_time").between(begin, plus_seconds(end, ALERT_WINDOWS.length))
+        on_dates = (F.col("win_start") >= begin) & (F.col("win_start") < end)
+        means = window_means(readings.where(needed)).where(on_dates)
+    means = materialize(means.withColumn("alert_date", utc_date("win_start")), "means")
     alerts = raise_alerts(means, rules, by=["alert_date"])
     replace_dates(alerts, path, "alert_date", covering=means)
     return readings.sparkSession.read.schema(alerts.schema).parquet(path).select(*alerts.columns)
@@ -92,6 +103,7 @@ def debounce(means: DataFrame, rules: DataFrame, streak: int = 3) -> DataFrame:
 
     # Bit k of `recent` says whether the code fired k windows before this one.
     fired_throughout, fired_just_before = 2**streak - 1, 2**streak
+    transition = F.when(F.col("recent") == fired_throughout, "raised").otherwise("cleared")
     streak_ends = (
         match_codes(numbered, rules, ["position"])
         .selectExpr("code", "position", f"explode(sequence(0, {streak})) AS age")
@@ -99,33 +111,10 @@ def debounce(means: DataFrame, rules: DataFrame, streak: int = 3) -> DataFrame:
         .agg(F.expr("bit_or(shiftleft(1L, age)) AS recent"))
         .where(f"recent IN ({fired_throughout}, {fired_just_before})")
         .join(numbered, "position")
-        .selectExpr(
-            "code", "win_start", f"if(recent = {fired_throughout}, 'raised', 'cleared') AS transition"
-        )
+        .select("code", "win_start", transition.alias("transition"))
     )
     return (
         with_previous(streak_ends, ["code"], ["win_start"], day)
         .where("transition != coalesce(previous.transition, 'cleared')")
         .drop("previous")
     )
-
-
-def corrected_alerts(corrections: DataFrame, rules: DataFrame) -> DataFrame:
-    """The alerts that late readings overturn, from the corrections of `WindowStore.repair`.
-
-    A code was `missed` if only the corrected means fire it, and a `false_alarm` if only the
-    published ones did.
-    """
-    both = corrections.selectExpr(
-        "win_start",
-        "new_readings - old_readings AS late_readings",
-        """stack(2, 'false_alarm', old_avg_temp, old_avg_hum, 'missed', new_avg_temp, new_avg_hum)
-            AS (verdict, avg_temp, avg_hum)""",
-    )
-    return (
-        match_codes(both, rules, ["win_start", "late_readings", "verdict"])
-        .groupBy("win_start", "code", "late_readings")
-        .agg(F.min("verdict").alias("verdict"), F.count("*").alias("versions"))
-        .where("versions = 1")
-        .select("win_start", "code", "verdict", "late_readings")
-    )

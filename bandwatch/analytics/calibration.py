@@ -34,7 +34,9 @@ def sensor_bias(
 
 def _fit_in_tasks(cells: DataFrame, passes: int) -> DataFrame:
     def fit(building: pd.DataFrame) -> pd.DataFrame:
-        ids, sensor, n_hours = np.unique(building["sensor_id"], return_inverse=True, return_counts=True)
+        ids, sensor, n_hours = np.unique(
+            building["sensor_id"], return_inverse=True, return_counts=True
+        )
         _, hour, n_sensors = np.unique(building["hour"], return_inverse=True, return_counts=True)
         value = building["value"].to_numpy()
         bias = np.zeros(len(ids))

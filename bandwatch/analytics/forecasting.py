@@ -13,7 +13,12 @@ from bandwatch.functions.times import DAY, MINUTE, period_number
 from bandwatch.operators.lookup import join_lookup
 from bandwatch.operators.register import building_means, with_building
 from bandwatch.operators.rules import bands_by_metric
-from bandwatch.operators.windows import ALERT_WINDOWS, assign_windows, with_neighbours
+from bandwatch.operators.windows import (
+    ALERT_WINDOWS,
+    assign_windows,
+    last_midnight,
+    with_neighbours,
+)
 from bandwatch.schemas import TEMPERATURE
 from bandwatch.workspace import materialize
 
@@ -23,9 +28,9 @@ HORIZON = MINUTE
 def forecast_temperature(readings: DataFrame, sensors: DataFrame) -> DataFrame:
     """The last day's windows, with the next minute's mean and a linear forecast of it."""
     means = building_means(readings.where(is_plausible(TEMPERATURE)), sensors)
-    neighbours = with_neighbours(means, ["building_id"], ["avg_temp"], before=-HORIZON, next=HORIZON)
-    examples = materialize(neighbours.dropna(), "examples")
-    cutoff = _last_midnight(examples)
+    triples = with_neighbours(means, ["building_id"], ["avg_temp"], before=-HORIZON, next=HORIZON)
+    examples = materialize(triples.dropna(), "examples")
+    cutoff = last_midnight(examples)
     forecast = _least_squares(examples.where(f"unix_seconds(win_start) < {cutoff}"))
     return examples.where(f"unix_seconds(win_start) >= {cutoff}").select(
         "building_id",
@@ -36,11 +41,6 @@ def forecast_temperature(readings: DataFrame, sensors: DataFrame) -> DataFrame:
     )
 
 
-def _last_midnight(examples: DataFrame) -> int:
-    """The epoch second at which the UTC day of the latest example began."""
-    return (examples.agg(F.max(period_number("win_start", DAY))).first()[0] or 0) * DAY
-
-
 def _least_squares(examples: DataFrame) -> Column:
     """The best linear forecast from the present and the earlier mean; the present if none is.
 
@@ -82,7 +82,7 @@ def onset_risk(readings: DataFrame, sensors: DataFrame, rules: DataFrame) -> Dat
     window's latest half is, and how much the readings scatter.
     """
     examples = materialize(_onset_examples(readings, sensors, rules), "examples")
-    cutoff = _last_midnight(examples)
+    cutoff = last_midnight(examples)
     # An outcome that is only known after the first scored window has ended must not be learned.
     risk = _logistic_fit(examples.where(f"unix_seconds(win_start) + {HORIZON} <= {cutoff}"))
     return examples.where(f"unix_seconds(win_start) >= {cutoff}").select(
@@ -107,33 +107,35 @@ def _onset_examples(readings: DataFrame, sensors: DataFrame, rules: DataFrame) -
         .where("avg_temp_next IS NOT NULL")
         .withColumn("metric", F.lit(TEMPERATURE.name))
     )
-
-    def gap(value: str) -> str:
-        """The distance to the nearest band, negative inside one, and capped at the valid range."""
-        nearest = f"array_min(transform(bands, b -> greatest(b[0] - {value}, {value} - b[1])))"
-        return f"least({nearest}, {TEMPERATURE.highest - TEMPERATURE.lowest})"
-
-    features = [gap("avg_temp"), f"greatest({gap('coalesce(latest, avg_temp)')}, 0)", "scatter"]
+    gap, latest = _band_gap(F.col("avg_temp")), F.coalesce("latest", "avg_temp")
+    features = [gap, F.greatest(_band_gap(latest), F.lit(0)), F.col("scatter")]
     return (
         join_lookup(followed, bands_by_metric(rules), "metric")
-        .where(f"{gap('avg_temp')} >= 0")
-        .selectExpr(
+        .where(gap >= 0)
+        .select(
             "building_id",
             "win_start",
             "avg_temp",
-            f"{gap('avg_temp_next')} < 0 AS alerted_next",
-            f"array({', '.join(f'log1p({feature})' for feature in features)}) AS features",
+            (_band_gap(F.col("avg_temp_next")) < 0).alias("alerted_next"),
+            F.array(*map(F.log1p, features)).alias("features"),
         )
     )
 
 
+def _band_gap(value: Column) -> Column:
+    """The distance to the nearest of a row's `bands`: negative inside one, and finite if none."""
+    gaps = F.transform("bands", lambda band: F.greatest(band[0] - value, value - band[1]))
+    return F.least(F.array_min(gaps), F.lit(TEMPERATURE.highest - TEMPERATURE.lowest))
+
+
 def _logistic_fit(examples: DataFrame) -> Column:
     """The fitted chance of `alerted_next`; a smoothed base rate if only one outcome was seen."""
     n, onsets = examples.selectExpr("count(*)", "count_if(alerted_next)").first()
     if onsets in (0, n):
         return F.lit((onsets + 1) / (n + 2))
     labelled = examples.select(
-        array_to_vector(F.col("features")).alias("features"), F.expr("double(alerted_next) AS label")
+        array_to_vector(F.col("features")).alias("features"),
+        F.col("alerted_next").cast("double").alias("label"),
     )
     # The penalty is a fixed prior: it steadies a short history and fades as the history grows.
     model = LogisticRegression(regParam=1 / n, tol=1e-4).fit(labelled)

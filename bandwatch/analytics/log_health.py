@@ -1,4 +1,4 @@
-"""Audits of raw topic logs: what was lost, what was really sent, and how late it came."""
+"""Audits of raw topic logs: what was lost, and what the fixed schema could not use."""
 
 from collections.abc import Mapping, Sequence
 from functools import reduce
@@ -7,8 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bandwatch.functions import json_values
-from bandwatch.functions.times import HOUR, period_number, plus_seconds, seconds_between, utc_date
-from bandwatch.operators.ordered import with_max_before
+from bandwatch.functions.times import plus_seconds, seconds_between
 from bandwatch.operators.payloads import DIGITS, DOUBLE, Field
 from bandwatch.operators.quantiles import exact_median
 from bandwatch.operators.windows import ALERT_WINDOWS, assign_windows
@@ -16,8 +15,6 @@ from bandwatch.operators.wire import decode_readings
 from bandwatch.schemas import METRICS, POSITION_COLUMNS
 from bandwatch.workspace import materialize
 
-CANDIDATE_DELAYS = (0, 10, 30, 60, 300, 3600)
-
 _OFFSETS_PER_BLOCK = 2**22
 _PARTITION = ("log_name", "topic", "partition_no")
 
@@ -39,13 +36,15 @@ def audit_offsets(logs: Mapping[str, DataFrame]) -> DataFrame:
     Offsets are folded into 64-bit masks where they are read. Masks become spans, and spans are
     joined up block by block and then per partition, so a partition's offsets are never sorted.
     """
-    positions = reduce(
-        DataFrame.union,
-        (log.select(F.lit(name).alias("log_name"), *POSITION_COLUMNS) for name, log in logs.items()),
-    )
+    named = [log.select(F.lit(name), *POSITION_COLUMNS) for name, log in logs.items()]
     words = (
-        positions.groupBy(*_PARTITION, F.expr("log_offset & ~63 AS base"))
-        .agg(F.expr("bit_or(shiftleft(1L, int(log_offset & 63))) AS mask"), F.count("*").alias("rows"))
+        reduce(DataFrame.union, named)
+        .toDF("log_name", *POSITION_COLUMNS)
+        .groupBy(*_PARTITION, F.expr("log_offset & ~63 AS base"))
+        .agg(
+            F.expr("bit_or(shiftleft(1L, int(log_offset & 63))) AS mask"),
+            F.count("*").alias("rows"),
+        )
         .selectExpr("*", "length(bin(mask)) AS reach", "rtrim('0', bin(mask)) AS bits")
         .selectExpr(
             *_PARTITION,
@@ -86,13 +85,14 @@ def _join_spans(spans: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def sensor_quality(records: DataFrame) -> DataFrame:
     """Per sensor, its unusable fields, its wrong payload ids and the median lag of its clock."""
+    same_id = F.col("claimed_id").try_cast("bigint").eqNullSafe(F.col("id"))
     findings = materialize(
         decode_readings(records, also=[_CLAIMED_ID])
         .select(
             "id",
             F.isnull("temperature").alias("no_temp"),
             F.isnull("humidity").alias("no_hum"),
-            F.expr("claimed_id IS NOT NULL AND NOT id <=> try_cast(claimed_id AS BIGINT) AS wrong_id"),
+            (F.isnotnull("claimed_id") & ~same_id).alias("wrong_id"),
             seconds_between("event_time", "arrived_at").alias("lag"),
         ),
         "findings",
@@ -108,51 +108,6 @@ def sensor_quality(records: DataFrame) -> DataFrame:
     return counts.join(lags.selectExpr("id", "median AS median_lag_seconds"), "id", "left")
 
 
-def sweep_delays(
-    records: DataFrame, delays: Sequence[int] = CANDIDATE_DELAYS, batch_seconds: int = 5
-) -> DataFrame:
-    """How many readings a live job would count in both, one or none of their windows, per delay.
-
-    The job is taken to read every `batch_seconds`. Readings of one batch and half minute share
-    their fate, so only their count is kept.
-    """
-    slide, length = ALERT_WINDOWS.slide, ALERT_WINDOWS.length
-    groups = materialize(
-        decode_readings(records)
-        .where("event_time IS NOT NULL")
-        .groupBy(
-            period_number("arrived_at", batch_seconds).alias("batch"),
-            (period_number("event_time", slide) * slide).alias("pane"),
-        )
-        .agg(F.count("*").alias("readings"), F.max(F.unix_seconds("event_time")).alias("latest")),
-        "arrivals",
-    )
-    frontiers = with_max_before(
-        groups.groupBy("batch").agg(F.max("latest").alias("latest")),
-        keys=[],
-        order=["batch"],
-        block=F.expr(f"floor(batch * {batch_seconds} / {HOUR})"),
-        value=F.col("latest"),
-    )
-    closed_for = "max_before - delay_seconds - pane"
-    return (
-        groups.join(frontiers.drop("latest"), "batch")
-        .withColumn("delay_seconds", F.explode(F.lit(list(delays))))
-        .selectExpr(
-            "delay_seconds",
-            "readings",
-            f"if({closed_for} >= {length}, 2, if({closed_for} >= {slide}, 1, 0)) AS missed",
-        )
-        .union(records.sparkSession.range(1).select(F.explode(F.lit(list(delays))), F.lit(0), F.lit(0)))
-        .groupBy("delay_seconds")
-        .agg(
-            F.expr("sum(if(missed = 0, readings, 0)) AS fully_counted"),
-            F.expr("sum(if(missed = 1, readings, 0)) AS partly_lost"),
-            F.expr("sum(if(missed = 2, readings, 0)) AS fully_lost"),
-        )
-    )
-
-
 def fractional_means(records: DataFrame) -> DataFrame:
     """Unrounded window means over any JSON numbers, and how many the integer schema would drop."""
     any_numbers = [Field(m.name, DOUBLE, alias=f"any_{m.short}") for m in METRICS]

@@ -6,23 +6,27 @@ from pyspark.sql import functions as F
 from bandwatch.functions.bands import is_active
 from bandwatch.operators.lookup import join_lookup
 from bandwatch.operators.quantiles import percentile_position, values_at
-from bandwatch.operators.rules import bands_by_metric, index_bands, normalize_rules
-from bandwatch.operators.windows import ALERT_WINDOWS, with_neighbours
+from bandwatch.operators.rules import bands_by_metric, index_bands, match_rules, normalize_rules
+from bandwatch.operators.windows import ALERT_WINDOWS, last_midnight, with_neighbours
 from bandwatch.schemas import BOUND_COLUMNS, HUMIDITY, METRICS, TEMPERATURE, UNUSED_BOUND, Metric
 from bandwatch.workspace import materialize
 
-# The rules that `propose_bands` writes: metric, code, lower bound, upper bound and message.
-# `low` and `high` are the ends of the building's normal range.
-PROPOSALS = (
-    (TEMPERATURE, 1, "-101", "low", "Colder than usual for this building"),
-    (TEMPERATURE, 2, "high", "101", "Warmer than usual for this building"),
-    (HUMIDITY, 3, "-1", "low", "Drier than usual for this building"),
-    (HUMIDITY, 4, "high", "101", "Damper than usual for this building"),
-)
+# The rules that `propose_bands` writes for each metric: code, lower bound, upper bound and
+# message. `low` and `high` are the ends of the building's normal range.
+PROPOSALS = {
+    TEMPERATURE: (
+        (1, -101, "low", "Colder than usual for this building"),
+        (2, "high", 101, "Warmer than usual for this building"),
+    ),
+    HUMIDITY: (
+        (3, -1, "low", "Drier than usual for this building"),
+        (4, "high", 101, "Damper than usual for this building"),
+    ),
+}
 
 
 def check_rules(rules: DataFrame) -> DataFrame:
-    """Per rule, the state of its bands, whether its code is shared, and how many rules it overlaps."""
+    """Per rule, the state of its bands, whether its code is shared, and the rules it overlaps."""
     rules = normalize_rules(rules).withColumn("bounds", F.struct(*BOUND_COLUMNS))
     return rules.join(_overlap_counts(rules), "bounds", "left").select(
         F.col("id").alias("rule_id"),
@@ -49,16 +53,18 @@ def _overlap_counts(rules: DataFrame) -> DataFrame:
 
     Rules with equal bounds are counted together, and only bands that share a cell are compared.
     """
+
+    def bands_overlap(metric: Metric) -> Column:
+        lows = [F.col(f"{side}.{metric.band_min}") for side in ("bounds", "other")]
+        highs = [F.col(f"{side}.{metric.band_max}") for side in ("bounds", "other")]
+        both_active = (lows[0] < highs[0]) & (lows[1] < highs[1])
+        return both_active & (F.greatest(*lows) < F.least(*highs))
+
     cells = index_bands(rules.groupBy("bounds", *BOUND_COLUMNS).count())
-    overlap = " OR ".join(
-        f"(bounds.{m.band_min} < bounds.{m.band_max} AND other.{m.band_min} < other.{m.band_max} AND "
-        f"bounds.{m.band_min} < other.{m.band_max} AND other.{m.band_min} < bounds.{m.band_max})"
-        for m in METRICS
-    )
     return (
         cells.select("_cell", "bounds")
         .join(cells.selectExpr("_cell", "bounds AS other", "count"), "_cell")
-        .where(overlap)
+        .where(bands_overlap(TEMPERATURE) | bands_overlap(HUMIDITY))
         .select("bounds", "other", "count")
         .distinct()
         .groupBy("bounds")
@@ -133,16 +139,41 @@ def propose_bands(building_means: DataFrame, min_windows: int = 50, tail: int =
         .where(f"n >= {min_windows}")
         .selectExpr("building_id", "metric", "int(floor(low)) AS low", "int(ceil(high)) AS high")
     )
-    rules = []
-    for metric, code, lower, upper, message in PROPOSALS:
-        bounds = dict.fromkeys(BOUND_COLUMNS, UNUSED_BOUND)
-        bounds |= {metric.band_min: lower, metric.band_max: upper}
-        fields = ", ".join(f"{value} AS {name}" for name, value in bounds.items())
-        rules.append(
-            f"struct('{metric.name}' AS about, {code} AS code, {fields}, '{message}' AS message)"
-        )
+    rules = [
+        F.when(F.col("metric") == metric.name, F.array(*(_rule(metric, *p) for p in proposals)))
+        for metric, proposals in PROPOSALS.items()
+    ]
+    return normal.select("building_id", F.inline(F.coalesce(*rules)))
+
+
+def _rule(metric: Metric, code: int, lower: int | str, upper: int | str, message: str) -> Column:
+    """A rule with one band, whose bounds are numbers or the names of columns."""
+    bounds = dict.fromkeys(BOUND_COLUMNS, UNUSED_BOUND)
+    bounds |= {metric.band_min: lower, metric.band_max: upper}
+    return F.struct(
+        F.lit(code).alias("code"),
+        *(F.expr(str(bound)).alias(name) for name, bound in bounds.items()),
+        F.lit(message).alias("message"),
+    )
+
+
+def try_proposed_bands(building_means: DataFrame) -> DataFrame:
+    """Per building and code, how often bands proposed from earlier days fire on the last day.
+
+    A share of windows far above the proposals' tail means that the building's history is too
+    short or too changeable to set its bands by.
+    """
+    means = materialize(building_means, "means")
+    held_out = F.unix_seconds("win_start") >= last_midnight(means)
+    rules = materialize(propose_bands(means.where(~held_out)).drop("message"), "proposals")
+    keys = ["building_id", "code"]
+    matches = match_rules(means.where(held_out), rules, on=["building_id"])
+    alerts = matches.groupBy(*keys).agg(F.count("*").alias("alerts"))
+    windows = means.where(held_out).groupBy("building_id").agg(F.count("*").alias("windows"))
     return (
-        normal.selectExpr("building_id", "metric", f"inline(array({', '.join(rules)}))")
-        .where("about = metric")
-        .drop("about", "metric")
+        rules.select(*keys)
+        .join(windows, "building_id")
+        .join(alerts, keys, "left")
+        .fillna(0, ["alerts"])
+        .withColumn("alert_share", F.col("alerts") / F.col("windows"))
     )

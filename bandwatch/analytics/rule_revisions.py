@@ -49,7 +49,6 @@ def change_impact(means: DataFrame, rule_files: DataFrame) -> DataFrame:
         .groupBy("win_start", "code", "avg_temp", "avg_hum")
         .agg(F.expr("bool_or(age = 1) AS by_new"), F.expr("bool_or(age = 2) AS by_old"))
         .where("by_new != by_old")
-        .selectExpr(
-            "win_start", "code", "if(by_new, 'added', 'removed') AS change_kind", "avg_temp", "avg_hum"
-        )
+        .withColumn("change_kind", F.when(F.col("by_new"), "added").otherwise("removed"))
+        .select("win_start", "code", "change_kind", "avg_temp", "avg_hum")
     )

@@ -112,6 +112,7 @@ def fit_sensor_models(readings: DataFrame, min_readings: int = 30) -> DataFrame:
         return f"double({exact}) / n / greatest(n - 1, 1)"
 
     sums = {
+        "n": "1",
         "t": "temperature",
         "h": "humidity",
         "tt": "temperature * temperature",
@@ -121,7 +122,7 @@ def fit_sensor_models(readings: DataFrame, min_readings: int = 30) -> DataFrame:
     return (
         readings.where(is_plausible(*METRICS))
         .groupBy("sensor_id")
-        .agg(F.count("*").alias("n"), *(F.expr(f"sum({of}) AS {name}") for name, of in sums.items()))
+        .agg(*(F.expr(f"sum({term}) AS {name}") for name, term in sums.items()))
         .where(f"n >= {min_readings}")
         .selectExpr(
             "sensor_id",

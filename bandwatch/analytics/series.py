@@ -57,6 +57,7 @@ def smooth(readings: DataFrame, weight: float = 0.2) -> DataFrame:
     block_seconds = min(DAY, MINUTE * int(-250 / math.log10(1 - weight)))
     keys = ["sensor_id", "block"]
     in_block = Window.partitionBy(*keys).orderBy("minute_start")
+    undecayed = F.col("mean_temp") / F.col("decay")
     minutes = (
         readings.where(_NAMED_AND_TIMED)
         .where(is_plausible(TEMPERATURE))
@@ -64,7 +65,7 @@ def smooth(readings: DataFrame, weight: float = 0.2) -> DataFrame:
         .agg(F.avg("temperature").alias("mean_temp"))
         .withColumn("block", period_number("minute_start", block_seconds))
         .withColumn("decay", F.pow(F.lit(1 - weight), F.row_number().over(in_block)))
-        .withColumn("own", F.sum(F.expr(f"{weight}D * mean_temp / decay")).over(in_block) * F.col("decay"))
+        .withColumn("own", weight * F.col("decay") * F.sum(undecayed).over(in_block))
     )
     so_far = Window.partitionBy("sensor_id").orderBy("block")
     beginnings = (
@@ -129,6 +130,8 @@ def balanced_means(readings: DataFrame) -> DataFrame:
     medians = (
         exact_median(values, ["win_start", "metric"], "value")
         .groupBy("win_start")
-        .agg(*(F.expr(f"max(if(metric = '{name}', median, NULL)) AS median_{name}") for name in names))
+        .pivot("metric", names)
+        .max("median")
+        .withColumnsRenamed({name: f"median_{name}" for name in names})
     )
     return means.join(medians, "win_start", "left")

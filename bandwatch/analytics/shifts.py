@@ -1,20 +1,27 @@
 """Lasting changes in a building's normal temperature or humidity.
 
-Each building gets one level per hour, free of the daily cycle and of which sensors happened to
+Each building gets one level per hour, free of the weather and of which sensors happened to
 report. At every hour the days before are then compared with the days after by a two-sample t
 statistic, a moving-sum change point test, and the strongest hour of each change is reported.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bandwatch.functions.bands import is_plausible
-from bandwatch.functions.times import HOUR, period_number
+from bandwatch.functions.times import DAY, HOUR, MINUTE, period_number
 from bandwatch.operators.lookup import join_lookup
 from bandwatch.operators.register import placed_sensors
 from bandwatch.schemas import METRICS
 from bandwatch.workspace import materialize
 
+# Weather is what buildings share within a slot of this length.
+SLOT_SECONDS = 20 * MINUTE
+# With fewer buildings in a slot, one building's own shift could pass for weather.
+WEATHER_BUILDINGS = 3
+# What the whole fleet does for longer than this is a shift and not weather.
+WEATHER_SECONDS = 2 * DAY
+
 _SERIES = ["building_id", "metric"]
 
 
@@ -35,44 +42,38 @@ def climate_shifts(
     """
     half = span_hours // 2
     series = Window.partitionBy(*_SERIES).orderBy("hour")
-    before, after = series.rangeBetween(-span_hours, -1), series.rangeBetween(0, span_hours - 1)
-    halves = {
-        "long_before": (-span_hours, -half - 1),
-        "just_before": (-half, -1),
-        "just_after": (0, half - 1),
-        "long_after": (half, span_hours - 1),
-    }
-    compared = (
-        building_levels(readings, sensors)
-        .withColumns(
-            {
-                "hours_before": F.count("*").over(before),
-                "hours_after": F.count("*").over(after),
-                "level_before": F.avg("level").over(before),
-                "level_after": F.avg("level").over(after),
-                "var_before": F.var_samp("level").over(before),
-                "var_after": F.var_samp("level").over(after),
-            }
-            | {name: F.avg("level").over(series.rangeBetween(*ends)) for name, ends in halves.items()}
-        )
-        .where(f"least(hours_before, hours_after) >= {min_hours}")
-        .dropna(subset=list(halves))
-        .withColumn("shift", F.expr("level_after - level_before"))
+    statistics = {}
+    for side, first in (("before", -span_hours), ("after", 0)):
+        last = first + span_hours - 1
+        span = series.rangeBetween(first, last)
+        halves = series.rangeBetween(first, last - half), series.rangeBetween(first + half, last)
+        statistics |= {
+            f"hours_{side}": F.count("*").over(span),
+            f"level_{side}": F.avg("level").over(span),
+            f"var_{side}": F.var_samp("level").over(span),
+            f"halves_{side}": F.array(*(F.avg("level").over(frame) for frame in halves)),
+        }
+
+    shift = F.col("level_after") - F.col("level_before")
+    # Readings are whole numbers, so a level is never known more exactly than to a tenth.
+    error = F.expr("greatest(sqrt(var_before / hours_before + var_after / hours_after), 0.1)")
+    clearance = F.greatest(
+        F.array_min("halves_after") - F.array_max("halves_before"),
+        F.array_min("halves_before") - F.array_max("halves_after"),
     )
-    # Readings are whole numbers, so a level is never known more exactly than this.
-    error = "greatest(sqrt(var_before / hours_before + var_after / hours_after), 0.1)"
-    clearance = """greatest(
-        least(just_after, long_after) - greatest(just_before, long_before),
-        least(just_before, long_before) - greatest(just_after, long_after))"""
     strongest_nearby = F.max(F.struct("score", "hour")).over(series.rangeBetween(-half, half))
     return (
-        compared.withColumn("score", F.expr(f"abs(shift) / {error}"))
+        building_levels(readings, sensors)
+        .withColumns(statistics)
+        .where(F.least("hours_before", "hours_after") >= min_hours)
+        .where(F.forall(F.concat("halves_before", "halves_after"), F.isnotnull))
+        .withColumns({"shift": shift, "score": F.abs(shift) / error})
         .withColumn("strongest", strongest_nearby)
-        .where(f"strongest.hour = hour AND score >= {min_score} AND abs(shift) >= {min_shift}")
-        .where(f"{clearance} >= abs(shift) / 2")
-        .selectExpr(
+        .where(F.expr("strongest.hour = hour") & (F.col("score") >= min_score))
+        .where((F.abs(shift) >= min_shift) & (clearance >= F.abs(shift) / 2))
+        .select(
             *_SERIES,
-            f"timestamp_seconds(hour * {HOUR}) AS shifted_at",
+            F.timestamp_seconds(F.col("hour") * HOUR).alias("shifted_at"),
             "level_before",
             "level_after",
             "shift",
@@ -84,32 +85,52 @@ def climate_shifts(
 
 
 def building_levels(readings: DataFrame, sensors: DataFrame) -> DataFrame:
-    """Per building, metric and `hour` since the epoch, the `level` net of the daily cycle.
+    """Per building, metric and `hour` since the epoch, the `level` net of the weather.
 
     A level is the building's overall mean plus the median departure of its sensors from their
     own means. One faulty, new or retired sensor therefore does not move it.
     """
     cells = (
         readings.where("event_time IS NOT NULL")
-        .groupBy("sensor_id", period_number("event_time", HOUR).alias("hour"))
+        .groupBy("sensor_id", period_number("event_time", SLOT_SECONDS).alias("slot"))
         .agg(*(F.avg(F.when(is_plausible(m), F.col(m.name))).alias(m.name) for m in METRICS))
         .join(placed_sensors(sensors), "sensor_id")
-        .unpivot(["building_id", "sensor_id", "hour"], None, "metric", "value")
+        .unpivot(["building_id", "sensor_id", "slot"], None, "metric", "value")
         .where("value IS NOT NULL")
         .withColumn("usual", F.avg("value").over(Window.partitionBy("sensor_id", "metric")))
     )
-    hours = materialize(
-        cells.groupBy(*_SERIES, "hour")
-        .agg(
-            F.expr("percentile_approx(value - usual, 0.5, 1000) AS departure"),
-            F.avg("usual").alias("usual"),
-        )
-        .withColumn("hour_of_day", F.expr("pmod(hour, 24)")),
-        "levels",
+    slots = cells.groupBy(*_SERIES, "slot").agg(
+        _median(F.col("value") - F.col("usual")).alias("departure"), F.avg("usual").alias("usual")
     )
-    # The cycle is the fleet's, so that a building's own shift cannot be mistaken for part of it.
-    cycle = hours.groupBy("metric", "hour_of_day").agg(F.avg("departure").alias("cycle"))
+    slots = materialize(slots, "departures")
     overall = F.avg("usual").over(Window.partitionBy(*_SERIES))
-    return join_lookup(hours, cycle, "metric", "hour_of_day").select(
-        *_SERIES, "hour", (overall + F.expr("departure - cycle")).alias("level")
+    return (
+        join_lookup(slots, materialize(_weather(slots), "weather"), "metric", "slot")
+        .groupBy(*_SERIES, F.floor(F.col("slot") * SLOT_SECONDS / HOUR).alias("hour"))
+        .agg(F.expr("avg(departure - weather) AS departure"), F.avg("usual").alias("usual"))
+        .select(*_SERIES, "hour", (overall + F.col("departure")).alias("level"))
     )
+
+
+def _weather(slots: DataFrame) -> DataFrame:
+    """Per metric and slot, the passing departure that buildings share.
+
+    Where too few buildings report, the fleet's usual departure at that time of day stands in.
+    There are 72 rows per metric and day, whatever the size of the fleet.
+    """
+    reach = WEATHER_SECONDS // SLOT_SECONDS
+    around = Window.partitionBy("metric").orderBy("slot").rangeBetween(-reach, reach)
+    time_of_day = Window.partitionBy("metric", F.pmod("slot", DAY // SLOT_SECONDS))
+    cycle, shared = F.col("cycle"), F.col("shared")
+    passing = shared - _median(shared - cycle).over(around)
+    weather = F.when(F.col("buildings") >= WEATHER_BUILDINGS, passing).otherwise(cycle)
+    return (
+        slots.groupBy("metric", "slot")
+        .agg(_median(F.col("departure")).alias("shared"), F.count("*").alias("buildings"))
+        .withColumn("cycle", F.avg(shared).over(time_of_day))
+        .select("metric", "slot", weather.alias("weather"))
+    )
+
+
+def _median(value: Column) -> Column:
+    return F.percentile_approx(value, 0.5, 1_000)

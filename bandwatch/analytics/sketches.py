@@ -102,7 +102,10 @@ def hot_keys(records: DataFrame, share: float = 0.002) -> DataFrame:
             F.expr(f"approx_top_k(hex(record_key), {most_reported}, {tracked}) AS frequent"),
         )
         .selectExpr(
-            "topic", "partition_no", "inline(frequent) AS (key_hex, est_records)", "partition_records"
+            "topic",
+            "partition_no",
+            "inline(frequent) AS (key_hex, est_records)",
+            "partition_records",
         )
         .where(F.col("est_records") >= 0.75 * share * F.col("partition_records"))
     )

@@ -48,7 +48,8 @@ def climate_zones(
         .drop("tiles", "partner")
     )
     edges = meetings.groupBy("building_id", "left", "right").applyInPandas(
-        lambda cells: _spanning_edges(cells, min_hours, min_correlation), "node BIGINT, other BIGINT"
+        lambda cells: _spanning_edges(cells, min_hours, min_correlation),
+        "node BIGINT, other BIGINT",
     )
     zones = connected_components(edges).toDF("sensor_id", "zone_id")
     sizes = zones.groupBy("zone_id").agg(F.count("*").alias("zone_size"))

@@ -5,122 +5,15 @@ Topics are on the Kafka broker that the KAFKA_* environment variables name, unle
 """
 
 import argparse
-import inspect
+import logging
 from collections.abc import Callable, Sequence
+from datetime import date
 
-from pyspark.sql import SparkSession
-
-from bandwatch import plans, schemas
-from bandwatch.analytics.alert_history import backfill
-from bandwatch.operators.windows import ALERT_WINDOWS, Sliding
-from bandwatch.operators.wire import decode_alerts
-from bandwatch.sources.files import read_folder, stream_folder
-from bandwatch.sources.kafka import KafkaBroker
-from bandwatch.sources.record_folder import RecordFolder
-from bandwatch.sources.rule_files import read_rules
-from bandwatch.sources.transport import Transport
-from bandwatch.streaming import feeds
-from bandwatch.streaming.aggregates import streaming_means
-from bandwatch.streaming.alerting import AlertService
-from bandwatch.streaming.ingest import start_archive
-from bandwatch.streaming.runner import BACKLOG, LIVE, REFRESH, finish, start_console
+from bandwatch import commands, plans
+from bandwatch.operators.windows import ALERT_WINDOWS
+from bandwatch.streaming.runner import BACKLOG, LIVE, REFRESH
 from bandwatch.streaming.state import LATENESS_SECONDS
-from bandwatch.topics import ROUTES, Subscription
-from bandwatch.workspace import clear_folders
-
-Arguments = argparse.Namespace
-
-
-def _spark() -> SparkSession:
-    return SparkSession.builder.appName("bandwatch").getOrCreate()
-
-
-def _transport(folder: str | None) -> Transport:
-    return RecordFolder(folder) if folder else KafkaBroker.from_environment()
-
-
-def _service(args: Arguments) -> AlertService:
-    windows = Sliding(args.window, args.slide)
-    return AlertService(args.site, tuple(args.routes), windows, args.lateness)
-
-
-def _alerts(args: Arguments) -> None:
-    """Run the alerting service: readings in, JSON alerts out."""
-    source, target = _transport(args.source), _transport(args.target)
-    service = _service(args)
-    finish(service.start(_spark(), source, target, args.rules, args.checkpoint, args.trigger))
-
-
-def _preview(args: Arguments) -> None:
-    """Show the alerts that the present backlog would raise, and publish nothing."""
-    source, spark = _transport(args.source), _spark()
-    _service(args).preview(spark, source, args.rules).show()
-    clear_folders(spark)
-
-
-def _publish(args: Arguments) -> None:
-    """Publish Parquet readings; with --checkpoint, also those that are added later."""
-    target = _transport(args.target)
-    read = stream_folder if args.checkpoint else read_folder
-    readings = read(_spark(), args.readings, schemas.READINGS)
-    query = feeds.publish_readings(readings, target, args.site, args.checkpoint, args.trigger)
-    if query is not None:
-        finish(query)
-
-
-def _listen(args: Arguments) -> None:
-    """Append the alerts of one site, or of all, to a table."""
-    source = _transport(args.source)
-    finish(
-        feeds.start_listener(_spark(), source, args.table, args.checkpoint, args.trigger, args.site)
-    )
-
-
-def _watch(args: Arguments) -> None:
-    """Print a site's new readings, its running window means, or its new alerts."""
-    source, spark = _transport(args.source), _spark()
-    if args.view == "alerts":
-        alerts = decode_alerts(source.stream(spark, Subscription.to_alerts(args.site)))
-        stream, mode = alerts.select("topic", *schemas.ALERT_COLUMNS), "append"
-    elif args.view == "means":
-        means = streaming_means(feeds.reading_stream(spark, source, args.site))
-        stream, mode = means.orderBy("win_start", ascending=False), "complete"
-    else:
-        readings = feeds.reading_stream(spark, source, args.site)
-        stream, mode = readings.select(*schemas.READING_COLUMNS), "update"
-    finish(start_console(stream, mode, args.trigger))
-
-
-def _archive(args: Arguments) -> None:
-    """Copy a site's sensor topic, byte for byte, into dated folders."""
-    records = _transport(args.source).stream(_spark(), Subscription.to_readings(args.site))
-    finish(start_archive(records, args.table, args.checkpoint, args.trigger))
-
-
-def _backfill(args: Arguments) -> None:
-    """Raise the alerts of Parquet readings into a dated table, replacing the dates they cover."""
-    spark = _spark()
-    readings = read_folder(spark, args.readings, schemas.READINGS)
-    backfill(readings, read_rules(spark, args.rules), args.table)
-    clear_folders(spark)
-
-
-def _run(args: Arguments) -> None:
-    """Run a plan over a dataset folder, and print its result or save it as Parquet."""
-    spark = _spark()
-    result = plans.catalogue()[args.plan](spark, args.data)
-    if args.output:
-        result.write.parquet(args.output)
-    else:
-        result.show(truncate=40)
-    clear_folders(spark)
-
-
-def _plans(_: Arguments) -> None:
-    """List the plans."""
-    for name, plan in plans.catalogue().items():
-        print(f"{name:32} {inspect.getdoc(plan).splitlines()[0]}")
-
+from bandwatch.topics import ROUTES
 
 _OPTIONS = {
     "site": {"help": "prefix of the topic names"},
@@ -129,49 +22,71 @@ _OPTIONS = {
     "source": {"help": "folder of records to read instead of the broker"},
     "target": {"help": "folder of records to write instead of the broker"},
     "readings": {"help": "Parquet file or folder of typed readings"},
-    "table": {"help": "folder of the Parquet table to write"},
+    "sensors": {"help": "Parquet file or folder of the device register"},
+    "table": {"help": "folder of the table"},
+    "clean": {"help": "folder of the table of accepted readings"},
     "data": {"help": "dataset folder"},
-    "output": {"help": "new folder for the result"},
+    "output": {"help": "new folder for the result; without it, the first rows are printed"},
     "routes": {"nargs": "+", "choices": ROUTES, "default": ROUTES, "help": "alert topics to feed"},
     "window": {"type": int, "default": ALERT_WINDOWS.length, "help": "window length in seconds"},
     "slide": {"type": int, "default": ALERT_WINDOWS.slide, "help": "seconds between windows"},
     "lateness": {"type": int, "default": LATENESS_SECONDS, "help": "seconds a window stays open"},
     "trigger": {"default": LIVE, "help": f"time between batches, or '{BACKLOG}' to drain and stop"},
+    "since": {"type": date.fromisoformat, "default": date.min, "help": "first UTC date to copy"},
+    "dates": {
+        "nargs": 2,
+        "type": date.fromisoformat,
+        "metavar": ("FIRST", "LAST"),
+        "help": "UTC dates to rebuild; without them, every date on which a window starts",
+    },
 }
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="bandwatch", description=__doc__)
-    commands = parser.add_subparsers(required=True, metavar="command")
+    subparsers = parser.add_subparsers(required=True, metavar="command")
 
     def add(
-        name: str,
-        action: Callable[[Arguments], None],
+        action: Callable[[argparse.Namespace], None],
         required: Sequence[str] = (),
         optional: Sequence[str] = (),
     ) -> argparse.ArgumentParser:
-        command = commands.add_parser(name, help=action.__doc__, description=action.__doc__)
+        name = action.__name__.replace("_", "-")
+        command = subparsers.add_parser(name, help=action.__doc__, description=action.__doc__)
         for option in (*required, *optional):
             command.add_argument(f"--{option}", required=option in required, **_OPTIONS[option])
         command.set_defaults(action=action)
         return command
 
     tuning = ["routes", "window", "slide", "lateness"]
-    add("alerts", _alerts, ["site", "rules", "checkpoint"], ["source", "target", "trigger", *tuning])
-    add("preview", _preview, ["site", "rules"], ["source", *tuning])
-    add("publish", _publish, ["site", "readings"], ["target", "checkpoint", "trigger"])
-    add("listen", _listen, ["table", "checkpoint"], ["site", "source", "trigger"])
-    watch = add("watch", _watch, ["site"], ["source", "trigger"])
+    into_table, streamed = ["site", "table", "checkpoint"], ["source", "trigger"]
+
+    add(commands.alerts, ["site", "rules", "checkpoint"], [*streamed, "target", *tuning])
+    add(commands.preview, ["site", "rules"], ["source", *tuning])
+    add(commands.publish, ["site", "readings"], ["target", "checkpoint", "trigger"])
+    add(commands.listen, ["table", "checkpoint"], ["site", *streamed])
+    watch = add(commands.watch, ["site"], streamed)
     watch.add_argument("view", choices=["readings", "means", "alerts"])
     watch.set_defaults(trigger=REFRESH)
-    add("archive", _archive, ["site", "table", "checkpoint"], ["source", "trigger"])
-    add("backfill", _backfill, ["readings", "rules", "table"])
-    run = add("run", _run, ["data"], ["output"])
+
+    add(commands.archive, into_table, streamed)
+    add(commands.compact, ["source", "target"], ["since"])
+    add(commands.quarantine, [*into_table, "clean"], streamed)
+    add(commands.building_alerts, [*into_table, "sensors", "rules"], streamed)
+    keep = add(commands.keep, into_table, streamed)
+    keep.add_argument("kind", choices=[*commands.APPENDED_TABLES, *commands.MERGED_TABLES])
+    add(commands.export, ["table"], ["output"]).add_argument("kind", choices=commands.MERGED_TABLES)
+    add(commands.repair, ["site", "table"], ["source", "output"])
+    add(commands.backfill, ["readings", "rules", "table"], ["dates"])
+
+    add(commands.plans)
+    run = add(commands.run, ["data"], ["output"])
     run.add_argument("plan", choices=plans.catalogue(), metavar="plan")
-    add("plans", _plans)
     return parser
 
 
 def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("bandwatch").setLevel(logging.INFO)
     args.action(args)

@@ -1,5 +1,7 @@
 """Arithmetic on instants. Everything counts from the epoch, so the session's zone is irrelevant."""
 
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -23,6 +25,11 @@ def utc_date(time: Column | str) -> Column:
     return F.date_from_unix_date(period_number(time, DAY).cast("int"))
 
 
+def utc_midnight(day: date) -> Column:
+    """The instant at which `day` begins in UTC."""
+    return F.lit(f"{day.isoformat()}T00:00:00Z").cast("timestamp")
+
+
 def plus_seconds(time: Column | str, seconds: Column | int) -> Column:
     return F.timestamp_micros(F.unix_micros(time) + F.lit(seconds).cast("long") * MICROS_PER_SECOND)
 

@@ -26,7 +26,9 @@ def building_means(readings: DataFrame, sensors: DataFrame) -> DataFrame:
     return window_means(with_building(readings, sensors), ["building_id"])
 
 
-def hourly_cells(readings: DataFrame, sensors: DataFrame, metric: Metric = TEMPERATURE) -> DataFrame:
+def hourly_cells(
+    readings: DataFrame, sensors: DataFrame, metric: Metric = TEMPERATURE
+) -> DataFrame:
     """Each placed sensor's mean plausible `value` per `hour` since the epoch.
 
     The register is joined after averaging, when even the busiest sensor has one row an hour.

@@ -51,19 +51,20 @@ def index_bands(rules: DataFrame, metrics: Sequence[Metric] = METRICS) -> DataFr
 
 
 def match_rules(
-    means: DataFrame, rules: DataFrame, metrics: Sequence[Metric] = METRICS
+    means: DataFrame, rules: DataFrame, metrics: Sequence[Metric] = METRICS, on: Sequence[str] = ()
 ) -> DataFrame:
     """One row per row of `means` and rule with a band of `metrics` that holds its mean.
 
     A rule whose two bands both hit matches once, and a repeated rule matches again. This is an
-    equi-join on value cells, so a mean is only compared with the bands close to it.
+    equi-join on value cells, so a mean is only compared with the bands close to it. Rules that
+    belong to one building, say, meet only its means if `on` names that column.
     """
     n = len(metrics)
     cells = [f"{_cell_of(m.mean)} * {n} + {position}" for position, m in enumerate(metrics)]
     probes = means.selectExpr("*", f"explode(array({', '.join(cells)})) AS _cell")
     first_hit = F.coalesce(*(F.when(band_hit(m), position) for position, m in enumerate(metrics)))
     return (
-        join_lookup(probes, index_bands(normalize_rules(rules), metrics), "_cell")
+        join_lookup(probes, index_bands(normalize_rules(rules), metrics), *on, "_cell")
         .where(F.expr(f"pmod(_cell, {n})") == first_hit)
         .drop("_cell")
     )

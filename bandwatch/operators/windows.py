@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bandwatch.functions.means import merged_totals, rounded_means, totals
-from bandwatch.functions.times import period_start, plus_seconds
+from bandwatch.functions.times import DAY, period_number, period_start, plus_seconds
 
 
 @dataclass(frozen=True)
@@ -99,3 +99,8 @@ def with_neighbours(
         .where("_exists")
         .drop("_exists")
     )
+
+
+def last_midnight(rows: DataFrame, time: str = "win_start") -> int:
+    """The epoch second at which the UTC day of the latest `time` began; 0 without rows."""
+    return (rows.agg(period_number(F.max(time), DAY)).first()[0] or 0) * DAY

@@ -1,8 +1,11 @@
 """The alerting service run over a dataset's sensor log: once, resumed, replayed and live."""
 
+import functools
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bandwatch.operators.windows import last_midnight
 from bandwatch.operators.wire import decode_alerts, inspect_readings
 from bandwatch.schemas import ALERT_COLUMNS, RULE_COLUMNS
 from bandwatch.sources.dataset import SITE, Dataset
@@ -38,8 +41,10 @@ class _Deployment:
     def run(self, source: RecordFolder, checkpoint: str = "checkpoint") -> DataFrame:
         """Drain `source`, stop, and read back the alerts that this run published."""
         earlier = self.topics.segments(self.spark)
-        checkpoint = f"{self.folder}/{checkpoint}"
-        finish(self.service.start(self.spark, source, self.topics, self.rule_file, checkpoint, BACKLOG))
+        query = self.service.start(
+            self.spark, source, self.topics, self.rule_file, f"{self.folder}/{checkpoint}", BACKLOG
+        )
+        finish(query)
         added = self.topics.read_segments(self.spark, self.topics.segments(self.spark) - earlier)
         return decode_alerts(added).select("topic", *ALERT_COLUMNS)
 
@@ -51,12 +56,10 @@ def _drain(spark: SparkSession, data_dir: str, *routes: str) -> DataFrame:
 
 
 def _labelled(name: str, kind: str, runs: list[tuple[int | None, DataFrame]]) -> DataFrame:
-    first, *rest = [
+    labelled = [
         alerts.select(F.lit(label).cast(kind).alias(name), *ALERT_COLUMNS) for label, alerts in runs
     ]
-    for alerts in rest:
-        first = first.union(alerts)
-    return first
+    return functools.reduce(DataFrame.union, labelled)
 
 
 def stream_alerts_combined(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,11 +110,12 @@ def stream_alerts_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop before the log's last day, then republish everything from a new checkpoint."""
     deployment = _Deployment(spark, data_dir, COMBINED)
     deployment.install_rules()
-    runs = []
-    with Replay.by_arrival_date(deployment.data.read("sensor_records")) as replay:
-        for run_no, days_to_come in ((1, 1), (2, 0)):
-            replay.deliver(hold_back=days_to_come)
-            runs.append((run_no, deployment.run(RecordFolder(replay.inbox), f"checkpoint-{run_no}")))
+    log = deployment.data.log("sensor_records")
+    log_at_midnight = RecordFolder(log.path, until=last_midnight(log.read(spark), "arrived_at"))
+    runs = [
+        (run_no, deployment.run(source, f"checkpoint-{run_no}"))
+        for run_no, source in ((1, log_at_midnight), (2, log))
+    ]
     return _labelled("run_no", "int", runs)
 
 
@@ -120,7 +124,8 @@ def stream_alerts_live(spark: SparkSession, data_dir: str) -> DataFrame:
     deployment = _Deployment(spark, data_dir, COMBINED)
     rules, checkpoint = deployment.data.read("alert_rules"), f"{deployment.folder}/checkpoint"
     with Replay.in_time_order(deployment.data.read("readings"), deliveries=3) as replay:
-        replay.feed(deployment.service.start_on(replay.stream(), rules, deployment.topics, checkpoint))
+        query = deployment.service.start_on(replay.stream(), rules, deployment.topics, checkpoint)
+        replay.feed(query)
     return decode_alerts(deployment.topics.read(spark)).select(*ALERT_COLUMNS)
 
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bandwatch.analytics import alert_history
+from bandwatch.analytics import alert_history, false_alarms
 from bandwatch.functions.times import HOUR
 from bandwatch.operators import windows
 from bandwatch.operators.alerts import raise_alerts
@@ -26,14 +26,15 @@ def trailing_hour_means(spark: SparkSession, data_dir: str) -> DataFrame:
 def window_rule_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every window beside every rule, showing which band did or did not fire."""
     pairs = pair_rules(window_means(spark, data_dir), Dataset(spark, data_dir).read("alert_rules"))
-    return pairs.selectExpr(
-        "win_start", "avg_temp", "avg_hum", "id AS rule_id", "code", "temp_hit", "hum_hit", "any_hit"
+    return pairs.withColumnRenamed("id", "rule_id").select(
+        "win_start", "avg_temp", "avg_hum", "rule_id", "code", "temp_hit", "hum_hit", "any_hit"
     )
 
 
 def encode_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts of the stored readings in the JSON wire format."""
-    alerts = raise_alerts(window_means(spark, data_dir), Dataset(spark, data_dir).read("alert_rules"))
+    rules = Dataset(spark, data_dir).read("alert_rules")
+    alerts = raise_alerts(window_means(spark, data_dir), rules)
     return alerts.select("win_start", "code", alert_json().alias("record_value"))
 
 
@@ -68,3 +69,9 @@ def debounce_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raise a code after three firing windows in a row, and clear it after three quiet ones."""
     rules = Dataset(spark, data_dir).read("alert_rules")
     return alert_history.debounce(window_means(spark, data_dir), rules)
+
+
+def faulty_value_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The alerts that were raised in error, or missed, because sensors sent error values."""
+    data = Dataset(spark, data_dir)
+    return false_alarms.from_faulty_values(data.read("readings"), data.read("alert_rules"))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bandwatch.analytics import alert_feed, log_health, schema_drift, sketches, topic_load
+from bandwatch.analytics import alert_feed, lateness, log_health, schema_drift, sketches, topic_load
 from bandwatch.operators import wire
 from bandwatch.schemas import POSITION_COLUMNS, READING_COLUMNS
 from bandwatch.sources.dataset import Dataset
@@ -22,7 +22,8 @@ def window_means_fractional(spark: SparkSession, data_dir: str) -> DataFrame:
 def audit_log_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lost offsets, repeated rows and uneven load in every partition of both logs."""
     data = Dataset(spark, data_dir)
-    return log_health.audit_offsets({log: data.read(log) for log in ("sensor_records", "alert_records")})
+    logs = {name: data.read(name) for name in ("sensor_records", "alert_records")}
+    return log_health.audit_offsets(logs)
 
 
 def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,7 +38,12 @@ def sensor_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def watermark_delay_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many readings a live job would lose under each candidate lateness."""
-    return log_health.sweep_delays(Dataset(spark, data_dir).read("sensor_records"))
+    return lateness.sweep_delays(Dataset(spark, data_dir).read("sensor_records"))
+
+
+def fast_clock_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sensors whose fast clocks close windows early, and the readings that each makes late."""
+    return lateness.fast_clock_losses(Dataset(spark, data_dir).read("sensor_records"))
 
 
 def approx_arrival_delay(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -56,5 +56,12 @@ def learn_alert_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     means = building_means(data.read("readings"), data.read("sensors"))
     proposals = materialize(rule_design.propose_bands(means), "proposals")
-    write_rules(proposals.withColumnRenamed("building_id", "id"), new_folder(spark, "proposed-rules"))
+    write_rules(proposals.withColumnRenamed("building_id", "id"), new_folder(spark, "rule-files"))
     return proposals
+
+
+def backtest_learned_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each building's bands, learned from earlier days, would fire on the last day."""
+    data = Dataset(spark, data_dir)
+    means = building_means(data.read("readings"), data.read("sensors"))
+    return rule_design.try_proposed_bands(means)

@@ -2,14 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bandwatch.analytics.alert_history import corrected_alerts
+from bandwatch.analytics import false_alarms
 from bandwatch.operators.register import with_building
 from bandwatch.operators.wire import decode_alerts, decode_readings
 from bandwatch.schemas import POSITION_COLUMNS
 from bandwatch.sources.dataset import Dataset
 from bandwatch.sources.files import read_folder
 from bandwatch.sources.versioned_table import VersionedTable
-from bandwatch.streaming import aggregates, ingest
+from bandwatch.streaming import aggregates, archive, ingest
 from bandwatch.streaming.alerting import start_building_alerts
 from bandwatch.streaming.compound import start_compound_alerts
 from bandwatch.streaming.cooldown import NOTIFICATIONS, start_cooldown
@@ -30,12 +30,23 @@ def _day_by_day(spark: SparkSession, data_dir: str, log: str = "sensor_records")
     return Replay.by_arrival_date(Dataset(spark, data_dir).read(log))
 
 
+def _archived_log(spark: SparkSession, data_dir: str) -> str:
+    table, checkpoint = _table_and_checkpoint(spark, "archive")
+    records = Dataset(spark, data_dir).stream("sensor_records")
+    finish(archive.start_archive(records, table, checkpoint, BACKLOG))
+    return table
+
+
 def archive_sensor_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the sensor log unchanged in dated folders, and take stock of the archive."""
-    archive, checkpoint = _table_and_checkpoint(spark, "archive")
-    records = Dataset(spark, data_dir).stream("sensor_records")
-    finish(ingest.start_archive(records, archive, checkpoint, BACKLOG))
-    return ingest.archive_inventory(spark, archive)
+    return archive.inventory(spark, _archived_log(spark, data_dir))
+
+
+def compact_sensor_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive the sensor log, copy it into sorted files without repeats, and take stock of that."""
+    compacted = new_folder(spark, "compacted")
+    archive.compact(spark, _archived_log(spark, data_dir), compacted)
+    return archive.inventory(spark, compacted)
 
 
 def quarantine_bad_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,7 +58,7 @@ def quarantine_bad_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_dedup_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Drop retries and repeated deliveries from the sensor log, so that each reading counts once."""
+    """Drop retries and repeated deliveries from the sensor log, so each reading counts once."""
     table, checkpoint = _table_and_checkpoint(spark, "deduplicated")
     records = Dataset(spark, data_dir).stream("sensor_records")
     finish(ingest.start_deduplication(records, table, checkpoint, BACKLOG))
@@ -83,7 +94,7 @@ def repair_late_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 def repair_late_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts that were missed, or raised in error, because readings came too late."""
     rules = Dataset(spark, data_dir).read("alert_rules")
-    return corrected_alerts(repair_late_windows(spark, data_dir), rules)
+    return false_alarms.from_late_readings(repair_late_windows(spark, data_dir), rules)
 
 
 def stream_readings_feed(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -114,4 +114,5 @@ def stream_folder(spark: SparkSession, path: str, schema: StructType | str, **op
         # A file stream takes a folder or a pattern. This pattern matches the one file.
         folder, slash, name = path.rpartition("/")
         path = f"{folder}{slash}{{{name}}}"
-    return spark.readStream.schema(schema).options(recursiveFileLookup=True, **options).parquet(path)
+    reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, **options)
+    return reader.parquet(path)

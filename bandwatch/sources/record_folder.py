@@ -22,17 +22,19 @@ class RecordFolder:
     Every write adds one segment, a subfolder that appears whole. A stream names its segments
     after its micro-batches, so a batch that runs again after a failure adds nothing, and any
     number of streams can share a folder. `read_options` go to the stream source, e.g.
-    `maxBytesPerTrigger`.
+    `maxBytesPerTrigger`. With `until`, an epoch second, readers find the topics as they were
+    just before it.
     """
 
     path: str
     read_options: Mapping[str, str] = field(default_factory=dict)
+    until: int | None = None
 
     def read(self, spark: SparkSession, topics: Subscription | None = None) -> DataFrame:
-        return _only(topics, read_folder(spark, self.path, RECORDS))
+        return self._visible(read_folder(spark, self.path, RECORDS), topics)
 
     def stream(self, spark: SparkSession, topics: Subscription | None = None) -> DataFrame:
-        return _only(topics, stream_folder(spark, self.path, RECORDS, **self.read_options))
+        return self._visible(stream_folder(spark, self.path, RECORDS, **self.read_options), topics)
 
     def segments(self, spark: SparkSession) -> set[str]:
         """The names of the writes so far."""
@@ -62,6 +64,7 @@ class RecordFolder:
         )
         write_segment(placed, self.path, segment)
 
-
-def _only(topics: Subscription | None, records: DataFrame) -> DataFrame:
-    return records if topics is None else records.where(topics.covers(F.col("topic")))
+    def _visible(self, records: DataFrame, topics: Subscription | None) -> DataFrame:
+        if self.until is not None:
+            records = records.where(F.col("arrived_at") < F.timestamp_seconds(F.lit(self.until)))
+        return records if topics is None else records.where(topics.covers(F.col("topic")))

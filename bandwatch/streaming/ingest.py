@@ -1,11 +1,11 @@
-"""Landing the raw sensor stream: unchanged, split by quality, or free of retries."""
+"""Cleaning the raw sensor stream: splitting it by quality, and freeing it of retries."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from bandwatch.functions.bands import is_plausible
-from bandwatch.functions.times import seconds_between, utc_date
+from bandwatch.functions.times import seconds_between
 from bandwatch.operators.wire import decode_readings
 from bandwatch.schemas import METRICS, POSITION_COLUMNS, READING_COLUMNS, RECORDS
 from bandwatch.sources.files import write_segment
@@ -18,34 +18,6 @@ QUARANTINE = f"{RECORDS}, reason STRING"
 DEDUPLICATED = "id INT, temperature INT, humidity INT, event_time TIMESTAMP"
 
 
-def start_archive(
-    records: DataFrame, archive: str, checkpoint: str, trigger: str = LIVE
-) -> StreamingQuery:
-    """Append every record, byte for byte, to a folder per arrival date.
-
-    The archive is a record folder, so any job can replay it after the broker has let it go.
-    """
-    dated = records.withColumn("arrival_date", utc_date("arrived_at"))
-    writer = dated.writeStream.format("parquet").partitionBy("arrival_date").option("path", archive)
-    return start(records.sparkSession, writer, checkpoint, trigger)
-
-
-def archive_inventory(spark: SparkSession, archive: str) -> DataFrame:
-    """The records, bytes and offsets that an archive holds per date, topic and partition."""
-    return (
-        spark.read.schema(f"{RECORDS}, arrival_date DATE")
-        .parquet(archive)
-        .groupBy("arrival_date", "topic", "partition_no")
-        .agg(
-            F.count("*").alias("records"),
-            F.expr("sum(coalesce(octet_length(record_key), 0)) AS key_bytes"),
-            F.expr("sum(coalesce(octet_length(record_value), 0)) AS value_bytes"),
-            F.min("log_offset").alias("first_offset"),
-            F.max("log_offset").alias("last_offset"),
-        )
-    )
-
-
 def rejection_reason() -> Column:
     """The first thing wrong with a decoded record; null if it is clean. Lateness is no fault.
 

@@ -62,7 +62,8 @@ class Replay:
         """Land all waiting deliveries but the last `hold_back`."""
         while len(self._waiting) > hold_back:
             number = self._waiting.pop(0)
-            self._files.rename(f"{self._folder}/waiting/delivery={number}", f"{self.inbox}/{number}")
+            waiting = f"{self._folder}/waiting/delivery={number}"
+            self._files.rename(waiting, f"{self.inbox}/{number}")
 
     def feed(self, query: StreamingQuery) -> None:
         """Let a running query take each delivery whole before the next lands, then stop it."""

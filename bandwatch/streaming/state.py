@@ -9,9 +9,11 @@ from bandwatch.functions.times import DAY, plus_seconds
 LATENESS_SECONDS = 10
 
 # Spark's watermark starts at the epoch, so it would drop earlier times as late even in a first
-# backlog. State is therefore kept on a clock that runs exactly 2,000 years ahead: progress
-# reports show the year 2025 as 4025, with the date and time unchanged.
-CLOCK_LEAD = 730_485 * DAY
+# backlog. State is therefore kept on a clock that runs ahead by whole calendar cycles: Spark's
+# own progress reports show the year 2025 as 4025, with the date and time unchanged.
+CLOCK_LEAD_YEARS = 2_000
+_DAYS_PER_400_YEARS = 146_097
+CLOCK_LEAD = CLOCK_LEAD_YEARS // 400 * _DAYS_PER_400_YEARS * DAY
 
 _PROVIDER_SETTING = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB_SETTINGS = {

@@ -147,7 +147,8 @@ def _sensor_records(chance: random.Random) -> list[tuple]:
                 value = chance.choice(_ODD_VALUES)
                 value = value and value.replace(b"NOW", str(T0 + int(second)).encode())
             delay = chance.choice([1] * 12 + [-15, 12, 45, 200, DAY])
-            sent += [(key, value, "campus_building_sensors", second + delay)] * chance.choice([1, 1, 2])
+            copies = chance.choice([1, 1, 2])
+            sent += [(key, value, "campus_building_sensors", second + delay)] * copies
     return _logged(sent, chance)
 
 

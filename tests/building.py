@@ -1,5 +1,7 @@
 """Small made-up inputs, and results as plain Python values."""
 
+import contextlib
+import io
 import json
 from collections import Counter
 from datetime import UTC, datetime, timedelta
@@ -42,6 +44,12 @@ def bag(result: DataFrame, *columns: str) -> Counter:
     return Counter(rows_of(result, *columns))
 
 
+def physical_plan(result: DataFrame) -> str:
+    with contextlib.redirect_stdout(io.StringIO()) as printed:
+        result.explain()
+    return printed.getvalue()
+
+
 def _as_bytes(text: str | bytes | None) -> bytes | None:
     return text.encode() if isinstance(text, str) else text
 

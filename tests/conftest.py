@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from bandwatch.operators.lookup import BROADCAST_LIMIT_SETTING
+from bandwatch.workspace import SHARED_FOLDER_SETTING, clear_folders
 from tests import awkward
 
 
@@ -18,7 +19,6 @@ def spark(tmp_path_factory):
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.shuffle.partitions", "3")
         .config("spark.sql.session.timeZone", "America/St_Johns")
-        .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
         .config("spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows", "true")
         # The rest only saves time on very small inputs.
@@ -29,7 +29,10 @@ def spark(tmp_path_factory):
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("OFF")
+    if not session.conf.get(SHARED_FOLDER_SETTING, None):
+        session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("shared")))
     yield session
+    clear_folders(session)
     session.stop()
 
 

@@ -1,6 +1,7 @@
 """The alerting service over record folders: closing windows, restarts and failures."""
 
 import json
+import logging
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -11,6 +12,7 @@ from bandwatch.operators.wire import decode_alerts, decode_readings
 from bandwatch.sources.record_folder import RecordFolder
 from bandwatch.streaming import feeds
 from bandwatch.streaming.alerting import AlertService
+from bandwatch.streaming.progress import follow
 from bandwatch.streaming.runner import BACKLOG, LIVE, catch_up, finish
 from tests.building import (
     SITE,
@@ -109,26 +111,38 @@ def test_a_live_query_keeps_its_rules_until_it_is_restarted(site):
 
 def test_alerts_are_keyless_json(site):
     site.run((5, 10), (45, 10))
-    ((key, value, topic),) = rows_of(site.target.read(site.spark), "record_key", "record_value", "topic")
+    published = site.target.read(site.spark)
+    ((key, value, topic),) = rows_of(published, "record_key", "record_value", "topic")
     assert (key, topic) == (None, "lab_output_alerts")
     assert list(json.loads(value)) == list(schemas.ALERT_COLUMNS)
 
 
-def test_a_failure_reaches_the_caller(site):
+@pytest.mark.parametrize("wait", [finish, follow])
+def test_a_failure_reaches_the_caller(site, wait):
     (site.folder / "in").mkdir()
     (site.folder / "in" / "broken.parquet").write_text("made up: not a Parquet file")
     with pytest.raises(StreamingQueryException):
-        finish(site.start(LIVE))
+        wait(site.start(LIVE))
 
 
 def test_a_preview_prints_each_route(site, capsys):
     site.send((5, 10), (70, 30))
     counts = AlertService(SITE).preview(site.spark, site.source, str(site.folder / "rules.csv"))
-    assert set(rows_of(counts, "route", "alerts")) == {("output", 2), ("temperature", 2), ("humidity", 0)}
+    assert dict(rows_of(counts, "route", "alerts")) == dict(output=2, temperature=2, humidity=0)
     printed = capsys.readouterr().out
     assert printed.count("win_start") == 3 and "lab_temperature_alerts" in printed
 
 
+def test_progress_is_logged_in_real_time(site, caplog):
+    site.run((5, 10), (200, 30))
+    site.send((6, 10))
+    with caplog.at_level(logging.INFO, "bandwatch"):
+        follow(site.start(BACKLOG))
+    (line,) = caplog.messages
+    assert line.startswith("batch 2: 1 rows in ")
+    assert line.endswith("watermark 2024-01-01T00:03:10.000Z, 2 late groups dropped")
+
+
 def test_the_session_settings_are_left_alone(site):
     before = site.spark.conf.get("spark.sql.shuffle.partitions")
     site.run((5, 10))
@@ -160,6 +174,7 @@ def test_the_listener_resumes_where_it_stopped(spark, tmp_path):
     ]
     for records in deliveries:
         add_records(spark, source.path, records)
-        finish(feeds.start_listener(spark, source, table, str(tmp_path / "checkpoint"), BACKLOG, SITE))
+        checkpoint = str(tmp_path / "checkpoint")
+        finish(feeds.start_listener(spark, source, table, checkpoint, BACKLOG, SITE))
     heard = spark.read.parquet(table).orderBy(F.col("code").asc_nulls_first())
     assert rows_of(heard, "route", "code") == [("humidity", None), ("output", 1), ("output", 2)]

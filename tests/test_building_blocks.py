@@ -10,7 +10,13 @@ from pyspark.sql import functions as F
 
 from bandwatch.operators.components import connected_components
 from bandwatch.operators.lookup import BROADCAST_LIMIT_SETTING, fits_broadcast, join_lookup
-from bandwatch.operators.ordered import find_runs, with_max_before, with_previous, with_sum_before
+from bandwatch.operators.ordered import (
+    find_runs,
+    with_max_before,
+    with_previous,
+    with_recent_previous,
+    with_sum_before,
+)
 from bandwatch.operators.quantiles import exact_median, percentile_position, values_at
 from tests.building import bag, frame, rows_of
 
@@ -47,6 +53,20 @@ def test_earlier_rows(spark, series, block_length):
     assert got == Counter(expected)
 
 
+@pytest.mark.parametrize("reach", [10, 30, 200])
+def test_recent_rows_are_found_across_the_borders_of_blocks(spark, series, reach):
+    step = 10
+    rows = points(spark, series).withColumn("at", F.col("time").cast("bigint") * step * 10**6)
+    expected = Counter()
+    for key, values in series.items():
+        times = [time for time, _ in values]
+        for previous, time in itertools.pairwise([None, *times]):
+            is_recent = previous is not None and (time - previous) * step <= reach
+            expected[key, time, previous if is_recent else None] += 1
+    followed = with_recent_previous(rows, ["key"], ["at"], reach)
+    assert bag(followed, "key", "time", "previous_time") == expected
+
+
 @pytest.mark.parametrize("block_length, min_length", [(1, 1), (7, 1), (7, 4), (1000, 4)])
 def test_runs(spark, series, block_length, min_length):
     runs = find_runs(

@@ -1,3 +1,5 @@
+"""The commands, run over record folders."""
+
 from pathlib import Path
 
 import pytest
@@ -5,7 +7,9 @@ import pytest
 from bandwatch import schemas
 from bandwatch.cli import main
 from bandwatch.plans import catalogue
-from tests.building import add_records, at, bag, frame, reading_record
+from bandwatch.sources.files import read_folder
+from bandwatch.topics import ROUTES
+from tests.building import add_records, alert_record, at, bag, frame, reading_record
 
 RULES = Path(__file__).parents[1] / "examples" / "rules.csv"
 
@@ -21,27 +25,88 @@ def readings(spark, tmp_path) -> Path:
     return tmp_path / "readings"
 
 
-def test_from_publisher_through_archive_and_service_to_listener(spark, tmp_path, readings):
-    def once(name: str) -> str:
-        return f"--site lab --checkpoint {tmp_path}/{name}-checkpoint --trigger backlog"
+@pytest.fixture
+def once(tmp_path):
+    """The options that make the job `name` drain the record folder `source` and stop."""
+    return lambda name, source="topics": (
+        f"--site lab --source {tmp_path}/{source} --checkpoint {tmp_path}/{name}-checkpoint "
+        "--trigger backlog"
+    )
+
+
+@pytest.fixture
+def topics(spark, tmp_path) -> Path:
+    alerts = [alert_record(0, 1, route) for route in ROUTES]
+    add_records(spark, tmp_path / "topics", [reading_record(35, 5), reading_record(200, 850)])
+    add_records(spark, tmp_path / "topics", alerts)
+    return tmp_path / "topics"
+
 
+def test_from_publisher_through_archive_and_service_to_listener(spark, tmp_path, readings, once):
     run(f"publish --site lab --readings {readings} --target {tmp_path}/topics")
-    run(f"archive {once('archive')} --source {tmp_path}/topics --table {tmp_path}/archive")
-    run(f"alerts {once('alerts')} --rules {RULES} --source {tmp_path}/archive --target {tmp_path}/topics")
-    run(f"listen {once('listen')} --source {tmp_path}/topics --table {tmp_path}/heard")
+    run(f"archive {once('archive')} --table {tmp_path}/archive")
+    run(f"compact --source {tmp_path}/archive --target {tmp_path}/compacted")
+    for source in ("archive", "compacted"):
+        options = once(f"{source}-alerts", source)
+        run(f"alerts {options} --rules {RULES} --target {tmp_path}/topics")
+    run(f"listen {once('listen')} --table {tmp_path}/heard")
     heard = bag(spark.read.parquet(f"{tmp_path}/heard"), "route", "code")
-    assert heard == {("output", 110): 2, ("temperature", 110): 2}
+    assert heard == {("output", 110): 4, ("temperature", 110): 4}
 
 
-def test_backfill(spark, tmp_path, readings):
-    run(f"backfill --readings {readings} --rules {RULES} --table {tmp_path}/alerts")
+@pytest.mark.parametrize("dates", ["", "--dates 2024-01-01 2024-01-02"])
+def test_backfill(spark, tmp_path, readings, dates):
+    run(f"backfill --readings {readings} --rules {RULES} --table {tmp_path}/alerts {dates}")
     assert bag(spark.read.parquet(f"{tmp_path}/alerts"), "code") == {(110,): 2}
 
 
+@pytest.mark.parametrize(
+    "kind, n_rows",
+    [
+        ("readings", 2),
+        ("distinct-readings", 2),
+        ("sessions", 1),
+        ("notifications", 1),
+        ("compound-alerts", 1),
+    ],
+)
+def test_keeping_an_appended_table(spark, tmp_path, topics, once, kind, n_rows):
+    run(f"keep {kind} {once(kind)} --table {tmp_path}/table")
+    assert spark.read.parquet(f"{tmp_path}/table", recursiveFileLookup=True).count() == n_rows
+
+
+@pytest.mark.parametrize("kind, n_rows", [("hourly", 1), ("latest", 1), ("alerts", 3)])
+def test_keeping_and_exporting_a_merged_table(spark, tmp_path, topics, once, kind, n_rows):
+    run(f"keep {kind} {once(kind)} --table {tmp_path}/table")
+    run(f"export {kind} --table {tmp_path}/table --output {tmp_path}/rows")
+    assert spark.read.parquet(f"{tmp_path}/rows").count() == n_rows
+
+
+def test_repairing_kept_windows(spark, tmp_path, topics, once):
+    run(f"keep windows {once('windows')} --table {tmp_path}/table")
+    add_records(spark, topics, [reading_record(36, 15, arrived=900)])
+    run(f"repair --site lab --source {topics} --table {tmp_path}/table")
+    run(f"export windows --table {tmp_path}/table --output {tmp_path}/rows")
+    assert bag(spark.read.parquet(f"{tmp_path}/rows"), "avg_temp") == {(10.0,): 2}
+
+
+def test_quarantine(spark, tmp_path, topics, once):
+    run(f"quarantine {once('split')} --clean {tmp_path}/clean --table {tmp_path}/rejects")
+    assert bag(read_folder(spark, f"{tmp_path}/clean", "temperature INT")) == {(5,): 1}
+    assert bag(read_folder(spark, f"{tmp_path}/rejects", "reason STRING")) == {("out_of_range",): 1}
+
+
+def test_building_alerts(spark, tmp_path, topics, once):
+    frame(spark, [(1, 77, None, None)], schemas.SENSORS).write.parquet(f"{tmp_path}/sensors")
+    inputs = f"--sensors {tmp_path}/sensors --rules {RULES}"
+    run(f"building-alerts {once('buildings')} {inputs} --table {tmp_path}/table")
+    assert bag(spark.read.parquet(f"{tmp_path}/table"), "building_id", "code") == {(77, 110): 2}
+
+
 @pytest.mark.parametrize("view, mode", [("readings", "update"), ("means", "complete")])
 def test_watching_prints_a_stream(spark, tmp_path, monkeypatch, view, mode):
     watched = []
-    monkeypatch.setattr("bandwatch.cli.finish", watched.append)
+    monkeypatch.setattr("bandwatch.commands.finish", watched.append)
     add_records(spark, tmp_path, [reading_record(0, 5)])
     run(f"watch {view} --site lab --source {tmp_path} --trigger backlog")
     watched[0].awaitTermination()

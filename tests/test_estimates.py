@@ -76,7 +76,8 @@ def test_arrival_delay(spark, data_dir):
         f"""SELECT arrived_us // 3600000000 * 3600, list_sort(list(arrived_us // 1000000 - second))
             FROM ({definition("logged_readings")}) WHERE second IS NOT NULL GROUP BY ALL""",
     )
-    estimates = {r[0].timestamp(): r[1:] for r in rows_of(logs.approx_arrival_delay(spark, data_dir))}
+    result = rows_of(logs.approx_arrival_delay(spark, data_dir))
+    estimates = {row[0].timestamp(): row[1:] for row in result}
     assert len(estimates) == len(hours)
     for hour, delays in hours:
         n, over_allowance, *quantiles = estimates[hour]

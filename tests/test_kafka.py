@@ -46,13 +46,15 @@ def test_the_password_is_never_shown():
 
 
 def test_a_site_is_read_by_name_from_the_earliest_offset():
-    options = KafkaBroker.from_environment(ENVIRONMENT).source_options(Subscription.to_alerts("lab"))
+    broker = KafkaBroker.from_environment(ENVIRONMENT)
+    options = broker.source_options(Subscription.to_alerts("lab"))
     assert options["subscribe"] == "lab_output_alerts,lab_temperature_alerts,lab_humidity_alerts"
     assert options["startingOffsets"] == "earliest"
 
 
 def test_all_sites_are_read_by_pattern():
-    broker = KafkaBroker("broker.example:9092", "u", "p", read_options={"startingOffsets": "latest"})
+    from_now_on = {"startingOffsets": "latest"}
+    broker = KafkaBroker("broker.example:9092", "u", "p", read_options=from_now_on)
     options = broker.source_options(Subscription.to_alerts())
     assert options["startingOffsets"] == "latest"
     assert re.fullmatch(options["subscribePattern"], "a_b_humidity_alerts")

@@ -2,17 +2,19 @@
 
 import math
 import random
+from pathlib import Path
 
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from bandwatch import schemas
 from bandwatch.analytics import calibration, forecasting, profiles, shifts, zones
 from bandwatch.plans import sensors as plans
 from bandwatch.plans.definitions import definition
 from bandwatch.sources.dataset import Dataset
-from tests.building import at, frame, rows_of
+from tests.building import at, bag, frame, rows_of
 from tests.comparing import assert_matches_definition, query_tables
 
 HOUR, DAY = 3_600, 86_400
@@ -72,7 +74,8 @@ def area_under_curve(scores: pd.Series, outcomes: pd.Series) -> float:
 @pytest.mark.parametrize("dataset", ["sample_dir", "awkward_dir"])
 def test_onset_risk_ranks_the_last_day_as_well_as_closeness_to_a_band(spark, request, dataset):
     data_dir, key = request.getfixturevalue(dataset), ["building_id", "win_start"]
-    truth = query_tables(data_dir, definition("held_out_onsets")).sort_by([(k, "ascending") for k in key])
+    truth = query_tables(data_dir, definition("held_out_onsets"))
+    truth = truth.sort_by([(name, "ascending") for name in key])
     scored = plans.predict_alert_onset(spark, data_dir).orderBy(*key).toArrow()
     for name in ("building_id", "avg_temp", "alerted_next"):
         assert scored[name].to_pylist() == truth[name].to_pylist()
@@ -118,3 +121,33 @@ def test_only_lasting_shifts_of_a_whole_building_are_reported(spark):
     assert rows_of(found, "building_id", "metric", "shifted_at", "shift") == [
         (1, "temperature", at(120 * HOUR), pytest.approx(8, abs=0.5))
     ]
+
+
+def test_a_shift_of_the_whole_fleet_is_not_taken_for_weather(spark):
+    chance = random.Random(10)
+    rows = []
+    for hour in range(240):
+        level = 20 + chance.gauss(0, 3) - 10 * (hour >= 120)
+        rows += [(s, round(level + chance.gauss(0, 1)), 50, at(hour * HOUR)) for s in range(4)]
+    sensors = register(spark, {sensor: sensor for sensor in range(4)})
+
+    found = shifts.climate_shifts(frame(spark, rows, schemas.READINGS), sensors)
+    moments = rows_of(found.where("shift < 0"), "building_id", "shifted_at")
+    assert sorted(building for building, _ in moments) == [0, 1, 2, 3]
+    assert all(at(108 * HOUR) <= moment <= at(132 * HOUR) for _, moment in moments)
+
+
+def test_shifts_planted_in_sparse_and_noisy_readings_are_found(spark, sample_dir):
+    data = Dataset(spark, str(Path(sample_dir).with_name("sf0.1")))
+    sensors = data.read("sensors")
+    placed = data.read("readings").join(sensors, "sensor_id")
+    middle = placed.agg(F.percentile_approx(F.unix_seconds("event_time"), 0.5)).first()[0]
+    chosen = F.col("building_id") % 3 == 0
+    warming = F.when(chosen & (F.unix_seconds("event_time") > middle), 15).otherwise(0)
+    readings = placed.withColumn("temperature", F.col("temperature") + warming)
+
+    found = shifts.climate_shifts(readings.drop("building_id"), sensors)
+    on_time = F.abs(F.unix_seconds("shifted_at") - middle) < DAY
+    verdicts = bag(found.select((chosen & on_time & (found.metric == "temperature")).alias("true")))
+    assert verdicts[True,] >= 0.75 * sensors.where(chosen).select("building_id").distinct().count()
+    assert verdicts[False,] <= 2

@@ -1,22 +1,44 @@
 """Every plan against its SQL definition, on ordinary, awkward and empty data."""
 
+import re
+from pathlib import Path
+
 import pytest
 
 from bandwatch.plans import catalogue
 from bandwatch.plans.definitions import defined_plans
+from tests.building import physical_plan
 from tests.comparing import assert_matches_definition
 
 PLANS = catalogue()
 
+# One plan for each use of a lookup table that grows with the data.
+WITH_GROWING_LOOKUPS = [
+    "alert_top_sensors",
+    "backtest_learned_bands",
+    "score_reading_anomalies",
+    "sensor_climate_zones",
+    "sensor_drift_trends",
+    "sensor_quality_report",
+    "sensor_time_in_band",
+    "stream_building_alerts",
+]
+
 
 def test_every_definition_belongs_to_a_plan():
     assert set(defined_plans()) <= set(PLANS)
 
 
+def test_every_plan_is_documented():
+    guide = (Path(__file__).parents[1] / "docs" / "plans.md").read_text(encoding="utf-8")
+    assert [name for name in PLANS if f"| `{name}` |" not in guide] == []
+
+
 @pytest.mark.parametrize("name", defined_plans())
 def test_on_sample_data(spark, sample_dir, name):
-    result = PLANS[name](spark, sample_dir).toArrow()
-    assert_matches_definition(result, name, sample_dir)
+    result = PLANS[name](spark, sample_dir)
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", physical_plan(result))
+    assert_matches_definition(result.toArrow(), name, sample_dir)
 
 
 @pytest.mark.parametrize("name", defined_plans())
@@ -26,6 +48,13 @@ def test_on_awkward_data(spark, awkward_dir, name):
     assert_matches_definition(result, name, awkward_dir)
 
 
+@pytest.mark.parametrize("name", WITH_GROWING_LOOKUPS)
+def test_when_no_lookup_fits_a_broadcast(spark, awkward_dir, no_broadcasts, name):
+    result = PLANS[name](spark, awkward_dir)
+    assert "BroadcastExchange" not in physical_plan(result)
+    assert_matches_definition(result.toArrow(), name, awkward_dir)
+
+
 @pytest.mark.parametrize("name", PLANS)
 def test_on_empty_tables(spark, empty_dir, name):
     result = PLANS[name](spark, empty_dir).toArrow()

@@ -1,3 +1,5 @@
+"""Rule files, and matching means against rules."""
+
 import random
 from collections import Counter
 from pathlib import Path
@@ -11,6 +13,7 @@ from bandwatch.sources.rule_files import parse_revisions, read_rules, write_rule
 from tests.building import at, bag, frame, rows_of
 
 MEANS = "win_start TIMESTAMP, win_end TIMESTAMP, avg_temp DOUBLE, avg_hum DOUBLE"
+OWNED_MEANS = "building_id BIGINT, avg_temp DOUBLE, avg_hum DOUBLE"
 
 RULES = [
     (1, 0, 40, -999, -999, 101, "dry"),
@@ -68,7 +71,8 @@ def test_routes(spark):
         (8, -999, -999, -999, -999, 204, "no bounds"),
         (9, 55, 45, -999, -999, 205, "backwards"),
     ]
-    alerts = route_alerts(means_of(spark, [(35.0, 50.0)]), frame(spark, rules, schemas.RULES), "lab")
+    means = means_of(spark, [(35.0, 50.0)])
+    alerts = route_alerts(means, frame(spark, rules, schemas.RULES), "lab")
     assert bag(alerts, "topic", "code") == {
         ("lab_output_alerts", 201): 1,
         ("lab_temperature_alerts", 201): 1,
@@ -102,10 +106,18 @@ def test_matching_equals_trying_every_rule(spark, request, broadcast):
     assert bag(match_rules(means, table), "avg_temp", "avg_hum", "code") == hits
 
 
+def test_a_buildings_own_rules_meet_only_its_means(spark):
+    means = frame(spark, [(3, 5.0, 70.0), (4, 5.0, 70.0), (None, 5.0, 70.0)], OWNED_MEANS)
+    rules = frame(spark, RULES, schemas.RULES).withColumnRenamed("id", "building_id")
+    matches = match_rules(means, rules, on=["building_id"])
+    assert rows_of(matches, "building_id", "code") == [(3, 103)]
+
+
 def test_a_rule_file_and_its_saved_revision_read_alike(spark, tmp_path):
     (tmp_path / "rules.csv").write_bytes(EDITED_FILE.encode())
     assert rows_of(read_rules(spark, str(tmp_path / "rules.csv"))) == EDITED_RULES
-    assert rows_of(parse_revisions(frame(spark, [(EDITED_FILE,)], "csv_text STRING"))) == EDITED_RULES
+    saved = frame(spark, [(EDITED_FILE,)], "csv_text STRING")
+    assert rows_of(parse_revisions(saved)) == EDITED_RULES
 
 
 def test_written_rules_read_back(spark, tmp_path):

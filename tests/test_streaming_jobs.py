@@ -5,17 +5,16 @@ from collections import Counter
 
 import pytest
 
-from bandwatch import schemas
 from bandwatch.operators.wire import decode_alerts, decode_readings
 from bandwatch.sources.files import read_folder
 from bandwatch.sources.record_folder import RecordFolder
-from bandwatch.streaming import aggregates, ingest
+from bandwatch.streaming import aggregates, archive, ingest
 from bandwatch.streaming.compound import start_compound_alerts
 from bandwatch.streaming.cooldown import NOTIFICATIONS, start_cooldown
 from bandwatch.streaming.runner import BACKLOG
 from bandwatch.streaming.stores import AlertStore, HourlyRollup, LatestReadings
 from bandwatch.streaming.window_store import WindowStore
-from tests.building import alert_record, at, bag, reading_record, record, rows_of
+from tests.building import T0, alert_record, at, bag, reading_record, record, rows_of
 from tests.restarting import Job
 
 DAY = 86_400
@@ -36,14 +35,30 @@ def state_rows(query) -> int:
 
 
 def test_the_archive_keeps_every_byte_and_can_be_replayed(spark, job, table):
-    archive = job(lambda records, checkpoint: ingest.start_archive(records, table, checkpoint, BACKLOG))
+    archiving = job(lambda r, checkpoint: archive.start_archive(r, table, checkpoint, BACKLOG))
     # Made-up records, one of them not even text.
-    first, second = [record(None, b"\xff\x00"), *[record(b"", None, 1)] * 2], record("k", "v", 2, DAY)
-    archive.run(*first)
-    archive.run(second)
-    archive.repeat_last_batch()
+    first = [record(None, b"\xff\x00"), *[record(b"", None, 1)] * 2]
+    second = record("k", "v", 2, DAY)
+    archiving.run(*first)
+    archiving.run(second)
+    archiving.repeat_last_batch()
     assert bag(RecordFolder(table).read(spark)) == Counter([*first, second])
-    assert sorted(n for (n,) in rows_of(ingest.archive_inventory(spark, table), "records")) == [1, 3]
+    assert bag(RecordFolder(table, until=T0 + DAY).read(spark)) == Counter(first)
+    assert sorted(rows_of(archive.inventory(spark, table), "records")) == [(1,), (3,)]
+
+
+def test_compaction_sorts_the_archive_and_can_run_again(spark, job, table, tmp_path):
+    archiving = job(lambda r, checkpoint: archive.start_archive(r, table, checkpoint, BACKLOG))
+    compacted = str(tmp_path / "compacted")
+    records = [record(None, None, offset, arrived=offset * DAY / 3) for offset in range(6)]
+    archiving.run(records[2], records[0], records[2], records[3])
+    archiving.run(records[1], records[0])
+    archive.compact(spark, table, compacted)
+    archiving.run(records[5], records[4])
+    archive.compact(spark, table, compacted, since=at(DAY).date())
+
+    files = sorted(RecordFolder(compacted).read(spark).inputFiles())
+    assert [rows_of(RecordFolder(file).read(spark)) for file in files] == [records[:3], records[3:]]
 
 
 def test_quarantine_splits_the_stream_without_loss_or_copies(spark, job, table, tmp_path):
@@ -74,7 +89,8 @@ def test_retries_are_dropped_and_then_forgotten(spark, job, table):
 def test_an_open_session_survives_a_restart(spark, job, table):
     sessions = job(lambda r, c: aggregates.start_sessions(decode_readings(r), table, c, BACKLOG))
     sessions.run(reading_record(0, 10), reading_record(20, 20))
-    query = sessions.run(reading_record(50, 60), reading_record(81, 0), reading_record(90, 0, sensor=2))
+    other_sensor = reading_record(90, 0, sensor=2)
+    query = sessions.run(reading_record(50, 60), reading_record(81, 0), other_sensor)
     closed = rows_of(spark.read.parquet(table), "session_start", "session_end", "avg_temp")
     assert closed == [(at(0), at(80), 30.0)]
     assert state_rows(query) == 2
@@ -126,7 +142,8 @@ def test_a_repair_restores_the_true_windows_and_a_second_changes_nothing(spark,
 
 def test_cooldowns_carry_over_midnights_and_restarts(spark, job, table):
     chance = random.Random(8)
-    starts = sorted({day * DAY + 30 * chance.randrange(-40, 40) for day in (0, 1, 2, 5) for _ in range(50)})
+    midnights = [day * DAY for day in (0, 1, 2, 5) for _ in range(50)]
+    starts = sorted({midnight + 30 * chance.randrange(-40, 40) for midnight in midnights})
     expected, last, suppressed = Counter(), None, 0
     for start in starts:
         if last is None or start - last >= 300:

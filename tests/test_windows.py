@@ -1,3 +1,5 @@
+"""Sliding windows, exact means and backfills."""
+
 import random
 from collections import defaultdict
 from decimal import ROUND_HALF_UP, Decimal
@@ -27,7 +29,9 @@ def test_ties_round_away_from_zero(spark):
 @pytest.mark.parametrize("length, slide", [(60, 30), (60, 60), (50, 30), (3600, 30), (100, 15)])
 def test_means_equal_a_plain_loop(spark, length, slide):
     chance = random.Random(3)
-    timed = [(chance.randrange(-800, 800) / 2, chance.choice([None, -7, 0, 41])) for _ in range(200)]
+    timed = [
+        (chance.randrange(-800, 800) / 2, chance.choice([None, -7, 0, 41])) for _ in range(200)
+    ]
     rows = [(None, t, None, instant(second)) for second, t in timed] + [(1, 99, 99, None)]
 
     members = defaultdict(list)
@@ -56,9 +60,24 @@ def test_a_backfill_replaces_only_the_dates_it_covers(spark, tmp_path):
     def run(temperature_by_day: dict[int, int]):
         rows = [(1, t, 50, at(day * DAY + 100)) for day, t in temperature_by_day.items()]
         table = backfill(frame(spark, rows, schemas.READINGS), rules, str(tmp_path / "alerts"))
-        return {(date.day, mean): n for (date, mean), n in bag(table, "alert_date", "avg_temp").items()}
+        alerts = bag(table, "alert_date", "avg_temp")
+        return {(date.day, mean): n for (date, mean), n in alerts.items()}
 
     first = {(1, 10.0): 2, (2, 11.0): 2, (3, 12.0): 2}
     assert run({0: 10, 1: 11, 2: 12}) == first
     assert run({0: 10, 1: 11, 2: 12}) == first
     assert run({1: 20, 2: 50}) == {(1, 10.0): 2, (2, 20.0): 2}
+
+
+def test_rebuilding_one_date_leaves_its_neighbours_whole(spark, tmp_path):
+    seconds = [day * 86_400 + second for day in (1, 2) for second in (-3_600, -10, 10, 3_600)]
+    readings = frame(spark, [(1, i, 50, at(s)) for i, s in enumerate(seconds)], schemas.READINGS)
+
+    def rebuilt(code: int, dates=None) -> set:
+        rules = frame(spark, [(1, None, None, -50, 50, code, "any")], schemas.RULES)
+        table = backfill(readings, rules, str(tmp_path / "alerts"), dates)
+        return set(rows_of(table, "win_start", "avg_temp", "code"))
+
+    before, day = rebuilt(1), at(86_400).date()
+    expected = {(start, mean, 2 if start.date() == day else 1) for start, mean, _ in before}
+    assert rebuilt(2, (day, day)) == expected

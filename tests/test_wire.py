@@ -2,6 +2,7 @@
 
 import json
 import random
+from collections import Counter
 from decimal import Decimal
 
 import pytest
@@ -18,6 +19,12 @@ ALERTS = (
 )
 NOTHING = (None, None, None)
 
+READING = '{"id": "100001", "temperature": -25, "humidity": 50, "event_time": 1704067205.25}'
+ALERT = (
+    '{"win_start":"2024-01-01T00:00:00.000Z","win_end":"2024-01-01T01:01:00.000+01:00",'
+    '"avg_temp":-25.07,"avg_hum":50.0,"code":103,"message":"Say \\"cold\\", then go"}'
+)
+
 KEYS = [
     ('"12"', 12),
     ("12", 12),
@@ -51,6 +58,12 @@ VALUES = [
     ('{"id": "1", "event_time": 253402300800}', NOTHING),
     ('{"id": "1", "event_time": -62135596801}', NOTHING),
     ('{"id": "1", "event_time": 1e999}', NOTHING),
+    ('{"temperature": {"a": 1, "a": 2}, "humidity": 50}', (None, 50, None)),
+    ('{"humidity": 50, "event_time": "5 s"}', (None, 50, None)),
+    ('{"temperature": true, "event_time": 9.99999999999999999999}', (None, None, 9)),
+    ('{"temperature": 25}}', NOTHING),
+    ('{"temperature": 25},{}', NOTHING),
+    ('"{}"', NOTHING),
     ('{"temperature": 25, "humidity": 5', NOTHING),
     ('{"temperature": 25} {"humidity": 5}', NOTHING),
     ('{"temperature": 25},{"_stop": 1}]}', NOTHING),
@@ -87,27 +100,27 @@ def test_a_long_payload_is_read_whole(spark):
     assert decoded(spark, [f'{{"note": "{padding}", "humidity": 7}}']) == [(None, 7, None)]
 
 
-def decoded_by_python(text: str) -> tuple:
+def object_by_python(text: str) -> dict:
+    """The fields that Python's parser finds; none unless `text` is a JSON object."""
+
     def reject(constant):
         raise ValueError(constant)
 
     try:
         payload = json.loads(text, parse_float=Decimal, parse_constant=reject)
     except ValueError:
-        return NOTHING
-    if not isinstance(payload, dict):
-        return NOTHING
-    metrics = [payload.get(name) for name in ("temperature", "humidity")]
-    metrics = [m if type(m) is int and -(2**31) <= m < 2**31 else None for m in metrics]
-    time = payload.get("event_time")
-    in_range = type(time) in (int, Decimal) and -62135596801 < time < 253402300800
-    return *metrics, int(time) if in_range else None
+        return {}
+    return payload if isinstance(payload, dict) else {}
+
 
+def small_integer(value) -> int | None:
+    return value if type(value) is int and -(2**31) <= value < 2**31 else None
 
-def test_damaged_payloads_decode_as_a_json_parser_reads_them(spark):
+
+def damaged(intact: str, *members: str) -> list[str]:
+    """Copies of `intact` with a character or two replaced, by punctuation or by `members`."""
     chance = random.Random(1)
-    intact = '{"id": "100001", "temperature": -25, "humidity": 50, "event_time": 1704067205.25}'
-    pieces = [*'{}[]":,.-+e0 \\\n', "null", "", ', "humidity": 3', '"temperature": ']
+    pieces = [*'{}[]":,.-+e0 \\\n', "null", "", *members]
     values = []
     for _ in range(5_000):
         text = intact
@@ -115,8 +128,43 @@ def test_damaged_payloads_decode_as_a_json_parser_reads_them(spark):
             start = chance.randrange(len(text) + 1)
             text = text[:start] + chance.choice(pieces) + text[start + chance.randrange(3) :]
         values.append(text)
+    return values
+
+
+def test_damaged_readings_decode_as_a_json_parser_reads_them(spark):
+    values = damaged(READING, ', "humidity": 3', '"temperature": ')
     for value, got in zip(values, decoded(spark, values), strict=True):
-        assert got == decoded_by_python(value), value
+        payload = object_by_python(value)
+        metrics = [small_integer(payload.get(name)) for name in ("temperature", "humidity")]
+        time = payload.get("event_time")
+        in_range = type(time) in (int, Decimal) and -62135596801 < time < 253402300800
+        assert got == (*metrics, int(time) if in_range else None), value
+
+
+def test_damaged_alerts_decode_as_a_json_parser_reads_them(spark):
+    values = damaged(ALERT, ',"code":3', '\\"code\\":', "\\u00e9")
+    records = [record(None, v, i, topic="a_output_alerts") for i, v in enumerate(values)]
+    alerts = wire.decode_alerts(frame(spark, records, schemas.RECORDS)).orderBy("log_offset")
+    for value, got in zip(values, rows_of(alerts, "avg_temp", "code", "message"), strict=True):
+        payload = object_by_python(value)
+        mean, message = payload.get("avg_temp"), payload.get("message")
+        assert got == (
+            float(mean) if type(mean) in (int, Decimal) else None,
+            small_integer(payload.get("code")),
+            message if isinstance(message, str) else None,
+        ), value
+
+
+def test_schema_drift_finds_the_kinds_that_a_json_parser_does(spark):
+    kinds = {int: "integer", Decimal: "fraction", str: "string", list: "array", dict: "object"}
+    kinds |= {bool: "boolean", type(None): "null"}
+    values = damaged('{"id": "1\\"0", "t": -25, "h": 5.05, "on": true, "b": {"a": 1, "a": [2]}}')
+    drift = field_kinds(frame(spark, [record(None, v) for v in values], schemas.RECORDS))
+    expected = Counter(
+        (name, kinds[type(value)]) for v in values for name, value in object_by_python(v).items()
+    )
+    found = rows_of(drift, "field_name", "json_kind", "records")
+    assert {(name, kind): n for name, kind, n in found} == expected
 
 
 def test_schema_drift_counts_a_repeated_field_once_with_its_last_kind(spark):
@@ -157,7 +205,7 @@ def test_alerts_survive_a_round_trip(spark):
     rows.append((instant(-30), instant(30), 2147483647.0, 0.0, None, "x"))
     alerts = frame(spark, rows, ALERTS)
     records = wire.encode_alerts(alerts.withColumn("topic", F.lit("lab_output_alerts")))
-    placed = records.withColumns(dict.fromkeys(["partition_no", "log_offset", "arrived_at"], F.lit(0)))
+    placed = records.selectExpr("*", "0 AS partition_no", "0 AS log_offset", "0 AS arrived_at")
     assert bag(wire.decode_alerts(placed), *schemas.ALERT_COLUMNS) == bag(alerts)
 
 
