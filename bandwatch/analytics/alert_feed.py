@@ -95,19 +95,17 @@ def flapping(records: DataFrame, span: int = 30 * MINUTE, min_load: int = 5) ->
     )
 
 
-def _codes_per_window(records: DataFrame) -> DataFrame:
-    codes = F.sort_array(F.collect_set("code")).alias("codes")
-    return combined_alerts(records).groupBy("site", "win_start").agg(codes)
-
-
 def code_overlap(records: DataFrame) -> DataFrame:
     """Per site, the pairs of codes that fire on the same windows, with their Jaccard index.
 
     Windows with the same set of codes are counted first, so pairs are formed once per set and
-    not once per window. A code paired with itself counts all of its windows.
+    not once per window. A set is no larger than the site's rule file, and each pair in it is part
+    of the result. A code paired with itself counts all of its windows.
     """
     pairs = (
-        _codes_per_window(records)
+        combined_alerts(records)
+        .groupBy("site", "win_start")
+        .agg(F.sort_array(F.collect_set("code")).alias("codes"))
         .groupBy("site", "codes")
         .count()
         .selectExpr("*", "posexplode(codes) AS (i, code_a)")
@@ -132,27 +130,25 @@ def code_overlap(records: DataFrame) -> DataFrame:
 def daily_report(records: DataFrame) -> DataFrame:
     """Alerts and alerted windows by UTC date, site and code, with subtotals.
 
-    Only a window's first code counts the window, which makes distinct windows a plain sum.
+    Each alert also marks its window by a row without a code. Once rows are distinct, both
+    figures are plain counts at every grain.
     """
+    grain = F.lit(["code", "site", "date", "total"])[F.bit_count(F.grouping_id())]
+    alerted_windows = F.when(F.col("grain") == "code", F.col("alerts")).otherwise(F.col("windows"))
     return (
-        _codes_per_window(records)
-        .select(utc_date("win_start").alias("alert_date"), "site", F.posexplode("codes"))
-        .withColumnRenamed("col", "code")
+        combined_alerts(records)
+        .withColumn("code", F.explode(F.array("code", F.lit(None))))
+        .distinct()
+        .withColumns({"alert_date": utc_date("win_start"), "is_alert": F.isnotnull("code")})
         .rollup("alert_date", "site", "code")
         .agg(
-            F.expr("array('code', 'site', 'date', 'total')[bit_count(grouping_id())] AS grain"),
-            F.count("*").alias("alerts"),
-            F.expr("count_if(pos = 0) AS windows"),
+            grain.alias("grain"),
+            F.count_if("is_alert").alias("alerts"),
+            F.count_if(~F.col("is_alert")).alias("windows"),
         )
         .where("alerts > 0")
-        .selectExpr(
-            "grain",
-            "alert_date",
-            "site",
-            "code",
-            "alerts",
-            "if(grain = 'code', alerts, windows) AS alerted_windows",
-        )
+        .withColumn("alerted_windows", alerted_windows)
+        .select("grain", "alert_date", "site", "code", "alerts", "alerted_windows")
     )
 
 

@@ -1,4 +1,7 @@
-"""What the saved revisions of the rule file make of the same window means."""
+"""What the saved revisions of the rule file make of the same window means.
+
+Revisions are saved by hand and do not grow with the readings, so one task puts them in order.
+"""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F

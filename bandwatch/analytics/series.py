@@ -85,7 +85,8 @@ def smooth(readings: DataFrame, weight: float = 0.2) -> DataFrame:
             ) AS beginning""",
         )
     )
-    return minutes.join(beginnings, keys).selectExpr(
+    # An inner join would add a null filter to one side, and the two could not share their scan.
+    return minutes.join(beginnings, keys, "left").selectExpr(
         "sensor_id", "minute_start", "mean_temp", "own + decay * beginning AS smoothed_temp"
     )
 

@@ -18,6 +18,7 @@ from bandwatch.topics import ROUTES
 _OPTIONS = {
     "site": {"help": "prefix of the topic names"},
     "rules": {"help": "CSV rule file"},
+    "reload": {"action": "store_true", "help": "follow edits of the rule file without a restart"},
     "checkpoint": {"help": "folder for offsets and state; a new one starts from the beginning"},
     "source": {"help": "folder of records to read instead of the broker"},
     "target": {"help": "folder of records to write instead of the broker"},
@@ -61,7 +62,7 @@ def _parser() -> argparse.ArgumentParser:
     tuning = ["routes", "window", "slide", "lateness"]
     into_table, streamed = ["site", "table", "checkpoint"], ["source", "trigger"]
 
-    add(commands.alerts, ["site", "rules", "checkpoint"], [*streamed, "target", *tuning])
+    add(commands.alerts, ["site", "rules", "checkpoint"], [*streamed, "target", "reload", *tuning])
     add(commands.preview, ["site", "rules"], ["source", *tuning])
     add(commands.publish, ["site", "readings"], ["target", "checkpoint", "trigger"])
     add(commands.listen, ["table", "checkpoint"], ["site", *streamed])

@@ -85,7 +85,8 @@ def alerts(args: Namespace) -> None:
     """Run the alerting service: readings in, JSON alerts out."""
     source, target = _transport(args.source), _transport(args.target)
     service = _service(args)
-    follow(service.start(_spark(), source, target, args.rules, args.checkpoint, args.trigger))
+    start = service.start_reloading if args.reload else service.start
+    follow(start(_spark(), source, target, args.rules, args.checkpoint, args.trigger))
 
 
 def preview(args: Namespace) -> None:

@@ -14,8 +14,8 @@ from bandwatch.sources.record_folder import RecordFolder
 from bandwatch.streaming import feeds
 from bandwatch.streaming.alerting import AlertService
 from bandwatch.streaming.replay import Replay
-from bandwatch.streaming.runner import BACKLOG, finish
-from bandwatch.topics import COMBINED, ROUTES
+from bandwatch.streaming.runner import BACKLOG, catch_up, finish
+from bandwatch.topics import COMBINED, ROUTES, sensor_topic
 from bandwatch.workspace import new_folder
 
 
@@ -29,6 +29,7 @@ class _Deployment:
         self.folder = new_folder(spark, "alerting")
         self.rule_file = f"{self.folder}/rules.csv"
         self.topics = RecordFolder(f"{self.folder}/topics")
+        self._segments_read: set[str] = set()
 
     def install_rules(self, newest: bool = True) -> int | None:
         """Put the highest or lowest saved revision in the rule file, and return its number."""
@@ -38,21 +39,31 @@ class _Deployment:
         Files(self.spark).write_text(self.rule_file, text, overwrite=True)
         return revision
 
+    def sensor_log(self, path: str | None = None, until: int | None = None) -> RecordFolder:
+        """The dataset's sensor records, or the copy of them at `path`, as the site's topic."""
+        path = path or self.data.path("sensor_records")
+        return RecordFolder(path, topic=sensor_topic(SITE), until=until)
+
     def run(self, source: RecordFolder, checkpoint: str = "checkpoint") -> DataFrame:
         """Drain `source`, stop, and read back the alerts that this run published."""
-        earlier = self.topics.segments(self.spark)
         query = self.service.start(
             self.spark, source, self.topics, self.rule_file, f"{self.folder}/{checkpoint}", BACKLOG
         )
         finish(query)
-        added = self.topics.read_segments(self.spark, self.topics.segments(self.spark) - earlier)
-        return decode_alerts(added).select("topic", *ALERT_COLUMNS)
+        return self.new_alerts()
+
+    def new_alerts(self) -> DataFrame:
+        """The alerts published since the last call."""
+        added = self.topics.segments(self.spark) - self._segments_read
+        self._segments_read |= added
+        records = self.topics.read_segments(self.spark, added)
+        return decode_alerts(records).select("topic", *ALERT_COLUMNS)
 
 
 def _drain(spark: SparkSession, data_dir: str, *routes: str) -> DataFrame:
     deployment = _Deployment(spark, data_dir, *routes)
     deployment.install_rules()
-    return deployment.run(deployment.data.log("sensor_records"))
+    return deployment.run(deployment.sensor_log())
 
 
 def _labelled(name: str, kind: str, runs: list[tuple[int | None, DataFrame]]) -> DataFrame:
@@ -90,7 +101,7 @@ def stream_alerts_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     with Replay.by_arrival_date(deployment.data.read("sensor_records")) as replay:
         for run_no, days_to_come in ((1, 1), (2, 0), (3, 0)):
             replay.deliver(hold_back=days_to_come)
-            runs.append((run_no, deployment.run(RecordFolder(replay.inbox))))
+            runs.append((run_no, deployment.run(deployment.sensor_log(replay.inbox))))
     return _labelled("run_no", "int", runs)
 
 
@@ -102,19 +113,40 @@ def stream_alerts_rule_change(spark: SparkSession, data_dir: str) -> DataFrame:
         for newest, days_to_come in ((False, 1), (True, 0)):
             revision = deployment.install_rules(newest)
             replay.deliver(hold_back=days_to_come)
-            runs.append((revision, deployment.run(RecordFolder(replay.inbox))))
+            runs.append((revision, deployment.run(deployment.sensor_log(replay.inbox))))
     return _labelled("revision", "bigint", runs)
 
 
+def stream_alerts_rule_reload(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Swap the oldest rule file for the newest before the log's last day, without a restart."""
+    deployment = _Deployment(spark, data_dir, COMBINED)
+    checkpoint, periods = f"{deployment.folder}/checkpoint", []
+    with Replay.by_arrival_date(deployment.data.read("sensor_records")) as replay:
+        source = deployment.sensor_log(replay.inbox)
+        revision = deployment.install_rules(newest=False)
+        replay.deliver(hold_back=1)
+        query = deployment.service.start_reloading(
+            spark, source, deployment.topics, deployment.rule_file, checkpoint
+        )
+        try:
+            catch_up(query)
+            periods.append((revision, deployment.new_alerts()))
+            revision = deployment.install_rules(newest=True)
+            replay.feed(query)
+            periods.append((revision, deployment.new_alerts()))
+        finally:
+            query.stop()
+    return _labelled("revision", "bigint", periods)
+
+
 def stream_alerts_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop before the log's last day, then republish everything from a new checkpoint."""
     deployment = _Deployment(spark, data_dir, COMBINED)
     deployment.install_rules()
-    log = deployment.data.log("sensor_records")
-    log_at_midnight = RecordFolder(log.path, until=last_midnight(log.read(spark), "arrived_at"))
+    midnight = last_midnight(deployment.data.read("sensor_records"), "arrived_at")
     runs = [
-        (run_no, deployment.run(source, f"checkpoint-{run_no}"))
-        for run_no, source in ((1, log_at_midnight), (2, log))
+        (run_no, deployment.run(deployment.sensor_log(until=until), f"checkpoint-{run_no}"))
+        for run_no, until in ((1, midnight), (2, None))
     ]
     return _labelled("run_no", "int", runs)
 
@@ -133,8 +165,7 @@ def preview_alert_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Print and count the alerts that the log would raise on each route, publishing nothing."""
     deployment = _Deployment(spark, data_dir, *ROUTES)
     deployment.install_rules()
-    source = deployment.data.log("sensor_records")
-    return deployment.service.preview(spark, source, deployment.rule_file)
+    return deployment.service.preview(spark, deployment.sensor_log(), deployment.rule_file)
 
 
 def publish_readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -146,16 +177,16 @@ def publish_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def listen_alert_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode the three alert topics of every site into a table."""
-    return _listen(spark, Dataset(spark, data_dir).log("alert_records"))
+    return _listen(spark, RecordFolder(Dataset(spark, data_dir).path("alert_records")))
 
 
 def readings_to_listener(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run publisher, service and listener in turn, connected only by their topics."""
     deployment = _Deployment(spark, data_dir, *ROUTES)
-    sensor_topic = RecordFolder(f"{deployment.folder}/sensors")
-    feeds.publish_readings(deployment.data.read("readings"), sensor_topic, SITE)
+    published = RecordFolder(f"{deployment.folder}/sensors")
+    feeds.publish_readings(deployment.data.read("readings"), published, SITE)
 
-    readings = feeds.reading_stream(spark, sensor_topic, SITE)
+    readings = feeds.reading_stream(spark, published, SITE)
     rules, checkpoint = deployment.data.read("alert_rules"), f"{deployment.folder}/checkpoint"
     finish(deployment.service.start_on(readings, rules, deployment.topics, checkpoint, BACKLOG))
     return _listen(spark, deployment.topics).select("route", *ALERT_COLUMNS)
@@ -164,4 +195,4 @@ def readings_to_listener(spark: SparkSession, data_dir: str) -> DataFrame:
 def _listen(spark: SparkSession, source: RecordFolder) -> DataFrame:
     folder = new_folder(spark, "listener")
     finish(feeds.start_listener(spark, source, f"{folder}/table", f"{folder}/checkpoint", BACKLOG))
-    return spark.read.parquet(f"{folder}/table")
+    return spark.read.schema(feeds.HEARD_ALERTS).parquet(f"{folder}/table")

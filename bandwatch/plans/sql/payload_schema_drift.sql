@@ -6,8 +6,9 @@ WITH fields AS (
   SELECT *, lower(json_type(payload, '/' || field_name)) AS kind FROM fields
 )
 SELECT arrived::DATE AS arrival_date, field_name,
-       CASE WHEN kind LIKE '%bigint' THEN 'integer' WHEN kind = 'double' THEN 'fraction'
-            WHEN kind = 'varchar' THEN 'string' ELSE kind END AS json_kind,
+       CASE WHEN kind = 'varchar' THEN 'string'
+            WHEN regexp_full_match(payload ->> ('/' || field_name), '-?\d+') THEN 'integer'
+            WHEN kind = 'double' THEN 'fraction' ELSE kind END AS json_kind,
        count(*) AS records, min(arrived) AS first_seen
 FROM kinds
 GROUP BY ALL

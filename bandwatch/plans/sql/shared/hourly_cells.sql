@@ -1,6 +1,5 @@
 -- Each placed sensor's mean plausible temperature per hour since the epoch.
-SELECT building_id, sensor_id, floor(epoch_us(event_time) / 3600e6)::BIGINT AS hour,
-       avg(temperature) AS value
-FROM readings JOIN sensors USING (sensor_id)
-WHERE event_time IS NOT NULL AND temperature BETWEEN -100 AND 100 AND building_id IS NOT NULL
+SELECT building_id, sensor_id, floor(second / 3600)::BIGINT AS hour, avg(temperature) AS value
+FROM ${timed_readings} JOIN sensors USING (sensor_id)
+WHERE temperature BETWEEN -100 AND 100 AND building_id IS NOT NULL
 GROUP BY ALL

@@ -1,4 +1,3 @@
 -- Each timed reading once for each of its two windows.
-SELECT *, (floor(epoch_us(event_time) / 30e6)::BIGINT - unnest([0, 1])) * 30 AS start
-FROM readings
-WHERE event_time IS NOT NULL
+SELECT *, (floor(second / 30)::BIGINT - unnest([0, 1])) * 30 AS start
+FROM ${timed_readings}

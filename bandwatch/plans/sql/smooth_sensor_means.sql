@@ -2,10 +2,10 @@ WITH RECURSIVE minutes AS MATERIALIZED (
   SELECT *, row_number() OVER (PARTITION BY sensor_id ORDER BY minute_start) AS position
   FROM (
     SELECT sensor_id,
-           make_timestamp(floor(epoch_us(event_time) / 60e6)::BIGINT * 60000000) AS minute_start,
+           make_timestamp(floor(second / 60)::BIGINT * 60000000) AS minute_start,
            avg(temperature) AS mean_temp
-    FROM readings
-    WHERE sensor_id IS NOT NULL AND event_time IS NOT NULL AND temperature BETWEEN -100 AND 100
+    FROM ${timed_readings}
+    WHERE sensor_id IS NOT NULL AND temperature BETWEEN -100 AND 100
     GROUP BY ALL
   )
 ), smoothed AS (

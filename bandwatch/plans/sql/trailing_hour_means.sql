@@ -1,8 +1,7 @@
 WITH placed AS (
   SELECT temperature, humidity,
-         (floor(epoch_us(event_time) / 30e6)::BIGINT - unnest(range(120))) * 30 AS start
-  FROM readings
-  WHERE event_time IS NOT NULL
+         (floor(second / 30)::BIGINT - unnest(range(120))) * 30 AS start
+  FROM ${timed_readings}
 ), sums AS (
   SELECT start, count(*) AS n_readings,
          sum(temperature) AS st, count(temperature) AS nt, sum(humidity) AS sh, count(humidity) AS nh

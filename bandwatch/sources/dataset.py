@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bandwatch import schemas
 from bandwatch.sources.files import stream_folder
-from bandwatch.sources.record_folder import RecordFolder
 
 # The prefix of the topic that `sensor_records` logs.
 SITE = "campus"
@@ -34,7 +33,3 @@ class Dataset:
 
     def stream(self, table: str) -> DataFrame:
         return stream_folder(self.spark, self.path(table), TABLES[table])
-
-    def log(self, table: str) -> RecordFolder:
-        """One of the two record tables, as a place that jobs can subscribe to."""
-        return RecordFolder(self.path(table))

@@ -2,7 +2,8 @@
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
@@ -67,18 +68,18 @@ class Files:
 
 
 def write_segment(rows: DataFrame, folder: str, name: str) -> None:
-    """Add `rows` to `folder` as the subfolder `name`, unless that already exists.
+    """Add `rows`, if there are any, to `folder` as the partition `segment=<name>`, if that is new.
 
     The rows are written under a hidden name and then renamed, so readers see all of them or
     none. They are computed even when they are not needed, because a stateful stream only saves
     its state while its output is computed.
     """
-    files = Files(rows.sparkSession)
-    draft = f"{folder}/_draft-{uuid.uuid4().hex}"
-    rows.write.parquet(draft)
-    try:
-        files.rename(draft, f"{folder}/{name}")
-    except FileExistsError:
+    files, written = Files(rows.sparkSession), Observation()
+    draft, segment = f"{folder}/_draft-{uuid.uuid4().hex}", f"{folder}/segment={name}"
+    rows.observe(written, F.count("*").alias("rows")).write.parquet(draft)
+    if written.get["rows"] and not files.exists(segment):
+        files.rename(draft, segment)
+    else:
         files.discard(draft)
 
 

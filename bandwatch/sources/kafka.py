@@ -3,10 +3,12 @@
 import os
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from bandwatch.sources.micro_batch import MicroBatch
 from bandwatch.topics import Subscription
 
 # Kafka's login module for each SASL mechanism that takes a user and a password.
@@ -24,6 +26,8 @@ RECORDS_PER_TASK = 1_000_000
 class KafkaBroker:
     """A broker and its SASL login. `read_options` go to the source, e.g. `maxOffsetsPerTrigger`."""
 
+    connector: ClassVar[str] = "kafka"
+
     servers: str
     username: str
     password: str = field(repr=False)
@@ -67,17 +71,20 @@ class KafkaBroker:
         return self.connection_options() | selection | defaults | dict(self.read_options)
 
     def read(self, spark: SparkSession, topics: Subscription) -> DataFrame:
-        return _as_records(spark.read.load(format="kafka", **self.source_options(topics)))
+        reader = spark.read.format(self.connector)
+        return _as_records(reader.load(**self.source_options(topics)))
 
     def stream(self, spark: SparkSession, topics: Subscription) -> DataFrame:
-        return _as_records(spark.readStream.load(format="kafka", **self.source_options(topics)))
+        reader = spark.readStream.format(self.connector)
+        return _as_records(reader.load(**self.source_options(topics)))
 
-    def publish(self, records: DataFrame) -> None:
-        _as_messages(records).write.save(format="kafka", mode="append", **self.connection_options())
+    def publish(self, records: DataFrame, batch: MicroBatch | None = None) -> None:
+        writer = _as_messages(records).write.format(self.connector)
+        writer.save(mode="append", **self.connection_options())
 
     def writer(self, records: DataFrame) -> DataStreamWriter:
-        writer = _as_messages(records).writeStream
-        return writer.format("kafka").options(**self.connection_options())
+        writer = _as_messages(records).writeStream.format(self.connector)
+        return writer.options(**self.connection_options())
 
 
 def _quoted(text: str) -> str:

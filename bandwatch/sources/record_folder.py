@@ -11,7 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from bandwatch.schemas import RECORDS
 from bandwatch.sources.files import Files, read_folder, stream_folder, write_segment
-from bandwatch.sources.micro_batch import each_batch
+from bandwatch.sources.micro_batch import MicroBatch, each_batch
 from bandwatch.topics import Subscription
 
 
@@ -21,13 +21,16 @@ class RecordFolder:
 
     Every write adds one segment, a subfolder that appears whole. A stream names its segments
     after its micro-batches, so a batch that runs again after a failure adds nothing, and any
-    number of streams can share a folder. `read_options` go to the stream source, e.g.
-    `maxBytesPerTrigger`. With `until`, an epoch second, readers find the topics as they were
-    just before it.
+    number of streams can share a folder.
+
+    `read_options` go to the stream source, e.g. `maxBytesPerTrigger`. With `topic`, every record
+    is read as one of that topic, whatever name it was stored under. With `until`, an epoch
+    second, readers find only the records that arrived before it.
     """
 
     path: str
     read_options: Mapping[str, str] = field(default_factory=dict)
+    topic: str | None = None
     until: int | None = None
 
     def read(self, spark: SparkSession, topics: Subscription | None = None) -> DataFrame:
@@ -43,14 +46,11 @@ class RecordFolder:
     def read_segments(self, spark: SparkSession, names: Iterable[str]) -> DataFrame:
         return spark.read.schema(RECORDS).parquet(*(f"{self.path}/{name}" for name in names))
 
-    def publish(self, records: DataFrame) -> None:
-        self._append(records, uuid.uuid4().hex)
-
     def writer(self, records: DataFrame) -> DataStreamWriter:
         Files(records.sparkSession).make_folder(self.path)
-        return each_batch(records, lambda rows, batch: self._append(rows, batch.name))
+        return each_batch(records, self.publish)
 
-    def _append(self, records: DataFrame, segment: str) -> None:
+    def publish(self, records: DataFrame, batch: MicroBatch | None = None) -> None:
         # Each task is a partition. Its offsets count on from the clock's nanoseconds, which
         # keeps them rising across writes without reading what the folder already holds.
         row_in_task = f"monotonically_increasing_id() % {2**33}"
@@ -62,9 +62,11 @@ class RecordFolder:
             f"{time.time_ns()} + {row_in_task} AS log_offset",
             "current_timestamp() AS arrived_at",
         )
-        write_segment(placed, self.path, segment)
+        write_segment(placed, self.path, batch.name if batch else str(uuid.uuid4()))
 
     def _visible(self, records: DataFrame, topics: Subscription | None) -> DataFrame:
+        if self.topic is not None:
+            records = records.withColumn("topic", F.lit(self.topic))
         if self.until is not None:
             records = records.where(F.col("arrived_at") < F.timestamp_seconds(F.lit(self.until)))
         return records if topics is None else records.where(topics.covers(F.col("topic")))

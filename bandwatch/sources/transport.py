@@ -5,6 +5,7 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from bandwatch.sources.micro_batch import MicroBatch
 from bandwatch.topics import Subscription
 
 
@@ -21,8 +22,8 @@ class Transport(Protocol):
     def stream(self, spark: SparkSession, topics: Subscription) -> DataFrame:
         """The records of `topics` as a stream, from the earliest on."""
 
-    def publish(self, records: DataFrame) -> None:
-        """Append a table of records to their topics."""
+    def publish(self, records: DataFrame, batch: MicroBatch | None = None) -> None:
+        """Append a table of records to their topics. A folder takes each `batch` only once."""
 
     def writer(self, records: DataFrame) -> DataStreamWriter:
         """A writer, not yet started, that appends a stream of records to their topics."""

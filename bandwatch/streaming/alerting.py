@@ -11,6 +11,7 @@ from bandwatch.operators.alerts import raise_alerts, route_alerts
 from bandwatch.operators.register import with_building
 from bandwatch.operators.windows import ALERT_WINDOWS, Sliding
 from bandwatch.operators.wire import encode_alerts
+from bandwatch.sources.micro_batch import MicroBatch, drain, each_batch
 from bandwatch.sources.rule_files import read_rules
 from bandwatch.sources.transport import Transport
 from bandwatch.streaming.aggregates import streaming_means
@@ -18,7 +19,7 @@ from bandwatch.streaming.feeds import reading_stream
 from bandwatch.streaming.runner import BACKLOG, LIVE, finish, start, start_table
 from bandwatch.streaming.state import LATENESS_SECONDS, fleet_state, keyed_state
 from bandwatch.topics import ROUTES
-from bandwatch.workspace import new_folder
+from bandwatch.workspace import cached, new_folder
 
 
 @dataclass(frozen=True)
@@ -26,7 +27,8 @@ class AlertService:
     """One query that decodes and averages a site's readings once and feeds all its `routes`.
 
     Rules are fixed when the query starts. To change them, edit the file and start again on the
-    same checkpoint: open windows keep their readings and meet the new rules.
+    same checkpoint: open windows keep their readings and meet the new rules. Where edits are to
+    take effect by themselves, use `start_reloading`.
     """
 
     site: str
@@ -38,10 +40,15 @@ class AlertService:
         if not self.routes or not set(self.routes) <= set(ROUTES):
             raise ValueError(f"routes must be among {', '.join(ROUTES)}")
 
+    def means(self, readings: DataFrame) -> DataFrame:
+        """The stream of closed windows for a stream of typed readings."""
+        means = streaming_means(readings, windows=self.windows, lateness=self.lateness)
+        # Unused columns are pruned from the state. Without any, every start can share a checkpoint.
+        return means.drop("n_readings")
+
     def alerts(self, readings: DataFrame, rules: DataFrame) -> DataFrame:
         """The stream of routed alerts for a stream of typed readings."""
-        means = streaming_means(readings, windows=self.windows, lateness=self.lateness)
-        return route_alerts(means, rules, self.site, self.routes)
+        return route_alerts(self.means(readings), rules, self.site, self.routes)
 
     def start(
         self,
@@ -69,6 +76,31 @@ class AlertService:
         spark = readings.sparkSession
         return start(spark, target.writer(records), checkpoint, trigger, fleet_state(spark))
 
+    def start_reloading(
+        self,
+        spark: SparkSession,
+        source: Transport,
+        target: Transport,
+        rule_file: str,
+        checkpoint: str,
+        trigger: str = LIVE,
+    ) -> StreamingQuery:
+        """Like `start`, but each window meets the rules that the file holds when it closes.
+
+        Replace the file by renaming a new one over it, so that it is never read half written.
+        """
+
+        def publish(means: DataFrame, batch: MicroBatch) -> None:
+            with cached(means):
+                # Without usable rules Spark would skip the means, and their state with them.
+                drain(means)
+                rules = read_rules(means.sparkSession, rule_file)
+                alerts = route_alerts(means, rules, self.site, self.routes)
+                target.publish(encode_alerts(alerts), batch)
+
+        writer = each_batch(self.means(reading_stream(spark, source, self.site)), publish)
+        return start(spark, writer, checkpoint, trigger, fleet_state(spark))
+
     def preview(
         self, spark: SparkSession, source: Transport, rule_file: str, rows: int = 20
     ) -> DataFrame:

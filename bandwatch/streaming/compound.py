@@ -8,7 +8,7 @@ from bandwatch.functions.times import MINUTE, period_number, plus_seconds
 from bandwatch.operators.wire import decode_alerts
 from bandwatch.schemas import HUMIDITY, TEMPERATURE, Metric
 from bandwatch.streaming.runner import LIVE, start_table
-from bandwatch.streaming.state import keyed_state, with_lateness
+from bandwatch.streaming.state import first_copies, keyed_state
 
 # All sites share one watermark, so it has to wait for the slowest site's alert job.
 ALERT_LATENESS_SECONDS = 10 * MINUTE
@@ -52,5 +52,4 @@ def _distinct_alerts(records: DataFrame, metric: Metric, lateness: int) -> DataF
         .where("code IS NOT NULL")
         .selectExpr("site", f"win_start AS {metric.short}_start", f"code AS {metric.short}_code")
     )
-    timed = with_lateness(alerts, lateness, f"{metric.short}_start", f"{metric.short}_clock")
-    return timed.dropDuplicates()
+    return first_copies(alerts, lateness, f"{metric.short}_start", f"{metric.short}_clock")

@@ -1,9 +1,10 @@
 """Notifications: at most one per site and code within a cooldown.
 
 Whether an alert notifies depends on the last one that did, so a series has to be walked in
-order. It is still split by day. How a day ends depends only on which alert opens it, and that is
-one of the few near its start. Each day is walked once per possible opener, the outcomes are
-chained to find the state in which each day begins, and the days are then walked in parallel.
+order. It is still split by day, and a day has 2,880 windows however many records repeat them. How
+a day ends depends only on which alert opens it, and that is one of the few near its start. Each
+day is walked once per possible opener, the outcomes are chained to find the state in which each
+day begins, and the days are then walked in parallel.
 """
 
 from pyspark.sql import Column, DataFrame, Window

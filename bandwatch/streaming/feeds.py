@@ -10,6 +10,13 @@ from bandwatch.sources.transport import Transport
 from bandwatch.streaming.runner import LIVE, REFRESH, start, start_table
 from bandwatch.topics import Subscription, sensor_topic
 
+# The table that the listener writes.
+HEARD_ALERTS = (
+    "site STRING, route STRING, partition_no INT, log_offset BIGINT, arrived_at TIMESTAMP, "
+    "alert_key STRING, win_start TIMESTAMP, win_end TIMESTAMP, avg_temp DOUBLE, avg_hum DOUBLE, "
+    "code INT, message STRING"
+)
+
 
 def publish_readings(
     readings: DataFrame,

@@ -10,12 +10,11 @@ from bandwatch.operators.wire import decode_readings
 from bandwatch.schemas import METRICS, POSITION_COLUMNS, READING_COLUMNS, RECORDS
 from bandwatch.sources.files import write_segment
 from bandwatch.sources.micro_batch import MicroBatch, each_batch
-from bandwatch.streaming.runner import LIVE, start
-from bandwatch.streaming.state import LATENESS_SECONDS, keyed_state, with_lateness
+from bandwatch.streaming.runner import LIVE, start, start_table
+from bandwatch.streaming.state import LATENESS_SECONDS, first_copies, keyed_state
 from bandwatch.workspace import cached
 
 QUARANTINE = f"{RECORDS}, reason STRING"
-DEDUPLICATED = "id INT, temperature INT, humidity INT, event_time TIMESTAMP"
 
 
 def rejection_reason() -> Column:
@@ -67,23 +66,14 @@ def start_deduplication(
     """Append one reading to `table` for each distinct key and value that has an event time.
 
     A reading is remembered by its SHA-256 until the watermark passes it; readings behind the
-    watermark are dropped. `dropDuplicates` would send every copy of a retry storm to one task.
-    An aggregate collapses copies where they are read, and the batch times that it tracks tell
-    a new reading from one that an earlier batch has passed on.
+    watermark are dropped.
     """
     # The key's length makes the joined bytes unambiguous, and tells a null key from an empty one.
     content = F.expr(
         "concat(binary(concat(coalesce(octet_length(record_key), -1), ':')), "
         "coalesce(record_key, X''), record_value)"
     )
-    first_copies = (
-        with_lateness(decode_readings(records), lateness)
-        .withColumn("batch_time", F.current_timestamp())
-        .groupBy(F.unhex(F.sha2(content, 256)).alias("digest"), "clock", *READING_COLUMNS)
-        .agg(F.expr("min(batch_time) = max(batch_time) AS is_new"))
-        .where("is_new")
-        .select(*READING_COLUMNS)
-    )
-    spark = records.sparkSession
-    writer = each_batch(first_copies, lambda rows, batch: write_segment(rows, table, batch.name))
-    return start(spark, writer.outputMode("update"), checkpoint, trigger, keyed_state(spark))
+    digest = F.unhex(F.sha2(content, 256)).alias("digest")
+    keyed = decode_readings(records).select(digest, *READING_COLUMNS)
+    readings = first_copies(keyed, lateness).select(*READING_COLUMNS)
+    return start_table(readings, table, checkpoint, trigger, keyed_state(records.sparkSession))

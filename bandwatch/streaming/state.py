@@ -1,7 +1,9 @@
-"""Watermarks, and state store settings that suit the size of a query's state."""
+"""Watermarks, deduplication, and state store settings that suit the size of a query's state."""
 
 import math
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from bandwatch.functions.times import DAY, plus_seconds
@@ -15,6 +17,7 @@ CLOCK_LEAD_YEARS = 2_000
 _DAYS_PER_400_YEARS = 146_097
 CLOCK_LEAD = CLOCK_LEAD_YEARS // 400 * _DAYS_PER_400_YEARS * DAY
 
+_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 _PROVIDER_SETTING = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB_SETTINGS = {
     _PROVIDER_SETTING: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
@@ -43,18 +46,44 @@ def real_time(clock: Column | str) -> Column:
     return plus_seconds(clock, -CLOCK_LEAD)
 
 
+def first_copies(
+    rows: DataFrame, seconds: int = LATENESS_SECONDS, time: str = "event_time", clock: str = "clock"
+) -> DataFrame:
+    """Like `with_lateness`, with each distinct row once. State is kept up to the watermark.
+
+    On a stream, `dropDuplicates` sends every copy of a retry storm to one task. Copies are
+    therefore first collapsed where they are read, one Arrow batch at a time.
+    """
+
+    def collapse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
+            yield from groups.aggregate([]).to_batches()
+
+    collapsed = rows.mapInArrow(collapse, rows.schema)
+    return with_lateness(collapsed, seconds, time, clock).dropDuplicates()
+
+
 def fleet_state(spark: SparkSession) -> dict[str, str]:
     """For state with a row per window, whatever the size of the fleet.
 
     Tasks send only their partial sums, and each state partition costs a file per micro-batch. A
     small part of the session's shuffle partitions is therefore enough, and faster.
     """
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return {"spark.sql.shuffle.partitions": str(math.isqrt(partitions))}
+    return {_PARTITIONS_SETTING: str(math.isqrt(_shuffle_partitions(spark)))}
 
 
 def keyed_state(spark: SparkSession) -> dict[str, str]:
     """For state that grows with the fleet: off the heap. What the session has set is kept."""
-    if spark.conf.get(_PROVIDER_SETTING, None):
-        return {}
-    return {name: spark.conf.get(name, value) for name, value in _ROCKSDB_SETTINGS.items()}
+    settings = {_PARTITIONS_SETTING: str(_shuffle_partitions(spark))}
+    if not spark.conf.get(_PROVIDER_SETTING, None):
+        settings |= {name: spark.conf.get(name, value) for name, value in _ROCKSDB_SETTINGS.items()}
+    return settings
+
+
+def _shuffle_partitions(spark: SparkSession) -> int:
+    """The session's number. State is never coalesced, so one machine defaults to its cores."""
+    context = spark.sparkContext
+    if context.master.startswith("local") and not spark.conf.get(_PARTITIONS_SETTING, None):
+        return context.defaultParallelism
+    return int(spark.conf.get(_PARTITIONS_SETTING))

@@ -148,7 +148,8 @@ def _sensor_records(chance: random.Random) -> list[tuple]:
                 value = value and value.replace(b"NOW", str(T0 + int(second)).encode())
             delay = chance.choice([1] * 12 + [-15, 12, 45, 200, DAY])
             copies = chance.choice([1, 1, 2])
-            sent += [(key, value, "campus_building_sensors", second + delay)] * copies
+            topic = "renamed_sensors" if sensor == 12 else "campus_building_sensors"
+            sent += [(key, value, topic, second + delay)] * copies
     return _logged(sent, chance)
 
 

@@ -44,9 +44,10 @@ class Site:
     def send(self, *readings: tuple) -> None:
         add_records(self.spark, self.source.path, [reading_record(*r) for r in readings])
 
-    def start(self, trigger: str):
+    def start(self, trigger: str, reloading: bool = False):
         rules, checkpoint = str(self.folder / "rules.csv"), str(self.folder / "checkpoint")
-        return self.service.start(self.spark, self.source, self.target, rules, checkpoint, trigger)
+        start = self.service.start_reloading if reloading else self.service.start
+        return start(self.spark, self.source, self.target, rules, checkpoint, trigger)
 
     def published(self, column: str = "avg_temp") -> list[tuple]:
         alerts = rows_of(decode_alerts(self.target.read(self.spark)), "win_start", column)
@@ -109,6 +110,38 @@ def test_a_live_query_keeps_its_rules_until_it_is_restarted(site):
     assert site.published("code") == [(-30, 1), (0, 1), (30, 2)]
 
 
+def test_open_windows_outlast_a_run_without_rules(site):
+    (site.folder / "rules.csv").write_text("header\n")
+    assert site.run((5, 10), (45, 20)) == []
+    site.set_code(1)
+    assert site.run((70, 30)) == [(0, 15.0)]
+
+
+def test_a_reloading_query_follows_edits_of_the_rule_file(site):
+    site.run((5, 10), (45, 10))
+    query = site.start(LIVE, reloading=True)
+    try:
+        (site.folder / "rules.csv").write_text("header\n")
+        site.send((70, 10))
+        catch_up(query)
+        site.set_code(2_000_000)
+        site.send((100, 10))
+        catch_up(query)
+    finally:
+        query.stop()
+    site.set_code(3)
+    forget_last_commit(site.folder / "checkpoint")
+    finish(site.start(BACKLOG, reloading=True))
+    assert site.published("code") == [(-30, 1), (30, 2_000_000)]
+
+
+def test_a_mirrored_log_can_be_read_under_the_sites_topic(site):
+    mirrored = [reading_record(second, 10, topic="mirror") for second in (5, 45)]
+    add_records(site.spark, site.source.path, mirrored)
+    site.source = RecordFolder(site.source.path, topic="lab_building_sensors")
+    assert site.run() == [(-30, 10.0)]
+
+
 def test_alerts_are_keyless_json(site):
     site.run((5, 10), (45, 10))
     published = site.target.read(site.spark)

@@ -7,7 +7,6 @@ import pytest
 from bandwatch import schemas
 from bandwatch.cli import main
 from bandwatch.plans import catalogue
-from bandwatch.sources.files import read_folder
 from bandwatch.topics import ROUTES
 from tests.building import add_records, alert_record, at, bag, frame, reading_record
 
@@ -46,9 +45,9 @@ def test_from_publisher_through_archive_and_service_to_listener(spark, tmp_path,
     run(f"publish --site lab --readings {readings} --target {tmp_path}/topics")
     run(f"archive {once('archive')} --table {tmp_path}/archive")
     run(f"compact --source {tmp_path}/archive --target {tmp_path}/compacted")
-    for source in ("archive", "compacted"):
+    for source, reload in (("archive", ""), ("compacted", "--reload")):
         options = once(f"{source}-alerts", source)
-        run(f"alerts {options} --rules {RULES} --target {tmp_path}/topics")
+        run(f"alerts {options} {reload} --rules {RULES} --target {tmp_path}/topics")
     run(f"listen {once('listen')} --table {tmp_path}/heard")
     heard = bag(spark.read.parquet(f"{tmp_path}/heard"), "route", "code")
     assert heard == {("output", 110): 4, ("temperature", 110): 4}
@@ -72,7 +71,7 @@ def test_backfill(spark, tmp_path, readings, dates):
 )
 def test_keeping_an_appended_table(spark, tmp_path, topics, once, kind, n_rows):
     run(f"keep {kind} {once(kind)} --table {tmp_path}/table")
-    assert spark.read.parquet(f"{tmp_path}/table", recursiveFileLookup=True).count() == n_rows
+    assert spark.read.parquet(f"{tmp_path}/table").count() == n_rows
 
 
 @pytest.mark.parametrize("kind, n_rows", [("hourly", 1), ("latest", 1), ("alerts", 3)])
@@ -92,8 +91,8 @@ def test_repairing_kept_windows(spark, tmp_path, topics, once):
 
 def test_quarantine(spark, tmp_path, topics, once):
     run(f"quarantine {once('split')} --clean {tmp_path}/clean --table {tmp_path}/rejects")
-    assert bag(read_folder(spark, f"{tmp_path}/clean", "temperature INT")) == {(5,): 1}
-    assert bag(read_folder(spark, f"{tmp_path}/rejects", "reason STRING")) == {("out_of_range",): 1}
+    assert bag(spark.read.parquet(f"{tmp_path}/clean"), "temperature") == {(5,): 1}
+    assert bag(spark.read.parquet(f"{tmp_path}/rejects"), "reason") == {("out_of_range",): 1}
 
 
 def test_building_alerts(spark, tmp_path, topics, once):

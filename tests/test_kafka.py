@@ -1,11 +1,19 @@
-"""The options handed to Spark's Kafka connector. The broker and its login are made up."""
+"""What is handed to Spark's Kafka connector. The broker and its login are made up."""
 
 import re
 
 import pytest
+from pyspark import cloudpickle
 
+from bandwatch.operators.wire import decode_alerts
+from bandwatch.schemas import READINGS
 from bandwatch.sources.kafka import KafkaBroker
+from bandwatch.streaming.alerting import AlertService
+from bandwatch.streaming.feeds import publish_readings
+from bandwatch.streaming.runner import catch_up
 from bandwatch.topics import Subscription
+from tests import fake_connector
+from tests.building import at, bag, frame
 
 ENVIRONMENT = {
     "KAFKA_BOOTSTRAP_SERVERS": "broker.example:9092",
@@ -59,3 +67,30 @@ def test_all_sites_are_read_by_pattern():
     assert options["startingOffsets"] == "latest"
     assert re.fullmatch(options["subscribePattern"], "a_b_humidity_alerts")
     assert not re.fullmatch(options["subscribePattern"], "a_alerts")
+
+
+class FakeBroker(KafkaBroker):
+    connector = fake_connector.FakeConnector.name()
+
+
+def test_readings_and_alerts_pass_through_the_connector(spark, tmp_path):
+    cloudpickle.register_pickle_by_value(fake_connector)
+    spark.dataSource.register(fake_connector.FakeConnector)
+    (tmp_path / "broker").mkdir()
+    (tmp_path / "rules.csv").write_text("header\n1,-999,-999,0,30,7,cold\n")
+    broker = FakeBroker(str(tmp_path / "broker"), "u", "p")
+
+    readings = frame(spark, [(1, 5, 50, at(5)), (1, 9, 50, at(45))], READINGS)
+    publish_readings(readings, broker, "lab")
+    paths = str(tmp_path / "rules.csv"), str(tmp_path / "checkpoint")
+    query = AlertService("lab").start(spark, broker, broker, *paths)
+    try:
+        catch_up(query)
+    finally:
+        query.stop()
+
+    alerts = decode_alerts(broker.read(spark, Subscription.to_alerts("lab")))
+    assert bag(alerts, "route", "alert_key", "win_start", "avg_temp") == {
+        ("output", None, at(-30), 5.0): 1,
+        ("temperature", None, at(-30), 5.0): 1,
+    }

@@ -82,7 +82,7 @@ def test_retries_are_dropped_and_then_forgotten(spark, job, table):
     query = dedup.run(old, old, recent, reading_record(100, 2, offset=9), *keyless)
     assert state_rows(query) == 3
     dedup.run(old, recent, *keyless, reading_record(101, 3))
-    kept = bag(read_folder(spark, table, ingest.DEDUPLICATED), "id", "temperature")
+    kept = bag(spark.read.parquet(table), "id", "temperature")
     assert kept == {(1, 1): 1, (1, 2): 1, (None, 2): 2, (1, 3): 1}
 
 
