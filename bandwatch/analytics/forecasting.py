@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from bandwatch.functions.bands import is_plausible
 from bandwatch.functions.means import rounded_ratio, totals
-from bandwatch.functions.times import DAY, MINUTE, period_number
+from bandwatch.functions.times import MINUTE
 from bandwatch.operators.lookup import join_lookup
 from bandwatch.operators.register import building_means, with_building
 from bandwatch.operators.rules import bands_by_metric

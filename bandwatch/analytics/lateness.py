@@ -12,9 +12,8 @@ from pyspark.sql import functions as F
 
 from bandwatch.functions.times import HOUR, period_number
 from bandwatch.operators.ordered import with_max_before
-from bandwatch.operators.windows import ALERT_WINDOWS
+from bandwatch.operators.windows import ALERT_WINDOWS, LATENESS_SECONDS
 from bandwatch.operators.wire import decode_readings
-from bandwatch.streaming.state import LATENESS_SECONDS
 from bandwatch.workspace import materialize
 
 CANDIDATE_DELAYS = (0, 10, 30, 60, 300, 3600)

@@ -105,7 +105,7 @@ def time_in_band(readings: DataFrame, rules: DataFrame, longest_hold: int = 30)
     until_next = F.coalesce(F.expr("ago - previous_ago"), F.lit(longest_hold * MICROS_PER_SECOND))
     held = F.when(F.col("ago") == F.col("last"), 0).otherwise(until_next)
     followed = with_recent_previous(instants, ["sensor_id"], ["ago"], longest_hold)
-    spans = join_lookup(followed, ends, "sensor_id").withColumn("held", held)
+    spans = join_lookup(followed, ends, "sensor_id", history=timed).withColumn("held", held)
     # With the block among the keys, an instant's codes are made distinct without a shuffle.
     return (
         match_codes(spans, rules, ["block", "sensor_id", "ago", "held"])

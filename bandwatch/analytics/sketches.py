@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from bandwatch.functions.times import DAY, HOUR, period_start, utc_date
 from bandwatch.operators.register import with_building
+from bandwatch.operators.windows import LATENESS_SECONDS
 from bandwatch.operators.wire import decode_readings
 from bandwatch.schemas import METRICS
-from bandwatch.streaming.state import LATENESS_SECONDS
 
 # 2**14 HyperLogLog registers give a standard error of 0.8%.
 HLL_PRECISION = 14

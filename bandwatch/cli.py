@@ -10,9 +10,8 @@ from collections.abc import Callable, Sequence
 from datetime import date
 
 from bandwatch import commands, plans
-from bandwatch.operators.windows import ALERT_WINDOWS
+from bandwatch.operators.windows import ALERT_WINDOWS, LATENESS_SECONDS
 from bandwatch.streaming.runner import BACKLOG, LIVE, REFRESH
-from bandwatch.streaming.state import LATENESS_SECONDS
 from bandwatch.topics import ROUTES
 
 _OPTIONS = {

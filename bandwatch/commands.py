@@ -123,7 +123,10 @@ def watch(args: Namespace) -> None:
         stream, mode = means.orderBy("win_start", ascending=False), "complete"
     else:
         stream, mode = _readings(args).select(*schemas.READING_COLUMNS), "update"
-    finish(start_console(stream, mode, args.trigger))
+    try:
+        finish(start_console(stream, mode, args.trigger))
+    finally:
+        clear_folders(stream.sparkSession)
 
 
 def archive(args: Namespace) -> None:

@@ -6,7 +6,7 @@ therefore becomes null alone, and of a repeated field the last one decides.
 
 import math
 import secrets
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -30,13 +30,22 @@ def is_object(text: Column) -> Column:
     )
     parsed = F.from_json(wrapped, f"items ARRAY<STRUCT<{marker} INT>>, corrupt STRING", _STRICT)
     intact = F.expr("struct(array(struct(int(NULL)), struct(1)), string(NULL))")
-    # A parse that fails is slow, and most broken values lack even a closing brace.
-    return F.when(text.contains("}"), parsed.eqNullSafe(intact)).otherwise(False)
+    return parsed.eqNullSafe(intact)
+
 
+def read_object(text: Column, names: Iterable[str], read: Callable[[Column], Column]) -> Column:
+    """What `read` makes of a struct of the top-level fields `names`; null unless `is_object`."""
+    schema = ", ".join([*(f"`{name}` VARIANT" for name in names), "corrupt STRING"])
 
-def parse_fields(text: Column, names: Iterable[str]) -> Column:
-    """A struct of the top-level fields `names` of a JSON object, each a VARIANT."""
-    return F.from_json(text, ", ".join(f"`{name}` VARIANT" for name in names))
+    def checked(fields: Column) -> Column:
+        # A clean parse that ends at the text's only closing brace needs no second one.
+        is_flat = text.rlike(r"\A\{[^}]*+\}\z") & F.is_valid_utf8(text)
+        return F.when((fields["corrupt"].isNull() & is_flat) | is_object(text), read(fields))
+
+    # Bound to a lambda variable, the text is parsed once however many fields are read.
+    result = F.transform(F.array(F.from_json(text, schema, _STRICT)), checked)[0]
+    # A parse that fails is slow, and most broken values lack even a closing brace.
+    return F.when(text.contains("}"), result)
 
 
 def as_string(value: Column) -> Column:

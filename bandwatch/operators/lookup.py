@@ -28,7 +28,8 @@ def join_lookup(
     """Inner join of a table or stream with `lookup` on `keys`.
 
     A lookup that is measured to be small is broadcast. A larger one is shuffled, with each hot
-    key spread over all shuffle partitions. For a stream, the hot keys are taken from `history`.
+    key spread over all shuffle partitions. Hot keys are taken from `history` if it is given: past
+    rows of a stream, or rows with the same keys that are cheaper to read.
     """
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(keys))

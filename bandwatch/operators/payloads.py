@@ -114,9 +114,6 @@ def _payload(layout: tuple[Field, ...], fields: tuple[Field, ...]) -> Column:
     def converted(values: Column) -> Column:
         return F.struct(*(f.kind.convert(values[f.name]).alias(f.column) for f in fields))
 
-    # Bound to a lambda variable, the text is parsed once however many fields are read.
-    values = json_values.parse_fields(text, sorted({field.name for field in fields}))
-    parsed = F.transform(F.array(values), converted)[0]
-    return F.when(text.rlike(rf"\A\{{{members}\}}\z"), F.struct(*map(sliced, fields))).when(
-        json_values.is_object(text), parsed
-    )
+    is_usual = text.rlike(rf"\A\{{{members}\}}\z")
+    parsed = json_values.read_object(text, sorted({field.name for field in fields}), converted)
+    return F.when(is_usual, F.struct(*map(sliced, fields))).otherwise(parsed)

@@ -29,6 +29,8 @@ class Sliding:
 
 
 ALERT_WINDOWS = Sliding()
+# A stream closes a window once it has seen an event time this far past the window's end.
+LATENESS_SECONDS = 10
 
 
 def assign_windows(rows: DataFrame, windows: Sliding = ALERT_WINDOWS) -> DataFrame:

@@ -2,7 +2,7 @@
 
 import uuid
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -74,13 +74,12 @@ def write_segment(rows: DataFrame, folder: str, name: str) -> None:
     none. They are computed even when they are not needed, because a stateful stream only saves
     its state while its output is computed.
     """
-    files, written = Files(rows.sparkSession), Observation()
-    draft, segment = f"{folder}/_draft-{uuid.uuid4().hex}", f"{folder}/segment={name}"
-    rows.observe(written, F.count("*").alias("rows")).write.parquet(draft)
-    if written.get["rows"] and not files.exists(segment):
-        files.rename(draft, segment)
-    else:
-        files.discard(draft)
+    files = Files(rows.sparkSession)
+    draft, segment = f"{folder}/_draft-{uuid.uuid4().hex}", f"segment={name}"
+    rows.withColumn("segment", F.lit(name)).write.parquet(draft, partitionBy="segment")
+    if files.names(draft) and not files.exists(f"{folder}/{segment}"):
+        files.rename(f"{draft}/{segment}", f"{folder}/{segment}")
+    files.discard(draft)
 
 
 def replace_dates(rows: DataFrame, path: str, column: str, covering: DataFrame) -> None:

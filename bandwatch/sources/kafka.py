@@ -11,6 +11,15 @@ from pyspark.sql.streaming import DataStreamWriter
 from bandwatch.sources.micro_batch import MicroBatch
 from bandwatch.topics import Subscription
 
+# The environment variable for each setting of a broker.
+VARIABLES = {
+    "servers": "KAFKA_BOOTSTRAP_SERVERS",
+    "username": "KAFKA_USERNAME",
+    "password": "KAFKA_PASSWORD",
+    "security_protocol": "KAFKA_SECURITY_PROTOCOL",
+    "sasl_mechanism": "KAFKA_SASL_MECHANISM",
+}
+
 # Kafka's login module for each SASL mechanism that takes a user and a password.
 LOGIN_MODULES = {
     "PLAIN": "org.apache.kafka.common.security.plain.PlainLoginModule",
@@ -36,8 +45,11 @@ class KafkaBroker:
     read_options: Mapping[str, str] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
-        required = ("servers", "username", "password")
-        missing = [name for name in required if not getattr(self, name)]
+        missing = [
+            f"{name} ({VARIABLES[name]})"
+            for name in ("servers", "username", "password")
+            if not getattr(self, name)
+        ]
         if missing:
             raise ValueError(f"missing broker settings: {', '.join(missing)}")
         if self.sasl_mechanism not in LOGIN_MODULES:
@@ -45,13 +57,9 @@ class KafkaBroker:
 
     @classmethod
     def from_environment(cls, variables: Mapping[str, str] = os.environ) -> "KafkaBroker":
-        return cls(
-            servers=variables.get("KAFKA_BOOTSTRAP_SERVERS", ""),
-            username=variables.get("KAFKA_USERNAME", ""),
-            password=variables.get("KAFKA_PASSWORD", ""),
-            security_protocol=variables.get("KAFKA_SECURITY_PROTOCOL") or cls.security_protocol,
-            sasl_mechanism=variables.get("KAFKA_SASL_MECHANISM") or cls.sasl_mechanism,
-        )
+        """The broker that `VARIABLES` name. An empty variable counts as unset."""
+        given = {name: variables[key] for name, key in VARIABLES.items() if variables.get(key)}
+        return cls(**{"servers": "", "username": "", "password": ""} | given)
 
     def connection_options(self) -> dict[str, str]:
         login = f"username={_quoted(self.username)} password={_quoted(self.password)}"

@@ -8,17 +8,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from bandwatch.functions.means import rounded_means, totals
 from bandwatch.functions.times import MINUTE, plus_seconds
-from bandwatch.operators.windows import ALERT_WINDOWS, Sliding
+from bandwatch.operators.windows import ALERT_WINDOWS, LATENESS_SECONDS, Sliding
 from bandwatch.sources.versioned_table import VersionedTable
 from bandwatch.streaming.runner import LIVE, REFRESH, start, start_table
-from bandwatch.streaming.state import (
-    CLOCK_LEAD,
-    LATENESS_SECONDS,
-    fleet_state,
-    keyed_state,
-    real_time,
-    with_lateness,
-)
+from bandwatch.streaming.state import CLOCK_LEAD, fleet_state, keyed_state, real_time, with_lateness
 
 SESSION_GAP_SECONDS = 30
 

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from bandwatch.operators.alerts import raise_alerts, route_alerts
 from bandwatch.operators.register import with_building
-from bandwatch.operators.windows import ALERT_WINDOWS, Sliding
+from bandwatch.operators.windows import ALERT_WINDOWS, LATENESS_SECONDS, Sliding
 from bandwatch.operators.wire import encode_alerts
 from bandwatch.sources.micro_batch import MicroBatch, drain, each_batch
 from bandwatch.sources.rule_files import read_rules
@@ -17,7 +17,7 @@ from bandwatch.sources.transport import Transport
 from bandwatch.streaming.aggregates import streaming_means
 from bandwatch.streaming.feeds import reading_stream
 from bandwatch.streaming.runner import BACKLOG, LIVE, finish, start, start_table
-from bandwatch.streaming.state import LATENESS_SECONDS, fleet_state, keyed_state
+from bandwatch.streaming.state import fleet_state, keyed_state
 from bandwatch.topics import ROUTES
 from bandwatch.workspace import cached, new_folder
 

@@ -6,12 +6,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from bandwatch.functions.bands import is_plausible
 from bandwatch.functions.times import seconds_between
+from bandwatch.operators.windows import LATENESS_SECONDS
 from bandwatch.operators.wire import decode_readings
 from bandwatch.schemas import METRICS, POSITION_COLUMNS, READING_COLUMNS, RECORDS
 from bandwatch.sources.files import write_segment
 from bandwatch.sources.micro_batch import MicroBatch, each_batch
 from bandwatch.streaming.runner import LIVE, start, start_table
-from bandwatch.streaming.state import LATENESS_SECONDS, first_copies, keyed_state
+from bandwatch.streaming.state import first_copies, keyed_state
 from bandwatch.workspace import cached
 
 QUARANTINE = f"{RECORDS}, reason STRING"

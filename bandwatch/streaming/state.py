@@ -7,8 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from bandwatch.functions.times import DAY, plus_seconds
-
-LATENESS_SECONDS = 10
+from bandwatch.operators.windows import LATENESS_SECONDS
 
 # Spark's watermark starts at the epoch, so it would drop earlier times as late even in a first
 # backlog. State is therefore kept on a clock that runs ahead by whole calendar cycles: Spark's

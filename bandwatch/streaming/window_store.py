@@ -6,11 +6,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from bandwatch.functions.means import rounded_means, totals
 from bandwatch.functions.times import plus_seconds, utc_date
-from bandwatch.operators.windows import ALERT_WINDOWS, assign_windows
+from bandwatch.operators.windows import ALERT_WINDOWS, LATENESS_SECONDS, assign_windows
 from bandwatch.sources.versioned_table import VersionedTable
 from bandwatch.streaming.aggregates import streaming_means
 from bandwatch.streaming.runner import LIVE, start
-from bandwatch.streaming.state import LATENESS_SECONDS, fleet_state
+from bandwatch.streaming.state import fleet_state
 from bandwatch.workspace import materialize
 
 _VALUES = ("n_readings", "avg_temp", "avg_hum")

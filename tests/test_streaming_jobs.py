@@ -10,7 +10,7 @@ from bandwatch.sources.files import read_folder
 from bandwatch.sources.record_folder import RecordFolder
 from bandwatch.streaming import aggregates, archive, ingest
 from bandwatch.streaming.compound import start_compound_alerts
-from bandwatch.streaming.cooldown import NOTIFICATIONS, start_cooldown
+from bandwatch.streaming.cooldown import start_cooldown
 from bandwatch.streaming.runner import BACKLOG
 from bandwatch.streaming.stores import AlertStore, HourlyRollup, LatestReadings
 from bandwatch.streaming.window_store import WindowStore
@@ -157,7 +157,7 @@ def test_cooldowns_carry_over_midnights_and_restarts(spark, job, table):
     for delivery in (starts[:half], starts[half - 5 :]):
         notifying.run(*(alert_record(start, 1) for start in chance.sample(delivery, len(delivery))))
     notifying.repeat_last_batch()
-    assert bag(read_folder(spark, table, NOTIFICATIONS), "win_start", "suppressed_before") == expected
+    assert bag(spark.read.parquet(table), "win_start", "suppressed_before") == expected
 
 
 def test_compound_alerts_pair_across_restarts_and_are_forgotten(spark, job, table):
