@@ -13,6 +13,7 @@ from bandwatch.functions.times import (
     MICROS_PER_SECOND,
     MINUTE,
     period_number,
+    period_start,
     plus_seconds,
     seconds_between,
     utc_date,
@@ -32,7 +33,7 @@ def incomplete_alerts(records: DataFrame) -> DataFrame:
         .where("win_start IS NOT NULL AND code IS NOT NULL")
         .groupBy("site", "win_start", "code")
         .agg(
-            *(F.expr(f"bool_or(route = '{route}') AS on_{route}") for route in ROUTES),
+            *(F.bool_or(F.col("route") == route).alias(f"on_{route}") for route in ROUTES),
             F.min("arrived_at").alias("first_seen"),
         )
         .where("NOT (on_output AND (on_temperature OR on_humidity))")
@@ -95,6 +96,25 @@ def flapping(records: DataFrame, span: int = 30 * MINUTE, min_load: int = 5) ->
     )
 
 
+def storms(
+    records: DataFrame, slot: int = 5 * MINUTE, min_share: float = 0.25, min_sites: int = 3
+) -> DataFrame:
+    """The slots of time in which many of the sites that ever alerted began an episode."""
+    onsets = materialize(
+        episodes(records)
+        .groupBy(period_start("episode_start", slot).alias("slot_start"), "site")
+        .count(),
+        "onsets",
+    )
+    all_sites = onsets.agg(F.count_distinct("site")).scalar()
+    return (
+        onsets.groupBy("slot_start")
+        .agg(F.count("*").alias("sites"), F.sum("count").alias("onsets"))
+        .withColumn("site_share", F.col("sites") / all_sites)
+        .where((F.col("sites") >= min_sites) & (F.col("site_share") >= min_share))
+    )
+
+
 def code_overlap(records: DataFrame) -> DataFrame:
     """Per site, the pairs of codes that fire on the same windows, with their Jaccard index.
 

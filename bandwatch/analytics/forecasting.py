@@ -1,7 +1,5 @@
 """Looking one minute ahead per building. Models learn from earlier days and score the last."""
 
-from fractions import Fraction
-
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -9,7 +7,7 @@ from pyspark.sql import functions as F
 
 from bandwatch.functions.bands import is_plausible
 from bandwatch.functions.means import rounded_ratio, totals
-from bandwatch.functions.times import MINUTE
+from bandwatch.functions.times import MINUTE, seconds_between
 from bandwatch.operators.lookup import join_lookup
 from bandwatch.operators.register import building_means, with_building
 from bandwatch.operators.rules import bands_by_metric
@@ -30,9 +28,9 @@ def forecast_temperature(readings: DataFrame, sensors: DataFrame) -> DataFrame:
     means = building_means(readings.where(is_plausible(TEMPERATURE)), sensors)
     triples = with_neighbours(means, ["building_id"], ["avg_temp"], before=-HORIZON, next=HORIZON)
     examples = materialize(triples.dropna(), "examples")
-    cutoff = last_midnight(examples)
-    forecast = _least_squares(examples.where(f"unix_seconds(win_start) < {cutoff}"))
-    return examples.where(f"unix_seconds(win_start) >= {cutoff}").select(
+    held_out = F.unix_seconds("win_start") >= last_midnight(examples)
+    forecast = _least_squares(examples.where(~held_out))
+    return examples.where(held_out).select(
         "building_id",
         "win_start",
         "avg_temp",
@@ -47,31 +45,25 @@ def _least_squares(examples: DataFrame) -> Column:
     Means are whole hundredths, so the normal equations are summed and solved exactly, and
     "no unique fit" needs no tolerance.
     """
-    variables = {"x": "avg_temp", "z": "avg_temp_before", "y": "avg_temp_next"}
-    terms = ["x", "z", "y", "xx", "zz", "xz", "xy", "zy"]
-    sums = (
-        examples.selectExpr(*(f"bigint(round({c} * 100)) AS {v}" for v, c in variables.items()))
-        .selectExpr(
-            "count(*) AS n",
-            *(f"coalesce(sum(cast({' * '.join(t)} AS DECIMAL(20))), 0) AS {t}" for t in terms),
-        )
-        .first()
-    )
+    present, earlier, target = map(F.col, ["avg_temp", "avg_temp_before", "avg_temp_next"])
+    x, z, y = (F.round(mean * 100).cast("decimal(5,0)") for mean in (present, earlier, target))
 
-    def centred(term: str) -> int:
-        return sums.n * int(sums[term]) - int(sums[term[0]]) * int(sums[term[1]])
+    def scatter(a: Column, b: Column) -> Column:
+        return F.zeroifnull(F.count("*") * F.sum(a * b) - F.sum(a) * F.sum(b))
 
-    xx, zz, xz, xy, zy = map(centred, ["xx", "zz", "xz", "xy", "zy"])
+    scatters, means = examples.agg(
+        F.array(scatter(x, x), scatter(z, z), scatter(x, z), scatter(x, y), scatter(z, y)),
+        F.array(F.avg(present), F.avg(earlier), F.avg(target)),
+    ).first()
+    xx, zz, xz, xy, zy = map(int, scatters)
     determinant = xx * zz - xz * xz
     if determinant == 0:
-        return F.col("avg_temp")
-    present = Fraction(xy * zz - zy * xz, determinant)
-    earlier = Fraction(zy * xx - xy * xz, determinant)
-    intercept = (int(sums.y) - present * int(sums.x) - earlier * int(sums.z)) / (100 * sums.n)
+        return present
+    mean_present, mean_earlier, mean_target = means
     return (
-        float(intercept)
-        + float(present) * F.col("avg_temp")
-        + float(earlier) * F.col("avg_temp_before")
+        mean_target
+        + (xy * zz - zy * xz) / determinant * (present - mean_present)
+        + (zy * xx - xy * xz) / determinant * (earlier - mean_earlier)
     )
 
 
@@ -82,22 +74,22 @@ def onset_risk(readings: DataFrame, sensors: DataFrame, rules: DataFrame) -> Dat
     window's latest half is, and how much the readings scatter.
     """
     examples = materialize(_onset_examples(readings, sensors, rules), "examples")
-    cutoff = last_midnight(examples)
+    start, cutoff = F.unix_seconds("win_start"), last_midnight(examples)
     # An outcome that is only known after the first scored window has ended must not be learned.
-    risk = _logistic_fit(examples.where(f"unix_seconds(win_start) + {HORIZON} <= {cutoff}"))
-    return examples.where(f"unix_seconds(win_start) >= {cutoff}").select(
+    risk = _logistic_fit(examples.where(start + HORIZON <= cutoff))
+    return examples.where(start >= cutoff).select(
         "building_id", "win_start", "avg_temp", "alerted_next", risk.alias("risk")
     )
 
 
 def _onset_examples(readings: DataFrame, sensors: DataFrame, rules: DataFrame) -> DataFrame:
-    in_latest_half = f"unix_seconds(event_time) - unix_seconds(win_start) >= {ALERT_WINDOWS.slide}"
+    in_latest_half = seconds_between("win_start", "event_time") >= ALERT_WINDOWS.slide
     windows = (
         assign_windows(with_building(readings.where(is_plausible(TEMPERATURE)), sensors))
         .groupBy("building_id", "win_start")
         .agg(
             *totals(),
-            F.expr(f"avg(temperature) FILTER (WHERE {in_latest_half}) AS latest"),
+            F.avg(F.when(in_latest_half, F.col("temperature"))).alias("latest"),
             F.stddev_pop("temperature").alias("scatter"),
         )
         .withColumn("avg_temp", rounded_ratio("sum_temp", "n_temp"))

@@ -111,12 +111,12 @@ def sensor_quality(records: DataFrame) -> DataFrame:
 def fractional_means(records: DataFrame) -> DataFrame:
     """Unrounded window means over any JSON numbers, and how many the integer schema would drop."""
     any_numbers = [Field(m.name, DOUBLE, alias=f"any_{m.short}") for m in METRICS]
-    recovered = " + ".join(f"count(any_{m.short}) - count({m.name})" for m in METRICS)
+    recovered = sum(F.count(f"any_{m.short}") - F.count(m.name) for m in METRICS)
     return (
         assign_windows(decode_readings(records, also=any_numbers))
         .groupBy("win_start", plus_seconds("win_start", ALERT_WINDOWS.length).alias("win_end"))
         .agg(
-            *(F.expr(f"avg(any_{m.short}) AS {m.mean}") for m in METRICS),
-            F.expr(f"{recovered} AS recovered"),
+            *(F.avg(f"any_{m.short}").alias(m.mean) for m in METRICS),
+            recovered.alias("recovered"),
         )
     )

@@ -40,7 +40,7 @@ def _settle(points: DataFrame, n_sensors: int, k: int) -> Column:
     ranked = with_sum_before(points, [], ["mean_temp", "sensor_id"], F.col("range"), F.lit(1))
     size, larger = divmod(n_sensors, k)
     cuts = [group * size + min(group, larger) for group in range(1, k)]
-    equal_groups = F.expr(" + ".join(["0", *(f"int(sum_before >= {cut})" for cut in cuts)]))
+    equal_groups = sum(((F.col("sum_before") >= cut).cast("int") for cut in cuts), F.lit(0))
 
     centres = _means(_describe(ranked, equal_groups, equal_groups))
     # The assignment that `centres` are the means of, unless a centre has been added since.
@@ -78,8 +78,11 @@ def _means(groups: list[Row]) -> Centres:
 
 
 def _nearest(centres: Centres) -> Column:
-    distances = ", ".join(
-        f"struct(pow(mean_temp - ({temp!r}D), 2) + pow(mean_hum - ({hum!r}D), 2), {label} AS label)"
-        for label, (temp, hum) in centres.items()
-    )
-    return F.expr(f"array_min(array({distances})).label")
+    def squared_distance(temp: float, hum: float) -> Column:
+        return (F.col("mean_temp") - temp) ** 2 + (F.col("mean_hum") - hum) ** 2
+
+    choices = [
+        F.struct(squared_distance(*centre), F.lit(profile).alias("profile"))
+        for profile, centre in centres.items()
+    ]
+    return F.array_min(F.array(*choices))["profile"]

@@ -6,7 +6,13 @@ from pyspark.sql import functions as F
 from bandwatch.functions.bands import is_active
 from bandwatch.operators.lookup import join_lookup
 from bandwatch.operators.quantiles import percentile_position, values_at
-from bandwatch.operators.rules import bands_by_metric, index_bands, match_rules, normalize_rules
+from bandwatch.operators.rules import (
+    CELL_KEYS,
+    bands_by_metric,
+    index_bands,
+    match_rules,
+    normalize_rules,
+)
 from bandwatch.operators.windows import ALERT_WINDOWS, last_midnight, with_neighbours
 from bandwatch.schemas import BOUND_COLUMNS, HUMIDITY, METRICS, TEMPERATURE, UNUSED_BOUND, Metric
 from bandwatch.workspace import materialize
@@ -62,8 +68,8 @@ def _overlap_counts(rules: DataFrame) -> DataFrame:
 
     cells = index_bands(rules.groupBy("bounds", *BOUND_COLUMNS).count())
     return (
-        cells.select("_cell", "bounds")
-        .join(cells.selectExpr("_cell", "bounds AS other", "count"), "_cell")
+        cells.select(*CELL_KEYS, "bounds")
+        .join(cells.selectExpr(*CELL_KEYS, "bounds AS other", "count"), list(CELL_KEYS))
         .where(bands_overlap(TEMPERATURE) | bands_overlap(HUMIDITY))
         .select("bounds", "other", "count")
         .distinct()
@@ -103,30 +109,46 @@ def sweep_thresholds(building_means: DataFrame) -> DataFrame:
     windows = with_neighbours(
         building_means, ["building_id"], [m.mean for m in METRICS], before=-ALERT_WINDOWS.slide
     )
-    ranges = []
-    for m in METRICS:
-        last_under = f"if({m.mean} > {m.highest}, {m.highest}, ceil({m.mean}) - 1)"
-        first_over = f"if({m.mean} < {m.lowest}, {m.lowest}, floor({m.mean}) + 1)"
-        first_not_passed = f"greatest(ceil({m.mean}_before), {m.lowest})"
-        ranges += [
-            f"'{m.name}', 'windows_above', bigint({m.lowest}), {last_under}",
-            f"'{m.name}', 'windows_below', {first_over}, bigint({m.highest})",
-            f"'{m.name}', 'onsets_above', {first_not_passed}, {last_under}",
-        ]
+    ranges = F.concat(*map(_threshold_ranges, METRICS))
     counted = (
-        windows.selectExpr(f"stack({len(ranges)}, {', '.join(ranges)}) AS (metric, tally, lo, hi)")
-        .where("lo <= hi")
-        .groupBy("metric", "tally", "lo", "hi")
+        windows.select(F.inline(ranges))
+        .where("first <= last")
+        .groupBy("metric", "tally", "first", "last")
         .count()
     )
-    whole_ranges = ", ".join(f"('{m.name}', {m.lowest}, {m.highest})" for m in METRICS)
-    every_threshold = windows.sparkSession.sql(f"VALUES {whole_ranges} AS ranges(metric, lo, hi)")
-    tallies = ("windows_above", "windows_below", "onsets_above")
+    whole_ranges = [_range(m, None, F.lit(m.lowest), F.lit(m.highest)) for m in METRICS]
+    every_threshold = windows.sparkSession.tvf.inline(F.array(*whole_ranges))
+    tallies = [
+        F.zeroifnull(F.sum(F.when(F.col("tally") == name, F.col("count")))).alias(name)
+        for name in ("windows_above", "windows_below", "onsets_above")
+    ]
     return (
         counted.unionByName(every_threshold, allowMissingColumns=True)
-        .selectExpr("*", "explode(sequence(int(lo), int(hi))) AS threshold")
+        .withColumn("threshold", F.explode(F.sequence("first", "last").cast("array<int>")))
         .groupBy("metric", "threshold")
-        .agg(*(F.expr(f"sum(if(tally = '{name}', count, 0)) AS {name}") for name in tallies))
+        .agg(*tallies)
+    )
+
+
+def _threshold_ranges(metric: Metric) -> Column:
+    """For each tally, the thresholds of `metric` that a window counts toward."""
+    mean, lowest, highest = F.col(metric.mean), F.lit(metric.lowest), F.lit(metric.highest)
+    last_under = F.when(mean > highest, highest).otherwise(F.ceil(mean) - 1)
+    first_over = F.when(mean < lowest, lowest).otherwise(F.floor(mean) + 1)
+    first_not_passed_before = F.greatest(F.ceil(f"{metric.mean}_before"), lowest)
+    return F.array(
+        _range(metric, "windows_above", lowest, last_under),
+        _range(metric, "windows_below", first_over, highest),
+        _range(metric, "onsets_above", first_not_passed_before, last_under),
+    )
+
+
+def _range(metric: Metric, tally: str | None, first: Column, last: Column) -> Column:
+    return F.struct(
+        F.lit(metric.name).alias("metric"),
+        F.lit(tally).alias("tally"),
+        first.alias("first"),
+        last.alias("last"),
     )
 
 

@@ -1,6 +1,8 @@
 """Faults of sensors that threshold alerts cannot see: silence, stuck values, jumps, outliers."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bandwatch.functions.bands import is_plausible
@@ -20,22 +22,25 @@ ANOMALY_SCORE = 13.82
 # Above this squared correlation the two metrics lie on a line and distances mean nothing.
 MAX_SQUARED_CORRELATION = 0.999
 
+PERIODS_PER_BLOCK = 1_000
+
 
-def silence_gaps(readings: DataFrame, longer_than: int = 60) -> DataFrame:
-    """The stretches of more than `longer_than` seconds in which no sensor reported.
+def silence_gaps(readings: DataFrame, longer_than: int = 60, by: Sequence[str] = ()) -> DataFrame:
+    """The stretches of more than `longer_than` seconds without a reading, for each non-null `by`.
 
     No such gap fits inside a period of that length, so each period's first and last time suffice.
     """
     periods = (
-        readings.where("event_time IS NOT NULL")
-        .groupBy(period_number("event_time", longer_than).alias("period"))
+        readings.dropna(subset=[*by, "event_time"])
+        .groupBy(*by, period_number("event_time", longer_than).alias("period"))
         .agg(F.min("event_time").alias("first"), F.max("event_time").alias("last"))
     )
+    block = F.floor(F.col("period") / PERIODS_PER_BLOCK)
     return (
-        with_previous(periods.drop("period"), [], ["first"], period_number("first", DAY))
-        .selectExpr("previous.last AS gap_start", "first AS gap_end")
+        with_previous(periods, by, ["period"], block)
+        .selectExpr(*by, "previous.last AS gap_start", "first AS gap_end")
         .withColumn("gap_seconds", seconds_between("gap_start", "gap_end"))
-        .where(f"gap_seconds > {longer_than}")
+        .where(F.col("gap_seconds") > longer_than)
     )
 
 
@@ -107,32 +112,25 @@ def fit_sensor_models(readings: DataFrame, min_readings: int = 30) -> DataFrame:
     The moments are exact integers, so a stuck sensor's variance is zero and not a rounding error.
     """
 
-    def covariance(product: str, a: str, b: str) -> str:
-        exact = f"cast(n AS DECIMAL(19)) * {product} - cast({a} AS DECIMAL(19)) * {b}"
-        return f"double({exact}) / n / greatest(n - 1, 1)"
-
-    sums = {
-        "n": "1",
-        "t": "temperature",
-        "h": "humidity",
-        "tt": "temperature * temperature",
-        "hh": "humidity * humidity",
-        "th": "temperature * humidity",
-    }
+    def covariance(a: Column, b: Column) -> Column:
+        n, wide = F.count("*"), "decimal(19,0)"
+        exact = n.cast(wide) * F.sum(a * b) - F.sum(a).cast(wide) * F.sum(b)
+        return F.try_divide(exact.cast("double") / n, n - 1)
+
+    temperature, humidity = F.col("temperature"), F.col("humidity")
     return (
         readings.where(is_plausible(*METRICS))
         .groupBy("sensor_id")
-        .agg(*(F.expr(f"sum({term}) AS {name}") for name, term in sums.items()))
-        .where(f"n >= {min_readings}")
-        .selectExpr(
-            "sensor_id",
-            "t / n AS mean_temp",
-            "h / n AS mean_hum",
-            f"{covariance('tt', 't', 't')} AS var_temp",
-            f"{covariance('hh', 'h', 'h')} AS var_hum",
-            f"{covariance('th', 't', 'h')} AS cov",
+        .agg(
+            F.count("*").alias("n"),
+            F.avg(temperature).alias("mean_temp"),
+            F.avg(humidity).alias("mean_hum"),
+            covariance(temperature, temperature).alias("var_temp"),
+            covariance(humidity, humidity).alias("var_hum"),
+            covariance(temperature, humidity).alias("cov"),
         )
-        .where(f"cov * cov < {MAX_SQUARED_CORRELATION}D * var_temp * var_hum")
+        .where(F.col("n") >= min_readings)
+        .where(F.col("cov") ** 2 < MAX_SQUARED_CORRELATION * F.col("var_temp") * F.col("var_hum"))
     )
 
 

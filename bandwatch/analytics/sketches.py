@@ -52,11 +52,11 @@ def metric_quantiles(readings: DataFrame, sensors: DataFrame, accuracy: int = 1_
     """Per building, date and metric, percentiles whose rank is off by about 1 in `accuracy`."""
     placed = with_building(readings.where("event_time IS NOT NULL"), sensors)
     summaries = [
-        F.expr(
-            f"struct(count({m.name}) AS n, "
-            f"percentile_approx({m.name}, array(0.05, 0.5, 0.95), {accuracy}) AS p) AS {m.name}"
-        )
-        for m in METRICS
+        F.struct(
+            F.count(metric.name).alias("n"),
+            F.percentile_approx(metric.name, [0.05, 0.5, 0.95], accuracy).alias("p"),
+        ).alias(metric.name)
+        for metric in METRICS
     ]
     keys = ["building_id", "reading_date"]
     return (
@@ -78,7 +78,7 @@ def arrival_delay(records: DataFrame, accuracy: int = 10_000) -> DataFrame:
         .groupBy(period_start("arrived_at", HOUR).alias("hour_start"))
         .agg(
             F.count("*").alias("records"),
-            F.expr(f"count_if(delay > {LATENESS_SECONDS}) AS over_allowance"),
+            F.count_if(F.col("delay") > LATENESS_SECONDS).alias("over_allowance"),
             F.percentile_approx("delay", [0.5, 0.95, 0.99], accuracy).alias("p"),
         )
         .selectExpr(

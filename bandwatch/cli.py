@@ -31,6 +31,7 @@ _OPTIONS = {
     "window": {"type": int, "default": ALERT_WINDOWS.length, "help": "window length in seconds"},
     "slide": {"type": int, "default": ALERT_WINDOWS.slide, "help": "seconds between windows"},
     "lateness": {"type": int, "default": LATENESS_SECONDS, "help": "seconds a window stays open"},
+    "max-lead": {"type": int, "help": "ignore readings dated more seconds ahead of their arrival"},
     "trigger": {"default": LIVE, "help": f"time between batches, or '{BACKLOG}' to drain and stop"},
     "since": {"type": date.fromisoformat, "default": date.min, "help": "first UTC date to copy"},
     "dates": {
@@ -58,7 +59,7 @@ def _parser() -> argparse.ArgumentParser:
         command.set_defaults(action=action)
         return command
 
-    tuning = ["routes", "window", "slide", "lateness"]
+    tuning = ["routes", "window", "slide", "lateness", "max-lead"]
     into_table, streamed = ["site", "table", "checkpoint"], ["source", "trigger"]
 
     add(commands.alerts, ["site", "rules", "checkpoint"], [*streamed, "target", "reload", *tuning])

@@ -38,7 +38,7 @@ def _transport(folder: str | None) -> Transport:
 
 def _service(args: Namespace) -> AlertService:
     windows = Sliding(args.window, args.slide)
-    return AlertService(args.site, tuple(args.routes), windows, args.lateness)
+    return AlertService(args.site, tuple(args.routes), windows, args.lateness, args.max_lead)
 
 
 def _sensor_records(args: Namespace) -> DataFrame:

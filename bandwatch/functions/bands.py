@@ -10,25 +10,27 @@ from pyspark.sql import functions as F
 from bandwatch.schemas import METRICS, Metric
 
 
-def in_band(value: str, lower: str, upper: str) -> Column:
+def in_band(value: Column, lower: Column, upper: Column) -> Column:
     """Whether `lower < value < upper`. A missing value or bound gives false, never null."""
-    return F.expr(f"coalesce({value} > {lower} AND {value} < {upper}, false)")
+    return F.coalesce((value > lower) & (value < upper), F.lit(False))
 
 
 def band_hit(metric: Metric) -> Column:
     """Whether a row's mean of `metric` lies in the band that its rule sets for `metric`."""
-    return in_band(metric.mean, metric.band_min, metric.band_max)
+    return in_band(F.col(metric.mean), F.col(metric.band_min), F.col(metric.band_max))
 
 
 def any_band(metrics: Iterable[Metric] = METRICS) -> Column:
+    """Whether the band of at least one of `metrics` hits."""
     return functools.reduce(operator.or_, map(band_hit, metrics))
 
 
 def is_active(metric: Metric) -> Column:
     """Whether a rule's band for `metric` has both bounds and room between them."""
-    return F.expr(f"coalesce({metric.band_min} < {metric.band_max}, false)")
+    return F.coalesce(F.col(metric.band_min) < F.col(metric.band_max), F.lit(False))
 
 
 def is_plausible(*metrics: Metric) -> Column:
     """Whether a reading's values of `metrics` are ones that a healthy sensor can report."""
-    return F.expr(" AND ".join(f"{m.name} BETWEEN {m.lowest} AND {m.highest}" for m in metrics))
+    in_range = (F.col(metric.name).between(metric.lowest, metric.highest) for metric in metrics)
+    return functools.reduce(operator.and_, in_range)

@@ -10,16 +10,16 @@ TOTAL_COLUMNS = ("n_readings", *(name for m in METRICS for name in (m.total, m.c
 
 def totals() -> list[Column]:
     """Aggregates over readings: their number, and each metric's sum and count."""
-    aggregates = [F.expr("count(*) AS n_readings")]
+    aggregates = [F.count("*").alias("n_readings")]
     for metric in METRICS:
-        aggregates.append(F.expr(f"sum({metric.name}) AS {metric.total}"))
-        aggregates.append(F.expr(f"count({metric.name}) AS {metric.count}"))
+        aggregates.append(F.sum(metric.name).alias(metric.total))
+        aggregates.append(F.count(metric.name).alias(metric.count))
     return aggregates
 
 
 def merged_totals() -> list[Column]:
     """Aggregates that combine rows of `totals`."""
-    return [F.expr(f"sum({name}) AS {name}") for name in TOTAL_COLUMNS]
+    return [F.sum(name).alias(name) for name in TOTAL_COLUMNS]
 
 
 def rounded_means(digits: int = 2) -> list[Column]:

@@ -15,11 +15,11 @@ STREAM_LANES = 16
 def fits_broadcast(table: DataFrame) -> bool:
     """Measure a table against the session's broadcast limit."""
     limit = int(table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
-    widths = [str(8 * (len(table.columns) + 1))]
+    row_bytes = F.lit(8 * (len(table.columns) + 1))
     for name, kind in table.dtypes:
         if kind.startswith(("string", "binary", "array", "map", "struct")):
-            widths.append(f"coalesce(octet_length(string(`{name}`)), 0)")
-    return table.selectExpr(f"coalesce(sum({' + '.join(widths)}), 0)").first()[0] <= limit
+            row_bytes += F.zeroifnull(F.octet_length(F.col(name).cast("string")))
+    return (table.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
 
 
 def join_lookup(
@@ -43,6 +43,7 @@ def _lanes(rows: DataFrame, keys: tuple[str, ...]) -> Column:
     """Over how many tasks the rows of a key are to be spread."""
     if rows.isStreaming:
         return F.lit(STREAM_LANES)
+    # A hash depends on the type, so the lookup's keys are hashed as the type of the rows' keys.
     key = F.xxhash64(*(F.col(name).try_cast(rows.schema[name].dataType) for name in keys))
     hot_keys = rows.select(key.alias("key")).freqItems(["key"], HOT_SHARE).first()[0]
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bandwatch.functions.bands import any_band, band_hit, is_active
@@ -13,6 +13,8 @@ from bandwatch.schemas import BOUND_COLUMNS, METRICS, UNUSED_BOUND, Metric
 # covers a bounded number of cells however wide it is.
 CELL_WIDTH = 8
 OUTERMOST_CELL = 16
+CELL_KEYS = ("_metric", "_cell")
+
 PAIRING_LANES = 64
 
 
@@ -30,24 +32,27 @@ def bands_by_metric(rules: DataFrame) -> DataFrame:
     return normalize_rules(rules).agg(*active).unpivot([], None, "metric", "bands")
 
 
-def _cell_of(value: str) -> str:
-    """SQL for the cell that the column `value` falls in; null if the value is."""
-    clamped = f"greatest(-{OUTERMOST_CELL}, least({OUTERMOST_CELL}, floor({value} / {CELL_WIDTH})))"
-    return f"if({value} IS NULL, NULL, {clamped})"
+def _cell(value: str) -> Column:
+    """The cell that the column `value` falls in; null if the value is."""
+    cell = F.floor(F.col(value) / CELL_WIDTH)
+    return (
+        F.when(cell > OUTERMOST_CELL, OUTERMOST_CELL)
+        .when(cell < -OUTERMOST_CELL, -OUTERMOST_CELL)
+        .otherwise(cell)
+    )
 
 
 def index_bands(rules: DataFrame, metrics: Sequence[Metric] = METRICS) -> DataFrame:
     """One row per normalized rule and `_cell` that one of its active bands covers.
 
-    The cells of `metrics` are interleaved: `pmod(_cell, len(metrics))` is the metric's position.
+    `_metric` is the position of the band's metric in `metrics`.
     """
-    n = len(metrics)
     covered = [
-        f"if({m.band_min} < {m.band_max}, sequence({_cell_of(m.band_min)} * {n} + {position}, "
-        f"{_cell_of(m.band_max)} * {n} + {position}, {n}), array())"
-        for position, m in enumerate(metrics)
+        F.when(is_active(metric), F.sequence(_cell(metric.band_min), _cell(metric.band_max)))
+        for metric in metrics
     ]
-    return rules.selectExpr("*", f"explode(concat({', '.join(covered)})) AS _cell")
+    bands = rules.select("*", F.posexplode(F.array(*covered)).alias(*CELL_KEYS))
+    return bands.withColumn("_cell", F.explode("_cell"))
 
 
 def match_rules(
@@ -59,14 +64,13 @@ def match_rules(
     equi-join on value cells, so a mean is only compared with the bands close to it. Rules that
     belong to one building, say, meet only its means if `on` names that column.
     """
-    n = len(metrics)
-    cells = [f"{_cell_of(m.mean)} * {n} + {position}" for position, m in enumerate(metrics)]
-    probes = means.selectExpr("*", f"explode(array({', '.join(cells)})) AS _cell")
+    cells = F.array(*(_cell(metric.mean) for metric in metrics))
+    probes = means.select("*", F.posexplode(cells).alias(*CELL_KEYS))
     first_hit = F.coalesce(*(F.when(band_hit(m), position) for position, m in enumerate(metrics)))
     return (
-        join_lookup(probes, index_bands(normalize_rules(rules), metrics), *on, "_cell")
-        .where(F.expr(f"pmod(_cell, {n})") == first_hit)
-        .drop("_cell")
+        join_lookup(probes, index_bands(normalize_rules(rules), metrics), *on, *CELL_KEYS)
+        .where(F.col("_metric") == first_hit)
+        .drop(*CELL_KEYS)
     )
 
 
@@ -84,10 +88,9 @@ def pair_rules(means: DataFrame, rules: DataFrame) -> DataFrame:
     The result has windows times rules rows, so this is for explaining alerts; `match_rules`
     raises them. Windows are dealt to lanes, and each lane gets a copy of the rules.
     """
-    dealt = means.selectExpr("*", f"pmod(hash(win_start), {PAIRING_LANES}) AS _pairing")
-    copies = normalize_rules(rules).selectExpr(
-        "*", f"explode(sequence(0, {PAIRING_LANES - 1})) AS _pairing"
-    )
+    dealt = means.withColumn("_pairing", F.pmod(F.hash("win_start"), PAIRING_LANES))
+    every_lane = F.sequence(F.lit(0), F.lit(PAIRING_LANES - 1))
+    copies = normalize_rules(rules).withColumn("_pairing", F.explode(every_lane))
     hits = {f"{metric.short}_hit": band_hit(metric) for metric in METRICS}
     return (
         join_lookup(dealt, copies, "_pairing")

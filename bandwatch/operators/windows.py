@@ -35,13 +35,14 @@ LATENESS_SECONDS = 10
 
 def assign_windows(rows: DataFrame, windows: Sliding = ALERT_WINDOWS) -> DataFrame:
     """One row per row and window that holds its `event_time`, with the window's `win_start`."""
-    latest = f"floor(unix_seconds(event_time) / {windows.slide})"
+    latest = period_number("event_time", windows.slide)
+    start = (latest - F.col("_slides_back")) * windows.slide
     return (
         rows.where("event_time IS NOT NULL")
-        .selectExpr("*", f"explode(sequence(0, {windows.overlap - 1})) AS _back")
-        .selectExpr("*", f"timestamp_seconds(({latest} - _back) * {windows.slide}) AS win_start")
-        .where(f"unix_seconds(event_time) - unix_seconds(win_start) < {windows.length}")
-        .drop("_back")
+        .withColumn("_slides_back", F.explode(F.sequence(F.lit(0), F.lit(windows.overlap - 1))))
+        .where(F.unix_seconds("event_time") < start + windows.length)
+        .withColumn("win_start", F.timestamp_seconds(start))
+        .drop("_slides_back")
     )
 
 
@@ -91,7 +92,7 @@ def with_neighbours(
     )
     suffixes = {"": 0} | {f"_{name}": offset for name, offset in offsets.items()}
     picked = [
-        F.expr(f"max({column}) FILTER (WHERE _shift = {offset}) AS {column}{suffix}")
+        F.max(F.when(F.col("_shift") == offset, F.col(column))).alias(column + suffix)
         for suffix, offset in suffixes.items()
         for column in columns
     ]

@@ -71,6 +71,11 @@ def flapping_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return alert_feed.flapping(Dataset(spark, data_dir).read("alert_records"))
 
 
+def alert_storms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Times when a quarter of all sites start alerting together, a sign of a common cause."""
+    return alert_feed.storms(Dataset(spark, data_dir).read("alert_records"))
+
+
 def alert_code_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Codes that fire on the same windows at a site, a sign of redundant rules."""
     return alert_feed.code_overlap(Dataset(spark, data_dir).read("alert_records"))

@@ -13,6 +13,7 @@ from bandwatch.analytics import (
     sketches,
     zones,
 )
+from bandwatch.functions.times import HOUR
 from bandwatch.sources.dataset import Dataset
 from bandwatch.workspace import materialize
 
@@ -22,6 +23,12 @@ def fleet_silence_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return sensor_health.silence_gaps(Dataset(spark, data_dir).read("readings"))
 
 
+def sensor_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stretches of over twelve hours in which one sensor was silent before it came back."""
+    readings = Dataset(spark, data_dir).read("readings")
+    return sensor_health.silence_gaps(readings, longer_than=12 * HOUR, by=["sensor_id"])
+
+
 def sensor_liveness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dead, mute and unknown sensors, from the register and the readings."""
     data = Dataset(spark, data_dir)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from bandwatch.functions.times import seconds_between
 from bandwatch.operators.alerts import raise_alerts, route_alerts
 from bandwatch.operators.register import with_building
 from bandwatch.operators.windows import ALERT_WINDOWS, LATENESS_SECONDS, Sliding
@@ -29,17 +30,28 @@ class AlertService:
     Rules are fixed when the query starts. To change them, edit the file and start again on the
     same checkpoint: open windows keep their readings and meet the new rules. Where edits are to
     take effect by themselves, use `start_reloading`.
+
+    One clock that runs ahead closes windows early for all sensors. With `max_lead`, readings from
+    the topic that are dated more than that many seconds after their arrival are ignored.
     """
 
     site: str
     routes: tuple[str, ...] = ROUTES
     windows: Sliding = ALERT_WINDOWS
     lateness: int = LATENESS_SECONDS
+    max_lead: int | None = None
 
     def __post_init__(self) -> None:
         if not self.routes or not set(self.routes) <= set(ROUTES):
             raise ValueError(f"routes must be among {', '.join(ROUTES)}")
 
+    def readings(self, spark: SparkSession, source: Transport) -> DataFrame:
+        """The stream of readings on the site's sensor topic."""
+        readings = reading_stream(spark, source, self.site)
+        if self.max_lead is None:
+            return readings
+        return readings.where(seconds_between("arrived_at", "event_time") <= self.max_lead)
+
     def means(self, readings: DataFrame) -> DataFrame:
         """The stream of closed windows for a stream of typed readings."""
         means = streaming_means(readings, windows=self.windows, lateness=self.lateness)
@@ -60,7 +72,7 @@ class AlertService:
         trigger: str = LIVE,
     ) -> StreamingQuery:
         """Read the site's sensor topic on `source` and publish its alert topics on `target`."""
-        readings = reading_stream(spark, source, self.site)
+        readings = self.readings(spark, source)
         return self.start_on(readings, read_rules(spark, rule_file), target, checkpoint, trigger)
 
     def start_on(
@@ -98,7 +110,7 @@ class AlertService:
                 alerts = route_alerts(means, rules, self.site, self.routes)
                 target.publish(encode_alerts(alerts), batch)
 
-        writer = each_batch(self.means(reading_stream(spark, source, self.site)), publish)
+        writer = each_batch(self.means(self.readings(spark, source)), publish)
         return start(spark, writer, checkpoint, trigger, fleet_state(spark))
 
     def preview(
@@ -110,7 +122,7 @@ class AlertService:
         """
         folder = new_folder(spark, "preview")
         rules = _frozen(read_rules(spark, rule_file), folder)
-        stream = self.alerts(reading_stream(spark, source, self.site), rules)
+        stream = self.alerts(self.readings(spark, source), rules)
         table = f"{folder}/alerts"
         finish(start_table(stream, table, f"{folder}/checkpoint", BACKLOG, fleet_state(spark)))
 

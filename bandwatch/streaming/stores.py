@@ -54,8 +54,8 @@ class HourlyRollup(Store):
             .groupBy("id", period_start("event_time", HOUR).alias("hour_start"))
             .agg(
                 *totals(),
-                *(F.expr(f"min({m.name}) AS min_{m.short}") for m in METRICS),
-                *(F.expr(f"max({m.name}) AS max_{m.short}") for m in METRICS),
+                *(F.min(m.name).alias(f"min_{m.short}") for m in METRICS),
+                *(F.max(m.name).alias(f"max_{m.short}") for m in METRICS),
             )
             .withColumn("reading_date", utc_date("hour_start"))
         )
@@ -63,8 +63,8 @@ class HourlyRollup(Store):
     def combine(self, summaries: DataFrame) -> DataFrame:
         return summaries.groupBy("id", "hour_start", "reading_date").agg(
             *merged_totals(),
-            *(F.expr(f"min(min_{m.short}) AS min_{m.short}") for m in METRICS),
-            *(F.expr(f"max(max_{m.short}) AS max_{m.short}") for m in METRICS),
+            *(F.min(f"min_{m.short}").alias(f"min_{m.short}") for m in METRICS),
+            *(F.max(f"max_{m.short}").alias(f"max_{m.short}") for m in METRICS),
         )
 
     def read(self) -> DataFrame:

@@ -94,6 +94,14 @@ def test_other_topics_and_wild_clocks_close_no_window(site):
     assert site.run((5, 10)) == []
 
 
+@pytest.mark.parametrize("max_lead, mean", [(None, 10.0), (10, 20.0)])
+def test_a_fast_clock_closes_windows_early_unless_it_is_ignored(site, max_lead, mean):
+    site.service = AlertService(SITE, ("output",), max_lead=max_lead)
+    add_records(site.spark, site.source.path, [reading_record(45, 0, arrived=5)])
+    site.run((5, 10))
+    assert site.run((20, 30), (45, 0)) == [(-30, mean)]
+
+
 def test_a_live_query_keeps_its_rules_until_it_is_restarted(site):
     site.send((5, 10), (45, 10))
     query = site.start(LIVE)

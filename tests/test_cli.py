@@ -7,6 +7,7 @@ import pytest
 from bandwatch import schemas
 from bandwatch.cli import main
 from bandwatch.plans import catalogue
+from bandwatch.streaming.runner import finish
 from bandwatch.topics import ROUTES
 from tests.building import add_records, alert_record, at, bag, frame, reading_record
 
@@ -105,10 +106,14 @@ def test_building_alerts(spark, tmp_path, topics, once):
 @pytest.mark.parametrize("view, mode", [("readings", "update"), ("means", "complete")])
 def test_watching_prints_a_stream(spark, tmp_path, monkeypatch, view, mode):
     watched = []
-    monkeypatch.setattr("bandwatch.commands.finish", watched.append)
+
+    def finish_and_keep(query) -> None:
+        finish(query)
+        watched.append(query)
+
+    monkeypatch.setattr("bandwatch.commands.finish", finish_and_keep)
     add_records(spark, tmp_path, [reading_record(0, 5)])
     run(f"watch {view} --site lab --source {tmp_path} --trigger backlog")
-    watched[0].awaitTermination()
     assert "Console" in watched[0].lastProgress.sink.description
     assert watched[0].lastProgress.sink.numOutputRows == {"update": 1, "complete": 2}[mode]
 

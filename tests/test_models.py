@@ -99,6 +99,14 @@ def test_the_forecast_learns_nothing_from_the_last_day(spark):
     assert forecasts(1) == forecasts(-4) != {}
 
 
+def test_without_a_unique_fit_the_forecast_is_the_present_mean(spark):
+    # On a steady ramp, the earlier mean says nothing that the present one does not.
+    rows = [(1, m, 50, at(day * DAY + 600 + 60 * m)) for day in (0, 1) for m in range(9)]
+    readings = frame(spark, rows, schemas.READINGS)
+    result = forecasting.forecast_temperature(readings, register(spark, {1: 1}))
+    assert set(rows_of(result, "avg_temp", "predicted_next")) == {(m, m) for m in range(1, 8)}
+
+
 def test_only_lasting_shifts_of_a_whole_building_are_reported(spark):
     chance = random.Random(9)
     changes = {
