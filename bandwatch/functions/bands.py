@@ -15,6 +15,7 @@ def in_band(value: Column, lower: Column, upper: Column) -> Column:
     return F.coalesce((value > lower) & (value < upper), F.lit(False))
 
 
+@functools.cache
 def band_hit(metric: Metric) -> Column:
     """Whether a row's mean of `metric` lies in the band that its rule sets for `metric`."""
     return in_band(F.col(metric.mean), F.col(metric.band_min), F.col(metric.band_max))
@@ -25,11 +26,13 @@ def any_band(metrics: Iterable[Metric] = METRICS) -> Column:
     return functools.reduce(operator.or_, map(band_hit, metrics))
 
 
+@functools.cache
 def is_active(metric: Metric) -> Column:
     """Whether a rule's band for `metric` has both bounds and room between them."""
     return F.coalesce(F.col(metric.band_min) < F.col(metric.band_max), F.lit(False))
 
 
+@functools.cache
 def is_plausible(*metrics: Metric) -> Column:
     """Whether a reading's values of `metrics` are ones that a healthy sensor can report."""
     in_range = (F.col(metric.name).between(metric.lowest, metric.highest) for metric in metrics)

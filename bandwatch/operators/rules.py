@@ -1,5 +1,6 @@
 """Matching means against a rule table. All of these accept a stream of means."""
 
+import functools
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -32,6 +33,7 @@ def bands_by_metric(rules: DataFrame) -> DataFrame:
     return normalize_rules(rules).agg(*active).unpivot([], None, "metric", "bands")
 
 
+@functools.cache
 def _cell(value: str) -> Column:
     """The cell that the column `value` falls in; null if the value is."""
     cell = F.floor(F.col(value) / CELL_WIDTH)

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from bandwatch.functions.times import seconds_between
 from bandwatch.operators.alerts import raise_alerts, route_alerts
-from bandwatch.operators.register import with_building
+from bandwatch.operators.register import placed_sensors, with_building
 from bandwatch.operators.windows import ALERT_WINDOWS, LATENESS_SECONDS, Sliding
 from bandwatch.operators.wire import encode_alerts
 from bandwatch.sources.micro_batch import MicroBatch, drain, each_batch
@@ -55,7 +55,7 @@ class AlertService:
     def means(self, readings: DataFrame) -> DataFrame:
         """The stream of closed windows for a stream of typed readings."""
         means = streaming_means(readings, windows=self.windows, lateness=self.lateness)
-        # Unused columns are pruned from the state. Without any, every start can share a checkpoint.
+        # Both ways to start must keep the same columns in state, so as to share a checkpoint.
         return means.drop("n_readings")
 
     def alerts(self, readings: DataFrame, rules: DataFrame) -> DataFrame:
@@ -84,7 +84,7 @@ class AlertService:
         trigger: str = LIVE,
     ) -> StreamingQuery:
         """Like `start`, for a stream of typed readings and a table of rules."""
-        records = encode_alerts(self.alerts(readings, _frozen(rules, checkpoint)))
+        records = encode_alerts(self.alerts(readings, _frozen(rules, f"{checkpoint}/rules")))
         spark = readings.sparkSession
         return start(spark, target.writer(records), checkpoint, trigger, fleet_state(spark))
 
@@ -121,7 +121,7 @@ class AlertService:
         Returns, per route, the number of alerts and windows and the span of those windows.
         """
         folder = new_folder(spark, "preview")
-        rules = _frozen(read_rules(spark, rule_file), folder)
+        rules = _frozen(read_rules(spark, rule_file), f"{folder}/rules")
         stream = self.alerts(self.readings(spark, source), rules)
         table = f"{folder}/alerts"
         finish(start_table(stream, table, f"{folder}/checkpoint", BACKLOG, fleet_state(spark)))
@@ -136,7 +136,7 @@ class AlertService:
             F.min("win_start").alias("first_start"),
             F.max("win_start").alias("last_start"),
         )
-        routes = spark.range(1).select(F.explode(F.lit(list(self.routes))).alias("route"))
+        routes = spark.tvf.explode(F.lit(list(self.routes))).toDF("route")
         return routes.join(counts, "route", "left").fillna(0)
 
 
@@ -151,19 +151,21 @@ def start_building_alerts(
 ) -> StreamingQuery:
     """Append alerts on each building's own window means to `table`.
 
-    Past readings in `history` tell which sensors are busy, for a register too large to broadcast.
+    Register and rules are fixed when the query starts. Past readings in `history` tell which
+    sensors are busy, for a register too large to broadcast.
     """
     by = ["building_id"]
-    means = streaming_means(with_building(readings, sensors, history), by)
-    alerts = raise_alerts(means, _frozen(rules, checkpoint), by)
+    register = _frozen(placed_sensors(sensors), f"{checkpoint}/register")
+    means = streaming_means(with_building(readings, register, history), by)
+    alerts = raise_alerts(means, _frozen(rules, f"{checkpoint}/rules"), by)
     return start_table(alerts, table, checkpoint, trigger, keyed_state(readings.sparkSession))
 
 
-def _frozen(rules: DataFrame, checkpoint: str) -> DataFrame:
-    """A copy of the rules inside the checkpoint, which also records what each run used.
+def _frozen(table: DataFrame, folder: str) -> DataFrame:
+    """A new copy of `table` in `folder`, which also records what each run used.
 
     Spark rereads a joined file in every micro-batch, so an edit would reach the query half done.
     """
-    path = f"{checkpoint}/rules/{uuid.uuid4().hex}"
-    rules.write.parquet(path)
-    return rules.sparkSession.read.schema(rules.schema).parquet(path)
+    path = f"{folder}/{uuid.uuid4().hex}"
+    table.write.parquet(path)
+    return table.sparkSession.read.schema(table.schema).parquet(path)

@@ -5,16 +5,28 @@ from collections import Counter
 
 import pytest
 
+from bandwatch import schemas
 from bandwatch.operators.wire import decode_alerts, decode_readings
 from bandwatch.sources.files import read_folder
 from bandwatch.sources.record_folder import RecordFolder
 from bandwatch.streaming import aggregates, archive, ingest
+from bandwatch.streaming.alerting import start_building_alerts
 from bandwatch.streaming.compound import start_compound_alerts
 from bandwatch.streaming.cooldown import start_cooldown
-from bandwatch.streaming.runner import BACKLOG
+from bandwatch.streaming.runner import BACKLOG, catch_up
 from bandwatch.streaming.stores import AlertStore, HourlyRollup, LatestReadings
 from bandwatch.streaming.window_store import WindowStore
-from tests.building import T0, alert_record, at, bag, reading_record, record, rows_of
+from tests.building import (
+    T0,
+    add_records,
+    alert_record,
+    at,
+    bag,
+    frame,
+    reading_record,
+    record,
+    rows_of,
+)
 from tests.restarting import Job
 
 DAY = 86_400
@@ -96,6 +108,28 @@ def test_an_open_session_survives_a_restart(spark, job, table):
     assert state_rows(query) == 2
 
 
+def test_building_alerts_go_on_when_the_register_is_rewritten(spark, table, tmp_path):
+    inbox, register = tmp_path / "inbox", str(tmp_path / "register")
+    frame(spark, [(1, 77, None, None)], schemas.SENSORS).write.parquet(register)
+    add_records(spark, inbox, [reading_record(5, 10)])
+    readings = decode_readings(RecordFolder(str(inbox)).stream(spark))
+    query = start_building_alerts(
+        readings.withColumnRenamed("id", "sensor_id"),
+        spark.read.parquet(register),
+        frame(spark, [(1, None, None, 0, 50, 7, "any")], schemas.RULES),
+        table,
+        str(tmp_path / "checkpoint"),
+    )
+    try:
+        catch_up(query)
+        frame(spark, [], schemas.SENSORS).write.parquet(register, mode="overwrite")
+        add_records(spark, inbox, [reading_record(45, 10)])
+        catch_up(query)
+    finally:
+        query.stop()
+    assert rows_of(spark.read.parquet(table), "building_id", "win_start") == [(77, at(-30))]
+
+
 def test_the_rollup_merges_each_batch_once(spark, job, table):
     rollup = HourlyRollup(spark, table)
     merging = job(lambda r, checkpoint: rollup.start(decode_readings(r), checkpoint, BACKLOG))

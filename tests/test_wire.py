@@ -97,7 +97,15 @@ def test_payloads(spark):
 
 def test_a_long_payload_is_read_whole(spark):
     padding = 'a \\"quoted\\" word, ' * 20_000
-    assert decoded(spark, [f'{{"note": "{padding}", "humidity": 7}}']) == [(None, 7, None)]
+    reading = f'{{"note": "{padding}", "humidity": 7}}'
+    assert decoded(spark, [reading]) == [(None, 7, None)]
+    drift = field_kinds(frame(spark, [record(None, reading)], schemas.RECORDS))
+    kinds = dict(rows_of(drift, "field_name", "json_kind"))
+    assert kinds == {"note": "string", "humidity": "integer"}
+
+    alert = ALERT.replace("Say", padding)
+    records = frame(spark, [record(None, alert, topic="a_output_alerts")], schemas.RECORDS)
+    assert rows_of(wire.decode_alerts(records), "message") == [(json.loads(alert)["message"],)]
 
 
 def object_by_python(text: str) -> dict:
