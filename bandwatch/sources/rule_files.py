@@ -12,7 +12,8 @@ from bandwatch.operators.rules import normalize_rules
 from bandwatch.schemas import BOUND_COLUMNS, RULE_COLUMNS, UNUSED_BOUND
 
 # A quote inside a quoted field is doubled, as spreadsheets write it. Backslashes are plain text.
-CSV_DIALECT = {"escape": '"'}
+# The parser gives up on a line with more than `maxColumns` fields, so that is set out of reach.
+CSV_DIALECT = {"escape": '"', "maxColumns": "1000000"}
 
 _FIELDS_AS_TEXT = ", ".join(f"{name} STRING" for name in RULE_COLUMNS)
 
@@ -26,7 +27,7 @@ def write_rules(rules: DataFrame, folder: str) -> None:
     """Save rules in a new `folder`, as CSV files that `read_rules` can load."""
     marked = rules.select(*RULE_COLUMNS).fillna(UNUSED_BOUND, list(BOUND_COLUMNS))
     padding_kept = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-    marked.write.csv(folder, header=True, **CSV_DIALECT, **padding_kept)
+    marked.write.options(**CSV_DIALECT, **padding_kept).csv(folder, header=True)
 
 
 def parse_revisions(rule_files: DataFrame) -> DataFrame:

@@ -29,12 +29,14 @@ EDITED_FILE = (
     "\r\n"
     "-999,n/a,12.5,+3, 4,-999, Süd \\ ,extra\n"
     '"5",2147483648,,"",7\n'
+    f"6{',' * 30_000}\n"
     "# a remark"
 )
 EDITED_RULES = [
     (1, 0, 40, None, None, 101, 'dry, "very" dry'),
     (-999, None, None, 3, None, -999, " Süd \\ "),
     (5, None, None, None, 7, None, None),
+    (6, None, None, None, None, None, None),
     (None,) * 7,
 ]
 
