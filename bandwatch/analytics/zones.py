@@ -5,15 +5,14 @@ never become rows, though. A building is cut into tiles of bounded size; a task
 tiles by matrix products and returns one edge per sensor, enough to keep its groups connected.
 """
 
-import sys
-
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bandwatch.operators.components import connected_components
+import bandwatch
+from bandwatch.operators.components import connected_components, least_reachable
 from bandwatch.operators.lookup import join_lookup
 from bandwatch.operators.register import hourly_cells, placed_sensors
 
@@ -32,7 +31,7 @@ def climate_zones(
 ) -> DataFrame:
     """Each sensor's zone, named after its least sensor: all that chains of close pairs reach."""
     # Tasks get this module's helpers by value, so executors need not have the package.
-    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    cloudpickle.register_pickle_by_value(bandwatch)
     register = placed_sensors(sensors)
     tile_counts = register.groupBy("building_id").agg(
         F.expr(f"int(ceil(count(*) / {tile_sensors})) AS tiles")
@@ -70,7 +69,7 @@ def _spanning_edges(cells: pd.DataFrame, min_hours: int, min_correlation: float)
     right = np.unique(rows[cells["tile"] == cells["right"]])
 
     in_left, in_right = np.nonzero(_linked(series[left], series[right], min_hours, min_correlation))
-    roots = _least_reachable(len(ids), left[in_left], right[in_right])
+    roots = least_reachable(len(ids), left[in_left], right[in_right])
     # A tile's meeting with itself reports every sensor, so that unlinked ones are not lost.
     needed = (roots != np.arange(len(ids))) | np.array_equal(left, right)
     return pd.DataFrame({"node": ids[needed], "other": ids[roots[needed]]})
@@ -89,16 +88,3 @@ def _linked(a: np.ndarray, b: np.ndarray, min_hours: int, min_correlation: float
     covariance = n * (a @ b.T) - sum_a * sum_b
     close = covariance >= min_correlation * np.sqrt(np.abs(spread_a * spread_b))
     return (n >= min_hours) & varying & close
-
-
-def _least_reachable(n_nodes: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """For each node of a graph with edges (a[i], b[i]), the least node of its component."""
-    roots = np.arange(n_nodes)
-    while True:
-        lowered = roots.copy()
-        np.minimum.at(lowered, a, roots[b])
-        np.minimum.at(lowered, b, roots[a])
-        lowered = lowered[lowered]
-        if np.array_equal(lowered, roots):
-            return roots
-        roots = lowered

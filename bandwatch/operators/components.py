@@ -4,6 +4,7 @@ See Kiveris et al., "Connected Components in MapReduce and Beyond" (SoCC 2014).
 steps grows with the logarithm of a component's size, and the number of edges never grows.
 """
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,6 +27,19 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return links.union(nodes).groupBy("node").agg(F.min("other").alias("component"))
 
 
+def least_reachable(n_nodes: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """For each node of a graph with edges (a[i], b[i]), the least node of its component."""
+    roots = np.arange(n_nodes)
+    while True:
+        lowered = roots.copy()
+        np.minimum.at(lowered, a, roots[b])
+        np.minimum.at(lowered, b, roots[a])
+        lowered = lowered[lowered]
+        if np.array_equal(lowered, roots):
+            return roots
+        roots = lowered
+
+
 def _both_ways(links: DataFrame) -> DataFrame:
     return links.selectExpr("stack(2, node, other, other, node) AS (node, other)")
 

@@ -22,6 +22,11 @@ def fits_broadcast(table: DataFrame) -> bool:
     return (table.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
 
 
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """`table`, marked for broadcast if it is measured to fit. Otherwise a join shuffles it."""
+    return F.broadcast(table) if fits_broadcast(table) else table
+
+
 def join_lookup(
     rows: DataFrame, lookup: DataFrame, *keys: str, history: DataFrame | None = None
 ) -> DataFrame:

@@ -1,13 +1,12 @@
 """Starting, feeding and stopping streaming queries."""
 
-import contextlib
 import threading
-from collections.abc import Iterator, Mapping
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from bandwatch.workspace import new_folder
+from bandwatch.workspace import new_folder, session_settings
 
 # A trigger is BACKLOG (take what is there, then stop) or the time between micro-batches.
 BACKLOG = "backlog"
@@ -30,27 +29,11 @@ def start(
     record.
     """
     timing = {"availableNow": True} if trigger == BACKLOG else {"processingTime": trigger}
-    with _overridden(spark, settings or {}):
+    # A query copies the session's settings as it starts, so they can be put back at once.
+    with _settings_lock, session_settings(spark, settings or {}):
         return writer.option("checkpointLocation", checkpoint).trigger(**timing).start()
 
 
-@contextlib.contextmanager
-def _overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """A query copies the session's settings as it starts, so they can be put back at once."""
-    with _settings_lock:
-        previous = {name: spark.conf.get(name, None) for name in settings}
-        try:
-            for name, value in settings.items():
-                spark.conf.set(name, value)
-            yield
-        finally:
-            for name, value in previous.items():
-                if value is None:
-                    spark.conf.unset(name)
-                else:
-                    spark.conf.set(name, value)
-
-
 def start_table(
     stream: DataFrame,
     table: str,

@@ -3,7 +3,7 @@
 import contextlib
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,6 +11,7 @@ from bandwatch.sources.files import Files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _OWN_FOLDER = f"bandwatch-{uuid.uuid4().hex}"
 
 
@@ -34,6 +35,27 @@ def clear_folders(spark: SparkSession) -> None:
     Files(spark).discard(f"{shared_folder(spark)}/{_OWN_FOLDER}")
 
 
+@contextlib.contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Let `settings` hold for the length of the block."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+def freeing_shuffles(spark: SparkSession) -> contextlib.AbstractContextManager:
+    """Within the block, a write gives back the disk space of its shuffles as soon as it ends."""
+    return session_settings(spark, {_SHUFFLE_CLEANUP_SETTING: "true"})
+
+
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Write `rows` to the shared folder and read them back.
 
@@ -42,7 +64,8 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     """
     spark = rows.sparkSession
     path = new_folder(spark, label)
-    rows.write.parquet(path)
+    with freeing_shuffles(spark):
+        rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
