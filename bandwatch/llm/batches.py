@@ -1,6 +1,7 @@
 """Running array code over a DataFrame, a bounded piece at a time."""
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -17,12 +18,12 @@ PIECE_BYTES = 2**20
 Columns = Sequence[pa.Array | np.ndarray | Sequence]
 
 
-def flat_map_batches(
+def map_partitions(
     rows: DataFrame,
-    compute: Callable[[pa.RecordBatch], Iterable[Columns]],
+    compute: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]],
     schema: StructType | str,
 ) -> DataFrame:
-    """The rows of all the column lists that `compute` yields for each piece of `rows`.
+    """The rows of all the column lists that `compute` yields for the pieces of each partition.
 
     The code travels with the tasks, so executors need not have this package installed.
     """
@@ -31,19 +32,24 @@ def flat_map_batches(
     fields = to_arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for piece in _pieces(batch):
-                for columns in compute(piece):
-                    yield pa.record_batch(list(map(_typed, columns, fields.types)), schema=fields)
+        for columns in compute(piece for batch in batches for piece in _pieces(batch)):
+            yield pa.record_batch(list(map(_typed, columns, fields.types)), schema=fields)
 
     return rows.mapInArrow(run, schema)
 
 
+def flat_map_batches(
+    rows: DataFrame, compute: Callable[[pa.RecordBatch], Iterable[Columns]], schema: str
+) -> DataFrame:
+    """The rows of all the column lists that `compute` yields for each piece of `rows`."""
+    return map_partitions(rows, lambda pieces: chain.from_iterable(map(compute, pieces)), schema)
+
+
 def map_batches(
     rows: DataFrame, compute: Callable[[pa.RecordBatch], Columns], schema: StructType | str
 ) -> DataFrame:
     """The rows of the columns that `compute` returns for each piece of `rows`."""
-    return flat_map_batches(rows, lambda piece: [compute(piece)], schema)
+    return map_partitions(rows, lambda pieces: map(compute, pieces), schema)
 
 
 def with_computed(

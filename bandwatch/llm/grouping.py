@@ -21,12 +21,14 @@ def private_name() -> str:
 
 def attach(rows: DataFrame, findings: DataFrame, **keys: Column) -> DataFrame:
     """`rows` with the other columns of the finding whose `keys` they match, or with nulls."""
-    private = {name: private_name() for name in findings.columns}
-    matches = [value == F.col(private[name]) for name, value in keys.items()]
+    # Keys become columns first, so that a text is not shuffled just to be hashed again.
+    own = {name: private_name() for name in keys}
+    found = {name: private_name() for name in findings.columns}
     return (
-        rows.join(findings.toDF(*private.values()), matches, "left")
-        .withColumns({name: F.col(alias) for name, alias in private.items() if name not in keys})
-        .drop(*private.values())
+        rows.withColumns({own[name]: value for name, value in keys.items()})
+        .join(findings.toDF(*found.values()), [F.col(own[k]) == F.col(found[k]) for k in keys], "left")
+        .withColumns({name: F.col(alias) for name, alias in found.items() if name not in keys})
+        .drop(*own.values(), *found.values())
     )
 
 
@@ -38,11 +40,12 @@ def with_block_counts(rows: DataFrame, key: str, load: Column) -> DataFrame:
 
 
 def in_tiles(members: DataFrame, load: Column) -> DataFrame:
-    """Copies of `members` (`bucket`, `node`, `active`) with a `block` and a `tile`.
+    """Copies of `members` (`bucket`, `node`, `active`) for each `tile` that they are in.
 
     A tile holds one or two blocks of a bucket, each with a `load` of about 1 at most. An active
     member meets those of its own block in the tile of that block alone, and every other member of
-    its bucket in the one tile of their two blocks. Two passive members need not meet.
+    its bucket in the one tile of their two blocks. Two passive members need not meet. `block` is a
+    member's own block, and `partner` the one that it meets in this tile.
     """
     active, passive = (F.sum(F.when(F.col("active") == x, load).otherwise(0)) for x in (True, False))
     crowded = (
@@ -63,7 +66,7 @@ def in_tiles(members: DataFrame, load: Column) -> DataFrame:
         .withColumn(
             "tile", F.expr("xxhash64(bucket, least(block, partner), greatest(block, partner))")
         )
-        .select(*members.columns, "block", "tile")
+        .select(*members.columns, "block", "partner", "tile")
     )
 
 

@@ -25,29 +25,31 @@ CROWDED_LINES = 32
 _PLACE = ("doc_id", "text_id", "line_no")
 
 
-def remove_repeated_lines(docs: DataFrame, max_edits: int = 2, min_chars: int = 24) -> DataFrame:
-    """`docs` without the lines of `repeated_lines`, whose numbers are in `removed_lines`.
+def remove_repeated_lines(
+    docs: DataFrame, max_edits: int = 2, min_chars: int = 24, report: str = "removed_lines"
+) -> DataFrame:
+    """`docs` without the lines of `repeated_lines`, whose numbers are in the column `report`.
 
     The other lines stay as they were. A text that loses all lines is empty; a null one stays null.
     """
     removed = (
         repeated_lines(docs, max_edits, min_chars)
         .groupBy("doc_id", "text_id")
-        .agg(F.sort_array(F.collect_set("line_no")).alias("removed_lines"))
+        .agg(F.sort_array(F.collect_set("line_no")).alias(report))
     )
     marked = attach(
         docs, materialize(removed, "removed-lines"), doc_id=F.col("doc_id"), text_id=text_id()
     )
 
     def rest(lines: Column) -> Column:
-        kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "removed_lines")
+        kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), report)
         return F.concat_ws("\n", F.transform(kept, lambda number: lines[number]))
 
-    untouched = F.col("removed_lines").isNull()
+    untouched = F.col(report).isNull()
     return marked.withColumns(
         {
             "text": F.when(untouched, F.col("text")).otherwise(_let(F.split("text", "\n"), rest)),
-            "removed_lines": F.coalesce("removed_lines", F.array().cast("array<int>")),
+            report: F.coalesce(report, F.array()),
         }
     )
 

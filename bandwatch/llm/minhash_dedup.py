@@ -22,14 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bandwatch.llm.batches import Columns, list_bounds, map_batches
-from bandwatch.llm.grouping import (
-    attach,
-    in_tiles,
-    private_name,
-    text_id,
-    with_block_counts,
-    with_leaders,
-)
+from bandwatch.llm.grouping import in_tiles, private_name, text_id, with_block_counts, with_leaders
 from bandwatch.llm.words import fold, gram_hashes, mix, split_words
 from bandwatch.operators.components import connected_components
 from bandwatch.workspace import materialize
@@ -79,15 +72,16 @@ class NearDuplicates:
 
     def drop(self, docs: DataFrame) -> DataFrame:
         """One row of `docs` from each group, even if that row is repeated, and all without an id."""
-        kept, copy = private_name(), private_name()
-        leaders = self.groups(docs).where("kept").select("doc_id", "text_id", F.col("kept").alias(kept))
-        leaders = materialize(leaders.distinct(), "kept")
-        marked = attach(
-            docs.where("doc_id IS NOT NULL"), leaders, doc_id=F.col("doc_id"), text_id=text_id()
+        *key, copy = (private_name() for _ in range(3))
+        kept = self.groups(docs).where("kept").select("doc_id", "text_id").distinct()
+        return (
+            docs.withColumns(dict(zip(key, (F.col("doc_id"), text_id()))))
+            .join(materialize(kept, "kept").toDF(*key), key, "semi")
+            .withColumn(copy, F.row_number().over(Window.partitionBy(*key).orderBy(*key)))
+            .where(F.col(copy) == 1)
+            .drop(*key, copy)
+            .union(docs.where("doc_id IS NULL"))
         )
-        copies = Window.partitionBy("doc_id", text_id()).orderBy("doc_id")
-        firsts = marked.where(F.col(kept)).withColumn(copy, F.row_number().over(copies))
-        return firsts.where(F.col(copy) == 1).drop(kept, copy).union(docs.where("doc_id IS NULL"))
 
     def _load(self) -> Column:
         return F.greatest(F.col("size") / self.block_words, F.lit(1 / self.block_texts))

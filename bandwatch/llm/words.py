@@ -59,6 +59,11 @@ def fold(texts: pa.StringArray) -> pa.StringArray:
     return fold_ascii(pc.replace_substring_regex(lowered, r"[^\x00-\x7F\pL\pM\pN]", " "))
 
 
+def spaced(texts: pa.StringArray) -> list[str]:
+    """The words of each text with one space between them."""
+    return [b" ".join(text.split()).decode() for text in texts.view(pa.binary()).to_pylist()]
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """The SplitMix64 finalizer: a bijection of 64-bit integers that looks random."""
     values = (values ^ (values >> 30)) * 0xBF58476D1CE4E5B9
