@@ -1,11 +1,20 @@
 """Each operator wired to a corpus folder. A plan takes `(spark, data_dir)`; see docs/corpus.md."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bandwatch.llm import bpe, toxicity, warc
+from bandwatch.llm.content_archive import ContentArchive
+from bandwatch.llm.decontamination import flag_leaks
+from bandwatch.llm.embedding_dedup import near_duplicate_vectors
+from bandwatch.llm.licenses import scan_licenses
 from bandwatch.llm.line_dedup import remove_repeated_lines
 from bandwatch.llm.minhash_dedup import NearDuplicates
 from bandwatch.llm.substring_dedup import remove_repeated_spans
+from bandwatch.workspace import materialize, new_folder
+
+# The license signatures that are reported wherever they occur, even within a longer one.
+BASE_PHRASES = ("cc by", "general public license", "all rights reserved")
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -16,6 +25,98 @@ def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "documents").select("doc_id", "text")
 
 
+def _held_out() -> Column:
+    return F.expr("crc32(string(doc_id)) % 5 = 0")
+
+
+def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel:
+    """The model of a corpus. A fifth of the labels is held out, so that it can be judged."""
+    labels = read_table(spark, data_dir, "labels").where(~_held_out())
+    return toxicity.fit(_documents(spark, data_dir), labels)
+
+
+def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive the pages, export them as WARC files with revisits, and list what the files hold."""
+    folder = new_folder(spark, "web-archive")
+    page_id = warc.field(warc.PAGE_ID).cast("long")
+    archive = ContentArchive(spark, f"{folder}/store")
+    archive.add(warc.page_records(read_table(spark, data_dir, "pages")))
+    warc.write_warc(archive.deduplicated(order=page_id), f"{folder}/files")
+
+    listing = warc.read_warc(spark, f"{folder}/files").select(
+        page_id.alias("page_id"),
+        F.length("payload").cast("long").alias("payload_bytes"),
+        warc.base32_sha1("payload").alias("payload_digest"),
+        warc.field("WARC-Type").alias("record_type"),
+        F.coalesce(warc.field("WARC-Refers-To"), warc.field("WARC-Record-ID")).alias("holder"),
+    )
+    listing = materialize(listing, "listing")
+    holders = listing.where("record_type = 'response'").selectExpr(
+        "holder", "page_id AS holder_page", "payload_bytes", "payload_digest"
+    )
+    return (
+        listing.select("page_id", "record_type", "holder")
+        .join(holders, "holder", "left")
+        .withColumn("refers_to", F.expr("if(record_type = 'revisit', holder_page, NULL)"))
+        .select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+    )
+
+
+def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digests of each document's token ids, and of the text that they decode to."""
+    vocabulary = bpe.Vocabulary.load()
+    encoded = bpe.encode(_documents(spark, data_dir), vocabulary, packed=True).drop("text")
+    return bpe.decode(encoded, vocabulary).selectExpr(
+        "doc_id",
+        "n_tokens",
+        "sha2(token_ids, 256) AS ids_sha256",
+        "sha2(text, 256) AS decoded_sha256",
+    )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is toxic, and whether its label was held out from learning."""
+    return toxicity.score(_documents(spark, data_dir), toxicity_model(spark, data_dir)).select(
+        "doc_id", _held_out().alias("held_out"), "score", F.expr("int(score >= 0.5) AS predicted")
+    )
+
+
+def embedding_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's links and component among those of its label, at a cosine of 0.93."""
+    return near_duplicate_vectors(read_table(spark, data_dir, "embeddings"))
+
+
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's license labels, and where the `BASE_PHRASES` stand in it."""
+    base = F.filter("detections", lambda detection: detection["pattern"].isin(*BASE_PHRASES))
+    return (
+        scan_licenses(_documents(spark, data_dir))
+        .withColumn("base", base)
+        .selectExpr(
+            "doc_id",
+            "n_words",
+            "bigint(size(base)) AS n_base",
+            "array_min(base.start) AS first_word",
+            "array_max(base.start) AS last_word",
+            "array_join(sort_array(array_distinct(base.label)), ',') AS base_labels",
+            "array_join(sort_array(array_union(base.label, licenses)), ',') AS labels",
+            "license_score AS score",
+        )
+    )
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds benchmark items, and the closest one."""
+    benchmark = read_table(spark, data_dir, "benchmark")
+    return flag_leaks(_documents(spark, data_dir), benchmark).selectExpr(
+        "doc_id",
+        "size(leaks) > 0 AS contaminated",
+        "bigint(size(leaks)) AS n_items",
+        "get(leaks, 0).item_id AS closest_item",
+        "get(leaks, 0).distance AS distance",
+    )
+
+
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without the runs of 50 words that an earlier one has."""
     gaps = r"[\x09-\x0D][\x20\x09-\x0D]*|\x20[\x20\x09-\x0D]+"
