@@ -11,7 +11,13 @@ from collections.abc import Callable, Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_STRICT = {
+# Spark's parser gives up on a whole text if one value in it is beyond these limits.
+NO_LIMITS = dict.fromkeys(["maxNestingDepth", "maxNumLen", "maxStringLen"], str(2**31 - 1))
+# A JSON string, closed or not, and what a valid one may hold. Neither recurses on long strings.
+ANY_STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"?+'
+VALID_CONTENT = r'(?:[ !#-\[\]-\x{10ffff}]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+'
+
+_STRICT = NO_LIMITS | {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "corrupt",
@@ -37,15 +43,33 @@ def read_object(text: Column, names: Iterable[str], read: Callable[[Column], Col
     """What `read` makes of a struct of the top-level fields `names`; null unless `is_object`."""
     schema = ", ".join([*(f"`{name}` VARIANT" for name in names), "corrupt STRING"])
 
-    def checked(fields: Column) -> Column:
+    def checked(text: Column, fields: Column) -> Column:
         # A clean parse that ends at the text's only closing brace needs no second one.
-        is_flat = text.rlike(r"\A\{[^}]*+\}\z") & F.is_valid_utf8(text)
+        is_flat = text.rlike(r"\A\{[^}]*+\}\z")
         return F.when((fields["corrupt"].isNull() & is_flat) | is_object(text), read(fields))
 
-    # Bound to a lambda variable, the text is parsed once however many fields are read.
-    result = F.transform(F.array(F.from_json(text, schema, _STRICT)), checked)[0]
+    def parsed(text: Column) -> Column:
+        # Bound to a lambda variable, the text is parsed once however many fields are read.
+        fields = F.array(F.from_json(text, schema, _STRICT))
+        return F.transform(fields, lambda fields: checked(text, fields))[0]
+
     # A parse that fails is slow, and most broken values lack even a closing brace.
-    return F.when(text.contains("}"), result)
+    hopeful = text.contains("}") & F.is_valid_utf8(text)
+    return F.when(hopeful, F.transform(F.array(_defused(text)), parsed)[0])
+
+
+def _defused(text: Column) -> Column:
+    """`text`, as valid as it was and with the same scalar fields, but safe for the parser.
+
+    The parser refuses very long names whatever its options, and overflows the stack on a deeply
+    nested VARIANT. So names of over 200 characters are emptied, and each array or object moves to
+    the empty name and leaves a null behind.
+    """
+    long_name = rf'(")(?=(?:[^"\\]|\\.){{201}}){VALID_CONTENT}("\s*+:)|({ANY_STRING})'
+    up_to_nested = rf'\G(?:[^":]++|{ANY_STRING}|:(?!\s*+[\[{{]))*+:'
+    short_names = F.regexp_replace(text, long_name, "$1$2$3")
+    defused = F.regexp_replace(short_names, up_to_nested, '$0null,"":')
+    return F.when(F.octet_length(text) > 1_000, defused).otherwise(text)
 
 
 def as_string(value: Column) -> Column:

@@ -108,6 +108,25 @@ def test_a_long_payload_is_read_whole(spark):
     assert rows_of(wire.decode_alerts(records), "message") == [(json.loads(alert)["message"],)]
 
 
+MONSTERS = {
+    "digits": "9" * 1_200,
+    "nesting": "[" * 100_000 + "]" * 100_000,
+    "objects": '{"a": ' * 5_000 + "1" + "}" * 5_000,
+    "name": '{"' + 'n\\":[' * 20_000 + '": 1}',
+}
+
+
+@pytest.mark.parametrize("monster", MONSTERS.values(), ids=MONSTERS)
+def test_a_monstrous_field_harms_no_other(spark, monster):
+    values = [f'{{"{name}": {monster}, "humidity": 7}}' for name in ("temperature", "x" * 60_000)]
+    assert decoded(spark, [*values, values[0].replace(", ", " ")]) == [(None, 7, None)] * 2 + [NOTHING]
+
+    message = 'x": [' * 300
+    alert = f'{{"code": {monster}, "avg_temp": 1.5, "message": {json.dumps(message)}}}'
+    records = frame(spark, [record(None, alert, topic="a_output_alerts")], schemas.RECORDS)
+    assert rows_of(wire.decode_alerts(records), "code", "avg_temp", "message") == [(None, 1.5, message)]
+
+
 def object_by_python(text: str) -> dict:
     """The fields that Python's parser finds; none unless `text` is a JSON object."""
 
@@ -139,8 +158,10 @@ def damaged(intact: str, *members: str) -> list[str]:
     return values
 
 
-def test_damaged_readings_decode_as_a_json_parser_reads_them(spark):
-    values = damaged(READING, ', "humidity": 3', '"temperature": ')
+@pytest.mark.parametrize("padding", [0, 1_000])
+def test_damaged_readings_decode_as_a_json_parser_reads_them(spark, padding):
+    members = ', "humidity": 3', '"temperature": ', ', "humidity": [{"a": {}}]'
+    values = [value + " " * padding for value in damaged(READING, *members)]
     for value, got in zip(values, decoded(spark, values), strict=True):
         payload = object_by_python(value)
         metrics = [small_integer(payload.get(name)) for name in ("temperature", "humidity")]
