@@ -22,7 +22,10 @@ _PARTITION = ("log_name", "topic", "partition_no")
 def _whole_number_text(value: Column) -> Column:
     """The text of a JSON integer of any size, or of a string of digits."""
     is_integer = json_values.as_integer(value, "bigint").isNotNull()
-    beyond_64_bits = F.abs(json_values.as_number(value, "double")) >= 2.0**63
+    # A VARIANT forgets how a number beyond 64 bits was spelled, so such an id is read again.
+    payload = F.from_json(F.col("record_value").cast("string"), "id STRING", json_values.NO_LIMITS)
+    is_huge = F.abs(json_values.as_number(value, "double")) >= 2.0**63
+    beyond_64_bits = is_huge & payload["id"].rlike(r"\A-?\d++\z")
     is_digits = json_values.as_string(value).rlike(r"\A\d++\z")
     return F.when(is_integer | beyond_64_bits | is_digits, value.cast("string"))
 
