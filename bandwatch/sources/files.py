@@ -1,8 +1,9 @@
 """File operations through Hadoop, so that they work wherever Spark can write."""
 
 import uuid
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -38,11 +39,16 @@ class Files:
         names = (status.getPath().getName() for status in system.listStatus(path))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def size(self, location: str) -> int:
+        """The bytes of a file, or of all files below a folder."""
+        system, path = self._resolve(location)
+        return system.getContentSummary(path).getLength()
+
     def read_text(self, location: str) -> str:
         system, path = self._resolve(location)
         stream = system.open(path)
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes()).decode(errors="replace")
         finally:
             stream.close()
 
@@ -74,11 +80,22 @@ def write_segment(rows: DataFrame, folder: str, name: str) -> None:
     none. They are computed even when they are not needed, because a stateful stream only saves
     its state while its output is computed.
     """
+    write_segments(rows, [folder], F.lit(0), name)
+
+
+def write_segments(rows: DataFrame, folders: Sequence[str], choice: Column, name: str) -> None:
+    """Like `write_segment`, in one pass, with each row going to `folders[choice]`.
+
+    The folders must be on one file system.
+    """
     files = Files(rows.sparkSession)
-    draft, segment = f"{folder}/_draft-{uuid.uuid4().hex}", f"segment={name}"
-    rows.withColumn("segment", F.lit(name)).write.parquet(draft, partitionBy="segment")
-    if files.names(draft) and not files.exists(f"{folder}/{segment}"):
-        files.rename(f"{draft}/{segment}", f"{folder}/{segment}")
+    draft = f"{folders[0]}/_draft-{uuid.uuid4().hex}"
+    rows.withColumn("segment", choice).write.parquet(draft, partitionBy="segment")
+    for number, folder in enumerate(folders):
+        written, segment = f"{draft}/segment={number}", f"{folder}/segment={name}"
+        files.make_folder(folder)
+        if files.exists(written) and not files.exists(segment):
+            files.rename(written, segment)
     files.discard(draft)
 
 
@@ -92,15 +109,10 @@ def replace_dates(rows: DataFrame, path: str, column: str, covering: DataFrame)
         path, mode="overwrite", partitionBy=column
     )
     if stored:
-        for name in partition_names(covering.select(column).subtract(rows.select(column)), column):
-            if name in stored:
-                rows.drop(column).limit(0).write.parquet(f"{path}/{name}", mode="overwrite")
-
-
-def partition_names(rows: DataFrame, column: str) -> list[str]:
-    """The folders that `rows` fall in when they are partitioned by the date `column`."""
-    names = rows.select(column).distinct().selectExpr(f"concat('{column}=', {column})")
-    return [name for (name,) in names.collect()]
+        emptied = covering.select(column).subtract(rows.select(column))
+        names = emptied.selectExpr(f"concat('{column}=', {column}) AS name")
+        for (name,) in names.where(F.col("name").isin(stored)).collect():
+            rows.drop(column).limit(0).write.parquet(f"{path}/{name}", mode="overwrite")
 
 
 def read_folder(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:

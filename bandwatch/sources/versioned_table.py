@@ -1,15 +1,14 @@
-"""A Parquet table whose partitions can be replaced safely, even by a job that is reading them.
+"""A Parquet table that a stream merges into at the cost of its batches, each exactly once.
 
-Overwriting in place loses data if the job dies halfway, and cannot tell whether a micro-batch
-has been applied. Here each write goes to a new folder and takes effect when its manifest appears:
+A merge only adds its changes as a segment, and readers combine the segments. A segment takes effect
+when a manifest names it; the manifest also has the last batch of each stream.
 
-    <path>/write=<id>/<partition column>=<date>/part-*.parquet
+    <path>/<segment>/part-*.parquet
     <path>/_manifests/<version>.json
-
-A manifest names the write that holds each partition, and the last batch of each stream.
 """
 
 import json
+import math
 import uuid
 from collections.abc import Callable, Iterable
 
@@ -17,26 +16,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from bandwatch.sources.files import Files, partition_names
+from bandwatch.sources.files import Files
 from bandwatch.sources.micro_batch import MicroBatch, drain, each_batch
-from bandwatch.workspace import cached
 
 # Readers that began on one of this many latest versions can finish undisturbed.
-VERSIONS_KEPT = 100
-
-# The name of the only partition of a table that has no partition column.
-_WHOLE_TABLE = ""
+VERSIONS_KEPT = 20
+# This many segments of about one size are combined into one. A row is thus rewritten once for each
+# time that the table grows by this factor, and readers never meet many segments.
+FAN_IN = 8
 
 Transform = Callable[[DataFrame], DataFrame]
 
 
 class VersionedTable:
-    """One writer at a time. `partition_by` names a date column without nulls, or nothing."""
+    """One writer at a time. `combine` makes one row per key, from rows in any order or grouping."""
 
-    def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None) -> None:
+    def __init__(self, spark: SparkSession, path: str, combine: Transform = lambda rows: rows) -> None:
         self.spark = spark
         self.path = path
-        self.partition_by = partition_by
+        self._combine = combine
         self._files = Files(spark)
         # Each file or folder that this object wrote, with the last version that needs it.
         self._written: dict[str, int] = {}
@@ -46,51 +44,50 @@ class VersionedTable:
         manifest = self._manifest()
         if manifest is None:
             raise FileNotFoundError(f"no table at {self.path}")
-        return self._read(self.spark, manifest, manifest["partitions"])
+        return self._read(manifest, manifest["segments"])
 
     def create(self, schema: StructType) -> dict:
         """Make the table, without rows, unless it exists. Returns its manifest."""
-        return self._manifest() or self._commit(
-            {"version": 0, "schema": schema.jsonValue(), "partitions": {}, "batches": {}}
-        )
+        empty = {"version": 0, "schema": schema.jsonValue(), "segments": {}, "batches": {}}
+        return self._manifest() or self._commit(empty)
 
     def replace(self, rows: DataFrame) -> None:
-        """Replace the partitions that `rows` fall in; without partitions, the whole table."""
-        self._write(self.create(rows.schema), rows)
+        self._commit(self.create(rows.schema) | {"segments": self._write(rows)})
 
-    def merge(
-        self, changes: DataFrame, combine: Transform, batch: MicroBatch | None = None
-    ) -> None:
-        """Replace the partitions that `changes` touch by `combine` of their rows and the changes.
-
-        A `batch` that has been merged before changes nothing.
-        """
+    def merge(self, changes: DataFrame, batch: MicroBatch | None = None) -> None:
+        """Add `changes` to the table. A `batch` that has been merged before changes nothing."""
         manifest = self.create(changes.schema)
-
-        def rewrite(partitions: list[str]) -> None:
-            stored = self._read(changes.sparkSession, manifest, partitions)
-            self._write(manifest, combine(stored.unionByName(changes)), batch)
-
-        if _holds(manifest, batch):
+        if batch and self.holds(batch):
             drain(changes)
-        elif self.partition_by is None:
-            rewrite([_WHOLE_TABLE])
-        else:
-            with cached(changes):
-                if touched := partition_names(changes, self.partition_by):
-                    rewrite(touched)
-
-    def merging_writer(
-        self, stream: DataFrame, summarize: Transform, combine: Transform
-    ) -> DataStreamWriter:
+            return
+        segments = manifest["segments"] | self._write(changes)
+        for tier in sorted(set(segments.values())):
+            peers = [name for name in segments if segments[name] == tier]
+            if len(peers) >= FAN_IN:
+                others = {name: segments[name] for name in segments if name not in peers}
+                segments = others | self._write(self._read(manifest, peers))
+        batches = manifest["batches"] | ({batch.stream_id: batch.number} if batch else {})
+        self._commit(manifest | {"segments": segments, "batches": batches})
+
+    def merging_writer(self, stream: DataFrame, summarize: Transform) -> DataStreamWriter:
         """A writer, not yet started, that merges `summarize` of each micro-batch exactly once."""
         self.create(summarize(stream).schema)
-        return each_batch(stream, lambda rows, batch: self.merge(summarize(rows), combine, batch))
+        return each_batch(stream, lambda rows, batch: self.merge(summarize(rows), batch))
 
     def holds(self, batch: MicroBatch) -> bool:
         """Whether `batch` has been merged."""
         manifest = self._manifest()
-        return manifest is not None and _holds(manifest, batch)
+        return manifest is not None and manifest["batches"].get(batch.stream_id, -1) >= batch.number
+
+    def leftovers(self) -> list[str]:
+        """The paths that the latest version does not need, to be removed while no job runs.
+
+        A writer removes what it wrote itself once that is old, but nothing from an earlier run.
+        """
+        needed = (self._manifest() or {"segments": self._files.names(self.path)})["segments"]
+        unused = [name for name in self._files.names(self.path) if name not in needed]
+        older = [f"_manifests/{name}" for name in self._files.names(f"{self.path}/_manifests")[:-1]]
+        return [f"{self.path}/{name}" for name in unused + older]
 
     def _manifest(self) -> dict | None:
         names = self._files.names(f"{self.path}/_manifests")
@@ -98,47 +95,28 @@ class VersionedTable:
             return None
         return json.loads(self._files.read_text(f"{self.path}/_manifests/{names[-1]}"))
 
-    def _read(self, spark: SparkSession, manifest: dict, partitions: Iterable[str]) -> DataFrame:
-        schema = StructType.fromJson(manifest["schema"])
-        stored = manifest["partitions"]
-        folders = [f"{self.path}/{stored[name]}/{name}" for name in partitions if name in stored]
-        reader = spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*folders).select(*schema.names)
-
-    def _write(self, manifest: dict, rows: DataFrame, batch: MicroBatch | None = None) -> None:
-        folder = f"write=w{uuid.uuid4().hex}"
-        target = f"{self.path}/{folder}"
-        if self.partition_by is None:
-            rows.write.parquet(target)
-            filled = [_WHOLE_TABLE]
-        else:
-            rows.write.parquet(target, partitionBy=self.partition_by)
-            filled = self._files.names(target)
-        self._written[folder] = manifest["version"]
-        self._commit(
-            {
-                "version": manifest["version"] + 1,
-                "schema": manifest["schema"],
-                "partitions": manifest["partitions"] | dict.fromkeys(filled, folder),
-                "batches": manifest["batches"] | ({batch.stream_id: batch.number} if batch else {}),
-            }
-        )
-
-    def _commit(self, manifest: dict) -> dict:
-        version = manifest["version"]
-        name = f"_manifests/{version:012d}.json"
+    def _read(self, manifest: dict, segments: Iterable[str]) -> DataFrame:
+        reader = self.spark.read.schema(StructType.fromJson(manifest["schema"]))
+        return self._combine(reader.parquet(*(f"{self.path}/{name}" for name in segments)))
+
+    def _write(self, rows: DataFrame) -> dict[str, int]:
+        """Write a segment, and return its name with its size tier."""
+        name = f"segment-{uuid.uuid4().hex}"
+        rows.write.parquet(f"{self.path}/{name}")
+        self._written[name] = 0
+        return {name: int(math.log(self._files.size(f"{self.path}/{name}"), FAN_IN))}
+
+    def _commit(self, changed: dict) -> dict:
+        version = changed["version"] + 1
+        manifest, name = changed | {"version": version}, f"_manifests/{version:012d}.json"
         draft = f"{self.path}/_manifests/_draft-{uuid.uuid4().hex}"
         self._files.write_text(draft, json.dumps(manifest))
         self._files.rename(draft, f"{self.path}/{name}")
 
-        in_use = self._written.keys() & manifest["partitions"].values()
+        in_use = self._written.keys() & manifest["segments"]
         self._written |= dict.fromkeys([name, *in_use], version)
         for own, last_needed in list(self._written.items()):
             if last_needed <= version - VERSIONS_KEPT:
                 self._files.discard(f"{self.path}/{own}")
                 del self._written[own]
         return manifest
-
-
-def _holds(manifest: dict, batch: MicroBatch | None) -> bool:
-    return batch is not None and manifest["batches"].get(batch.stream_id, -1) >= batch.number

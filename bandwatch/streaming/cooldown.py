@@ -43,7 +43,7 @@ def start_cooldown(
     code in an earlier micro-batch is a replay or too late, and is ignored.
     """
     spark = records.sparkSession
-    cooldowns = VersionedTable(spark, f"{checkpoint}/cooldowns")
+    cooldowns = VersionedTable(spark, f"{checkpoint}/cooldowns", _latest_cooldowns)
     cooldowns.create(StructType.fromDDL(_COOLDOWNS))
     wait = cooldown * MICROS_PER_SECOND
 
@@ -56,7 +56,7 @@ def start_cooldown(
         ):
             # Notifications go first: until the cooldowns move, a rerun produces the same ones.
             write_segment(walked.select(*_SERIES, F.inline("sent")), table, batch.name)
-            cooldowns.merge(walked.drop("sent"), _latest_cooldowns, batch)
+            cooldowns.merge(walked.drop("sent"), batch)
 
     return start(spark, each_batch(combined_alerts(records), notify), checkpoint, trigger)
 

@@ -1,6 +1,6 @@
 """Tables that a stream keeps current by merging a summary of each micro-batch into them.
 
-Only the dates that a micro-batch touches are rewritten, and earlier records are never read again.
+A micro-batch writes only its own summary, and earlier records are never read again.
 Every step is an aggregate that tasks begin on their own rows, so a busy key costs no more.
 """
 
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from bandwatch.functions.means import merged_totals, rounded_ratio, totals
-from bandwatch.functions.times import HOUR, period_start, utc_date
+from bandwatch.functions.times import HOUR, period_start
 from bandwatch.schemas import METRICS
 from bandwatch.sources.versioned_table import VersionedTable
 from bandwatch.streaming.runner import LIVE, start
@@ -20,10 +20,8 @@ from bandwatch.streaming.runner import LIVE, start
 class Store(ABC):
     """A table at `path`, and the way a stream is merged into it."""
 
-    partition_by: str | None = None
-
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.table = VersionedTable(spark, path, self.partition_by)
+        self.table = VersionedTable(spark, path, self.combine)
 
     @abstractmethod
     def summarize(self, rows: DataFrame) -> DataFrame:
@@ -39,15 +37,13 @@ class Store(ABC):
 
     def start(self, stream: DataFrame, checkpoint: str, trigger: str = LIVE) -> StreamingQuery:
         """Keep the table current. A micro-batch that runs again after a stop changes nothing."""
-        writer = self.table.merging_writer(stream, self.summarize, self.combine)
+        writer = self.table.merging_writer(stream, self.summarize)
         return start(stream.sparkSession, writer, checkpoint, trigger)
 
 
 class HourlyRollup(Store):
     """Count, extremes and means per sensor and UTC hour, from decoded readings of any age."""
 
-    partition_by = "reading_date"
-
     def summarize(self, rows: DataFrame) -> DataFrame:
         return (
             rows.where("id IS NOT NULL AND event_time IS NOT NULL")
@@ -57,11 +53,10 @@ class HourlyRollup(Store):
                 *(F.min(m.name).alias(f"min_{m.short}") for m in METRICS),
                 *(F.max(m.name).alias(f"max_{m.short}") for m in METRICS),
             )
-            .withColumn("reading_date", utc_date("hour_start"))
         )
 
     def combine(self, summaries: DataFrame) -> DataFrame:
-        return summaries.groupBy("id", "hour_start", "reading_date").agg(
+        return summaries.groupBy("id", "hour_start").agg(
             *merged_totals(),
             *(F.min(f"min_{m.short}").alias(f"min_{m.short}") for m in METRICS),
             *(F.max(f"max_{m.short}").alias(f"max_{m.short}") for m in METRICS),
@@ -94,8 +89,6 @@ class LatestReadings(Store):
 class AlertStore(Store):
     """One row per decoded alert and route: its latest content, and how often and when it came."""
 
-    partition_by = "alert_date"
-
     _KEY = ("site", "route", "win_start", "code")
     _CONTENT = ("win_end", "avg_temp", "avg_hum", "message")
 
@@ -110,13 +103,12 @@ class AlertStore(Store):
                 F.struct(*record).alias("latest"),
                 F.col("arrived_at").alias("first_seen"),
                 F.lit(1).cast("bigint").alias("copies"),
-                utc_date("win_start").alias("alert_date"),
             )
         )
 
     def combine(self, summaries: DataFrame) -> DataFrame:
         # A position in the log belongs to one micro-batch, so distinct counts add up.
-        return summaries.groupBy(*self._KEY, "alert_date").agg(
+        return summaries.groupBy(*self._KEY).agg(
             F.max("latest").alias("latest"),
             F.min("first_seen").alias("first_seen"),
             F.sum("copies").alias("copies"),

@@ -1,5 +1,7 @@
 """Fleet-wide window means that a stream stores at once and a batch job corrects later."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -20,12 +22,11 @@ class WindowStore:
     """One row per closed window. Stop the stream while a repair runs."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.table = VersionedTable(spark, path, partition_by="window_date")
+        self.table = VersionedTable(spark, path, _fullest)
 
     def start(self, readings: DataFrame, checkpoint: str, trigger: str = LIVE) -> StreamingQuery:
         """Store each window of a stream of readings when the watermark closes it."""
-        means = streaming_means(readings).select("win_start", *_VALUES, F.lit(0).alias("repairs"))
-        writer = self.table.merging_writer(means, _dated, _latest_repair)
+        writer = self.table.merging_writer(streaming_means(readings), lambda means: means.drop("win_end"))
         spark = readings.sparkSession
         return start(spark, writer, checkpoint, trigger, fleet_state(spark))
 
@@ -33,16 +34,20 @@ class WindowStore:
         end = plus_seconds("win_start", ALERT_WINDOWS.length).alias("win_end")
         return self.table.read().select("win_start", end, "avg_temp", "avg_hum", "n_readings")
 
-    def repair(self, readings: DataFrame) -> DataFrame:
+    def repair(self, readings: DataFrame, dates: tuple[date, date] | None = None) -> DataFrame:
         """Correct the table from all `readings`, late ones included, and return what changed.
 
-        Windows that the stream still holds open are left to it.
+        Windows that the stream still holds open are left to it. A window only changes if it gains
+        readings, so a log that retention has cut short takes nothing away. With `dates`, only the
+        windows that start from the first to the last of them are considered.
         """
+        windows = _closed_windows(readings)
+        if dates is not None:
+            windows = windows.where(utc_date("win_start").between(*(day.isoformat() for day in dates)))
         corrections = materialize(
-            _closed_windows(readings)
-            .alias("new")
+            windows.alias("new")
             .join(self.table.read().alias("old"), "win_start", "left")
-            .where("new.n_readings IS DISTINCT FROM old.n_readings")
+            .where("new.n_readings > coalesce(old.n_readings, 0)")
             .selectExpr(
                 "win_start",
                 "if(old.n_readings IS NULL, 'insert', 'update') AS repair_kind",
@@ -52,7 +57,6 @@ class WindowStore:
                 "new.avg_temp AS new_avg_temp",
                 "old.avg_hum AS old_avg_hum",
                 "new.avg_hum AS new_avg_hum",
-                "coalesce(old.repairs, 0) + 1 AS repairs",
             ),
             "corrections",
         )
@@ -61,10 +65,9 @@ class WindowStore:
             "new_readings AS n_readings",
             "new_avg_temp AS avg_temp",
             "new_avg_hum AS avg_hum",
-            "repairs",
         )
-        self.table.merge(_dated(corrected), _latest_repair)
-        return corrections.drop("repairs")
+        self.table.merge(corrected)
+        return corrections
 
 
 def _closed_windows(readings: DataFrame) -> DataFrame:
@@ -80,11 +83,7 @@ def _closed_windows(readings: DataFrame) -> DataFrame:
     return windows.where(closes_at <= latest).select("win_start", "n_readings", *rounded_means())
 
 
-def _dated(windows: DataFrame) -> DataFrame:
-    return windows.withColumn("window_date", utc_date("win_start"))
-
-
-def _latest_repair(windows: DataFrame) -> DataFrame:
-    latest = F.max(F.struct("repairs", *_VALUES)).alias("latest")
-    keys = ["win_start", "window_date"]
-    return windows.groupBy(*keys).agg(latest).select(*keys, "latest.*")
+def _fullest(windows: DataFrame) -> DataFrame:
+    """Of each window, the version with the most readings."""
+    fullest = F.max(F.struct(*_VALUES)).alias("fullest")
+    return windows.groupBy("win_start").agg(fullest).select("win_start", "fullest.*")
