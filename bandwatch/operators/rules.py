@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bandwatch.functions.bands import any_band, band_hit, is_active
-from bandwatch.operators.lookup import join_lookup
+from bandwatch.operators.lookup import broadcast_if_small, join_lookup
 from bandwatch.schemas import BOUND_COLUMNS, METRICS, UNUSED_BOUND, Metric
 
 # Values are looked up by cell. Anything beyond the outermost cells falls into them, so a band
@@ -16,8 +16,6 @@ CELL_WIDTH = 8
 OUTERMOST_CELL = 16
 CELL_KEYS = ("_metric", "_cell")
 
-PAIRING_LANES = 64
-
 
 def normalize_rules(rules: DataFrame, marker: int = UNUSED_BOUND) -> DataFrame:
     """Turn each bound that holds `marker` into null."""
@@ -88,14 +86,8 @@ def pair_rules(means: DataFrame, rules: DataFrame) -> DataFrame:
     """Every window beside every rule, with `temp_hit`, `hum_hit` and `any_hit`.
 
     The result has windows times rules rows, so this is for explaining alerts; `match_rules`
-    raises them. Windows are dealt to lanes, and each lane gets a copy of the rules.
+    raises them.
     """
-    dealt = means.withColumn("_pairing", F.pmod(F.hash("win_start"), PAIRING_LANES))
-    every_lane = F.sequence(F.lit(0), F.lit(PAIRING_LANES - 1))
-    copies = normalize_rules(rules).withColumn("_pairing", F.explode(every_lane))
     hits = {f"{metric.short}_hit": band_hit(metric) for metric in METRICS}
-    return (
-        join_lookup(dealt, copies, "_pairing")
-        .withColumns(hits | {"any_hit": any_band()})
-        .drop("_pairing")
-    )
+    pairs = means.crossJoin(broadcast_if_small(normalize_rules(rules)))
+    return pairs.withColumns(hits | {"any_hit": any_band()})

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from bandwatch.functions.parsing import strict_int
 from bandwatch.operators.rules import normalize_rules
 from bandwatch.schemas import BOUND_COLUMNS, RULE_COLUMNS, UNUSED_BOUND
+from bandwatch.sources.files import Files
 
 # A quote inside a quoted field is doubled, as spreadsheets write it. Backslashes are plain text.
 # The parser gives up on a line with more than `maxColumns` fields, so that is set out of reach.
@@ -19,8 +20,16 @@ _FIELDS_AS_TEXT = ", ".join(f"{name} STRING" for name in RULE_COLUMNS)
 
 
 def read_rules(spark: SparkSession, path: str) -> DataFrame:
-    """The rules in the CSV file `path`, with unused bounds as nulls."""
-    return _typed(spark.read.csv(path, schema=_FIELDS_AS_TEXT, header=True, **CSV_DIALECT))
+    """The rules in the CSV file `path`, or in a folder of them, with unused bounds as nulls.
+
+    Each file is read once, now and whole, so replacing it later changes nothing in the result.
+    """
+    files = Files(spark)
+    if not files.exists(path):
+        raise FileNotFoundError(f"no rule file at {path}")
+    paths = [path] if files.is_file(path) else [f"{path}/{name}" for name in files.names(path)]
+    texts = F.array(*(F.lit(files.read_text(file)) for file in paths)).cast("array<string>")
+    return parse_revisions(spark.tvf.explode(texts).toDF("csv_text"))
 
 
 def write_rules(rules: DataFrame, folder: str) -> None:

@@ -30,6 +30,8 @@ EDITED_FILE = (
     "-999,n/a,12.5,+3, 4,-999, Süd \\ ,extra\n"
     '"5",2147483648,,"",7\n'
     f"6{',' * 30_000}\n"
+    '7,,,1,2,3,"cold\rroom"\n'
+    "8,,,1,2,3,note\r9,,,1,2,3,no rule\n"
     "# a remark"
 )
 EDITED_RULES = [
@@ -37,6 +39,8 @@ EDITED_RULES = [
     (-999, None, None, 3, None, -999, " Süd \\ "),
     (5, None, None, None, 7, None, None),
     (6, None, None, None, None, None, None),
+    (7, None, None, 1, 2, 3, "cold\rroom"),
+    (8, None, None, 1, 2, 3, "note\r9"),
     (None,) * 7,
 ]
 
@@ -122,6 +126,15 @@ def test_a_rule_file_and_its_saved_revision_read_alike(spark, tmp_path):
     assert rows_of(parse_revisions(saved)) == EDITED_RULES
 
 
+def test_a_file_replaced_while_its_rules_are_in_use_gives_all_old_or_all_new(spark, tmp_path):
+    (tmp_path / "rules.csv").write_text("header\n1,,,1,2,100,old\n")
+    old = read_rules(spark, str(tmp_path / "rules.csv"))
+    (tmp_path / "new.csv").write_text("header\n" + "2,,,1,2,200,new\n" * 10)
+    (tmp_path / "new.csv").rename(tmp_path / "rules.csv")
+    assert bag(old, "code") == {(100,): 1}
+    assert bag(read_rules(spark, str(tmp_path / "rules.csv")), "code") == {(200,): 10}
+
+
 def test_written_rules_read_back(spark, tmp_path):
     rules = frame(spark, EDITED_RULES, schemas.RULES)
     write_rules(rules, str(tmp_path / "rules"))
