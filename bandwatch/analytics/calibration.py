@@ -1,7 +1,5 @@
 """How far each sensor's temperature is from that of the other sensors in its building."""
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,63 +8,25 @@ from bandwatch.operators.quantiles import exact_median
 from bandwatch.operators.register import hourly_cells
 from bandwatch.workspace import materialize
 
-CELLS_PER_TASK = 1_000_000
-
 _BUILDING_HOUR = ["building_id", "hour"]
 
 
-def sensor_bias(
-    readings: DataFrame, sensors: DataFrame, passes: int = 10, cells_per_task: int = CELLS_PER_TASK
-) -> DataFrame:
+def sensor_bias(readings: DataFrame, sensors: DataFrame, passes: int = 10) -> DataFrame:
     """Each sensor's offset, fitted in turns with its building's level in each hour.
 
-    Buildings are independent. One with at most `cells_per_task` sensor hours is fitted inside a
-    task, which takes a single shuffle. Larger ones are fitted by joins, pass by pass.
+    Levels are averaged from partial sums, and a task holds no more than the hours of single
+    sensors, so a building may be of any size.
     """
     cells = materialize(hourly_cells(readings, sensors), "cells")
-    large = cells.groupBy("building_id").count().where(f"count > {cells_per_task}")
-    if large.isEmpty():
-        return _fit_in_tasks(cells, passes)
-    in_tasks = _fit_in_tasks(cells.join(large, "building_id", "anti"), passes)
-    by_joins = _fit_by_joins(materialize(cells.join(large, "building_id", "semi"), "cells"), passes)
-    return in_tasks.unionByName(by_joins)
-
-
-def _fit_in_tasks(cells: DataFrame, passes: int) -> DataFrame:
-    def fit(building: pd.DataFrame) -> pd.DataFrame:
-        ids, sensor, n_hours = np.unique(
-            building["sensor_id"], return_inverse=True, return_counts=True
-        )
-        _, hour, n_sensors = np.unique(building["hour"], return_inverse=True, return_counts=True)
-        value = building["value"].to_numpy()
-        bias = np.zeros(len(ids))
-        for _ in range(passes):
-            level = np.bincount(hour, value - bias[sensor]) / n_sensors
-            bias = np.bincount(sensor, value - level[hour]) / n_hours
-        building_id = building["building_id"].iat[0]
-        return pd.DataFrame(
-            {"sensor_id": ids, "building_id": building_id, "n_hours": n_hours, "bias": bias}
-        )
-
-    schema = "sensor_id BIGINT, building_id BIGINT, n_hours BIGINT, bias DOUBLE"
-    return cells.groupBy("building_id").applyInPandas(fit, schema)
-
-
-def _fit_by_joins(cells: DataFrame, passes: int) -> DataFrame:
-    by_sensor = ["sensor_id", "building_id"]
-    biases = cells.groupBy(*by_sensor).agg(F.count("*").alias("n_hours"), F.lit(0.0).alias("bias"))
+    bias = F.expr("avg(value - level) OVER (PARTITION BY sensor_id)")
+    fitted = cells.withColumn("bias", F.lit(0.0))
     for _ in range(passes):
-        levels = (
-            cells.join(biases, by_sensor)
-            .groupBy(*_BUILDING_HOUR)
-            .agg(F.expr("avg(value - bias) AS level"))
-        )
-        biases = (
-            join_lookup(cells, materialize(levels, "levels"), *_BUILDING_HOUR)
-            .groupBy(*by_sensor)
-            .agg(F.count("*").alias("n_hours"), F.expr("avg(value - level) AS bias"))
-        )
-    return biases
+        levels = fitted.groupBy(*_BUILDING_HOUR).agg(F.expr("avg(value - bias) AS level"))
+        levelled = join_lookup(cells, materialize(levels, "levels"), *_BUILDING_HOUR)
+        fitted = levelled.withColumn("bias", bias)
+    return fitted.groupBy("sensor_id", "building_id").agg(
+        F.count("*").alias("n_hours"), F.max("bias").alias("bias")
+    )
 
 
 def drift_trends(

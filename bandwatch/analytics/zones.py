@@ -3,6 +3,7 @@
 Two sensors are compared over the hours that they share, so no pair can be ruled out unseen. Pairs
 never become rows, though. A building is cut into tiles of bounded size; a task correlates two
 tiles by matrix products and returns one edge per sensor, enough to keep its groups connected.
+A sensor's series is packed into one row before it is copied to its tiles.
 """
 
 import numpy as np
@@ -14,7 +15,8 @@ from pyspark.sql import functions as F
 import bandwatch
 from bandwatch.operators.components import connected_components, least_reachable
 from bandwatch.operators.lookup import join_lookup
-from bandwatch.operators.register import hourly_cells, placed_sensors
+from bandwatch.operators.register import hourly_cells
+from bandwatch.workspace import materialize
 
 TILE_SENSORS = 512
 
@@ -32,41 +34,46 @@ def climate_zones(
     """Each sensor's zone, named after its least sensor: all that chains of close pairs reach."""
     # Tasks get this module's helpers by value, so executors need not have the package.
     cloudpickle.register_pickle_by_value(bandwatch)
-    register = placed_sensors(sensors)
-    tile_counts = register.groupBy("building_id").agg(
-        F.expr(f"int(ceil(count(*) / {tile_sensors})) AS tiles")
+    series = (
+        hourly_cells(readings, sensors)
+        .groupBy("building_id", "sensor_id")
+        .agg(F.collect_list(F.struct("hour", "value")).alias("cells"))
+        .selectExpr("building_id", "sensor_id", "cells.hour AS hours", "cells.value AS means")
     )
-    tiled = join_lookup(register, tile_counts, "building_id").selectExpr(
-        "sensor_id", "tiles", "pmod(hash(sensor_id), tiles) AS tile"
+    series = materialize(series, "series")
+    tile_counts = series.groupBy("building_id").agg(
+        F.expr(f"int(ceil(count(*) / {tile_sensors})) AS tiles")
     )
     meetings = (
-        hourly_cells(readings, sensors)
-        .join(tiled, "sensor_id")
+        join_lookup(series, materialize(tile_counts, "tile-counts"), "building_id")
+        .selectExpr("*", "pmod(hash(sensor_id), tiles) AS tile")
         .selectExpr("*", "explode(sequence(0, tiles - 1)) AS partner")
         .selectExpr("*", "least(tile, partner) AS left", "greatest(tile, partner) AS right")
         .drop("tiles", "partner")
     )
     edges = meetings.groupBy("building_id", "left", "right").applyInPandas(
-        lambda cells: _spanning_edges(cells, min_hours, min_correlation),
+        lambda members: _spanning_edges(members, min_hours, min_correlation),
         "node BIGINT, other BIGINT",
     )
-    zones = connected_components(edges).toDF("sensor_id", "zone_id")
+    zones = materialize(connected_components(edges).toDF("sensor_id", "zone_id"), "zones")
     sizes = zones.groupBy("zone_id").agg(F.count("*").alias("zone_size"))
     return (
-        join_lookup(zones, sizes, "zone_id")
-        .join(register, "sensor_id")
+        join_lookup(zones, materialize(sizes, "zone-sizes"), "zone_id")
+        .join(series, "sensor_id")
         .select("sensor_id", "building_id", "zone_id", "zone_size")
     )
 
 
-def _spanning_edges(cells: pd.DataFrame, min_hours: int, min_correlation: float) -> pd.DataFrame:
+def _spanning_edges(members: pd.DataFrame, min_hours: int, min_correlation: float) -> pd.DataFrame:
     """An edge from each sensor of two tiles to the least sensor that links between them reach."""
-    ids, rows = np.unique(cells["sensor_id"], return_inverse=True)
-    hours, columns = np.unique(cells["hour"], return_inverse=True)
+    members = members.sort_values("sensor_id")
+    ids = members["sensor_id"].to_numpy()
+    rows = np.repeat(np.arange(len(ids)), members["hours"].map(len))
+    hours, columns = np.unique(np.concatenate(members["hours"].tolist()), return_inverse=True)
     series = np.full((len(ids), len(hours)), np.nan)
-    series[rows, columns] = cells["value"]
-    left = np.unique(rows[cells["tile"] == cells["left"]])
-    right = np.unique(rows[cells["tile"] == cells["right"]])
+    series[rows, columns] = np.concatenate(members["means"].tolist())
+    left = np.flatnonzero(members["tile"] == members["left"])
+    right = np.flatnonzero(members["tile"] == members["right"])
 
     in_left, in_right = np.nonzero(_linked(series[left], series[right], min_hours, min_correlation))
     roots = least_reachable(len(ids), left[in_left], right[in_right])
