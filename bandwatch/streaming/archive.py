@@ -35,7 +35,7 @@ def compact(spark: SparkSession, archive: str, compacted: str, since: date = dat
     """
     order = ["arrival_date", *POSITION_COLUMNS]
     records = read_archive(spark, archive).where(F.col("arrival_date") >= since.isoformat())
-    in_order = records.distinct().orderBy(*order)
+    in_order = records.repartitionByRange(*order).distinct().sortWithinPartitions(*order)
     writer = in_order.write.option("partitionOverwriteMode", "dynamic")
     writer.parquet(compacted, mode="overwrite", partitionBy="arrival_date")
 

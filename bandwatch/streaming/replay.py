@@ -9,9 +9,6 @@ from bandwatch.sources.files import Files, stream_folder
 from bandwatch.streaming.runner import catch_up
 from bandwatch.workspace import new_folder
 
-# The copy is read once. Small row groups let all cores share a delivery, however few files it has.
-_COPY_OPTIONS = {"parquet.block.size": 2**20, "parquet.enable.dictionary#record_value": False}
-
 
 class Replay:
     """A copy of `rows`, cut into numbered deliveries that land in an inbox one at a time.
@@ -40,7 +37,7 @@ class Replay:
         return cls(readings, sum((F.when(second > cut, 1).otherwise(0) for cut in cuts), F.lit(0)))
 
     def __enter__(self) -> "Replay":
-        writer = self._rows.withColumn("delivery", self._delivery).write.options(**_COPY_OPTIONS)
+        writer = self._rows.withColumn("delivery", self._delivery).write
         writer.parquet(f"{self._folder}/waiting", partitionBy="delivery")
         names = self._files.names(f"{self._folder}/waiting")
         self._waiting = sorted(int(name.removeprefix("delivery=")) for name in names)
