@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bandwatch.functions.bands import is_plausible
-from bandwatch.functions.times import HOUR, utc_date
+from bandwatch.functions.times import HOUR, is_credible, utc_date
 from bandwatch.operators.register import hourly_cells
 from bandwatch.schemas import METRICS
 
@@ -15,10 +15,10 @@ def degree_hours(
     """Per building and UTC date, how far and how long it was outside the comfortable range.
 
     A building's temperature in an hour is the mean of its sensors' means. Each degree below
-    `lowest` or above `highest` in an hour is one degree hour.
+    `lowest` or above `highest` in an hour is one degree hour. Reset clocks are ignored.
     """
     return (
-        hourly_cells(readings, sensors)
+        hourly_cells(readings.where(is_credible("event_time")), sensors)
         .groupBy("building_id", "hour")
         .agg(F.avg("value").alias("level"))
         .withColumn("reading_date", utc_date(F.timestamp_seconds(F.col("hour") * HOUR)))

@@ -6,10 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bandwatch.functions.bands import is_plausible
-from bandwatch.functions.means import rounded_ratio, totals
+from bandwatch.functions.means import rounded_ratio
 from bandwatch.functions.times import MINUTE, seconds_between
 from bandwatch.operators.lookup import join_lookup
-from bandwatch.operators.register import building_means, with_building
+from bandwatch.operators.register import building_means, building_panes
 from bandwatch.operators.rules import bands_by_metric
 from bandwatch.operators.windows import (
     ALERT_WINDOWS,
@@ -84,15 +84,23 @@ def onset_risk(readings: DataFrame, sensors: DataFrame, rules: DataFrame) -> Dat
 
 def _onset_examples(readings: DataFrame, sensors: DataFrame, rules: DataFrame) -> DataFrame:
     in_latest_half = seconds_between("win_start", "event_time") >= ALERT_WINDOWS.slide
+    squares = F.expr("sum(temperature * temperature) AS squares")
+    variance = F.expr("squares / n_temp - pow(sum_temp / n_temp, 2)")
     windows = (
-        assign_windows(with_building(readings.where(is_plausible(TEMPERATURE)), sensors))
+        assign_windows(building_panes(readings.where(is_plausible(TEMPERATURE)), sensors, squares))
         .groupBy("building_id", "win_start")
         .agg(
-            *totals(),
-            F.avg(F.when(in_latest_half, F.col("temperature"))).alias("latest"),
-            F.stddev_pop("temperature").alias("scatter"),
+            *(F.sum(name).alias(name) for name in ("sum_temp", "n_temp", "squares")),
+            F.sum(F.when(in_latest_half, F.col("sum_temp"))).alias("sum_latest"),
+            F.sum(F.when(in_latest_half, F.col("n_temp"))).alias("n_latest"),
+        )
+        .withColumns(
+            {
+                "avg_temp": rounded_ratio("sum_temp", "n_temp"),
+                "latest": F.col("sum_latest") / F.col("n_latest"),
+                "scatter": F.sqrt(F.greatest(variance, F.lit(0))),
+            }
         )
-        .withColumn("avg_temp", rounded_ratio("sum_temp", "n_temp"))
     )
     followed = (
         with_neighbours(windows, ["building_id"], ["avg_temp", "latest", "scatter"], next=HORIZON)

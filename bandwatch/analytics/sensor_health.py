@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bandwatch.functions.bands import is_plausible
-from bandwatch.functions.times import DAY, period_number, seconds_between
+from bandwatch.functions.times import DAY, HOUR, is_credible, period_number, seconds_between
 from bandwatch.operators.lookup import join_lookup
 from bandwatch.operators.ordered import (
     SENSOR_BLOCK_SECONDS,
@@ -44,6 +44,11 @@ def silence_gaps(readings: DataFrame, longer_than: int = 60, by: Sequence[str] =
     )
 
 
+def outages(readings: DataFrame, longer_than: int = 12 * HOUR) -> DataFrame:
+    """Each sensor's `silence_gaps`. A reset clock tells no time, so it neither ends nor opens one."""
+    return silence_gaps(readings.where(is_credible("event_time")), longer_than, ["sensor_id"])
+
+
 def liveness(readings: DataFrame, sensors: DataFrame, silent_after: int = DAY) -> DataFrame:
     """Each known sensor as unregistered, never seen, silent or live, as of the latest reading."""
     seen = (

@@ -1,15 +1,19 @@
 """Lasting changes in a building's normal temperature or humidity.
 
 Each building gets one level per hour, free of the weather and of which sensors happened to
-report. At every hour the days before are then compared with the days after by a two-sample t
-statistic, a moving-sum change point test, and the strongest hour of each change is reported.
+report. That series is cut into steady stretches. A step between two stretches is reported if most
+of the building's sensors, each compared with itself, made it too.
 """
 
+import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+import bandwatch
+from bandwatch.analytics.steps import find_steps
 from bandwatch.functions.bands import is_plausible
-from bandwatch.functions.times import DAY, HOUR, MINUTE, period_number
+from bandwatch.functions.times import DAY, HOUR, MINUTE, is_credible, period_number
 from bandwatch.operators.lookup import join_lookup
 from bandwatch.operators.register import placed_sensors
 from bandwatch.schemas import METRICS
@@ -28,90 +32,85 @@ _SERIES = ["building_id", "metric"]
 def climate_shifts(
     readings: DataFrame,
     sensors: DataFrame,
-    span_hours: int = 72,
-    min_hours: int = 8,
+    hold_hours: int = 48,
     min_shift: float = 3.0,
-    min_score: float = 4.0,
+    min_score: float = 3.5,
 ) -> DataFrame:
     """Per building and metric, each hour from which its level stays changed.
 
-    `level_before` and `level_after` are means over `span_hours` on either side, each from at least
-    `min_hours` hours with readings. A change must be `min_shift` degrees or percent and
-    `min_score` standard errors large. It must also last: both halves of the span after it have
-    to lie beyond both halves of the span before it, which a spell of a day or so does not do.
+    A shift must be `min_shift` degrees or percent and `min_score` standard errors large, and the
+    levels on both sides must hold for `hold_hours`. Nearer than that to either end of the readings,
+    a change cannot be told from a passing spell and is not reported. Nor is slow creep.
     """
-    half = span_hours // 2
-    series = Window.partitionBy(*_SERIES).orderBy("hour")
-    statistics = {}
-    for side, first in (("before", -span_hours), ("after", 0)):
-        last = first + span_hours - 1
-        span = series.rangeBetween(first, last)
-        halves = series.rangeBetween(first, last - half), series.rangeBetween(first + half, last)
-        statistics |= {
-            f"hours_{side}": F.count("*").over(span),
-            f"level_{side}": F.avg("level").over(span),
-            f"var_{side}": F.var_samp("level").over(span),
-            f"halves_{side}": F.array(*(F.avg("level").over(frame) for frame in halves)),
-        }
-
-    shift = F.col("level_after") - F.col("level_before")
-    # Readings are whole numbers, so a level is never known more exactly than to a tenth.
-    error = F.expr("greatest(sqrt(var_before / hours_before + var_after / hours_after), 0.1)")
-    clearance = F.greatest(
-        F.array_min("halves_after") - F.array_max("halves_before"),
-        F.array_min("halves_before") - F.array_max("halves_after"),
-    )
-    strongest_nearby = F.max(F.struct("score", "hour")).over(series.rangeBetween(-half, half))
+    # Tasks get the helpers by value, so executors need not have the package.
+    cloudpickle.register_pickle_by_value(bandwatch)
+    cells = materialize(_cells(readings, sensors), "cells")
+
+    def steps_of(key: tuple, series: pd.DataFrame) -> pd.DataFrame:
+        levels = series.set_index("hour")["level"].sort_index()
+        return find_steps(levels, hold_hours, min_shift, min_score).assign(**dict(zip(_SERIES, key)))
+
+    schema = """building_id BIGINT, metric STRING, hour BIGINT, level_before DOUBLE,
+                level_after DOUBLE, shift DOUBLE, score DOUBLE, hours_before BIGINT,
+                hours_after BIGINT, first_hour BIGINT, last_hour BIGINT"""
+    steps = materialize(_levels(cells).groupBy(*_SERIES).applyInPandas(steps_of, schema), "steps")
     return (
-        building_levels(readings, sensors)
-        .withColumns(statistics)
-        .where(F.least("hours_before", "hours_after") >= min_hours)
-        .where(F.forall(F.concat("halves_before", "halves_after"), F.isnotnull))
-        .withColumns({"shift": shift, "score": F.abs(shift) / error})
-        .withColumn("strongest", strongest_nearby)
-        .where(F.expr("strongest.hour = hour") & (F.col("score") >= min_score))
-        .where((F.abs(shift) >= min_shift) & (clearance >= F.abs(shift) / 2))
-        .select(
-            *_SERIES,
-            F.timestamp_seconds(F.col("hour") * HOUR).alias("shifted_at"),
-            "level_before",
-            "level_after",
-            "shift",
-            "score",
-            "hours_before",
-            "hours_after",
-        )
+        steps.join(_made_by_most(steps, cells), [*_SERIES, "hour"], "semi")
+        .withColumn("hour", F.timestamp_seconds(F.col("hour") * HOUR))
+        .withColumnRenamed("hour", "shifted_at")
+        .drop("first_hour", "last_hour")
     )
 
 
-def building_levels(readings: DataFrame, sensors: DataFrame) -> DataFrame:
-    """Per building, metric and `hour` since the epoch, the `level` net of the weather.
-
-    A level is the building's overall mean plus the median departure of its sensors from their
-    own means. One faulty, new or retired sensor therefore does not move it.
-    """
-    cells = (
-        readings.where("event_time IS NOT NULL")
+def _cells(readings: DataFrame, sensors: DataFrame) -> DataFrame:
+    """Each placed sensor's mean plausible `value` per metric and slot."""
+    return (
+        readings.where(is_credible("event_time"))
         .groupBy("sensor_id", period_number("event_time", SLOT_SECONDS).alias("slot"))
         .agg(*(F.avg(F.when(is_plausible(m), F.col(m.name))).alias(m.name) for m in METRICS))
         .join(placed_sensors(sensors), "sensor_id")
         .unpivot(["building_id", "sensor_id", "slot"], None, "metric", "value")
         .where("value IS NOT NULL")
-        .withColumn("usual", F.avg("value").over(Window.partitionBy("sensor_id", "metric")))
     )
-    slots = cells.groupBy(*_SERIES, "slot").agg(
-        _median(F.col("value") - F.col("usual")).alias("departure"), F.avg("usual").alias("usual")
+
+
+def _levels(cells: DataFrame) -> DataFrame:
+    """Per building, metric and `hour` since the epoch, the `level` net of the weather.
+
+    A level is the building's overall mean plus the median departure of its sensors from their
+    own means. One new or retired sensor therefore does not move it.
+    """
+    usual = F.avg("value").over(Window.partitionBy("sensor_id", "metric"))
+    slots = (
+        cells.withColumn("usual", usual)
+        .groupBy(*_SERIES, "slot")
+        .agg(_median(F.expr("value - usual")).alias("departure"), F.avg("usual").alias("usual"))
     )
     slots = materialize(slots, "departures")
     overall = F.avg("usual").over(Window.partitionBy(*_SERIES))
     return (
         join_lookup(slots, materialize(_weather(slots), "weather"), "metric", "slot")
-        .groupBy(*_SERIES, F.floor(F.col("slot") * SLOT_SECONDS / HOUR).alias("hour"))
+        .groupBy(*_SERIES, _hour().alias("hour"))
         .agg(F.expr("avg(departure - weather) AS departure"), F.avg("usual").alias("usual"))
         .select(*_SERIES, "hour", (overall + F.col("departure")).alias("level"))
     )
 
 
+def _made_by_most(steps: DataFrame, cells: DataFrame) -> DataFrame:
+    """The steps of which most sensors that were heard in both stretches made at least half."""
+    earlier = _hour() < F.col("hour")
+    before, after = (F.avg(F.when(side, F.col("value"))) for side in (earlier, ~earlier))
+    return (
+        join_lookup(cells, steps, *_SERIES)
+        .where(_hour().between(F.col("first_hour"), F.col("last_hour")))
+        .groupBy(*_SERIES, "hour", "shift", "sensor_id")
+        .agg(((after - before) / F.col("shift") >= 0.5).alias("moved"))
+        .groupBy(*_SERIES, "hour")
+        .agg(F.expr("count_if(moved) > count_if(NOT moved) AS most"))
+        .where("most")
+    )
+
+
 def _weather(slots: DataFrame) -> DataFrame:
     """Per metric and slot, the passing departure that buildings share.
 
@@ -132,5 +131,9 @@ def _weather(slots: DataFrame) -> DataFrame:
     )
 
 
+def _hour() -> Column:
+    return F.floor(F.col("slot") * SLOT_SECONDS / HOUR)
+
+
 def _median(value: Column) -> Column:
     return F.percentile_approx(value, 0.5, 1_000)

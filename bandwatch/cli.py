@@ -20,6 +20,13 @@ _OPTIONS = {
     "reload": {"action": "store_true", "help": "follow edits of the rule file without a restart"},
     "checkpoint": {"help": "folder for offsets and state; a new one starts from the beginning"},
     "source": {"help": "folder of records to read instead of the broker"},
+    "read-option": {
+        "nargs": 2,
+        "action": "append",
+        "default": [],
+        "metavar": ("NAME", "VALUE"),
+        "help": "option of the source, e.g. maxOffsetsPerTrigger or maxBytesPerTrigger",
+    },
     "target": {"help": "folder of records to write instead of the broker"},
     "readings": {"help": "Parquet file or folder of typed readings"},
     "sensors": {"help": "Parquet file or folder of the device register"},
@@ -60,10 +67,11 @@ def _parser() -> argparse.ArgumentParser:
         return command
 
     tuning = ["routes", "window", "slide", "lateness", "max-lead"]
-    into_table, streamed = ["site", "table", "checkpoint"], ["source", "trigger"]
+    source = ["source", "read-option"]
+    into_table, streamed = ["site", "table", "checkpoint"], [*source, "trigger"]
 
     add(commands.alerts, ["site", "rules", "checkpoint"], [*streamed, "target", "reload", *tuning])
-    add(commands.preview, ["site", "rules"], ["source", *tuning])
+    add(commands.preview, ["site", "rules"], [*source, *tuning])
     add(commands.publish, ["site", "readings"], ["target", "checkpoint", "trigger"])
     add(commands.listen, ["table", "checkpoint"], ["site", *streamed])
     watch = add(commands.watch, ["site"], streamed)
@@ -74,10 +82,12 @@ def _parser() -> argparse.ArgumentParser:
     add(commands.compact, ["source", "target"], ["since"])
     add(commands.quarantine, [*into_table, "clean"], streamed)
     add(commands.building_alerts, [*into_table, "sensors", "rules"], streamed)
+    add(commands.silence, [*into_table, "sensors"], streamed)
     keep = add(commands.keep, into_table, streamed)
     keep.add_argument("kind", choices=[*commands.APPENDED_TABLES, *commands.MERGED_TABLES])
     add(commands.export, ["table"], ["output"]).add_argument("kind", choices=commands.MERGED_TABLES)
-    add(commands.repair, ["site", "table"], ["source", "output"])
+    add(commands.leftovers, ["table"])
+    add(commands.repair, ["site", "table"], [*source, "dates", "output"])
     add(commands.backfill, ["readings", "rules", "table"], ["dates"])
 
     add(commands.plans)

@@ -1,5 +1,6 @@
 """What each command of the command line does. A function's docstring is its command's help."""
 
+import dataclasses
 import inspect
 from argparse import Namespace
 
@@ -7,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bandwatch import schemas
 from bandwatch.analytics import alert_history
+from bandwatch.functions.parsing import sensor_id
 from bandwatch.operators.windows import Sliding
 from bandwatch.operators.wire import decode_alerts, decode_readings
 from bandwatch.plans import catalogue
@@ -15,6 +17,7 @@ from bandwatch.sources.kafka import KafkaBroker
 from bandwatch.sources.record_folder import RecordFolder
 from bandwatch.sources.rule_files import read_rules
 from bandwatch.sources.transport import Transport
+from bandwatch.sources.versioned_table import VersionedTable
 from bandwatch.streaming import aggregates, feeds, ingest
 from bandwatch.streaming import archive as archives
 from bandwatch.streaming.alerting import AlertService, start_building_alerts
@@ -22,6 +25,7 @@ from bandwatch.streaming.compound import start_compound_alerts
 from bandwatch.streaming.cooldown import start_cooldown
 from bandwatch.streaming.progress import follow
 from bandwatch.streaming.runner import finish, start_console
+from bandwatch.streaming.silence import start_silence_alarms
 from bandwatch.streaming.stores import AlertStore, HourlyRollup, LatestReadings
 from bandwatch.streaming.window_store import WindowStore
 from bandwatch.topics import Subscription
@@ -36,17 +40,21 @@ def _transport(folder: str | None) -> Transport:
     return RecordFolder(folder) if folder else KafkaBroker.from_environment()
 
 
+def _source(args: Namespace) -> Transport:
+    return dataclasses.replace(_transport(args.source), read_options=dict(args.read_option))
+
+
 def _service(args: Namespace) -> AlertService:
     windows = Sliding(args.window, args.slide)
     return AlertService(args.site, tuple(args.routes), windows, args.lateness, args.max_lead)
 
 
 def _sensor_records(args: Namespace) -> DataFrame:
-    return _transport(args.source).stream(_spark(), Subscription.to_readings(args.site))
+    return _source(args).stream(_spark(), Subscription.to_readings(args.site))
 
 
 def _alert_records(args: Namespace) -> DataFrame:
-    return _transport(args.source).stream(_spark(), Subscription.to_alerts(args.site))
+    return _source(args).stream(_spark(), Subscription.to_alerts(args.site))
 
 
 def _readings(args: Namespace) -> DataFrame:
@@ -57,6 +65,16 @@ def _alerts(args: Namespace) -> DataFrame:
     return decode_alerts(_alert_records(args))
 
 
+def _to_place(args: Namespace) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The stream of readings, the register, and the sensor ids that the topic holds so far."""
+    past = _transport(args.source).read(_spark(), Subscription.to_readings(args.site))
+    return (
+        _readings(args).withColumnRenamed("id", "sensor_id"),
+        read_folder(_spark(), args.sensors, schemas.SENSORS),
+        past.select(sensor_id(past["record_key"]).alias("sensor_id")),
+    )
+
+
 def _report(result: DataFrame, output: str | None = None) -> None:
     if output:
         result.write.parquet(output)
@@ -83,7 +101,7 @@ MERGED_TABLES = {
 
 def alerts(args: Namespace) -> None:
     """Run the alerting service: readings in, JSON alerts out."""
-    source, target = _transport(args.source), _transport(args.target)
+    source, target = _source(args), _transport(args.target)
     service = _service(args)
     start = service.start_reloading if args.reload else service.start
     follow(start(_spark(), source, target, args.rules, args.checkpoint, args.trigger))
@@ -91,7 +109,7 @@ def alerts(args: Namespace) -> None:
 
 def preview(args: Namespace) -> None:
     """Show the alerts that the present backlog would raise, and publish nothing."""
-    source = _transport(args.source)
+    source = _source(args)
     _report(_service(args).preview(_spark(), source, args.rules))
 
 
@@ -107,7 +125,7 @@ def publish(args: Namespace) -> None:
 
 def listen(args: Namespace) -> None:
     """Append the alerts of one site, or of all, to a table."""
-    source, spark = _transport(args.source), _spark()
+    source, spark = _source(args), _spark()
     query = feeds.start_listener(
         spark, source, args.table, args.checkpoint, args.trigger, site=args.site
     )
@@ -147,10 +165,15 @@ def quarantine(args: Namespace) -> None:
 
 def building_alerts(args: Namespace) -> None:
     """Append alerts on each building's own means to a table."""
-    readings = _readings(args).withColumnRenamed("id", "sensor_id")
-    sensors = read_folder(_spark(), args.sensors, schemas.SENSORS)
+    readings, sensors, history = _to_place(args)
     inputs = readings, sensors, read_rules(_spark(), args.rules)
-    follow(start_building_alerts(*inputs, args.table, args.checkpoint, args.trigger))
+    follow(start_building_alerts(*inputs, args.table, args.checkpoint, args.trigger, history))
+
+
+def silence(args: Namespace) -> None:
+    """Append an alarm to a table whenever a registered building is mute for ten minutes."""
+    *inputs, history = _to_place(args)
+    follow(start_silence_alarms(*inputs, args.table, args.checkpoint, args.trigger, history=history))
 
 
 def keep(args: Namespace) -> None:
@@ -169,10 +192,17 @@ def export(args: Namespace) -> None:
     _report(store(_spark(), args.table).read(), args.output)
 
 
+def leftovers(args: Namespace) -> None:
+    """List what earlier runs left in a merged table and no reader needs any more."""
+    for path in VersionedTable(_spark(), args.table).leftovers():
+        print(path)
+
+
 def repair(args: Namespace) -> None:
     """Correct the table of 'keep windows' with the readings that came too late."""
-    records = _transport(args.source).read(_spark(), Subscription.to_readings(args.site))
-    _report(WindowStore(_spark(), args.table).repair(decode_readings(records)), args.output)
+    records = _source(args).read(_spark(), Subscription.to_readings(args.site))
+    store = WindowStore(_spark(), args.table)
+    _report(store.repair(decode_readings(records), args.dates), args.output)
 
 
 def backfill(args: Namespace) -> None:

@@ -10,6 +10,9 @@ HOUR = 3_600
 DAY = 86_400
 MICROS_PER_SECOND = 1_000_000
 
+# A clock that has lost its setting counts from 1970 again. No sensor is older than this.
+EARLIEST_CREDIBLE = date(2000, 1, 1)
+
 
 def period_number(time: Column | str, seconds: int) -> Column:
     """How many whole periods of `seconds` lie between the epoch and `time`."""
@@ -30,6 +33,11 @@ def utc_midnight(day: date) -> Column:
     return F.lit(f"{day.isoformat()}T00:00:00Z").cast("timestamp")
 
 
+def is_credible(time: str) -> Column:
+    """Whether the column `time` can come from a clock that was set; null if it is null."""
+    return F.col(time) >= utc_midnight(EARLIEST_CREDIBLE)
+
+
 def plus_seconds(time: Column | str, seconds: Column | int) -> Column:
     return F.timestamp_micros(F.unix_micros(time) + F.lit(seconds).cast("long") * MICROS_PER_SECOND)
 

@@ -1,5 +1,7 @@
 """Joining many rows to a smaller table without trusting its size or the spread of the keys."""
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -38,12 +40,46 @@ def join_lookup(
     """
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(keys))
-    lanes = _lanes(rows if history is None else history, keys)
-    salted = rows.withColumn("_lane", F.pmod(F.spark_partition_id(), lanes))
-    copied = lookup.withColumn("_lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
+    salted, copied = _salted(rows, lookup, _lanes(rows if history is None else history, keys))
     return salted.join(copied, [*keys, "_lane"]).drop("_lane")
 
 
+def frozen(table: DataFrame, folder: str) -> DataFrame:
+    """A new copy of `table` in `folder`, which also records what each run of a stream used.
+
+    Spark rereads a joined file in every micro-batch, so an edit would reach the query half done.
+    """
+    path = f"{folder}/{uuid.uuid4().hex}"
+    table.write.parquet(path)
+    return table.sparkSession.read.schema(table.schema).parquet(path)
+
+
+def join_frozen(
+    stream: DataFrame, lookup: DataFrame, key: str, folder: str, history: DataFrame | None = None
+) -> DataFrame:
+    """Inner join of a stream with a copy of `lookup` that is made in `folder` now.
+
+    A lookup too large to broadcast is stored in sorted buckets, so that a micro-batch shuffles
+    only its own rows. Just the keys that are hot in `history` are stored several times.
+    """
+    if fits_broadcast(lookup):
+        return stream.join(F.broadcast(frozen(lookup, folder)), key)
+    spark, name = lookup.sparkSession, f"bandwatch_lookup_{uuid.uuid4().hex}"
+    salted, copied = _salted(stream, lookup, F.lit(1) if history is None else _lanes(history, (key,)))
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    writer = copied.repartition(buckets, key, "_lane").write.option("path", f"{folder}/{name}")
+    writer.bucketBy(buckets, key, "_lane").sortBy(key, "_lane").saveAsTable(name, "parquet")
+    return salted.join(spark.table(name), [key, "_lane"]).drop("_lane")
+
+
+def _salted(rows: DataFrame, lookup: DataFrame, lanes: Column) -> tuple[DataFrame, DataFrame]:
+    """`rows`, each in one `_lane` of its key, and `lookup`, with each row in all of them."""
+    return (
+        rows.withColumn("_lane", F.pmod(F.spark_partition_id(), lanes)),
+        lookup.withColumn("_lane", F.explode(F.sequence(F.lit(0), lanes - 1))),
+    )
+
+
 def _lanes(rows: DataFrame, keys: tuple[str, ...]) -> Column:
     """Over how many tasks the rows of a key are to be spread."""
     if rows.isStreaming:

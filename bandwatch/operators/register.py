@@ -1,12 +1,13 @@
 """Placing readings in buildings by means of the device register."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bandwatch.functions.bands import is_plausible
-from bandwatch.functions.times import HOUR, period_number
-from bandwatch.operators.lookup import join_lookup
-from bandwatch.operators.windows import window_means
+from bandwatch.functions.means import merged_totals, totals
+from bandwatch.functions.times import HOUR, period_number, period_start
+from bandwatch.operators.lookup import join_frozen
+from bandwatch.operators.windows import ALERT_WINDOWS, assign_windows, means_of_totals
 from bandwatch.schemas import TEMPERATURE, Metric
 
 
@@ -15,15 +16,34 @@ def placed_sensors(sensors: DataFrame) -> DataFrame:
 
 
 def with_building(
-    readings: DataFrame, sensors: DataFrame, history: DataFrame | None = None
+    readings: DataFrame, sensors: DataFrame, folder: str, history: DataFrame | None = None
 ) -> DataFrame:
-    """The readings whose sensor is in a known building, with its `building_id`."""
-    return join_lookup(readings, placed_sensors(sensors), "sensor_id", history=history)
+    """The streamed readings whose sensor is in a known building, with its `building_id`.
+
+    The register is fixed by a copy in `folder`. Past readings in `history` tell which sensors are
+    busy, for a register too large to broadcast.
+    """
+    return join_frozen(readings, placed_sensors(sensors), "sensor_id", folder, history)
+
+
+def building_panes(readings: DataFrame, sensors: DataFrame, *also: Column) -> DataFrame:
+    """The `totals` and the aggregates `also` of each placed sensor between two window starts.
+
+    The register is joined after summing, when even the busiest sensor has one row a pane.
+    """
+    pane = period_start("event_time", ALERT_WINDOWS.slide).alias("event_time")
+    return (
+        readings.where("event_time IS NOT NULL")
+        .groupBy("sensor_id", pane)
+        .agg(*totals(), *also)
+        .join(placed_sensors(sensors), "sensor_id")
+    )
 
 
 def building_means(readings: DataFrame, sensors: DataFrame) -> DataFrame:
     """The rows of `window_means` for each building."""
-    return window_means(with_building(readings, sensors), ["building_id"])
+    windows = assign_windows(building_panes(readings, sensors)).groupBy("building_id", "win_start")
+    return means_of_totals(windows.agg(*merged_totals()), ["building_id"])
 
 
 def hourly_cells(

@@ -69,7 +69,14 @@ def window_means(
     Without `by` all sensors are pooled and every reading weighs the same. Null metrics are
     skipped, and a reading without a time is in no window.
     """
-    return window_totals(readings, by, windows).select(
+    return means_of_totals(window_totals(readings, by, windows), by, windows, digits)
+
+
+def means_of_totals(
+    summed: DataFrame, by: Sequence[str] = (), windows: Sliding = ALERT_WINDOWS, digits: int = 2
+) -> DataFrame:
+    """The rows of `window_means` for those of `window_totals`."""
+    return summed.select(
         *by,
         "win_start",
         plus_seconds("win_start", windows.length).alias("win_end"),

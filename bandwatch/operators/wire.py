@@ -64,9 +64,7 @@ def inspect_readings(records: DataFrame) -> DataFrame:
         {name: F.col(name).cast("string") for name in ("record_key", "record_value")}
     )
     return texts.withColumn("payload", F.from_json("record_value", schema)).select(
-        "topic",
-        "record_key",
-        "record_value",
+        *records.columns,
         F.col("payload.id").alias("payload_id"),
         "payload.temperature",
         "payload.humidity",

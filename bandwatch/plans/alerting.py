@@ -93,6 +93,16 @@ def stream_alerts_routed(spark: SparkSession, data_dir: str) -> DataFrame:
     return _drain(spark, data_dir, *ROUTES)
 
 
+def stream_ingest_to_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Set bad records aside, drop retries, and feed all three alert topics from what remains."""
+    deployment = _Deployment(spark, data_dir, *ROUTES)
+    deployment.install_rules()
+    topics = deployment.sensor_log(), deployment.topics
+    folders = f"{deployment.folder}/quarantine", f"{deployment.folder}/checkpoint"
+    finish(deployment.service.start_vetted(spark, *topics, deployment.rule_file, *folders, BACKLOG))
+    return deployment.new_alerts()
+
+
 def stream_alerts_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop before the log's last day and restart twice on one checkpoint; nothing is repeated."""
     deployment = _Deployment(spark, data_dir, COMBINED)
@@ -172,7 +182,25 @@ def publish_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the stored readings to the sensor topic, and read the records back."""
     topics = RecordFolder(new_folder(spark, "topics"))
     feeds.publish_readings(Dataset(spark, data_dir).read("readings"), topics, SITE)
-    return inspect_readings(topics.read(spark))
+    return inspect_readings(topics.read(spark).select("topic", "record_key", "record_value"))
+
+
+def publish_keyed_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish earlier days, then the last, keeping each sensor in one partition and in time order."""
+    topics = RecordFolder(new_folder(spark, "topics"))
+    readings = Dataset(spark, data_dir).read("readings")
+    earlier = F.unix_seconds("event_time") < last_midnight(readings, "event_time")
+    for run in (earlier, ~earlier.eqNullSafe(True)):
+        # Sorting by time alone orders every sensor, and spreads a busy one over all tasks.
+        feeds.publish_readings(readings.where(run).orderBy("event_time"), topics, SITE)
+    return inspect_readings(topics.read(spark)).selectExpr(
+        "partition_no",
+        "log_offset",
+        """bigint(btrim(record_key, '"')) AS sensor_id""",
+        "temperature",
+        "humidity",
+        "timestamp_micros(event_micros) AS event_time",
+    )
 
 
 def listen_alert_feed(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bandwatch.analytics import (
     calibration,
+    daily_cycle,
     facilities,
     forecasting,
     profiles,
@@ -13,7 +14,6 @@ from bandwatch.analytics import (
     sketches,
     zones,
 )
-from bandwatch.functions.times import HOUR
 from bandwatch.sources.dataset import Dataset
 from bandwatch.workspace import materialize
 
@@ -25,8 +25,7 @@ def fleet_silence_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sensor_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stretches of over twelve hours in which one sensor was silent before it came back."""
-    readings = Dataset(spark, data_dir).read("readings")
-    return sensor_health.silence_gaps(readings, longer_than=12 * HOUR, by=["sensor_id"])
+    return sensor_health.outages(Dataset(spark, data_dir).read("readings"))
 
 
 def sensor_liveness(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,7 +122,14 @@ def predict_alert_onset(spark: SparkSession, data_dir: str) -> DataFrame:
 def detect_climate_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The moments when a building's normal temperature or humidity changed for good."""
     data = Dataset(spark, data_dir)
-    return shifts.climate_shifts(data.read("readings"), data.read("sensors"))
+    readings = data.read("reading_history").union(data.read("readings"))
+    return shifts.climate_shifts(readings, data.read("sensors"))
+
+
+def daily_cycle_departures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stretches when a building strays from what is usual for it at that time of day."""
+    data = Dataset(spark, data_dir)
+    return daily_cycle.departures(data.read("reading_history"), data.read("sensors"))
 
 
 def building_degree_hours(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,9 +1,10 @@
 """Streaming jobs that keep tables, run over a dataset's logs as one backlog or day by day."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from bandwatch.analytics import false_alarms
-from bandwatch.operators.register import with_building
+from bandwatch.functions.times import is_credible
 from bandwatch.operators.wire import decode_alerts, decode_readings
 from bandwatch.schemas import POSITION_COLUMNS
 from bandwatch.sources.dataset import Dataset
@@ -16,6 +17,7 @@ from bandwatch.streaming.cooldown import NOTIFICATIONS, start_cooldown
 from bandwatch.streaming.feeds import start_reading_feed
 from bandwatch.streaming.replay import Replay
 from bandwatch.streaming.runner import BACKLOG, LIVE, finish
+from bandwatch.streaming.silence import start_silence_alarms
 from bandwatch.streaming.stores import AlertStore, HourlyRollup, LatestReadings
 from bandwatch.streaming.window_store import WindowStore
 from bandwatch.workspace import new_folder
@@ -133,11 +135,13 @@ def stream_building_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_building_silence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raise an alarm whenever a whole building has sent nothing for ten minutes."""
+    """Raise an alarm whenever a registered building has sent nothing for ten minutes."""
     data = Dataset(spark, data_dir)
     table, checkpoint = _table_and_checkpoint(spark, "silence")
-    placed = with_building(data.stream("readings"), data.read("sensors"), data.read("readings"))
-    finish(aggregates.start_silence_alarms(placed, table, checkpoint, BACKLOG))
+    history = data.read("readings")
+    (began,) = history.where(is_credible("event_time")).agg(F.unix_seconds(F.min("event_time"))).first()
+    inputs = data.stream("readings"), data.read("sensors")
+    finish(start_silence_alarms(*inputs, table, checkpoint, BACKLOG, since=began, history=history))
     return spark.read.parquet(table)
 
 

@@ -14,6 +14,7 @@ TABLES = {
     "sensor_records": schemas.RECORDS,
     "alert_records": schemas.RECORDS,
     "readings": schemas.READINGS,
+    "reading_history": schemas.READINGS,
     "sensors": schemas.SENSORS,
     "alert_rules": schemas.RULES,
     "rule_files": schemas.RULE_FILES,

@@ -1,6 +1,5 @@
 """Topics kept as Parquet files: for archives, for replays, and for running without a broker."""
 
-import time
 import uuid
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
@@ -20,8 +19,8 @@ class RecordFolder:
     """A Parquet file or folder of records of any topics.
 
     Every write adds one segment, a subfolder that appears whole. A stream names its segments
-    after its micro-batches, so a batch that runs again after a failure adds nothing, and any
-    number of streams can share a folder.
+    after its micro-batches, so a batch that runs again after a failure adds nothing. Any
+    number of streams can share a folder, with one writer to a topic at a time.
 
     `read_options` go to the stream source, e.g. `maxBytesPerTrigger`. With `topic`, every record
     is read as one of that topic, whatever name it was stored under. With `until`, an epoch
@@ -32,6 +31,9 @@ class RecordFolder:
     read_options: Mapping[str, str] = field(default_factory=dict)
     topic: str | None = None
     until: int | None = None
+    partitions: int = 5
+    # For each segment that was looked at, an offset that none of its records exceeds.
+    _offset_bounds: dict[str, int] = field(default_factory=dict, init=False, repr=False, compare=False)
 
     def read(self, spark: SparkSession, topics: Subscription | None = None) -> DataFrame:
         return self._visible(read_folder(spark, self.path, RECORDS), topics)
@@ -51,19 +53,28 @@ class RecordFolder:
         return each_batch(records, self.publish)
 
     def publish(self, records: DataFrame, batch: MicroBatch | None = None) -> None:
-        # Each task is a partition. Its offsets count on from the clock's nanoseconds, which
-        # keeps them rising across writes without reading what the folder already holds.
-        row_in_task = f"monotonically_increasing_id() % {2**33}"
+        """Append `records`, without a shuffle. The key alone chooses a record's partition.
+
+        Offsets follow the order of the rows, with gaps, and go on from the greatest so far.
+        """
+        first = self._next_offset(records.sparkSession)
+        lot = "if(record_key IS NULL, spark_partition_id(), hash(record_key))"
         placed = records.selectExpr(
             "record_key",
             "record_value",
             "topic",
-            "spark_partition_id() AS partition_no",
-            f"{time.time_ns()} + {row_in_task} AS log_offset",
+            f"pmod({lot}, {self.partitions}) AS partition_no",
+            f"{first} + monotonically_increasing_id() AS log_offset",
             "current_timestamp() AS arrived_at",
         )
         write_segment(placed, self.path, batch.name if batch else str(uuid.uuid4()))
 
+    def _next_offset(self, spark: SparkSession) -> int:
+        if added := self.segments(spark) - self._offset_bounds.keys():
+            (greatest,) = self.read_segments(spark, added).agg(F.max("log_offset")).first()
+            self._offset_bounds.update(dict.fromkeys(added, greatest or 0))
+        return max(self._offset_bounds.values(), default=-1) + 1
+
     def _visible(self, records: DataFrame, topics: Subscription | None) -> DataFrame:
         if self.topic is not None:
             records = records.withColumn("topic", F.lit(self.topic))

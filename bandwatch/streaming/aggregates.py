@@ -7,17 +7,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from bandwatch.functions.means import rounded_means, totals
-from bandwatch.functions.times import MINUTE, plus_seconds
 from bandwatch.operators.windows import ALERT_WINDOWS, LATENESS_SECONDS, Sliding
 from bandwatch.sources.versioned_table import VersionedTable
 from bandwatch.streaming.runner import LIVE, REFRESH, start, start_table
-from bandwatch.streaming.state import CLOCK_LEAD, fleet_state, keyed_state, real_time, with_lateness
+from bandwatch.streaming.state import (
+    CLOCK_LEAD,
+    fleet_state,
+    real_time,
+    session_state,
+    with_lateness,
+)
 
 SESSION_GAP_SECONDS = 30
 
-# Tasks merge their own readings into sessions first, so a busy sensor shuffles only a few rows.
-_MERGE_LOCALLY = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
-
 
 def streaming_means(
     readings: DataFrame,
@@ -32,6 +34,13 @@ def streaming_means(
     its end, and its state is dropped. A later reading is left out of closed windows and still
     counts in open ones. In complete mode no window ever closes.
     """
+    return clocked_means(with_lateness(readings, lateness), by, windows, digits)
+
+
+def clocked_means(
+    readings: DataFrame, by: Sequence[str] = (), windows: Sliding = ALERT_WINDOWS, digits: int = 2
+) -> DataFrame:
+    """Like `streaming_means`, for readings that already have a `clock` with a watermark."""
     window = F.window(
         "clock",
         f"{windows.length} seconds",
@@ -39,8 +48,7 @@ def streaming_means(
         f"{CLOCK_LEAD % windows.slide} seconds",
     )
     return (
-        with_lateness(readings, lateness)
-        .groupBy(*by, window)
+        readings.groupBy(*by, window)
         .agg(*totals())
         .select(
             *by,
@@ -96,23 +104,5 @@ def start_sessions(
     readings: DataFrame, table: str, checkpoint: str, trigger: str = LIVE
 ) -> StreamingQuery:
     """Append each session to `table` once its sensor has fallen quiet."""
-    settings = keyed_state(readings.sparkSession) | _MERGE_LOCALLY
+    settings = session_state(readings.sparkSession)
     return start_table(streaming_sessions(readings), table, checkpoint, trigger, settings)
-
-
-def start_silence_alarms(
-    placed: DataFrame, table: str, checkpoint: str, trigger: str = LIVE, after: int = 10 * MINUTE
-) -> StreamingQuery:
-    """Append an alarm to `table` whenever a building has sent nothing for over `after` seconds.
-
-    An empty window matches no rule, so an outage is otherwise taken for good news. `placed` is a
-    stream of readings with their `building_id`; those of other buildings keep the time.
-    """
-    alarms = streaming_sessions(placed, "building_id", after).select(
-        "building_id",
-        plus_seconds("session_end", -after).alias("last_heard"),
-        F.col("session_end").alias("alarm_at"),
-        F.col("n_readings").alias("readings_before"),
-    )
-    settings = keyed_state(placed.sparkSession) | _MERGE_LOCALLY
-    return start_table(alarms, table, checkpoint, trigger, settings)

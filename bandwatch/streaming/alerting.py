@@ -1,6 +1,5 @@
 """The alerting service: readings in, JSON alerts out."""
 
-import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,14 +8,17 @@ from pyspark.sql.streaming import StreamingQuery
 
 from bandwatch.functions.times import seconds_between
 from bandwatch.operators.alerts import raise_alerts, route_alerts
-from bandwatch.operators.register import placed_sensors, with_building
+from bandwatch.operators.lookup import frozen
+from bandwatch.operators.register import with_building
 from bandwatch.operators.windows import ALERT_WINDOWS, LATENESS_SECONDS, Sliding
 from bandwatch.operators.wire import encode_alerts
+from bandwatch.sources.files import write_segment
 from bandwatch.sources.micro_batch import MicroBatch, drain, each_batch
 from bandwatch.sources.rule_files import read_rules
 from bandwatch.sources.transport import Transport
-from bandwatch.streaming.aggregates import streaming_means
+from bandwatch.streaming.aggregates import clocked_means, streaming_means
 from bandwatch.streaming.feeds import reading_stream
+from bandwatch.streaming.ingest import distinct_readings, rejected_records, rejection_reason
 from bandwatch.streaming.runner import BACKLOG, LIVE, finish, start, start_table
 from bandwatch.streaming.state import fleet_state, keyed_state
 from bandwatch.topics import ROUTES
@@ -84,7 +86,7 @@ class AlertService:
         trigger: str = LIVE,
     ) -> StreamingQuery:
         """Like `start`, for a stream of typed readings and a table of rules."""
-        records = encode_alerts(self.alerts(readings, _frozen(rules, f"{checkpoint}/rules")))
+        records = encode_alerts(self.alerts(readings, frozen(rules, f"{checkpoint}/rules")))
         spark = readings.sparkSession
         return start(spark, target.writer(records), checkpoint, trigger, fleet_state(spark))
 
@@ -113,6 +115,35 @@ class AlertService:
         writer = each_batch(self.means(self.readings(spark, source)), publish)
         return start(spark, writer, checkpoint, trigger, fleet_state(spark))
 
+    def start_vetted(
+        self,
+        spark: SparkSession,
+        source: Transport,
+        target: Transport,
+        rule_file: str,
+        quarantine: str,
+        checkpoint: str,
+        trigger: str = LIVE,
+    ) -> StreamingQuery:
+        """Like `start`, but retries count once and bad records go to the table `quarantine`.
+
+        A rejected record neither counts nor closes a window. One query feeds both outputs, so they
+        share their offsets and neither can fail unnoticed.
+        """
+        readings = reading_stream(spark, source, self.site)
+        distinct = distinct_readings(readings.where(rejection_reason().isNull()), self.lateness)
+        rules = frozen(read_rules(spark, rule_file), f"{checkpoint}/rules")
+        means = clocked_means(distinct, windows=self.windows)
+        alerts = encode_alerts(route_alerts(means, rules, self.site, self.routes))
+
+        def write(records: DataFrame, batch: MicroBatch) -> None:
+            with cached(records):
+                write_segment(records.where("reason IS NOT NULL"), quarantine, batch.name)
+                target.publish(records.where("reason IS NULL"), batch)
+
+        both = rejected_records(readings).unionByName(alerts, allowMissingColumns=True)
+        return start(spark, each_batch(both, write), checkpoint, trigger, keyed_state(spark))
+
     def preview(
         self, spark: SparkSession, source: Transport, rule_file: str, rows: int = 20
     ) -> DataFrame:
@@ -121,7 +152,7 @@ class AlertService:
         Returns, per route, the number of alerts and windows and the span of those windows.
         """
         folder = new_folder(spark, "preview")
-        rules = _frozen(read_rules(spark, rule_file), f"{folder}/rules")
+        rules = frozen(read_rules(spark, rule_file), f"{folder}/rules")
         stream = self.alerts(self.readings(spark, source), rules)
         table = f"{folder}/alerts"
         finish(start_table(stream, table, f"{folder}/checkpoint", BACKLOG, fleet_state(spark)))
@@ -155,17 +186,6 @@ def start_building_alerts(
     sensors are busy, for a register too large to broadcast.
     """
     by = ["building_id"]
-    register = _frozen(placed_sensors(sensors), f"{checkpoint}/register")
-    means = streaming_means(with_building(readings, register, history), by)
-    alerts = raise_alerts(means, _frozen(rules, f"{checkpoint}/rules"), by)
+    means = streaming_means(with_building(readings, sensors, f"{checkpoint}/register", history), by)
+    alerts = raise_alerts(means, frozen(rules, f"{checkpoint}/rules"), by)
     return start_table(alerts, table, checkpoint, trigger, keyed_state(readings.sparkSession))
-
-
-def _frozen(table: DataFrame, folder: str) -> DataFrame:
-    """A new copy of `table` in `folder`, which also records what each run used.
-
-    Spark rereads a joined file in every micro-batch, so an edit would reach the query half done.
-    """
-    path = f"{folder}/{uuid.uuid4().hex}"
-    table.write.parquet(path)
-    return table.sparkSession.read.schema(table.schema).parquet(path)

@@ -9,14 +9,16 @@ from bandwatch.functions.times import seconds_between
 from bandwatch.operators.windows import LATENESS_SECONDS
 from bandwatch.operators.wire import decode_readings
 from bandwatch.schemas import METRICS, POSITION_COLUMNS, READING_COLUMNS, RECORDS
-from bandwatch.sources.files import write_segment
+from bandwatch.sources.files import write_segments
 from bandwatch.sources.micro_batch import MicroBatch, each_batch
 from bandwatch.streaming.runner import LIVE, start, start_table
 from bandwatch.streaming.state import first_copies, keyed_state
-from bandwatch.workspace import cached
 
 QUARANTINE = f"{RECORDS}, reason STRING"
 
+_BYTES = ("record_key", "record_value")
+_ORIGIN = (*POSITION_COLUMNS, "arrived_at")
+
 
 def rejection_reason() -> Column:
     """The first thing wrong with a decoded record; null if it is clean. Lateness is no fault.
@@ -34,37 +36,37 @@ def rejection_reason() -> Column:
     )
 
 
+def rejected_records(decoded: DataFrame) -> DataFrame:
+    """The records that have a `rejection_reason`, in the columns of `QUARANTINE`."""
+    judged = decoded.withColumn("reason", rejection_reason())
+    return judged.where("reason IS NOT NULL").select(*_BYTES, *_ORIGIN, "reason")
+
+
 def start_quarantine(
     records: DataFrame, clean: str, quarantine: str, checkpoint: str, trigger: str = LIVE
 ) -> StreamingQuery:
-    """Append typed readings to `clean`, and rejected records with their reason to `quarantine`."""
-    # Only rejected records keep their bytes, which keeps the cached batch small.
-    kept_bytes = [f"if(reason IS NULL, NULL, {c}) AS {c}" for c in ("record_key", "record_value")]
-    origin = [*POSITION_COLUMNS, "arrived_at"]
+    """Append typed readings to `clean`, and rejected records with their reason to `quarantine`.
+
+    Each batch is written in one pass and nothing is held, however large the backlog. Both tables
+    therefore have the same columns, but only rejected rows keep their bytes.
+    """
+    kept_bytes = [f"if(reason IS NULL, NULL, {name}) AS {name}" for name in _BYTES]
     judged = (
         decode_readings(records)
         .withColumn("reason", rejection_reason())
-        .selectExpr(*kept_bytes, *origin, "reason", *READING_COLUMNS)
+        .selectExpr(*kept_bytes, *_ORIGIN, "reason", *READING_COLUMNS)
     )
 
     def split(rows: DataFrame, batch: MicroBatch) -> None:
-        with cached(rows):
-            accepted = rows.where("reason IS NULL").select(*origin, *READING_COLUMNS)
-            rejected = rows.where("reason IS NOT NULL").drop(*READING_COLUMNS)
-            write_segment(accepted, clean, batch.name)
-            write_segment(rejected, quarantine, batch.name)
+        write_segments(rows, [clean, quarantine], F.isnotnull("reason").cast("int"), batch.name)
 
-    return start(records.sparkSession, each_batch(judged, split), checkpoint, trigger)
+    # With a file open for each table, tasks need not sort their rows by verdict.
+    settings = {"spark.sql.maxConcurrentOutputFileWriters": "3"}
+    return start(records.sparkSession, each_batch(judged, split), checkpoint, trigger, settings)
 
 
-def start_deduplication(
-    records: DataFrame,
-    table: str,
-    checkpoint: str,
-    trigger: str = LIVE,
-    lateness: int = LATENESS_SECONDS,
-) -> StreamingQuery:
-    """Append one reading to `table` for each distinct key and value that has an event time.
+def distinct_readings(decoded: DataFrame, lateness: int = LATENESS_SECONDS) -> DataFrame:
+    """One reading, with a `clock`, for each distinct key and value that has an event time.
 
     A reading is remembered by its SHA-256 until the watermark passes it; readings behind the
     watermark are dropped.
@@ -75,6 +77,16 @@ def start_deduplication(
         "coalesce(record_key, X''), record_value)"
     )
     digest = F.unhex(F.sha2(content, 256)).alias("digest")
-    keyed = decode_readings(records).select(digest, *READING_COLUMNS)
-    readings = first_copies(keyed, lateness).select(*READING_COLUMNS)
+    return first_copies(decoded.select(digest, *READING_COLUMNS), lateness)
+
+
+def start_deduplication(
+    records: DataFrame,
+    table: str,
+    checkpoint: str,
+    trigger: str = LIVE,
+    lateness: int = LATENESS_SECONDS,
+) -> StreamingQuery:
+    """Append the `distinct_readings` of a stream of records to `table`."""
+    readings = distinct_readings(decode_readings(records), lateness).select(*READING_COLUMNS)
     return start_table(readings, table, checkpoint, trigger, keyed_state(records.sparkSession))

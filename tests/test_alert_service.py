@@ -8,10 +8,15 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from bandwatch import schemas
+from bandwatch.analytics.topic_load import scattered_sensors
 from bandwatch.operators.wire import decode_alerts, decode_readings
+from bandwatch.plans import alerting as alerting_plans
+from bandwatch.sources.dataset import Dataset
+from bandwatch.sources.files import read_folder
 from bandwatch.sources.record_folder import RecordFolder
 from bandwatch.streaming import feeds
 from bandwatch.streaming.alerting import AlertService
+from bandwatch.streaming.ingest import QUARANTINE
 from bandwatch.streaming.progress import follow
 from bandwatch.streaming.runner import BACKLOG, LIVE, catch_up, finish
 from tests.building import (
@@ -207,6 +212,46 @@ def test_a_stream_of_readings_is_published_once(spark, tmp_path):
         feeds.publish_readings(stream.parquet(table), topic, SITE)
 
 
+def test_a_sensor_stays_in_one_partition_and_in_time_order(spark, sample_dir):
+    published = alerting_plans.publish_keyed_partitions(spark, sample_dir)
+    readings = Dataset(spark, sample_dir).read("readings")
+    assert bag(published, *readings.columns) == bag(readings)
+    assert max(bag(published, "partition_no", "log_offset").values()) == 1
+
+    in_log = published.orderBy("log_offset").withColumn("micros", F.unix_micros("event_time"))
+    sensors = in_log.dropna(subset=["sensor_id", "micros"]).drop("event_time").toPandas().groupby("sensor_id")
+    assert sensors["micros"].is_monotonic_increasing.all()
+    assert (sensors["partition_no"].nunique() == 1).all()
+    assert set(sensors["partition_no"].first()) == set(range(5))
+
+
+def test_many_tasks_and_writers_neither_scatter_a_sensor_nor_reuse_an_offset(spark, tmp_path):
+    for run, tasks in enumerate((4, 1, 3)):
+        rows = [(sensor % 20, run, 50, at(sensor)) for sensor in range(100)]
+        topic = RecordFolder(str(tmp_path))
+        feeds.publish_readings(frame(spark, rows, schemas.READINGS).repartition(tasks), topic, SITE)
+    assert scattered_sensors(topic.read(spark)).isEmpty()
+    in_log = sorted(dict(rows_of(decode_readings(topic.read(spark)), "log_offset", "temperature")).items())
+    assert [run for _, run in in_log] == [0] * 100 + [1] * 100 + [2] * 100
+
+
+def test_the_vetted_service_ignores_rejects_and_retries_and_repeats_nothing(site):
+    folders = [str(site.folder / name) for name in ("rules.csv", "quarantine", "checkpoint")]
+    fast_clock = reading_record(9_000, 0, arrived=0)
+    add_records(site.spark, site.source.path, [fast_clock, record('"1"', '{"made up')])
+    site.send((5, 10), (5, 10), (6, 20), (7, 850), (70, 30))
+    for _ in range(2):
+        query = site.service.start_vetted(site.spark, site.source, site.target, *folders, BACKLOG)
+        finish(query)
+        forget_last_commit(site.folder / "checkpoint")
+
+    assert site.published() == [(-30, 15.0), (0, 15.0)]
+    assert sorted(state.numRowsTotal for state in query.lastProgress.stateOperators) == [1, 2]
+    rejected = rows_of(read_folder(site.spark, folders[1], QUARANTINE))
+    assert sorted(row[-1] for row in rejected) == ["future_time", "malformed", "out_of_range"]
+    assert (*fast_clock, "future_time") in rejected
+
+
 def test_the_listener_resumes_where_it_stopped(spark, tmp_path):
     source, table = RecordFolder(str(tmp_path / "topics")), str(tmp_path / "table")
     deliveries = [

@@ -10,7 +10,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from bandwatch import schemas
-from bandwatch.analytics import calibration, forecasting, profiles, shifts, zones
+from bandwatch.analytics import forecasting, profiles, shifts, zones
+from bandwatch.analytics.steps import find_steps
 from bandwatch.plans import sensors as plans
 from bandwatch.plans.definitions import definition
 from bandwatch.sources.dataset import Dataset
@@ -28,11 +29,6 @@ def inputs(spark, data_dir):
     return Dataset(spark, data_dir).read("readings"), Dataset(spark, data_dir).read("sensors")
 
 
-def test_large_buildings_get_the_same_biases_by_joins(spark, awkward_dir):
-    biases = calibration.sensor_bias(*inputs(spark, awkward_dir), cells_per_task=200)
-    assert_matches_definition(biases.toArrow(), "calibrate_sensor_bias", awkward_dir)
-
-
 def test_zones_do_not_depend_on_the_size_of_tiles(spark, awkward_dir):
     result = zones.climate_zones(*inputs(spark, awkward_dir), tile_sensors=2).toArrow()
     assert max(result["zone_size"].to_pylist()) > 2
@@ -159,3 +155,39 @@ def test_shifts_planted_in_sparse_and_noisy_readings_are_found(spark, sample_dir
     verdicts = bag(found.select((chosen & on_time & (found.metric == "temperature")).alias("true")))
     assert verdicts[True,] >= 0.75 * sensors.where(chosen).select("building_id").distinct().count()
     assert verdicts[False,] <= 2
+
+
+@pytest.mark.parametrize("metric, change", [("temperature", 8), ("humidity", -8)])
+def test_modest_shifts_planted_in_a_month_of_readings_are_found(spark, sample_dir, metric, change):
+    data = Dataset(spark, str(Path(sample_dir).with_name("sf0.1")))
+    sensors, history = data.read("sensors"), data.read("reading_history")
+    middle = history.agg(F.percentile_approx(F.unix_seconds("event_time"), 0.5)).first()[0]
+    placed = history.union(data.read("readings")).join(sensors, "sensor_id")
+
+    def reports(readings) -> list[tuple]:
+        found = shifts.climate_shifts(readings.drop("building_id"), sensors)
+        return rows_of(found.where(found.metric == metric), "building_id", "shifted_at", "shift")
+
+    # Some buildings have shifts of their own, at unknown times. The others serve as the test bed.
+    steady = {b for (b,) in rows_of(sensors, "building_id") if b} - {b for b, *_ in reports(placed)}
+    chosen = sorted(steady)[::3]
+    planted = F.col("building_id").isin(chosen) & (F.unix_seconds("event_time") > middle)
+    found = reports(placed.withColumn(metric, F.col(metric) + F.when(planted, change).otherwise(0)))
+    right = [
+        building in chosen and abs(moment.timestamp() - middle) < DAY and abs(shift - change) < 3
+        for building, moment, shift in found
+        if building in steady
+    ]
+    assert len(chosen) >= 15 and sum(right) >= 0.85 * len(chosen) and right.count(False) <= 2
+
+
+def test_creep_spells_and_short_series_have_no_steps():
+    hours = np.arange(28 * 24)
+    noise = np.random.default_rng(3).normal(0, 1, len(hours)) + 4 * np.sin(hours * np.pi / 12)
+    creep, spell, step = hours / 80, 14 * (abs(hours - 300) < 14), 5 * (hours >= 500)
+
+    def steps(levels) -> list[int]:
+        return find_steps(pd.Series(levels), 48, 3, 3.5)["hour"].tolist()
+
+    assert steps(noise + creep + spell) == steps(noise[:1]) == steps(noise[:7]) == []
+    assert steps(noise + spell + step) == [500]

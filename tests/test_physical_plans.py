@@ -2,6 +2,7 @@
 
 import pytest
 
+from bandwatch.operators.register import building_means
 from bandwatch.operators.wire import decode_readings
 from bandwatch.plans import history, logs, sensors
 from bandwatch.sources.dataset import Dataset
@@ -20,6 +21,18 @@ def test_fleet_means_read_only_what_they_need(spark, sample_dir):
     assert "sensor_id" not in plan
 
 
+def test_readings_are_summed_before_they_meet_the_register(spark, sample_dir, no_broadcasts):
+    data = Dataset(spark, sample_dir)
+    plan = physical_plan(building_means(data.read("readings"), data.read("sensors")))
+    assert plan.index("SortMergeJoin") < plan.index("partial_sum(temperature")
+
+
+def test_the_rules_are_broadcast_once_to_meet_every_window(spark, sample_dir):
+    plan = physical_plan(history.window_rule_pairs(spark, sample_dir))
+    _, rules = plan.split("BroadcastExchange")
+    assert "Generate" not in rules
+
+
 def test_filters_on_decoded_columns_do_not_parse_again(spark, sample_dir):
     readings = decode_readings(Dataset(spark, sample_dir).read("sensor_records"))
     filtered = readings.where("event_time IS NOT NULL AND temperature > 0")

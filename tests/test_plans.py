@@ -16,12 +16,15 @@ PLANS = catalogue()
 WITH_GROWING_LOOKUPS = [
     "alert_top_sensors",
     "backtest_learned_bands",
+    "calibrate_sensor_bias",
+    "masked_building_alerts",
     "score_reading_anomalies",
     "sensor_climate_zones",
     "sensor_drift_trends",
     "sensor_quality_report",
     "sensor_time_in_band",
     "stream_building_alerts",
+    "stream_building_silence",
 ]
 
 
@@ -37,7 +40,9 @@ def test_every_plan_is_documented():
 @pytest.mark.parametrize("name", defined_plans())
 def test_on_sample_data(spark, sample_dir, name):
     result = PLANS[name](spark, sample_dir)
-    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", physical_plan(result))
+    costly = re.findall("CartesianProduct|NestedLoopJoin|BatchEvalPython", physical_plan(result))
+    # Every window beside every rule is that one plan's whole purpose.
+    assert costly == ["NestedLoopJoin"] * (name == "window_rule_pairs")
     assert_matches_definition(result.toArrow(), name, sample_dir)
 
 

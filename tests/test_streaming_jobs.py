@@ -1,6 +1,7 @@
 """Streaming jobs that keep tables: restarts, repeated batches and the size of their state."""
 
 import random
+import re
 from collections import Counter
 
 import pytest
@@ -14,6 +15,7 @@ from bandwatch.streaming.alerting import start_building_alerts
 from bandwatch.streaming.compound import start_compound_alerts
 from bandwatch.streaming.cooldown import start_cooldown
 from bandwatch.streaming.runner import BACKLOG, catch_up
+from bandwatch.streaming.silence import start_silence_alarms
 from bandwatch.streaming.stores import AlertStore, HourlyRollup, LatestReadings
 from bandwatch.streaming.window_store import WindowStore
 from tests.building import (
@@ -23,6 +25,7 @@ from tests.building import (
     at,
     bag,
     frame,
+    physical_plan,
     reading_record,
     record,
     rows_of,
@@ -130,6 +133,43 @@ def test_building_alerts_go_on_when_the_register_is_rewritten(spark, table, tmp_
     assert rows_of(spark.read.parquet(table), "building_id", "win_start") == [(77, at(-30))]
 
 
+def test_a_large_register_is_neither_copied_nor_shuffled_by_a_batch(spark, job, table, no_broadcasts):
+    sensors = spark.range(500).selectExpr("id AS sensor_id", "id AS building_id")
+    rules = frame(spark, [(1, None, None, 0, 50, 7, "any")], schemas.RULES)
+
+    def start(records, checkpoint):
+        readings = decode_readings(records).withColumnRenamed("id", "sensor_id")
+        return start_building_alerts(readings, sensors, rules, table, checkpoint, BACKLOG)
+
+    alerting = job(start)
+    alerting.run(reading_record(5, 10, sensor=77), reading_record(45, 10))
+    assert rows_of(spark.read.parquet(table), "building_id", "win_start") == [(77, at(-30))]
+    assert read_folder(spark, f"{alerting.checkpoint}/register", "sensor_id BIGINT").count() == 500
+    plan = physical_plan(alerting.run(reading_record(44, 10)))
+    assert "Bucketed: true" in plan and len(re.findall(r"Exchange \S*sensor_id", plan)) == 1
+
+
+def test_mute_buildings_alarm_once_and_reset_clocks_never(spark, job, table):
+    register = [(sensor, sensor, None, None) for sensor in (1, 2, 3)] + [(4, 4, None, at(DAY))]
+
+    def start(records, checkpoint):
+        readings = decode_readings(records).withColumnRenamed("id", "sensor_id")
+        sensors = frame(spark, register, schemas.SENSORS)
+        return start_silence_alarms(readings, sensors, table, checkpoint, BACKLOG, since=since)
+
+    watching, since = job(start), T0
+    # Building 1 reports exactly every ten minutes, 2 once, and 3 only by a clock in 1970.
+    steady = [reading_record(second, 1) for second in range(0, 2_401, 600)]
+    watching.run(*steady[:3], reading_record(5, 1, sensor=2), reading_record(9 - T0, 1, sensor=3))
+    register, since = [*register, (5, 5, None, None)], T0 + 1_200
+    watching.run(*steady[3:])
+    assert sorted(rows_of(spark.read.parquet(table))) == [
+        (2, at(5), at(605), 1),
+        (3, None, at(600), 0),
+        (5, None, at(1_800), 0),
+    ]
+
+
 def test_the_rollup_merges_each_batch_once(spark, job, table):
     rollup = HourlyRollup(spark, table)
     merging = job(lambda r, checkpoint: rollup.start(decode_readings(r), checkpoint, BACKLOG))
@@ -174,6 +214,19 @@ def test_a_repair_restores_the_true_windows_and_a_second_changes_nothing(spark,
     assert stored == [(at(-30), 10.0), (at(0), 15.0), (at(30), 20.0)]
 
 
+def test_a_repair_from_a_shortened_log_or_for_other_dates_changes_nothing(spark, job, table):
+    store = WindowStore(spark, table)
+    storing = job(lambda r, checkpoint: store.start(decode_readings(r), checkpoint, BACKLOG))
+    records = [reading_record(35, 10), reading_record(36, 30), reading_record(200, 0)]
+    storing.run(*records)
+
+    shortened, doubled = (decode_readings(frame(spark, r, schemas.RECORDS)) for r in (records[1:], records * 2))
+    assert store.repair(shortened).isEmpty()
+    assert store.repair(doubled, (at(DAY).date(), at(DAY).date())).isEmpty()
+    assert bag(store.read(), "n_readings", "avg_temp") == {(2, 20.0): 2}
+    assert store.repair(doubled, (at(0).date(), at(0).date())).count() == 2
+
+
 def test_cooldowns_carry_over_midnights_and_restarts(spark, job, table):
     chance = random.Random(8)
     midnights = [day * DAY for day in (0, 1, 2, 5) for _ in range(50)]
