@@ -25,6 +25,7 @@ from bandwatch.llm.batches import Columns, list_bounds, map_batches
 from bandwatch.llm.grouping import in_tiles, private_name, text_id, with_block_counts, with_leaders
 from bandwatch.llm.words import fold, gram_hashes, mix, split_words
 from bandwatch.operators.components import connected_components
+from bandwatch.operators.lookup import broadcast_if_small
 from bandwatch.workspace import materialize
 
 # The increment of SplitMix64, which makes a stream of random numbers from a seed.
@@ -60,8 +61,9 @@ class NearDuplicates:
         sketch = partial(_sketch, width=self.shingle_words, bands=self.bands, rows=self.rows)
         sketches = materialize(map_batches(texts, sketch, schema), "sketches")
         members = _shared_buckets(sketches)
-        candidates = texts.join(members.select("doc_id", "node").distinct(), ["doc_id", "node"], "semi")
-        candidates = materialize(candidates.distinct().drop("doc_id"), "candidates")
+        wanted = broadcast_if_small(members.select("doc_id", "node").distinct())
+        candidates = texts.join(wanted, ["doc_id", "node"], "semi").distinct()
+        candidates = materialize(candidates.drop("doc_id"), "candidates")
         components = self._components(members.drop("doc_id"), candidates)
         return with_leaders(sketches.select("doc_id", "node"), components, "doc_id").selectExpr(
             "doc_id",
@@ -218,7 +220,8 @@ def _shared_buckets(sketches: DataFrame) -> DataFrame:
         .groupBy("company")
         .agg(F.min("bucket").alias("bucket"))
     )
-    return materialize(members.join(materialize(shared, "buckets"), "bucket", "semi"), "members")
+    shared = broadcast_if_small(materialize(shared.select("bucket"), "buckets"))
+    return materialize(members.join(shared, "bucket", "semi"), "members")
 
 
 def _with_strays(members: DataFrame, components: DataFrame) -> DataFrame:
