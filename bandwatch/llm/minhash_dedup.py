@@ -149,6 +149,13 @@ def shingle_sets(texts: pa.StringArray, width: int) -> WeightedSets:
     return WeightedSets(shingles[firsts[:-1]], weights, np.searchsorted(firsts, bounds))
 
 
+def band_keys(sets: WeightedSets, bands: int, rows: int) -> pa.ListArray:
+    """For each set, a key for each band of its signature; none for an empty set."""
+    filled = np.diff(sets.bounds) > 0
+    keys = dart_signatures(sets, bands * rows)[filled].reshape(-1, rows).sum(axis=1)
+    return pa.ListArray.from_arrays(np.r_[0, np.cumsum(filled)] * bands, keys.view(np.int64))
+
+
 def dart_signatures(sets: WeightedSets, coordinates: int) -> np.ndarray:
     """For each set and coordinate, the hash of the earliest dart that hits; 0 for an empty set.
 
@@ -198,11 +205,7 @@ def _exponential(random_bits: np.ndarray) -> np.ndarray:
 
 def _sketch(piece: pa.RecordBatch, width: int, bands: int, rows: int) -> Columns:
     sets = shingle_sets(piece["text"], width)
-    sizes = np.diff(sets.bounds)
-    signatures = dart_signatures(sets, bands * rows)[sizes > 0]
-    buckets = signatures.reshape(-1, rows).sum(axis=1).view(np.int64)
-    offsets = np.r_[0, np.cumsum(sizes > 0)] * bands
-    return piece["doc_id"], piece["node"], sizes, pa.ListArray.from_arrays(offsets, buckets)
+    return piece["doc_id"], piece["node"], np.diff(sets.bounds), band_keys(sets, bands, rows)
 
 
 def _shared_buckets(sketches: DataFrame) -> DataFrame:

@@ -22,10 +22,12 @@ from pyspark.sql import functions as F
 
 from bandwatch.llm.batches import Columns, as_columns, flat_map_batches, map_batches, with_computed
 from bandwatch.llm.grouping import private_name
+from bandwatch.llm.minhash_dedup import band_keys, shingle_sets
 from bandwatch.llm.words import fold, split_words
 from bandwatch.workspace import materialize
 
 STEM_CHARS = (3, 4, 5, 6)
+COPY_BANDS = 12
 
 # A term counts if it is this much likelier in toxic text, and if the G statistic of that surplus
 # is this large. Chance reaches a G of 20 about once in 250,000 terms.
@@ -81,9 +83,10 @@ def fit(
     """Learn from the `docs` that `labels` (`doc_id`, `toxic` 0 or 1) covers.
 
     At most `max_examples` labelled ids are used, chosen by hash, and the `max_terms` most
-    significant terms are kept. Null labels are ignored; an id or a text that is labelled both ways
-    is toxic, and equal texts count once. `prior` is the pseudo-count of a term, shared between the
-    classes by their size. Without examples every text gets the same low score.
+    significant terms are kept. Null labels are ignored. An id that is labelled both ways is toxic,
+    and of its texts the greatest counts. Copies and near copies count once. `prior` is the
+    pseudo-count of a term, shared between the classes by their size. Without examples every text
+    gets the same low score.
     """
     chosen = (
         labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL")
@@ -95,10 +98,10 @@ def fit(
     examples = (
         docs.select("doc_id", "text")
         .join(F.broadcast(chosen), "doc_id")
-        .groupBy("text")
-        .agg(F.max("toxic").alias("toxic"))
+        .groupBy("doc_id", "toxic")
+        .agg(F.max("text").alias("text"))
     )
-    examples = materialize(examples, "examples")
+    examples = _without_near_copies(examples)
     log_odds = _term_log_odds(examples, max_terms, prior)
 
     def find_hits(piece: pa.RecordBatch) -> Columns:
@@ -155,6 +158,27 @@ def maximal_segments(
     return [(start, stop, high - low) for low, high, start, stop, _ in found]
 
 
+def _without_near_copies(examples: DataFrame) -> DataFrame:
+    """The examples that share no short MinHash band with an earlier one of their class.
+
+    Many variants of one toxic text would otherwise make all its ordinary words look toxic.
+    """
+
+    def sketch(texts: pa.Array) -> Columns:
+        return [band_keys(shingle_sets(texts, 5), COPY_BANDS, rows=2)]
+
+    sketched = materialize(with_computed(examples, ["text"], sketch, "keys ARRAY<BIGINT>"), "examples")
+    firsts = (
+        sketched.select("doc_id", "toxic", F.explode("keys").alias("key"))
+        .groupBy("toxic", "key")
+        .agg(F.min("doc_id").alias("doc_id"))
+        .groupBy("doc_id")
+        .count()
+        .where(F.col("count") == COPY_BANDS)
+    )
+    return sketched.drop("keys").join(F.broadcast(materialize(firsts, "originals")), "doc_id", "semi")
+
+
 def _terms(vocabulary: pa.StringArray) -> list[pa.StringArray]:
     """The stems of each word, shortest first, and then the word. A stem it lacks is null."""
     chars = pc.utf8_length(vocabulary)

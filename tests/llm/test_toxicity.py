@@ -69,6 +69,15 @@ def test_odd_rows_and_unseen_forms_of_a_known_stem(spark, model):
     assert toxicity.drop_toxic(docs, model).collect() == docs.collect()[:4]
 
 
+def test_many_variants_of_one_toxic_text_do_not_taint_its_other_words(spark):
+    varied = [(n, f"{prose(n, 40)} zork") for n in range(30)]
+    variants = [(n, f"{prose(0, 200)} zork variant{n}") for n in range(30, 130)]
+    clean = [(n, prose(n, 40)) for n in range(130, 500)]
+    given = labels(spark, ((n, int(n < 130)) for n in range(500)))
+    learned = toxicity.fit(documents(spark, varied + variants + clean), given)
+    assert set(learned.log_odds) == {"zor*", "zork*", "zork"}
+
+
 @pytest.mark.parametrize("given", [[], [(1, 0)]])
 def test_without_toxic_examples_everything_is_clean(spark, given):
     docs = documents(spark, [(1, "zork1 zork2")])
