@@ -121,6 +121,7 @@ def _readings(chance: random.Random) -> list[tuple]:
     rows += [(BUSY, t, 50, at(5000)) for t in (-60, 0, 60, INT_MAX, -INT_MAX - 1)]
     rows += [(4, 850, 255, at(DAY + 3)), (5, INT_MAX, INT_MAX, at(9000)), (6, None, None, at(9900))]
     rows += [(BUSY, 10, 30, instant(s)) for s in (-86_400.5, -61, -30, -0.5, 0, 0.5, 29.999999)]
+    rows += [(15, 20, 50, at(second)) for second in (0, DAY // 2, 2 * DAY)]
     for row in chance.sample(rows, 80):
         blank = chance.randrange(4)
         rows.append(tuple(None if i == blank else value for i, value in enumerate(row)))
