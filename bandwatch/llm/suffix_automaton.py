@@ -2,8 +2,10 @@
 
 import marshal
 from collections.abc import Iterable, Iterator
+from itertools import chain, islice
 from typing import NamedTuple
 
+import numpy as np
 import zstandard
 
 
@@ -33,10 +35,32 @@ class SuffixAutomaton(NamedTuple):
 
     @classmethod
     def from_bytes(cls, packed: bytes) -> "SuffixAutomaton":
-        return cls(*marshal.loads(zstandard.decompress(packed)))
+        words, *columns = map(zstandard.decompress, marshal.loads(packed))
+        degrees, labels, jumps, links, lengths, owners = map(_from_planes, columns)
+        targets = jumps + np.repeat(np.arange(len(degrees)), degrees)
+        pairs = zip(labels.tolist(), targets.tolist())
+        return cls(
+            {word: symbol for symbol, word in enumerate(words.split())},
+            [dict(islice(pairs, degree)) for degree in degrees.tolist()],
+            links.tolist(),
+            lengths.cumsum().tolist(),
+            owners.tolist(),
+        )
 
     def to_bytes(self) -> bytes:
-        return zstandard.compress(marshal.dumps(tuple(self)), level=1)
+        """About ten bytes a word. Most moves lead to the next state, so differences are stored."""
+        degrees = list(map(len, self.moves))
+        targets = np.fromiter(chain.from_iterable(map(dict.values, self.moves)), np.int64)
+        columns = (
+            degrees,
+            list(chain.from_iterable(self.moves)),
+            targets - np.repeat(np.arange(len(degrees)), degrees),
+            self.links,
+            np.diff(self.lengths, prepend=0),
+            self.owners,
+        )
+        parts = b" ".join(self.symbols), *map(_to_planes, columns)
+        return marshal.dumps(list(map(zstandard.compress, parts)))
 
     def matching_statistics(self, words: list[bytes], before: int) -> Iterator[int]:
         """For each word, the longest run ending there that a passage with a smaller id holds."""
@@ -87,3 +111,12 @@ class SuffixAutomaton(NamedTuple):
             moves[state][symbol] = clone
             state = links[state]
         return clone
+
+
+def _to_planes(numbers: list[int] | np.ndarray) -> bytes:
+    """All lowest bytes, then all second bytes and so on, which compresses far better."""
+    return np.asarray(numbers, "<i8").view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def _from_planes(planes: bytes) -> np.ndarray:
+    return np.frombuffer(planes, np.uint8).reshape(8, -1).T.ravel().view("<i8")
