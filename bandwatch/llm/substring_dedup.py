@@ -18,7 +18,7 @@ from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bandwatch.llm.batches import Columns, as_columns, map_batches, with_computed
@@ -132,10 +132,6 @@ def _shared_segments(segments: DataFrame) -> DataFrame:
     return materialize(references, "references").union(streamed.select(*references.columns))
 
 
-def _reference_words() -> Column:
-    return F.expr("if(reference, stop - start, 0)")
-
-
 def _without_crowded_anchors(
     shared: DataFrame, texts: DataFrame, window: int, shard_words: int
 ) -> DataFrame:
@@ -144,7 +140,7 @@ def _without_crowded_anchors(
     Such an anchor is a stock phrase in ever new surroundings. Each of its windows becomes its own
     anchor, which has one reference at most.
     """
-    sizes = shared.where("reference").groupBy("anchor").agg(F.sum(_reference_words()).alias("n"))
+    sizes = shared.where("reference").groupBy("anchor").agg(F.expr("sum(stop - start) AS n"))
     crowded = materialize(sizes.where(F.col("n") > shard_words).select("anchor"), "crowded")
     if crowded.isEmpty():
         return shared
@@ -178,12 +174,24 @@ def _windows(texts: DataFrame, window: int) -> DataFrame:
 
 
 def _routes(shared: DataFrame, shard_words: int) -> DataFrame:
-    """Per document, the shard of each segment. A home too large for a shard is split by anchor."""
-    load = _reference_words() / shard_words
-    shards = math.ceil(shared.agg(F.sum(load)).first()[0] or 1)
+    """Per document, the shard of each segment.
+
+    A home too large for a shard is cut into stretches of its text. Neighbouring segments of a copy
+    then still go the same way, and travel as one passage.
+    """
+    anchors = (
+        shared.where("reference")
+        .groupBy("home", "anchor")
+        .agg(F.expr("sum(stop - start) AS words"), F.expr("min(if(doc_id = home, start, NULL)) AS at"))
+    )
+    so_far = F.sum("words").over(Window.partitionBy("home").orderBy("at", "anchor"))
+    stretches = anchors.select("anchor", F.floor(so_far / shard_words).alias("stretch"))
+    stretches = broadcast_if_small(materialize(stretches.where("stretch > 0"), "stretches"))
+    words = shared.where("reference").selectExpr("sum(stop - start)").first()[0] or 1
+    shard = F.expr(f"pmod(xxhash64(home, stretch), {math.ceil(words / shard_words)})")
     routes = (
-        with_block_counts(shared, "home", load)
-        .withColumn("shard", F.expr(f"pmod(xxhash64(home, pmod(anchor, blocks)), {shards})"))
+        shared.join(stretches, "anchor", "left")
+        .withColumn("shard", shard)
         .groupBy(*_DOC)
         .agg(F.expr("sort_array(collect_list(struct(reference, shard, start, stop))) AS routes"))
     )
