@@ -57,6 +57,18 @@ def drop_leaks(
     return docs.join(materialize(found, "leaks").toDF(leaked), text_id() == F.col(leaked), "anti")
 
 
+def with_fragments(benchmark: DataFrame, min_chars: int = 50) -> DataFrame:
+    """`benchmark`, and what line deduplication may leave of an item, if it has `min_chars`.
+
+    Where an item has leaked into several documents, all but the first lose its inner lines. So
+    each line is an item too, and so are the first and the last line together.
+    """
+    lines = F.split("text", "\n")
+    ends = F.when(F.size(lines) > 2, F.concat_ws("\n", lines[0], F.element_at(lines, -1)))
+    fragments = F.filter(F.array_append(lines, ends), lambda text: F.length(text) >= min_chars)
+    return benchmark.select("item_id", F.explode(F.array_append(fragments, F.col("text"))).alias("text"))
+
+
 def substring_distance(pattern: str, text: str) -> int:
     """The fewest edits that turn `pattern` into some stretch of `text`.
 

@@ -5,7 +5,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from bandwatch.llm.decontamination import drop_leaks, flag_leaks, substring_distance
+from bandwatch.llm.decontamination import drop_leaks, flag_leaks, substring_distance, with_fragments
 from tests.llm.corpora import (
     assert_clashing_columns_kept,
     documents,
@@ -64,6 +64,14 @@ def test_odd_rows(spark):
     assert leaks == {4: [(1, 1)], None: [(0, 1)], 5: [(0, 1)], 6: [(0, None)]}
 
 
+def test_fragments_find_an_item_that_lost_its_inner_lines(spark):
+    first, inner, last = prose(1, 6), prose(2, 30), prose(3, 6)
+    items = benchmark(spark, [(1, f"{first}\n{inner}\n{last}"), (2, None)])
+    docs = documents(spark, enumerate([f"a {first}\n{last} b", f"a {inner}", f"a {first} b"]))
+    assert drop_leaks(docs, items).count() == 3
+    assert [row.doc_id for row in drop_leaks(docs, with_fragments(items)).collect()] == [2]
+
+
 def test_empty_tables(spark):
     assert flag_leaks(documents(spark, [(1, "a")]), benchmark(spark, [])).collect() == [(1, "a", [])]
     assert drop_leaks(documents(spark, []), benchmark(spark, [(1, "a")])).collect() == []
