@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bandwatch.llm import bpe
-from bandwatch.llm.decontamination import drop_leaks
+from bandwatch.llm.decontamination import drop_leaks, with_fragments
 from bandwatch.llm.grouping import private_name
 from bandwatch.llm.line_dedup import remove_repeated_lines
 from bandwatch.llm.minhash_dedup import NearDuplicates
@@ -44,8 +44,8 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def remove_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a benchmark item. Only the text counts."""
-    return drop_leaks(docs, read_table(spark, sf_dir, "benchmark"))
+    """Drop the documents that hold a benchmark item or what is left of one. Only text counts."""
+    return drop_leaks(docs, with_fragments(read_table(spark, sf_dir, "benchmark")))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
