@@ -67,7 +67,9 @@ def smooth(readings: DataFrame, weight: float = 0.2) -> DataFrame:
         .withColumn("decay", F.pow(F.lit(1 - weight), F.row_number().over(in_block)))
         .withColumn("own", weight * F.col("decay") * F.sum(undecayed).over(in_block))
     )
-    so_far = Window.partitionBy("sensor_id").orderBy("block")
+    # After this many blocks of a minute or more, what came before is below a double's last digit.
+    memory = math.ceil(-20 / math.log10(1 - weight))
+    so_far = Window.partitionBy("sensor_id").orderBy("block").rowsBetween(-memory, 0)
     beginnings = (
         minutes.groupBy(*keys)
         .agg(

@@ -1,10 +1,10 @@
 """Notifications: at most one per site and code within a cooldown.
 
 Whether an alert notifies depends on the last one that did, so a series has to be walked in
-order. It is still split by day, and a day has 2,880 windows however many records repeat them. How
-a day ends depends only on which alert opens it, and that is one of the few near its start. Each
-day is walked once per possible opener, the outcomes are chained to find the state in which each
-day begins, and the days are then walked in parallel.
+order. It is still split by day, and records that repeat a window count once. How a day ends depends
+only on which alert opens it, and that is one of those near its start. From each possible opener, a
+walk jumps from notification to notification. The outcomes are chained to find the state in which
+each day begins, and the days are then walked in parallel.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -116,30 +116,49 @@ def _walk_days(days: DataFrame, wait: int) -> DataFrame:
 
 def _morning_states(days: DataFrame, wait: int) -> DataFrame:
     """Per series and day, the state in which the day begins."""
-    starts = F.col("starts")
-
-    def outcome(opener: Column, index: Column) -> Column:
-        rest, fresh = F.slice(starts, index + 1, F.size(starts)), _state(F.lit(None), F.lit(0))
-        night = F.aggregate(rest, fresh, lambda state, at: _after_alert(state, at, wait))
-        return F.struct(opener.alias("opener"), night.alias("night"))
+    starts, jumps, alerts = F.col("starts"), F.col("jumps"), F.size("starts")
+
+    def outcome(opener: Column) -> Column:
+        most_jumps = F.least(alerts, F.lit(DAY * MICROS_PER_SECOND // wait + 1))
+        last = F.aggregate(
+            F.sequence(F.lit(1), most_jumps),
+            opener,
+            lambda at, _: F.when(jumps[at] < alerts, jumps[at]).otherwise(at),
+        )
+        night = _state(starts[last], alerts - 1 - last)
+        return F.struct(starts[opener].alias("opener"), night.alias("night"))
 
-    def after_day(state: Column, day: Column) -> Column:
+    def add_day(mornings: Column, day: Column) -> Column:
+        state = F.element_at(mornings, -1)
         possible = F.filter(day.outcomes, lambda way: _notifies(state, way.opener, wait))
         all_suppressed = _state(state.notified, state.suppressed + day.alerts)
-        return F.coalesce(F.get(possible, 0).night, all_suppressed)
+        return F.array_append(mornings, F.coalesce(F.get(possible, 0).night, all_suppressed))
 
+    # A generator keeps the optimizer from computing the jumps anew wherever they are used.
+    every_jump = F.explode(F.array(F.transform(starts, lambda at: _count_before(starts, at + wait))))
     # A cooldown that is already running ends within `wait` of the day's first alert.
-    n_openers = F.size(F.filter(starts, lambda at: at < starts[0] + wait)) + 1
-    outcomes = F.transform(F.slice(starts, 1, n_openers), outcome)
-    summary = F.struct(F.size(starts).alias("alerts"), outcomes.alias("outcomes"))
-    earlier = Window.partitionBy(*_SERIES).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    outcomes = F.transform(F.sequence(F.lit(0), F.least(jumps[0], alerts - 1)), outcome)
+    summary = F.struct("day", alerts.alias("alerts"), outcomes.alias("outcomes"))
     return (
-        days.withColumn("summary", summary)
-        .withColumn("earlier_days", F.collect_list("summary").over(earlier))
-        .select(*_SERIES, "day", F.aggregate("earlier_days", "stored", after_day).alias("morning"))
+        days.withColumn("jumps", every_jump)
+        .groupBy(*_SERIES, "stored")
+        .agg(F.sort_array(F.collect_list(summary)).alias("days"))
+        .select(*_SERIES, "days.day", F.aggregate("days", F.array("stored"), add_day).alias("morning"))
+        .select(*_SERIES, F.inline(F.arrays_zip("day", "morning")))
     )
 
 
+def _count_before(ordered: Column, limit: Column) -> Column:
+    """How many values of a sorted array are less than `limit`, by binary search."""
+
+    def refine(count: Column, bit: Column) -> Column:
+        more = count + F.call_function("shiftleft", F.lit(1), bit)
+        return F.when(F.get(ordered, more - 1) < limit, more).otherwise(count)
+
+    bits = F.sequence(F.ceil(F.log2(F.size(ordered))).cast("int"), F.lit(0))
+    return F.aggregate(bits, F.lit(0), refine)
+
+
 def _latest_cooldowns(cooldowns: DataFrame) -> DataFrame:
     latest = F.max(F.struct("seen", "notified", "suppressed")).alias("latest")
     return cooldowns.groupBy(*_SERIES).agg(latest).select(*_SERIES, "latest.*")

@@ -247,6 +247,13 @@ def test_cooldowns_carry_over_midnights_and_restarts(spark, job, table):
     assert bag(spark.read.parquet(table), "win_start", "suppressed_before") == expected
 
 
+def test_very_dense_alerts_are_thinned_too(spark, job, table):
+    notifying = job(lambda records, checkpoint: start_cooldown(records, table, checkpoint, BACKLOG))
+    notifying.run(*(alert_record(DAY - 400 + n / 64, 1) for n in range(64_000)))
+    sent = sorted(rows_of(spark.read.parquet(table), "win_start", "suppressed_before"))
+    assert sent == [(at(DAY - 400 + 300 * n), 19_199 if n else 0) for n in range(4)]
+
+
 def test_compound_alerts_pair_across_restarts_and_are_forgotten(spark, job, table):
     pairing = job(lambda r, checkpoint: start_compound_alerts(r, table, checkpoint, BACKLOG))
     hot = alert_record(90, 1, "temperature")
