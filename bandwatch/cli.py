@@ -71,6 +71,7 @@ def _parser() -> argparse.ArgumentParser:
     into_table, streamed = ["site", "table", "checkpoint"], [*source, "trigger"]
 
     add(commands.alerts, ["site", "rules", "checkpoint"], [*streamed, "target", "reload", *tuning])
+    add(commands.vetted_alerts, [*into_table, "rules"], [*streamed, "target", *tuning])
     add(commands.preview, ["site", "rules"], [*source, *tuning])
     add(commands.publish, ["site", "readings"], ["target", "checkpoint", "trigger"])
     add(commands.listen, ["table", "checkpoint"], ["site", *streamed])

@@ -107,6 +107,13 @@ def alerts(args: Namespace) -> None:
     follow(start(_spark(), source, target, args.rules, args.checkpoint, args.trigger))
 
 
+def vetted_alerts(args: Namespace) -> None:
+    """Run the alerting service on clean readings only, and keep rejected records in a table."""
+    topics = _source(args), _transport(args.target)
+    start = _service(args).start_vetted
+    follow(start(_spark(), *topics, args.rules, args.table, args.checkpoint, args.trigger))
+
+
 def preview(args: Namespace) -> None:
     """Show the alerts that the present backlog would raise, and publish nothing."""
     source = _source(args)

@@ -96,6 +96,34 @@ def test_quarantine(spark, tmp_path, topics, once):
     assert bag(spark.read.parquet(f"{tmp_path}/rejects"), "reason") == {("out_of_range",): 1}
 
 
+def test_a_backlog_can_be_taken_in_bounded_batches(tmp_path, topics, once):
+    tables = f"--clean {tmp_path}/clean --table {tmp_path}/rejects"
+    run(f"quarantine {once('split')} {tables} --read-option maxFilesPerTrigger 3")
+    assert (tmp_path / "split-checkpoint/commits/1").exists()
+
+
+def test_vetted_alerts(spark, tmp_path, topics, once):
+    add_records(spark, topics, [reading_record(35, 5), reading_record(201, 5)])
+    outputs = f"--table {tmp_path}/rejects --target {tmp_path}/alerts"
+    run(f"vetted-alerts {once('vetted')} --rules {RULES} {outputs} --routes output")
+    assert bag(spark.read.parquet(f"{tmp_path}/alerts"), "topic") == {("lab_output_alerts",): 2}
+    assert bag(spark.read.parquet(f"{tmp_path}/rejects"), "reason") == {("out_of_range",): 1}
+
+
+def test_silence(spark, tmp_path, topics, once):
+    frame(spark, [(1, 77, None, None)], schemas.SENSORS).write.parquet(f"{tmp_path}/sensors")
+    add_records(spark, topics, [reading_record(900, 5)])
+    run(f"silence {once('silence')} --sensors {tmp_path}/sensors --table {tmp_path}/table")
+    assert bag(spark.read.parquet(f"{tmp_path}/table")) == {(77, at(200), at(800), 2): 1}
+
+
+def test_leftovers_are_listed_and_left_alone(tmp_path, topics, once, capsys):
+    run(f"keep latest {once('latest')} --table {tmp_path}/table")
+    run(f"leftovers --table {tmp_path}/table")
+    (listed,) = capsys.readouterr().out.split()
+    assert Path(listed).is_file() and Path(listed).parent.name == "_manifests"
+
+
 def test_building_alerts(spark, tmp_path, topics, once):
     frame(spark, [(1, 77, None, None)], schemas.SENSORS).write.parquet(f"{tmp_path}/sensors")
     inputs = f"--sensors {tmp_path}/sensors --rules {RULES}"
