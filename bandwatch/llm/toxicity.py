@@ -88,11 +88,15 @@ def fit(
     pseudo-count of a term, shared between the classes by their size. Without examples every text
     gets the same low score.
     """
+    known = labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL")
+    lot = F.xxhash64("doc_id") / 2.0**64 + 0.5
+    # Thinning by lot first keeps the final choice small, however many labels there are.
+    share = 2 * max_examples / (known.agg(F.approx_count_distinct("doc_id")).first()[0] or 1)
     chosen = (
-        labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL")
+        known.where(lot <= share)
         .groupBy("doc_id")
         .agg(F.expr("max(int(toxic)) = 1 AS toxic"))
-        .orderBy(F.xxhash64("doc_id"))
+        .orderBy(lot, "doc_id")
         .limit(max_examples)
     )
     examples = (
