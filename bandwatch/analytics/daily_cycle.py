@@ -24,10 +24,9 @@ def departures(
     What is usual for an hour is the median of the same UTC hour on the preceding `days`, of which
     `min_days` must have readings. Only one row per building, metric and hour is ever sorted.
     """
-    same_hour = (
-        Window.partitionBy(*_SERIES, F.pmod("hour", 24)).orderBy("hour").rangeBetween(-24 * days, -1)
-    )
-    usual = F.when(F.count("*").over(same_hour) >= min_days, F.percentile("value", 0.5).over(same_hour))
+    same_hour = Window.partitionBy(*_SERIES, F.pmod("hour", 24))
+    past = same_hour.orderBy("hour").rangeBetween(-24 * days, -1)
+    usual = F.when(F.count("*").over(past) >= min_days, F.percentile("value", 0.5).over(past))
     rank = F.row_number().over(Window.partitionBy(*_SERIES, "direction").orderBy("hour"))
     return (
         _hourly_medians(readings, sensors)

@@ -45,7 +45,7 @@ def silence_gaps(readings: DataFrame, longer_than: int = 60, by: Sequence[str] =
 
 
 def outages(readings: DataFrame, longer_than: int = 12 * HOUR) -> DataFrame:
-    """Each sensor's `silence_gaps`. A reset clock tells no time, so it neither ends nor opens one."""
+    """Each sensor's `silence_gaps`. A reset clock tells no time, so it is ignored."""
     return silence_gaps(readings.where(is_credible("event_time")), longer_than, ["sensor_id"])
 
 

@@ -48,7 +48,8 @@ def climate_shifts(
 
     def steps_of(key: tuple, series: pd.DataFrame) -> pd.DataFrame:
         levels = series.set_index("hour")["level"].sort_index()
-        return find_steps(levels, hold_hours, min_shift, min_score).assign(**dict(zip(_SERIES, key)))
+        found = find_steps(levels, hold_hours, min_shift, min_score)
+        return found.assign(**dict(zip(_SERIES, key)))
 
     schema = """building_id BIGINT, metric STRING, hour BIGINT, level_before DOUBLE,
                 level_after DOUBLE, shift DOUBLE, score DOUBLE, hours_before BIGINT,

@@ -18,7 +18,9 @@ _COLUMNS = (
 ).split()
 
 
-def find_steps(levels: pd.Series, hold_hours: int, min_shift: float, min_score: float) -> pd.DataFrame:
+def find_steps(
+    levels: pd.Series, hold_hours: int, min_shift: float, min_score: float
+) -> pd.DataFrame:
     """The sudden steps between steady stretches of `levels`, which is indexed by sorted hours.
 
     Each hour weighs by how little the series scatters around it, so a dense and calm past can
@@ -52,7 +54,7 @@ def find_steps(levels: pd.Series, hold_hours: int, min_shift: float, min_score:
 
 
 def _around(values: pd.Series, hours: np.ndarray, reach: int) -> pd.api.typing.Rolling:
-    """Windows of `reach` hours on either side. Seconds stand in for hours, which may be far apart."""
+    """Windows of `reach` hours on either side. Seconds stand in for hours, to span centuries."""
     return values.set_axis(pd.to_timedelta(hours, "s")).rolling(f"{2 * reach + 1}s", center=True)
 
 

@@ -179,8 +179,9 @@ def building_alerts(args: Namespace) -> None:
 
 def silence(args: Namespace) -> None:
     """Append an alarm to a table whenever a registered building is mute for ten minutes."""
-    *inputs, history = _to_place(args)
-    follow(start_silence_alarms(*inputs, args.table, args.checkpoint, args.trigger, history=history))
+    readings, sensors, history = _to_place(args)
+    folders = args.table, args.checkpoint
+    follow(start_silence_alarms(readings, sensors, *folders, args.trigger, history=history))
 
 
 def keep(args: Namespace) -> None:

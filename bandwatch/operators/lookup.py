@@ -65,7 +65,8 @@ def join_frozen(
     if fits_broadcast(lookup):
         return stream.join(F.broadcast(frozen(lookup, folder)), key)
     spark, name = lookup.sparkSession, f"bandwatch_lookup_{uuid.uuid4().hex}"
-    salted, copied = _salted(stream, lookup, F.lit(1) if history is None else _lanes(history, (key,)))
+    lanes = F.lit(1) if history is None else _lanes(history, (key,))
+    salted, copied = _salted(stream, lookup, lanes)
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     writer = copied.repartition(buckets, key, "_lane").write.option("path", f"{folder}/{name}")
     writer.bucketBy(buckets, key, "_lane").sortBy(key, "_lane").saveAsTable(name, "parquet")

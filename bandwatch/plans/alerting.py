@@ -186,7 +186,7 @@ def publish_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def publish_keyed_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish earlier days, then the last, keeping each sensor in one partition and in time order."""
+    """Publish earlier days, then the last, with each sensor in one partition and in order."""
     topics = RecordFolder(new_folder(spark, "topics"))
     readings = Dataset(spark, data_dir).read("readings")
     earlier = F.unix_seconds("event_time") < last_midnight(readings, "event_time")

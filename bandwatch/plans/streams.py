@@ -138,8 +138,8 @@ def stream_building_silence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raise an alarm whenever a registered building has sent nothing for ten minutes."""
     data = Dataset(spark, data_dir)
     table, checkpoint = _table_and_checkpoint(spark, "silence")
-    history = data.read("readings")
-    (began,) = history.where(is_credible("event_time")).agg(F.unix_seconds(F.min("event_time"))).first()
+    history = data.read("readings").where(is_credible("event_time"))
+    (began,) = history.agg(F.unix_seconds(F.min("event_time"))).first()
     inputs = data.stream("readings"), data.read("sensors")
     finish(start_silence_alarms(*inputs, table, checkpoint, BACKLOG, since=began, history=history))
     return spark.read.parquet(table)

@@ -33,7 +33,9 @@ class RecordFolder:
     until: int | None = None
     partitions: int = 5
     # For each segment that was looked at, an offset that none of its records exceeds.
-    _offset_bounds: dict[str, int] = field(default_factory=dict, init=False, repr=False, compare=False)
+    _offset_bounds: dict[str, int] = field(
+        default_factory=dict, init=False, repr=False, compare=False
+    )
 
     def read(self, spark: SparkSession, topics: Subscription | None = None) -> DataFrame:
         return self._visible(read_folder(spark, self.path, RECORDS), topics)

@@ -31,7 +31,9 @@ Transform = Callable[[DataFrame], DataFrame]
 class VersionedTable:
     """One writer at a time. `combine` makes one row per key, from rows in any order or grouping."""
 
-    def __init__(self, spark: SparkSession, path: str, combine: Transform = lambda rows: rows) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, combine: Transform = lambda rows: rows
+    ) -> None:
         self.spark = spark
         self.path = path
         self._combine = combine

@@ -134,16 +134,17 @@ def _morning_states(days: DataFrame, wait: int) -> DataFrame:
         all_suppressed = _state(state.notified, state.suppressed + day.alerts)
         return F.array_append(mornings, F.coalesce(F.get(possible, 0).night, all_suppressed))
 
-    # A generator keeps the optimizer from computing the jumps anew wherever they are used.
-    every_jump = F.explode(F.array(F.transform(starts, lambda at: _count_before(starts, at + wait))))
+    every_jump = F.transform(starts, lambda at: _count_before(starts, at + wait))
     # A cooldown that is already running ends within `wait` of the day's first alert.
     outcomes = F.transform(F.sequence(F.lit(0), F.least(jumps[0], alerts - 1)), outcome)
     summary = F.struct("day", alerts.alias("alerts"), outcomes.alias("outcomes"))
+    mornings = F.aggregate("days", F.array("stored"), add_day)
     return (
-        days.withColumn("jumps", every_jump)
+        # A generator keeps the optimizer from computing the jumps anew wherever they are used.
+        days.withColumn("jumps", F.explode(F.array(every_jump)))
         .groupBy(*_SERIES, "stored")
         .agg(F.sort_array(F.collect_list(summary)).alias("days"))
-        .select(*_SERIES, "days.day", F.aggregate("days", F.array("stored"), add_day).alias("morning"))
+        .select(*_SERIES, "days.day", mornings.alias("morning"))
         .select(*_SERIES, F.inline(F.arrays_zip("day", "morning")))
     )
 

@@ -43,15 +43,12 @@ def start_silence_alarms(
         watches.select("building_id", plus_seconds("since", CLOCK_LEAD), F.lit(0))
     )
     alarm_at = real_time("session_window.end")
+    last_heard = F.when(F.col("readings_before") > 0, plus_seconds(alarm_at, -after))
     alarms = (
         signs.groupBy("building_id", F.session_window("clock", f"{after} seconds"))
         .agg(F.sum("readings").alias("readings_before"))
-        .select(
-            "building_id",
-            F.when(F.col("readings_before") > 0, plus_seconds(alarm_at, -after)).alias("last_heard"),
-            alarm_at.alias("alarm_at"),
-            "readings_before",
-        )
+        .withColumns({"last_heard": last_heard, "alarm_at": alarm_at})
+        .select("building_id", "last_heard", "alarm_at", "readings_before")
     )
     return start_table(alarms, table, checkpoint, trigger, session_state(readings.sparkSession))
 

@@ -26,7 +26,8 @@ class WindowStore:
 
     def start(self, readings: DataFrame, checkpoint: str, trigger: str = LIVE) -> StreamingQuery:
         """Store each window of a stream of readings when the watermark closes it."""
-        writer = self.table.merging_writer(streaming_means(readings), lambda means: means.drop("win_end"))
+        means = streaming_means(readings)
+        writer = self.table.merging_writer(means, lambda closed: closed.drop("win_end"))
         spark = readings.sparkSession
         return start(spark, writer, checkpoint, trigger, fleet_state(spark))
 
@@ -43,7 +44,7 @@ class WindowStore:
         """
         windows = _closed_windows(readings)
         if dates is not None:
-            windows = windows.where(utc_date("win_start").between(*(day.isoformat() for day in dates)))
+            windows = windows.where(utc_date("win_start").between(*map(date.isoformat, dates)))
         corrections = materialize(
             windows.alias("new")
             .join(self.table.read().alias("old"), "win_start", "left")

@@ -131,13 +131,20 @@ def _readings(chance: random.Random) -> list[tuple]:
 
 
 def _reading_history(chance: random.Random) -> list[tuple]:
-    rows = [(None, 1, 50, at(-DAY)), (1, 1, 50, None), (1, 850, 255, at(-DAY)), (1, 1, 50, instant(-5))]
+    rows = [
+        (None, 1, 50, at(-DAY)),
+        (1, 1, 50, None),
+        (1, 850, 255, at(-DAY)),
+        (1, 1, 50, instant(-5)),
+    ]
     for hour in range(-12 * 24, -24):
         spell = 9 * (-50 <= hour < -44) - 7 * (-100 <= hour < -90)
         for sensor in chance.choices([1, 2, BUSY, BUSY, 9, 10, 13, 99], k=chance.randrange(9)):
             temperature = 20 + hour % 24 // 3 + spell + chance.randrange(-2, 3)
             humidity = chance.choice([None, 40, 50, 60])
-            rows.append((sensor, temperature, humidity, at(hour * 3600 + chance.choice([0, 3599.5]))))
+            rows.append(
+                (sensor, temperature, humidity, at(hour * 3600 + chance.choice([0, 3599.5])))
+            )
     return rows + rows[-50:]
 
 

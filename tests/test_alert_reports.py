@@ -105,7 +105,8 @@ def test_a_replay_conflicts_even_if_it_is_taken_back(log):
 def test_late_readings_overturn_an_alert_by_moving_a_mean_onto_its_bound(spark, hot):
     changes = [(1, 2, 30.01, 30.0), (0, 3, None, 40.0), (1, 2, 40.0, 50.0), (1, 2, 1.0, 2.0)]
     rows = [(at(30 * n), *change, None, None) for n, change in enumerate(changes)]
-    assert sorted(rows_of(false_alarms.from_late_readings(frame(spark, rows, CORRECTIONS), hot))) == [
+    overturned = false_alarms.from_late_readings(frame(spark, rows, CORRECTIONS), hot)
+    assert sorted(rows_of(overturned)) == [
         (at(0), 7, "false_alarm", 1),
         (at(30), 7, "missed", 3),
     ]

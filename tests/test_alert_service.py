@@ -219,7 +219,9 @@ def test_a_sensor_stays_in_one_partition_and_in_time_order(spark, sample_dir):
     assert max(bag(published, "partition_no", "log_offset").values()) == 1
 
     in_log = published.orderBy("log_offset").withColumn("micros", F.unix_micros("event_time"))
-    sensors = in_log.dropna(subset=["sensor_id", "micros"]).drop("event_time").toPandas().groupby("sensor_id")
+    sensors = in_log.dropna(
+        subset=["sensor_id", "micros"]
+    ).drop("event_time").toPandas().groupby("sensor_id")
     assert sensors["micros"].is_monotonic_increasing.all()
     assert (sensors["partition_no"].nunique() == 1).all()
     assert set(sensors["partition_no"].first()) == set(range(5))
@@ -231,7 +233,9 @@ def test_many_tasks_and_writers_neither_scatter_a_sensor_nor_reuse_an_offset(spa
         topic = RecordFolder(str(tmp_path))
         feeds.publish_readings(frame(spark, rows, schemas.READINGS).repartition(tasks), topic, SITE)
     assert scattered_sensors(topic.read(spark)).isEmpty()
-    in_log = sorted(dict(rows_of(decode_readings(topic.read(spark)), "log_offset", "temperature")).items())
+    in_log = sorted(
+        dict(rows_of(decode_readings(topic.read(spark)), "log_offset", "temperature")).items()
+    )
     assert [run for _, run in in_log] == [0] * 100 + [1] * 100 + [2] * 100
 
 

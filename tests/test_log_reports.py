@@ -20,7 +20,8 @@ def placed(sensor: int | str, partition: int, offset: int = 0) -> tuple:
 
 def test_gaps_are_measured_across_the_borders_of_masks(log):
     records = log(*(placed(1, 0, offset) for offset in (62, 63, 63, 64, 130)), placed(1, 1, 5))
-    assert sorted(rows_of(log_health.audit_offsets({"log": records}).drop("log_name", "topic"))) == [
+    audit = log_health.audit_offsets({"log": records})
+    assert sorted(rows_of(audit.drop("log_name", "topic"))) == [
         (0, 4, 1, 65, 65, 0.8),
         (1, 1, 0, 0, 0, 0.2),
     ]
@@ -63,7 +64,9 @@ def test_fractions_are_recovered_and_quoted_numbers_are_not(log):
 
 
 def test_a_window_is_lost_once_the_frontier_is_exactly_the_delay_past_its_end(log):
-    records = log(reading_record(70, 1), reading_record(0, 1, arrived=74), reading_record(0, 1, arrived=75))
+    records = log(
+        reading_record(70, 1), reading_record(0, 1, arrived=74), reading_record(0, 1, arrived=75)
+    )
     assert rows_of(lateness.sweep_delays(records, [10, 11, 40, 41])) == [
         (10, 2, 0, 1),
         (11, 2, 1, 0),
@@ -82,7 +85,8 @@ def test_a_fast_clock_is_blamed_only_for_windows_that_it_closed(log, lead, losse
 
 def test_of_equally_busy_minutes_the_earliest_is_the_peak(log):
     records = [record("k", "vv", arrived=second) for second in (59.9, 60, 119, 120, 121)]
-    assert sorted(rows_of(topic_load.peak_load(log(*records, record(None, None, arrived=86_400))))) == [
+    load = topic_load.peak_load(log(*records, record(None, None, arrived=86_400)))
+    assert sorted(rows_of(load)) == [
         (SENSOR_TOPIC, date(2024, 1, 1), 5, 15, 3, at(60), 2),
         (SENSOR_TOPIC, date(2024, 1, 2), 1, 0, 1, at(86_400), 1),
     ]

@@ -7,7 +7,7 @@ from bandwatch.analytics import rule_design, rule_revisions
 from tests.building import at, frame, rows_of
 
 DAY = 86_400
-MEANS = "building_id BIGINT, win_start TIMESTAMP, win_end TIMESTAMP, avg_temp DOUBLE, avg_hum DOUBLE"
+MEANS = "building_id LONG, win_start TIMESTAMP, win_end TIMESTAMP, avg_temp DOUBLE, avg_hum DOUBLE"
 
 
 @pytest.fixture
@@ -16,7 +16,11 @@ def means(spark):
 
     def build(temperatures, first: int = 0):
         starts = range(first, first + DAY, 30)
-        return frame(spark, [(1, at(s), at(s + 60), float(t), None) for s, t in zip(starts, temperatures)], MEANS)
+        return frame(
+            spark,
+            [(1, at(s), at(s + 60), float(t), None) for s, t in zip(starts, temperatures)],
+            MEANS,
+        )
 
     return build
 
@@ -48,7 +52,9 @@ def test_bands_that_only_touch_do_not_overlap(spark):
 
 
 def test_a_mean_on_a_bound_is_a_blind_spot(spark, means):
-    rules = frame(spark, [(1, None, None, 0, 10, 1, ""), (2, None, None, 20, 30, 2, "")], schemas.RULES)
+    rules = frame(
+        spark, [(1, None, None, 0, 10, 1, ""), (2, None, None, 20, 30, 2, "")], schemas.RULES
+    )
     spots = rule_design.blind_spots(means([-0.01, 0, 0.01, 10, 15, 30.01]), rules)
     assert sorted(rows_of(spots, "mean_value", "place")) == [
         (-0.01, "below_all"),
@@ -68,14 +74,18 @@ def test_a_mean_on_a_threshold_is_neither_above_nor_below(means):
 def test_bands_are_proposed_from_fifty_windows_on(means):
     temperatures = [n + 0.5 for n in range(50)]
     columns = "code", "temperature_min", "temperature_max"
-    assert rows_of(rule_design.propose_bands(means(temperatures)), *columns) == [(1, -101, 2), (2, 48, 101)]
+    assert rows_of(
+        rule_design.propose_bands(means(temperatures)), *columns
+    ) == [(1, -101, 2), (2, 48, 101)]
     assert rule_design.propose_bands(means(temperatures[1:])).isEmpty()
 
 
 def test_proposed_bands_are_tried_on_a_day_that_they_never_saw(means):
     history = means(n + 0.5 for n in range(50)).union(means([2, 48, 48.01, 90], first=DAY))
     tried = rule_design.try_proposed_bands(history)
-    assert sorted(rows_of(tried, "code", "windows", "alerts", "alert_share")) == [(1, 4, 0, 0), (2, 4, 2, 0.5)]
+    assert sorted(
+        rows_of(tried, "code", "windows", "alerts", "alert_share")
+    ) == [(1, 4, 0, 0), (2, 4, 2, 0.5)]
 
 
 def test_a_backtest_counts_repeated_rules_and_lists_silent_codes(means, revisions):
@@ -89,9 +99,15 @@ def test_a_backtest_counts_repeated_rules_and_lists_silent_codes(means, revision
 
 def test_a_revision_applies_to_the_window_that_ends_as_it_takes_effect(means, revisions):
     alerts = rule_revisions.alerts_as_of(means([15, 15, 15], first=-30), revisions)
-    assert sorted(rows_of(alerts, "win_end", "revision", "message")) == [(at(60), 1, "a"), (at(90), 3, "d")]
+    assert sorted(rows_of(alerts, "win_end", "revision", "message")) == [
+        (at(60), 1, "a"),
+        (at(90), 3, "d"),
+    ]
 
 
 def test_the_impact_of_a_change_lies_between_the_old_and_new_bounds(means, revisions):
     impact = rule_revisions.change_impact(means([0, 10, 15, 20, 30]), revisions)
-    assert sorted(rows_of(impact, "avg_temp", "code", "change_kind")) == [(10, 20, "removed"), (20, 20, "added")]
+    assert sorted(rows_of(impact, "avg_temp", "code", "change_kind")) == [
+        (10, 20, "removed"),
+        (20, 20, "added"),
+    ]

@@ -29,7 +29,9 @@ def building(spark):
 
 
 def test_exactly_a_minute_of_silence_is_no_gap(readings):
-    gaps = sensor_health.silence_gaps(readings((1, 0, 1), (None, 60, None), (2, 120.5, 1), (2, None, 1)))
+    gaps = sensor_health.silence_gaps(
+        readings((1, 0, 1), (None, 60, None), (2, 120.5, 1), (2, None, 1))
+    )
     assert rows_of(gaps) == [(at(60), at(120.5), 60.5)]
 
 
@@ -94,8 +96,16 @@ def test_a_busy_sensor_weighs_as_much_as_a_quiet_one(readings):
 
 
 def test_the_ends_of_the_comfortable_range_cost_nothing_nor_does_a_reset_clock(readings, building):
-    hours = [(1, 0, 10), (1, 1, 10), (2, HOUR - 1, 20), (1, HOUR, 18), (1, 2 * HOUR, 26), (1, DAY, 28)]
-    assert sorted(rows_of(facilities.degree_hours(readings(*hours, (1, RESET_CLOCK, 0)), building))) == [
+    hours = [
+        (1, 0, 10),
+        (1, 1, 10),
+        (2, HOUR - 1, 20),
+        (1, HOUR, 18),
+        (1, 2 * HOUR, 26),
+        (1, DAY, 28),
+    ]
+    days = facilities.degree_hours(readings(*hours, (1, RESET_CLOCK, 0)), building)
+    assert sorted(rows_of(days)) == [
         (7, date(2024, 1, 1), 3, 3, 0),
         (7, date(2024, 1, 2), 1, 0, 2),
     ]

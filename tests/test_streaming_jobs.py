@@ -133,7 +133,9 @@ def test_building_alerts_go_on_when_the_register_is_rewritten(spark, table, tmp_
     assert rows_of(spark.read.parquet(table), "building_id", "win_start") == [(77, at(-30))]
 
 
-def test_a_large_register_is_neither_copied_nor_shuffled_by_a_batch(spark, job, table, no_broadcasts):
+def test_a_large_register_is_neither_copied_nor_shuffled_by_a_batch(
+    spark, job, table, no_broadcasts
+):
     sensors = spark.range(500).selectExpr("id AS sensor_id", "id AS building_id")
     rules = frame(spark, [(1, None, None, 0, 50, 7, "any")], schemas.RULES)
 
@@ -220,7 +222,9 @@ def test_a_repair_from_a_shortened_log_or_for_other_dates_changes_nothing(spark,
     records = [reading_record(35, 10), reading_record(36, 30), reading_record(200, 0)]
     storing.run(*records)
 
-    shortened, doubled = (decode_readings(frame(spark, r, schemas.RECORDS)) for r in (records[1:], records * 2))
+    shortened, doubled = (
+        decode_readings(frame(spark, r, schemas.RECORDS)) for r in (records[1:], records * 2)
+    )
     assert store.repair(shortened).isEmpty()
     assert store.repair(doubled, (at(DAY).date(), at(DAY).date())).isEmpty()
     assert bag(store.read(), "n_readings", "avg_temp") == {(2, 20.0): 2}
