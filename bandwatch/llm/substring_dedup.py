@@ -15,6 +15,7 @@ a single document need no shard. Hashes only route: a word goes only if an autom
 import math
 from collections.abc import Iterable, Iterator
 from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +34,7 @@ LOT_BYTES = 2**20
 
 _DOC = ["doc_id", "text_id"]
 _SPAN = "doc_id BIGINT, text_id BIGINT, start INT, stop INT"
+_edges = itemgetter("start", "stop")
 
 
 def remove_repeated_spans(
@@ -80,7 +82,7 @@ def repeated_spans(docs: DataFrame, min_words: int = 50, shard_words: int = 100_
     lots = (
         with_block_counts(streamed, "shard", F.length("words") / LOT_BYTES)
         .groupBy("shard", F.expr("pmod(xxhash64(doc_id, start), blocks)"))
-        .agg(F.expr("collect_list(struct(doc_id, text_id, start, words)) AS passages"))
+        .agg(F.expr("collect_set(struct(doc_id, text_id, start, words)) AS passages"))
     )
     return map_batches(
         lots.join(automata, "shard").select("automaton", "passages"),
@@ -162,8 +164,8 @@ def _windows(texts: DataFrame, window: int) -> DataFrame:
         words = split_words(piece["text"])
         wanted = np.zeros(len(words.codes), bool)
         for offset, spans in zip(words.bounds, piece["spans"].to_pylist()):
-            for span in spans:
-                wanted[offset + span["start"] : offset + span["stop"] - window + 1] = True
+            for start, stop in map(_edges, spans):
+                wanted[offset + start : offset + stop - window + 1] = True
         windows = np.flatnonzero(wanted)
         owners = words.owners()[windows]
         starts = windows - words.bounds[owners]
@@ -193,7 +195,7 @@ def _routes(shared: DataFrame, shard_words: int) -> DataFrame:
         shared.join(stretches, "anchor", "left")
         .withColumn("shard", shard)
         .groupBy(*_DOC)
-        .agg(F.expr("sort_array(collect_list(struct(reference, shard, start, stop))) AS routes"))
+        .agg(F.expr("sort_array(collect_set(struct(reference, shard, start, stop))) AS routes"))
     )
     return materialize(routes, "routes")
 
@@ -202,8 +204,8 @@ def _passages(piece: pa.RecordBatch) -> Iterator[tuple]:
     """The words of each run of segments that go the same way."""
     for row in piece.to_pylist():
         words = row["text"].encode().split()
-        for way, routes in groupby(row["routes"], lambda route: (route["reference"], route["shard"])):
-            for start, stop in _merged(routes):
+        for way, routes in groupby(row["routes"], itemgetter("reference", "shard")):
+            for start, stop in _merged(map(_edges, routes)):
                 yield *way, row["doc_id"], row["text_id"], start, b" ".join(words[start:stop])
 
 
@@ -220,26 +222,26 @@ def _automata(references: DataFrame) -> DataFrame:
 
 
 def _matched_spans(piece: pa.RecordBatch, min_words: int) -> Iterator[tuple]:
-    """The maximal matches of at least `min_words` words in each lot of passages."""
+    """The maximal spans of matches of at least `min_words` words, in each lot of passages."""
     for lot in piece.to_pylist():
         automaton = SuffixAutomaton.from_bytes(lot["automaton"])
         for passage in lot["passages"]:
             doc_id, words = passage["doc_id"], passage["words"].split()
             matched = np.fromiter(automaton.matching_statistics(words, doc_id), np.int64)
-            maximal = (matched >= min_words) & (np.diff(matched, append=0) <= 0)
-            for last in np.flatnonzero(maximal):
-                stop = passage["start"] + last + 1
-                yield doc_id, passage["text_id"], stop - matched[last], stop
+            lasts = np.flatnonzero((matched >= min_words) & (np.diff(matched, append=0) <= 0))
+            stops = passage["start"] + lasts + 1
+            for span in _merged(zip((stops - matched[lasts]).tolist(), stops.tolist())):
+                yield doc_id, passage["text_id"], *span
 
 
-def _merged(spans: Iterable[dict]) -> list[tuple[int, int]]:
+def _merged(spans: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
     """Sorted spans, with those that overlap or touch made one."""
     merged: list[tuple[int, int]] = []
-    for span in spans:
-        if merged and span["start"] <= merged[-1][1]:
-            merged[-1] = merged[-1][0], max(merged[-1][1], span["stop"])
+    for start, stop in spans:
+        if merged and start <= merged[-1][1]:
+            merged[-1] = merged[-1][0], max(merged[-1][1], stop)
         else:
-            merged.append((span["start"], span["stop"]))
+            merged.append((start, stop))
     return merged
 
 
@@ -249,7 +251,7 @@ def _cut_out(text: bytes | None, spans: list[dict] | None) -> tuple:
     raw = np.frombuffer(b" " + text, np.uint8)
     blank = (raw == 0x20) | ((raw >= 0x09) & (raw <= 0x0D))
     offsets = np.append(np.flatnonzero(blank[:-1] & ~blank[1:]), len(text))
-    removed = _merged(spans or [])
+    removed = _merged(map(_edges, spans or []))
     cuts = [0, *(offsets[edge] for span in removed for edge in span), len(text)]
     kept = b"".join(text[start:stop] for start, stop in zip(cuts[::2], cuts[1::2]))
     return kept, len(offsets) - 1, sum(stop - start for start, stop in removed), removed
