@@ -28,6 +28,7 @@ from bandwatch.operators.components import connected_components
 from bandwatch.operators.lookup import broadcast_if_small
 from bandwatch.workspace import materialize
 
+_BOUND_COLUMNS = 2_048
 # The increment of SplitMix64, which makes a stream of random numbers from a seed.
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
@@ -46,7 +47,7 @@ class NearDuplicates:
     shingle_words: int = 5
     bands: int = 21
     rows: int = 6
-    block_texts: int = 256
+    block_texts: int = 1_024
     block_words: int = 200_000
 
     def groups(self, docs: DataFrame) -> DataFrame:
@@ -264,7 +265,9 @@ def _linked_roots(sets: WeightedSets, active: np.ndarray, threshold: float) -> n
     distinct, codes = np.unique(sets.elements, return_inverse=True)
     totals = np.add.reduceat(sets.weights, sets.bounds[:-1])
     roots = np.arange(len(totals))
-    for one in np.flatnonzero(active):
+    for one, at_most in zip(np.flatnonzero(active), _overlap_bounds(sets, codes, active)):
+        if not ((at_most >= threshold * (totals + totals[one] - at_most)) & (roots != roots[one])).any():
+            continue
         own = slice(sets.bounds[one], sets.bounds[one + 1])
         weights = np.zeros(len(distinct))
         weights[codes[own]] = sets.weights[own]
@@ -272,6 +275,20 @@ def _linked_roots(sets: WeightedSets, active: np.ndarray, threshold: float) -> n
         joined = np.zeros(len(roots), bool)
         joined[roots[common / (totals + totals[one] - common) >= threshold]] = True
         roots[joined[roots]] = joined.argmax()
-        if not roots.any():
-            break
     return roots
+
+
+def _overlap_bounds(sets: WeightedSets, codes: np.ndarray, active: np.ndarray) -> np.ndarray:
+    """For each active set and each set, a weight that their common part does not exceed.
+
+    Shared elements are folded into a few columns. The lesser of two weights is at most their
+    geometric mean, so one matrix product bounds all pairs, and most need no exact comparison.
+    """
+    is_shared = np.bincount(codes) > 1
+    width = min(_BOUND_COLUMNS, is_shared.sum() + 1)
+    owners = np.repeat(np.arange(len(active)), np.diff(sets.bounds))
+    cells = owners * width + np.cumsum(is_shared)[codes] % width
+    folded = np.bincount(cells, sets.weights * is_shared[codes], len(active) * width)
+    halves = np.sqrt(folded, dtype=np.float32).reshape(-1, width)
+    # The margin covers the rounding of single precision.
+    return 1.001 * (halves[active] @ halves.T)
