@@ -19,6 +19,14 @@ def private_name() -> str:
     return f"_{uuid.uuid4().hex}"
 
 
+def stored_findings(findings: DataFrame, label: str) -> DataFrame:
+    """Findings that grow with the corpus, stored and marked for a shuffled hash join.
+
+    The plan is then the same at every size, and the large side of the join is never sorted.
+    """
+    return materialize(findings, label).hint("shuffle_hash")
+
+
 def attach(rows: DataFrame, findings: DataFrame, **keys: Column) -> DataFrame:
     """`rows` with the other columns of the finding whose `keys` they match, or with nulls."""
     # Keys become columns first, so that a text is not shuffled just to be hashed again.

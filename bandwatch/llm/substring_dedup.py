@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bandwatch.llm.batches import Columns, as_columns, map_batches, with_computed
-from bandwatch.llm.grouping import attach, text_id, with_block_counts
+from bandwatch.llm.grouping import attach, stored_findings, text_id, with_block_counts
 from bandwatch.llm.suffix_automaton import SuffixAutomaton
 from bandwatch.llm.words import gram_hashes, sliding, split_words
 from bandwatch.operators.lookup import broadcast_if_small
@@ -50,7 +50,8 @@ def remove_repeated_spans(
         .groupBy(*_DOC)
         .agg(F.expr("sort_array(collect_set(struct(start, stop))) AS removed_spans"))
     )
-    marked = attach(docs, materialize(spans, "spans"), doc_id=F.col("doc_id"), text_id=text_id())
+    spans = stored_findings(spans, "spans")
+    marked = attach(docs, spans, doc_id=F.col("doc_id"), text_id=text_id())
 
     def remove(texts: pa.Array, spans: pa.Array) -> Columns:
         return as_columns(map(_cut_out, texts.cast(pa.binary()).to_pylist(), spans.to_pylist()), 4)
@@ -123,7 +124,7 @@ def _shared_segments(segments: DataFrame) -> DataFrame:
         .agg(F.min("doc_id").alias("home"), F.max("doc_id").alias("latest"))
         .where("home < latest")
     )
-    shared = materialize(segments.join(materialize(anchors, "anchors"), "anchor"), "shared")
+    shared = materialize(segments.join(stored_findings(anchors, "anchors"), "anchor"), "shared")
     references = (
         shared.where("doc_id < latest")
         .groupBy("anchor", "home", "digest")
@@ -197,7 +198,7 @@ def _routes(shared: DataFrame, shard_words: int) -> DataFrame:
         .groupBy(*_DOC)
         .agg(F.expr("sort_array(collect_set(struct(reference, shard, start, stop))) AS routes"))
     )
-    return materialize(routes, "routes")
+    return stored_findings(routes, "routes")
 
 
 def _passages(piece: pa.RecordBatch) -> Iterator[tuple]:
