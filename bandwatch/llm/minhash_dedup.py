@@ -18,6 +18,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -48,7 +49,7 @@ class NearDuplicates:
     bands: int = 21
     rows: int = 6
     block_texts: int = 1_024
-    block_words: int = 200_000
+    block_bytes: int = 2**21
 
     def groups(self, docs: DataFrame) -> DataFrame:
         """For each row: `doc_id`, `text_id`, `group_id` and `kept`.
@@ -87,7 +88,7 @@ class NearDuplicates:
         )
 
     def _load(self) -> Column:
-        return F.greatest(F.col("size") / self.block_words, F.lit(1 / self.block_texts))
+        return F.greatest(F.col("size") / self.block_bytes, F.lit(1 / self.block_texts))
 
     def _components(self, members: DataFrame, texts: DataFrame) -> DataFrame:
         """The components of the links within buckets.
@@ -205,8 +206,8 @@ def _exponential(random_bits: np.ndarray) -> np.ndarray:
 
 
 def _sketch(piece: pa.RecordBatch, width: int, bands: int, rows: int) -> Columns:
-    sets = shingle_sets(piece["text"], width)
-    return piece["doc_id"], piece["node"], np.diff(sets.bounds), band_keys(sets, bands, rows)
+    buckets = band_keys(shingle_sets(piece["text"], width), bands, rows)
+    return piece["doc_id"], piece["node"], pc.binary_length(piece["text"]), buckets
 
 
 def _shared_buckets(sketches: DataFrame) -> DataFrame:
