@@ -219,9 +219,8 @@ def test_a_sensor_stays_in_one_partition_and_in_time_order(spark, sample_dir):
     assert max(bag(published, "partition_no", "log_offset").values()) == 1
 
     in_log = published.orderBy("log_offset").withColumn("micros", F.unix_micros("event_time"))
-    sensors = in_log.dropna(
-        subset=["sensor_id", "micros"]
-    ).drop("event_time").toPandas().groupby("sensor_id")
+    timed = in_log.select("sensor_id", "partition_no", "micros").dropna()
+    sensors = timed.toPandas().groupby("sensor_id")
     assert sensors["micros"].is_monotonic_increasing.all()
     assert (sensors["partition_no"].nunique() == 1).all()
     assert set(sensors["partition_no"].first()) == set(range(5))

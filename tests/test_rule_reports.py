@@ -74,18 +74,16 @@ def test_a_mean_on_a_threshold_is_neither_above_nor_below(means):
 def test_bands_are_proposed_from_fifty_windows_on(means):
     temperatures = [n + 0.5 for n in range(50)]
     columns = "code", "temperature_min", "temperature_max"
-    assert rows_of(
-        rule_design.propose_bands(means(temperatures)), *columns
-    ) == [(1, -101, 2), (2, 48, 101)]
+    proposed = rule_design.propose_bands(means(temperatures))
+    assert rows_of(proposed, *columns) == [(1, -101, 2), (2, 48, 101)]
     assert rule_design.propose_bands(means(temperatures[1:])).isEmpty()
 
 
 def test_proposed_bands_are_tried_on_a_day_that_they_never_saw(means):
     history = means(n + 0.5 for n in range(50)).union(means([2, 48, 48.01, 90], first=DAY))
     tried = rule_design.try_proposed_bands(history)
-    assert sorted(
-        rows_of(tried, "code", "windows", "alerts", "alert_share")
-    ) == [(1, 4, 0, 0), (2, 4, 2, 0.5)]
+    shares = sorted(rows_of(tried, "code", "windows", "alerts", "alert_share"))
+    assert shares == [(1, 4, 0, 0), (2, 4, 2, 0.5)]
 
 
 def test_a_backtest_counts_repeated_rules_and_lists_silent_codes(means, revisions):

@@ -119,16 +119,14 @@ MONSTERS = {
 @pytest.mark.parametrize("monster", MONSTERS.values(), ids=MONSTERS)
 def test_a_monstrous_field_harms_no_other(spark, monster):
     values = [f'{{"{name}": {monster}, "humidity": 7}}' for name in ("temperature", "x" * 60_000)]
-    assert decoded(
-        spark, [*values, values[0].replace(", ", " ")]
-    ) == [(None, 7, None)] * 2 + [NOTHING]
+    broken = values[0].replace(", ", " ")
+    assert decoded(spark, [*values, broken]) == [(None, 7, None), (None, 7, None), NOTHING]
 
     message = 'x": [' * 300
     alert = f'{{"code": {monster}, "avg_temp": 1.5, "message": {json.dumps(message)}}}'
     records = frame(spark, [record(None, alert, topic="a_output_alerts")], schemas.RECORDS)
-    assert rows_of(
-        wire.decode_alerts(records), "code", "avg_temp", "message"
-    ) == [(None, 1.5, message)]
+    fields = rows_of(wire.decode_alerts(records), "code", "avg_temp", "message")
+    assert fields == [(None, 1.5, message)]
 
 
 def object_by_python(text: str) -> dict:
