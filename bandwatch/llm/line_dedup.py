@@ -16,12 +16,14 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bandwatch.llm.grouping import attach, text_id
-from bandwatch.workspace import materialize
+from bandwatch.llm.grouping import attach, stored_findings, text_id
+from bandwatch.workspace import materialize, session_settings
 
 # A segment that more distinct lines share is split further by `_class_keys`.
 CROWDED_LINES = 32
 
+_PAIR_HASHES = 3
+_COALESCING = "spark.sql.adaptive.coalescePartitions.enabled"
 _PLACE = ("doc_id", "text_id", "line_no")
 
 
@@ -38,7 +40,7 @@ def remove_repeated_lines(
         .agg(F.sort_array(F.collect_set("line_no")).alias(report))
     )
     marked = attach(
-        docs, materialize(removed, "removed-lines"), doc_id=F.col("doc_id"), text_id=text_id()
+        docs, stored_findings(removed, "removed-lines"), doc_id=F.col("doc_id"), text_id=text_id()
     )
 
     def rest(lines: Column) -> Column:
@@ -83,7 +85,7 @@ def repeated_lines(docs: DataFrame, max_edits: int = 2, min_chars: int = 24) ->
         .select("line_id", "first", "probes")
     )
     suspects = (
-        lines.join(materialize(notable, "notable-lines"), "line_id")
+        lines.join(stored_findings(notable, "notable-lines"), "line_id")
         .where("place != first OR probes IS NOT NULL")
         .selectExpr("place", "if(place = first, struct(line, probes), NULL) AS original")
     )
@@ -130,9 +132,32 @@ def banded_distance(a: Column, b: Column, max_edits: int) -> Column:
         )
         return F.aggregate(F.transform(given["b"], matches), start, step)["edits"]
 
-    surplus = F.length(a) - F.length(b)
-    given = F.struct(_code_points(a).alias("a"), _code_points(b).alias("b"), surplus.alias("surplus"))
-    return F.when(F.abs(surplus) <= max_edits, _let(given, scan)).otherwise(max_edits + 1)
+    def scan_cores(cores: Column) -> Column:
+        points = (_code_points(cores[side]).alias(side) for side in "ab")
+        surplus = F.length(cores["a"]) - F.length(cores["b"])
+        return _let(F.struct(*points, surplus.alias("surplus")), scan)
+
+    comparable = F.abs(F.length(a) - F.length(b)) <= max_edits
+    return F.when(comparable, _let(_cores(a, b), scan_cores)).otherwise(max_edits + 1)
+
+
+def _cores(a: Column, b: Column) -> Column:
+    """Both strings without the start and the end that they share, which cost no edits.
+
+    Halving stretches are tried, so up to 1,023 characters go at each end.
+    """
+
+    def without_start(pair: Column, size: Column) -> Column:
+        rest = F.struct(*(F.substr(pair[side], size + 1).alias(side) for side in "ab"))
+        return F.when(F.left(pair["a"], size) == F.left(pair["b"], size), rest).otherwise(pair)
+
+    def without_end(pair: Column, size: Column) -> Column:
+        rest = F.struct(*(F.left(pair[x], F.length(pair[x]) - size).alias(x) for x in "ab"))
+        return F.when(F.right(pair["a"], size) == F.right(pair["b"], size), rest).otherwise(pair)
+
+    sizes = F.lit([2**power for power in range(9, -1, -1)])
+    whole = F.struct(a.alias("a"), b.alias("b"))
+    return F.aggregate(sizes, F.aggregate(sizes, whole, without_start), without_end)
 
 
 def _segment_keys(max_edits: int, min_chars: int) -> Column:
@@ -181,7 +206,7 @@ def _answered_probes(distinct: DataFrame, max_edits: int) -> DataFrame:
         .select("key", (F.col("lines") > CROWDED_LINES).alias("crowded"))
     )
     return (
-        entries.join(materialize(shared, "shared-segments"), "key")
+        entries.join(stored_findings(shared, "shared-segments"), "key")
         .groupBy("line_id")
         .agg(F.collect_list(F.struct("key", "indexed", "crowded")).alias("probes"))
     )
@@ -201,29 +226,59 @@ def _class_keys(points: Column, max_edits: int) -> Column:
     return F.array(*map(key, range(classes)))
 
 
+def _parity(items: Column) -> Column:
+    """A bit for each item, modulo 64, that occurs an odd number of times."""
+    one = F.lit(1).cast("long")
+    return F.aggregate(
+        items, one - 1, lambda bits, item: bits.bitwiseXOR(F.call_function("shiftleft", one, item))
+    )
+
+
+def _pair_parities(points: Column) -> Column:
+    """The `_parity` of a line's pairs of neighbouring characters, under independent hashes."""
+
+    def parity(hashes: Column, number: int) -> Column:
+        return _parity(F.transform(hashes, lambda value: F.shiftright(value, 6 * number)))
+
+    pairs = F.transform(points, lambda point, at: F.hash(point, F.get(points, at + 1)))
+    return _let(pairs, lambda hashes: F.array(*(parity(hashes, n) for n in range(_PAIR_HASHES))))
+
+
 def _with_earlier_neighbour(originals: DataFrame, max_edits: int) -> DataFrame:
-    """The `place` of each line that shares a key with an earlier line within `max_edits`."""
-    # A bit for each character that occurs an odd number of times. An edit flips two at most.
-    parity = F.expr("aggregate(points, 0L, (bits, point) -> bits ^ shiftleft(1L, point % 63))")
-    crowded = F.exists("probes", lambda probe: probe["crowded"])
+    """The `place` of each line that shares a key with an earlier line within `max_edits`.
+
+    An edit changes two characters and four pairs of them at most, and one less of each if it
+    changes the length. Counting those changes spares most candidates the full comparison.
+    """
+    points, crowded = F.col("points"), F.exists("probes", lambda probe: probe["crowded"])
     sketched = originals.withColumn("points", _code_points(F.col("line"))).select(
         *originals.columns,
-        F.size("points").alias("chars"),
-        parity.alias("parity"),
-        F.when(crowded, _class_keys(F.col("points"), max_edits)).alias("classes"),
+        F.size(points).alias("chars"),
+        _parity(points).alias("singles"),
+        F.when(crowded, _pair_parities(points)).alias("pairs"),
+        F.when(crowded, _class_keys(points, max_edits)).alias("classes"),
     )
     entries = (
         materialize(sketched, "line-sketches")
         .selectExpr("*", "inline(probes)")
         .selectExpr("*", "explode(if(crowded, classes, array(0L))) AS class")
     )
-    plausible = F.expr(
-        """a.key = b.key AND a.class = b.class
-           AND bit_count(a.parity ^ b.parity) + abs(a.chars - b.chars) <= {flips}
-           AND (a.indexed OR b.indexed) AND b.place < a.place""".format(flips=2 * max_edits)
-    )
-    close = banded_distance(F.col("a.line"), F.col("b.line"), max_edits) <= max_edits
-    return entries.alias("a").join(entries.alias("b"), plausible & close, "semi").select("place")
+
+    def few_changes(sketch: str, per_edit: int) -> Column:
+        changes = f"zeroifnull(bit_count(a.{sketch} ^ b.{sketch})) + abs(a.chars - b.chars)"
+        return F.expr(changes) <= per_edit * max_edits
+
+    conditions = [
+        F.expr("a.key = b.key AND a.class = b.class AND (a.indexed OR b.indexed)"),
+        few_changes("singles", 2),
+        *(few_changes(f"pairs[{number}]", 4) for number in range(_PAIR_HASHES)),
+        F.expr("b.place < a.place"),
+        banded_distance(F.col("a.line"), F.col("b.line"), max_edits) <= max_edits,
+    ]
+    # Few bytes can mean much work here, so it is spread over all tasks however small it looks.
+    near = entries.alias("a").join(entries.alias("b").hint("merge"), conditions, "semi")
+    with session_settings(near.sparkSession, {_COALESCING: "false"}):
+        return materialize(near.select("place"), "near-lines")
 
 
 def _band_state(up: Column, down: Column, edits: Column) -> Column:
