@@ -106,9 +106,8 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, packed: bool = False) -> Dat
     shared = docs.sparkSession.sparkContext.broadcast(tuple(vocabulary))
     # Classes beyond the basic plane are slow to match, so texts within it go without them.
     basic, full = _word_pattern(0x10000), _word_pattern(0x40000)
-    special = re.compile(
-        f"({'|'.join(map(re.escape, sorted(vocabulary.specials, key=len, reverse=True))) or '(?!)'})"
-    )
+    longest_first = sorted(vocabulary.specials, key=len, reverse=True)
+    special = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
     encoded = _WordCache(lambda: _word_encoder(Vocabulary(*shared.value)))
     special_ids = {token: struct.pack("<I", id_) for token, id_ in vocabulary.specials.items()}
 
@@ -142,7 +141,8 @@ def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
             packed = column.fill_null(b"").to_pylist()
             ids = np.frombuffer(b"".join(packed), "<u4")
             bounds = np.cumsum([0, *map(len, packed)]) // 4
-        _, offsets, data = spellings.take(np.where((ids >= 0) & (ids < unknown), ids, unknown)).buffers()
+        ids = np.where((ids >= 0) & (ids < unknown), ids, unknown)
+        _, offsets, data = spellings.take(ids).buffers()
         edges = np.frombuffer(offsets, np.int32, len(ids) + 1)[bounds]
         return [[str(data[start:stop], "utf-8", "replace") for start, stop in pairwise(edges)]]
 

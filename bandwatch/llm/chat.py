@@ -42,7 +42,9 @@ def unescape(text: str) -> str:
 
 def tagged(turns: Sequence[Turn]) -> str:
     """The default template. No text or role can forge a tag, and `parse_tagged` undoes it."""
-    return "".join(f"<turn><role>{escape(role)}</role>{escape(text)}</turn>\n" for role, text in turns)
+    return "".join(
+        f"<turn><role>{escape(role)}</role>{escape(text)}</turn>\n" for role, text in turns
+    )
 
 
 def parse_tagged(formatted: str) -> list[Turn]:
@@ -58,8 +60,8 @@ def format_conversations(
     """Examples (`conv_id`, `part`, `text`, `spans`, `rewrites_history`) from rows of turns.
 
     `turns` has `conv_id`, `turn`, `role` and `text`; other columns are ignored. A conversation is
-    cut into parts of `part_turns` turns, numbered from 0 and each rendered on its own, so no turn is
-    lost and no example is unbounded. `spans` has the code points of each turn and of its content,
+    cut into parts of `part_turns` turns, numbered from 0 and each rendered on its own, so no turn
+    is lost and no example is unbounded. `spans` has the code points of each turn and its content,
     and `loss` marks the contents of `learned_roles`.
 
     Turns go by number with nulls last, then by role and text. Repeated rows are repeated turns. A
@@ -108,7 +110,9 @@ def _spans_in_final(turns: list[Turn], template: Template) -> list[tuple]:
     return spans
 
 
-def _content(turns: list[Turn], index: int, text: str, template: Template) -> tuple[int, int] | None:
+def _content(
+    turns: list[Turn], index: int, text: str, template: Template
+) -> tuple[int, int] | None:
     """Where a turn's text lies in the rendering `text`: between what two stand-ins leave alone."""
     one, other = (
         template([*turns[:index], (turns[index][0], stand_in), *turns[index + 1 :]])

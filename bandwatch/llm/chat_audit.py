@@ -1,4 +1,4 @@
-"""Reading formatted conversations back, to prove that no turn was lost, altered or wrongly masked."""
+"""Reading formatted conversations back, to prove that no turn was lost, altered or mismasked."""
 
 import hashlib
 from collections.abc import Iterable, Iterator

@@ -66,7 +66,8 @@ def with_fragments(benchmark: DataFrame, min_chars: int = 50) -> DataFrame:
     lines = F.split("text", "\n")
     ends = F.when(F.size(lines) > 2, F.concat_ws("\n", lines[0], F.element_at(lines, -1)))
     fragments = F.filter(F.array_append(lines, ends), lambda text: F.length(text) >= min_chars)
-    return benchmark.select("item_id", F.explode(F.array_append(fragments, F.col("text"))).alias("text"))
+    texts = F.explode(F.array_append(fragments, F.col("text")))
+    return benchmark.select("item_id", texts.alias("text"))
 
 
 def substring_distance(pattern: str, text: str) -> int:
@@ -96,7 +97,9 @@ def substring_distance(pattern: str, text: str) -> int:
     return best
 
 
-def _matches(docs: DataFrame, benchmark: DataFrame, error_rate: float, block_chars: int) -> DataFrame:
+def _matches(
+    docs: DataFrame, benchmark: DataFrame, error_rate: float, block_chars: int
+) -> DataFrame:
     if not 0 <= error_rate < 0.5:
         raise ValueError("error_rate must be at least 0 and less than 0.5")
     items = benchmark.select("item_id", "text").distinct()

@@ -32,9 +32,10 @@ def attach(rows: DataFrame, findings: DataFrame, **keys: Column) -> DataFrame:
     # Keys become columns first, so that a text is not shuffled just to be hashed again.
     own = {name: private_name() for name in keys}
     found = {name: private_name() for name in findings.columns}
+    matches = [F.col(own[name]) == F.col(found[name]) for name in keys]
     return (
         rows.withColumns({own[name]: value for name, value in keys.items()})
-        .join(findings.toDF(*found.values()), [F.col(own[k]) == F.col(found[k]) for k in keys], "left")
+        .join(findings.toDF(*found.values()), matches, "left")
         .withColumns({name: F.col(alias) for name, alias in found.items() if name not in keys})
         .drop(*own.values(), *found.values())
     )
@@ -55,10 +56,13 @@ def in_tiles(members: DataFrame, load: Column) -> DataFrame:
     its bucket in the one tile of their two blocks. Two passive members need not meet. `block` is a
     member's own block, and `partner` the one that it meets in this tile.
     """
-    active, passive = (F.sum(F.when(F.col("active") == x, load).otherwise(0)) for x in (True, False))
     crowded = (
-        members.groupBy("bucket")
-        .agg(active.alias("active_load"), passive.alias("passive_load"))
+        members.withColumn("load", load)
+        .groupBy("bucket")
+        .agg(
+            F.expr("sum(if(active, load, 0)) AS active_load"),
+            F.expr("sum(if(active, 0, load)) AS passive_load"),
+        )
         .where("active_load + passive_load > 1")
         .selectExpr("bucket", "ceil(active_load) AS actives", "ceil(passive_load) AS passives")
     )

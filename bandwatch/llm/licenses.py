@@ -12,7 +12,6 @@ from collections.abc import Iterator, Sequence
 from importlib import resources
 from typing import NamedTuple
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -32,7 +31,8 @@ class Rule(NamedTuple):
 def standard_rules() -> list[Rule]:
     """The rules that come with the package, highest priority first."""
     rules, confidence = [], 1.0
-    for line in resources.files(__package__).joinpath("license_rules.txt").read_text("utf-8").split("\n"):
+    listing = resources.files(__package__).joinpath("license_rules.txt").read_text("utf-8")
+    for line in listing.splitlines():
         if line.startswith("["):
             confidence = float(line[1 : line.index("]")])
         elif line and not line.startswith("#"):

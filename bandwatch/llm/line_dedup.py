@@ -3,19 +3,16 @@
 Near repeats are found by a segment-partition edit join (Li et al., "Pass-Join", VLDB 2011). A line
 is cut into `max_edits + 1` segments, so that one of them survives the edits. Lines probe an index
 of segments, kept per band of lengths, with the few substrings where a survivor can lie. Candidates
-are verified by the banded bit-parallel edit distance of Hyyrö (2003).
+are verified by a banded bit-parallel edit distance.
 
 Only the existence of an earlier neighbour matters, so the join is a semi-join: it stops at a
 line's first match and never emits pairs.
 """
 
-import functools
-import operator
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from bandwatch.llm.edit_distance import banded_distance, code_points, let
 from bandwatch.llm.grouping import attach, stored_findings, text_id
 from bandwatch.workspace import materialize, session_settings
 
@@ -50,7 +47,7 @@ def remove_repeated_lines(
     untouched = F.col(report).isNull()
     return marked.withColumns(
         {
-            "text": F.when(untouched, F.col("text")).otherwise(_let(F.split("text", "\n"), rest)),
+            "text": F.when(untouched, F.col("text")).otherwise(let(F.split("text", "\n"), rest)),
             report: F.coalesce(report, F.array()),
         }
     )
@@ -75,8 +72,14 @@ def repeated_lines(docs: DataFrame, max_edits: int = 2, min_chars: int = 24) ->
         .where("line != ''")
         .selectExpr("*", "xxhash64(line) AS line_id", "length(line) AS chars")
     )
-    distinct = lines.withColumn("keys", _segment_keys(max_edits, min_chars)).groupBy("line_id").agg(
-        F.min("place").alias("first"), F.count("*").alias("copies"), F.first("keys").alias("keys")
+    distinct = (
+        lines.withColumn("keys", _segment_keys(max_edits, min_chars))
+        .groupBy("line_id")
+        .agg(
+            F.min("place").alias("first"),
+            F.count("*").alias("copies"),
+            F.first("keys").alias("keys"),
+        )
     )
     distinct = materialize(distinct, "distinct-lines")
     notable = (
@@ -95,71 +98,6 @@ def repeated_lines(docs: DataFrame, max_edits: int = 2, min_chars: int = 24) ->
     return exact.union(_with_earlier_neighbour(originals, max_edits)).select("place.*")
 
 
-def banded_distance(a: Column, b: Column, max_edits: int) -> Column:
-    """The edit distance of two strings, or `max_edits + 1` if it is greater.
-
-    One integer holds the 2 * max_edits + 1 diagonals around the main one, a bit for each. `up` and
-    `down` mark where the distance rises and falls within a column of the usual table.
-    """
-    width = 2 * max_edits + 1
-    band = (1 << width) - 1
-
-    def scan(given: Column) -> Column:
-        def matches(char: Column, at: Column) -> Column:
-            bits = (
-                F.when(F.get(given["a"], at + (bit - max_edits)) == char, 1 << bit).otherwise(0)
-                for bit in range(width)
-            )
-            return functools.reduce(operator.add, bits).cast("long")
-
-        def advance(state: Column, free: Column) -> Column:
-            rises = state["down"].bitwiseOR(free.bitwiseOR(state["up"]).bitwiseXOR(band))
-            below = F.shiftright(free, 1)
-            up = free.bitwiseAND(state["up"]).bitwiseOR(below.bitwiseOR(rises).bitwiseXOR(band))
-            edits = state["edits"] + 1 - F.getbit(free, given["surplus"] + max_edits)
-            return _band_state(up, below.bitwiseAND(rises), edits)
-
-        def step(state: Column, equal: Column) -> Column:
-            carried = (equal.bitwiseAND(state["up"]) + state["up"]).bitwiseXOR(state["up"])
-            free = carried.bitwiseOR(equal).bitwiseOR(state["down"]).bitwiseAND(band)
-            onward = _let(free, lambda free: advance(state, free))
-            return F.when(state["edits"] > max_edits, state).otherwise(onward)
-
-        start = _band_state(
-            F.lit(band >> max_edits << max_edits).cast("long"),
-            F.lit(0).cast("long"),
-            F.greatest(given["surplus"], F.lit(0)),
-        )
-        return F.aggregate(F.transform(given["b"], matches), start, step)["edits"]
-
-    def scan_cores(cores: Column) -> Column:
-        points = (_code_points(cores[side]).alias(side) for side in "ab")
-        surplus = F.length(cores["a"]) - F.length(cores["b"])
-        return _let(F.struct(*points, surplus.alias("surplus")), scan)
-
-    comparable = F.abs(F.length(a) - F.length(b)) <= max_edits
-    return F.when(comparable, _let(_cores(a, b), scan_cores)).otherwise(max_edits + 1)
-
-
-def _cores(a: Column, b: Column) -> Column:
-    """Both strings without the start and the end that they share, which cost no edits.
-
-    Halving stretches are tried, so up to 1,023 characters go at each end.
-    """
-
-    def without_start(pair: Column, size: Column) -> Column:
-        rest = F.struct(*(F.substr(pair[side], size + 1).alias(side) for side in "ab"))
-        return F.when(F.left(pair["a"], size) == F.left(pair["b"], size), rest).otherwise(pair)
-
-    def without_end(pair: Column, size: Column) -> Column:
-        rest = F.struct(*(F.left(pair[x], F.length(pair[x]) - size).alias(x) for x in "ab"))
-        return F.when(F.right(pair["a"], size) == F.right(pair["b"], size), rest).otherwise(pair)
-
-    sizes = F.lit([2**power for power in range(9, -1, -1)])
-    whole = F.struct(a.alias("a"), b.alias("b"))
-    return F.aggregate(sizes, F.aggregate(sizes, whole, without_start), without_end)
-
-
 def _segment_keys(max_edits: int, min_chars: int) -> Column:
     """A line's keys: first its own `max_edits + 1` segments, then its other probes.
 
@@ -215,8 +153,8 @@ def _answered_probes(distinct: DataFrame, max_edits: int) -> DataFrame:
 def _class_keys(points: Column, max_edits: int) -> Column:
     """A hash of what a line holds of each of 2 * max_edits + 1 classes of characters.
 
-    An edit touches two classes at most, so neighbours agree in one. Lines that only share a
-    template, and differ in a name or a number, seldom do.
+    An edit touches two classes at most, so neighbours agree in one. The more two lines of one
+    template differ, the less likely they do.
     """
     classes = 2 * max_edits + 1
 
@@ -241,7 +179,7 @@ def _pair_parities(points: Column) -> Column:
         return _parity(F.transform(hashes, lambda value: F.shiftright(value, 6 * number)))
 
     pairs = F.transform(points, lambda point, at: F.hash(point, F.get(points, at + 1)))
-    return _let(pairs, lambda hashes: F.array(*(parity(hashes, n) for n in range(_PAIR_HASHES))))
+    return let(pairs, lambda hashes: F.array(*(parity(hashes, n) for n in range(_PAIR_HASHES))))
 
 
 def _with_earlier_neighbour(originals: DataFrame, max_edits: int) -> DataFrame:
@@ -251,7 +189,7 @@ def _with_earlier_neighbour(originals: DataFrame, max_edits: int) -> DataFrame:
     changes the length. Counting those changes spares most candidates the full comparison.
     """
     points, crowded = F.col("points"), F.exists("probes", lambda probe: probe["crowded"])
-    sketched = originals.withColumn("points", _code_points(F.col("line"))).select(
+    sketched = originals.withColumn("points", code_points(F.col("line"))).select(
         *originals.columns,
         F.size(points).alias("chars"),
         _parity(points).alias("singles"),
@@ -279,17 +217,3 @@ def _with_earlier_neighbour(originals: DataFrame, max_edits: int) -> DataFrame:
     near = entries.alias("a").join(entries.alias("b").hint("merge"), conditions, "semi")
     with session_settings(near.sparkSession, {_COALESCING: "false"}):
         return materialize(near.select("place"), "near-lines")
-
-
-def _band_state(up: Column, down: Column, edits: Column) -> Column:
-    return F.struct(up.alias("up"), down.alias("down"), edits.alias("edits"))
-
-
-def _code_points(text: Column) -> Column:
-    points = F.transform(F.split(text, ""), lambda char: F.ascii(char))
-    return F.when(text == "", F.array()).otherwise(points)
-
-
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """`body(value)`, with `value` computed once however often it is used."""
-    return F.transform(F.array(value), body)[0]

@@ -1,20 +1,12 @@
-"""Grouping near-duplicate documents by DartMinHash (Christiani, 2020) and banded joining.
+"""Grouping near-duplicate documents by DartMinHash signatures and banded joining.
 
-A text is a weighted set of word shingles. Each shingle owns a region as high as its weight, and
-hashed darts rain on all regions in one fixed order. A signature keeps, for each coordinate, the
-earliest dart that hit. Two signatures agree in a coordinate with a probability equal to the
-weighted Jaccard similarity, and a signature costs about one hash per shingle instead of one per
-shingle and coordinate.
-
-Texts that agree in a band of coordinates share a bucket. Buckets are verified on the exact
+Texts whose signatures agree in a band share a bucket. Buckets are verified on the exact
 similarity, in tiles of bounded size that emit only a spanning forest, never all pairs.
 """
 
-import math
 from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -23,15 +15,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bandwatch.llm.batches import Columns, list_bounds, map_batches
+from bandwatch.llm.dart_minhash import WeightedSets, band_keys, shingle_sets
 from bandwatch.llm.grouping import in_tiles, private_name, text_id, with_block_counts, with_leaders
-from bandwatch.llm.words import fold, gram_hashes, mix, split_words
 from bandwatch.operators.components import connected_components
 from bandwatch.operators.lookup import broadcast_if_small
 from bandwatch.workspace import materialize
 
 _BOUND_COLUMNS = 2_048
-# The increment of SplitMix64, which makes a stream of random numbers from a seed.
-_GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
 
 @dataclass(frozen=True)
@@ -75,7 +65,7 @@ class NearDuplicates:
         )
 
     def drop(self, docs: DataFrame) -> DataFrame:
-        """One row of `docs` from each group, even if that row is repeated, and all without an id."""
+        """One row of `docs` from each group, even if it is repeated, and all rows without an id."""
         *key, copy = (private_name() for _ in range(3))
         kept = self.groups(docs).where("kept").select("doc_id", "text_id").distinct()
         return (
@@ -121,90 +111,6 @@ class NearDuplicates:
         return map_batches(tiles, verify, "node BIGINT, other BIGINT")
 
 
-class WeightedSets(NamedTuple):
-    """Set `i` has the distinct `elements[bounds[i]:bounds[i + 1]]`, with positive `weights`."""
-
-    elements: np.ndarray
-    weights: np.ndarray
-    bounds: np.ndarray
-
-    def part(self, start: int, stop: int) -> "WeightedSets":
-        bounds = self.bounds[start : stop + 1]
-        span = slice(bounds[0], bounds[-1])
-        return WeightedSets(self.elements[span], self.weights[span], bounds - bounds[0])
-
-
-def shingle_sets(texts: pa.StringArray, width: int) -> WeightedSets:
-    words = split_words(fold(texts))
-    # Zeros after each text keep shingles within it, and fill up the shingle of a short one.
-    padded = np.insert(words.hashes(), np.repeat(words.bounds[1:], width - 1), 0)
-    grams = gram_hashes(padded, width)
-    starts = words.bounds[:-1] + np.arange(len(texts)) * (width - 1)
-    sizes = np.maximum(words.counts - width + 1, words.counts > 0)
-    shingles = np.concatenate([np.sort(grams[at : at + n]) for at, n in zip(starts, sizes)])
-    bounds = np.r_[0, np.cumsum(sizes)]
-    is_new = np.ones(len(shingles) + 1, bool)
-    is_new[1:-1] = shingles[1:] != shingles[:-1]
-    is_new[bounds] = True
-    firsts = np.flatnonzero(is_new)
-    weights = 1 + np.log(np.diff(firsts))
-    return WeightedSets(shingles[firsts[:-1]], weights, np.searchsorted(firsts, bounds))
-
-
-def band_keys(sets: WeightedSets, bands: int, rows: int) -> pa.ListArray:
-    """For each set, a key for each band of its signature; none for an empty set."""
-    filled = np.diff(sets.bounds) > 0
-    keys = dart_signatures(sets, bands * rows)[filled].reshape(-1, rows).sum(axis=1)
-    return pa.ListArray.from_arrays(np.r_[0, np.cumsum(filled)] * bands, keys.view(np.int64))
-
-
-def dart_signatures(sets: WeightedSets, coordinates: int) -> np.ndarray:
-    """For each set and coordinate, the hash of the earliest dart that hits; 0 for an empty set.
-
-    An element's region is cut into strips from height 2**k - 1 to 2**(k + 1) - 1. Darts land on a
-    strip as a Poisson process that depends on the element and the strip alone, so all sets see the
-    same darts. A set takes those up to a time by which every coordinate has probably been hit, and
-    goes on for as long as one has not.
-    """
-    sizes = np.diff(sets.bounds)
-    owners = np.repeat(np.arange(len(sizes)), sizes)
-    strips = np.maximum(1, np.ceil(np.log2(sets.weights + 1))).astype(np.int64)
-    of_element = np.repeat(np.arange(len(strips)), strips)
-    level = np.arange(len(of_element)) - np.repeat(np.cumsum(strips) - strips, strips)
-    height = np.exp2(level)
-    covered = (sets.weights[of_element] - height + 1) / height
-    owner = owners[of_element]
-    seed = mix(mix(sets.elements[of_element]) + level.astype(np.uint64))
-    due = _exponential(mix(seed)) / height
-
-    times = np.full(len(sizes) * coordinates, np.inf)
-    darts = np.zeros(len(times), np.uint64)
-    totals = np.bincount(owners, sets.weights, len(sizes))[owner]
-    thrown = coordinates * math.log(coordinates)
-    unfinished = sizes > 0
-    while unfinished.any():
-        thrown += 2 * coordinates
-        deadline = thrown / totals
-        live = np.flatnonzero(unfinished[owner] & (due < deadline))
-        while len(live):
-            seeds, now = seed[live] + _GOLDEN, due[live]
-            dart = mix(seeds)
-            hit_at = np.where((dart >> 32) * 2.0**-32 < covered[live], now, np.inf)
-            slot = owner[live] * coordinates + ((dart & 0xFFFFFFFF) * coordinates >> 32).view(np.int64)
-            np.minimum.at(times, slot, hit_at)
-            earliest = np.flatnonzero(times[slot] == now)
-            darts[slot[earliest]] = dart[earliest]
-            seed[live] = seeds = seeds + _GOLDEN
-            due[live] = now = now + _exponential(mix(seeds)) / height[live]
-            live = live[now < deadline[live]]
-        unfinished &= np.isinf(times).reshape(-1, coordinates).any(axis=1)
-    return darts.reshape(-1, coordinates)
-
-
-def _exponential(random_bits: np.ndarray) -> np.ndarray:
-    return -np.log(((random_bits >> 12).view(np.int64) + 0.5) * 2.0**-52)
-
-
 def _sketch(piece: pa.RecordBatch, width: int, bands: int, rows: int) -> Columns:
     buckets = band_keys(shingle_sets(piece["text"], width), bands, rows)
     return piece["doc_id"], piece["node"], pc.binary_length(piece["text"]), buckets
@@ -267,7 +173,8 @@ def _linked_roots(sets: WeightedSets, active: np.ndarray, threshold: float) -> n
     totals = np.add.reduceat(sets.weights, sets.bounds[:-1])
     roots = np.arange(len(totals))
     for one, at_most in zip(np.flatnonzero(active), _overlap_bounds(sets, codes, active)):
-        if not ((at_most >= threshold * (totals + totals[one] - at_most)) & (roots != roots[one])).any():
+        hopeful = at_most >= threshold * (totals + totals[one] - at_most)
+        if (roots[hopeful] == roots[one]).all():
             continue
         own = slice(sets.bounds[one], sets.bounds[one + 1])
         weights = np.zeros(len(distinct))

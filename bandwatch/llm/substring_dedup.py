@@ -171,7 +171,8 @@ def _windows(texts: DataFrame, window: int) -> DataFrame:
         owners = words.owners()[windows]
         starts = windows - words.bounds[owners]
         hashes = gram_hashes(words.hashes(), window)[windows].view(np.int64)
-        return [*(piece[name].take(owners) for name in _DOC), starts, starts + window, hashes, hashes]
+        ids = [piece[name].take(owners) for name in _DOC]
+        return [*ids, starts, starts + window, hashes, hashes]
 
     return map_batches(texts, cut, f"{_SPAN}, anchor BIGINT, digest BIGINT")
 
@@ -185,7 +186,10 @@ def _routes(shared: DataFrame, shard_words: int) -> DataFrame:
     anchors = (
         shared.where("reference")
         .groupBy("home", "anchor")
-        .agg(F.expr("sum(stop - start) AS words"), F.expr("min(if(doc_id = home, start, NULL)) AS at"))
+        .agg(
+            F.expr("sum(stop - start) AS words"),
+            F.expr("min(if(doc_id = home, start, NULL)) AS at"),
+        )
     )
     so_far = F.sum("words").over(Window.partitionBy("home").orderBy("at", "anchor"))
     stretches = anchors.select("anchor", F.floor(so_far / shard_words).alias("stretch"))
@@ -218,7 +222,8 @@ def _automata(references: DataFrame) -> DataFrame:
         )
         return piece["shard"], [automaton.to_bytes() for automaton in automata]
 
-    shards = references.groupBy("shard").agg(F.expr("collect_set(struct(doc_id, words)) AS passages"))
+    passages = F.expr("collect_set(struct(doc_id, words)) AS passages")
+    shards = references.groupBy("shard").agg(passages)
     return materialize(map_batches(shards, build, "shard BIGINT, automaton BINARY"), "automata")
 
 

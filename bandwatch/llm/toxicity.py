@@ -21,8 +21,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bandwatch.llm.batches import Columns, as_columns, flat_map_batches, map_batches, with_computed
+from bandwatch.llm.dart_minhash import band_keys, shingle_sets
 from bandwatch.llm.grouping import private_name
-from bandwatch.llm.minhash_dedup import band_keys, shingle_sets
 from bandwatch.llm.words import fold, split_words
 from bandwatch.workspace import materialize
 
@@ -132,7 +132,9 @@ def score(docs: DataFrame, model: ToxicityModel, significance: float = 0.05) ->
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
     """The rows of `docs` that `score` below `threshold`, with their columns unchanged."""
     name = private_name()
-    scored = with_computed(docs, ["text"], lambda texts: _judge(texts, model, 0)[:1], f"{name} DOUBLE")
+    scored = with_computed(
+        docs, ["text"], lambda texts: _judge(texts, model, 0)[:1], f"{name} DOUBLE"
+    )
     return scored.where(F.col(name) < threshold).drop(name)
 
 
@@ -171,7 +173,8 @@ def _without_near_copies(examples: DataFrame) -> DataFrame:
     def sketch(texts: pa.Array) -> Columns:
         return [band_keys(shingle_sets(texts, 5), COPY_BANDS, rows=2)]
 
-    sketched = materialize(with_computed(examples, ["text"], sketch, "keys ARRAY<BIGINT>"), "examples")
+    sketched = with_computed(examples, ["text"], sketch, "keys ARRAY<BIGINT>")
+    sketched = materialize(sketched, "examples")
     firsts = (
         sketched.select("doc_id", "toxic", F.explode("keys").alias("key"))
         .groupBy("toxic", "key")
@@ -180,7 +183,8 @@ def _without_near_copies(examples: DataFrame) -> DataFrame:
         .count()
         .where(F.col("count") == COPY_BANDS)
     )
-    return sketched.drop("keys").join(F.broadcast(materialize(firsts, "originals")), "doc_id", "semi")
+    firsts = F.broadcast(materialize(firsts, "originals"))
+    return sketched.drop("keys").join(firsts, "doc_id", "semi")
 
 
 def _terms(vocabulary: pa.StringArray) -> list[pa.StringArray]:
@@ -199,7 +203,7 @@ def _hits(
     """For each text its number of words, and the places and scores of those with a known term."""
     words = split_words(fold(texts))
     known, values = pa.array(log_odds, pa.string()), pa.array(log_odds.values(), pa.float64())
-    longest = pc.coalesce(*(pc.index_in(term, known) for term in reversed(_terms(words.vocabulary))))
+    longest = pc.coalesce(*(pc.index_in(term, known) for term in _terms(words.vocabulary)[::-1]))
     scores = values.take(longest).fill_null(0.0).to_numpy()[words.codes]
     places = np.flatnonzero(scores)
     edges = pairwise(np.searchsorted(places, words.bounds))
@@ -233,8 +237,8 @@ def _count_terms(piece: pa.RecordBatch) -> Iterator[Columns]:
     for terms in _terms(words.vocabulary):
         terms = terms.dictionary_encode(null_encoding="encode")
         term, text = once_per_text(terms.indices.to_numpy()[codes], texts)
-        sides = (term[toxic[text]], term[~toxic[text]])
-        yield terms.dictionary, *(np.bincount(side, minlength=len(terms.dictionary)) for side in sides)
+        sides, size = (term[toxic[text]], term[~toxic[text]]), len(terms.dictionary)
+        yield terms.dictionary, *(np.bincount(side, minlength=size) for side in sides)
 
 
 def _term_log_odds(examples: DataFrame, max_terms: int, prior: float) -> dict[str, float]:
@@ -252,7 +256,9 @@ def _term_log_odds(examples: DataFrame, max_terms: int, prior: float) -> dict[st
     toxic, clean = F.col("toxic"), F.col("clean")
 
     def surplus(count: Column, expected_share: float) -> Column:
-        return F.when(count > 0, count * F.log(count / (toxic + clean) / expected_share)).otherwise(0)
+        return F.when(
+            count > 0, count * F.log(count / (toxic + clean) / expected_share)
+        ).otherwise(0)
 
     g = 2 * (surplus(toxic, share) + surplus(clean, 1 - share))
     log_odds = F.log(toxic / share + prior) - F.log(clean / (1 - share) + prior)

@@ -51,13 +51,16 @@ def test_packed_ids_of_repeated_rows_without_ids(spark, library, vocabulary):
     result = bpe.decode(bpe.encode(docs, vocabulary, packed=True), vocabulary).collect()
     assert_clashing_columns_kept(result)
     ids = library.encode("héllo wörld").ids
-    assert [(r.text, r.token_ids) for r in result] == [("héllo wörld", struct.pack(f"<{len(ids)}I", *ids))] * 2
+    packed = struct.pack(f"<{len(ids)}I", *ids)
+    assert [(row.text, row.token_ids) for row in result] == [("héllo wörld", packed)] * 2
 
 
 def test_any_ids_decode_as_in_the_library(spark, library, vocabulary):
     chance = random.Random(1)
     lists = [[], [50_256, 99_999, 65], *(chance.choices(range(300), k=9) for _ in range(300))]
-    rows = spark.createDataFrame([[ids] for ids in [*lists, None, [-1, None]]], "token_ids ARRAY<INT>")
+    rows = spark.createDataFrame(
+        [[ids] for ids in [*lists, None, [-1, None]]], "token_ids ARRAY<INT>"
+    )
     texts = [row.text for row in bpe.decode(rows, vocabulary).collect()]
     assert texts == [*library.decode_batch(lists, skip_special_tokens=False), "", ""]
 

@@ -11,7 +11,12 @@ from tests.llm.corpora import with_clashing_columns
 
 FRAGMENTS = ["<", ">", "\\", "/", "turn", "role", "</turn>", "<turn><role>", "\n", "0", "1", "😀"]
 TEXTS = st.lists(st.sampled_from(FRAGMENTS), max_size=8).map("".join)
-CHAT = [("user", " hi "), ("assistant", "<think>hm</think>hi"), ("user", "hi"), ("assistant", "<think>so</think>0")]
+CHAT = [
+    ("user", " hi "),
+    ("assistant", "<think>hm</think>hi"),
+    ("user", "hi"),
+    ("assistant", "<think>so</think>0"),
+]
 
 
 def turns(spark, rows):
@@ -58,9 +63,11 @@ def test_a_template_that_forgets_old_turns_is_detected():
 
 
 def test_only_the_learned_contents_are_masked(spark):
-    (row,) = format_conversations(turns(spark, [(1, n, *turn) for n, turn in enumerate(CHAT)])).collect()
+    rows = [(1, n, *turn) for n, turn in enumerate(CHAT)]
+    (row,) = format_conversations(turns(spark, rows)).collect()
     masked = [row.text[span.content_start : span.content_stop] for span in row.spans if span.loss]
-    assert (row.text, masked, row.rewrites_history) == (tagged(CHAT), [CHAT[1][1], CHAT[3][1]], False)
+    assert masked == [CHAT[1][1], CHAT[3][1]]
+    assert row.text == tagged(CHAT) and not row.rewrites_history
 
 
 def test_odd_rows_and_long_conversations(spark):
@@ -75,7 +82,9 @@ def test_odd_rows_and_long_conversations(spark):
     sizes = examples.where("conv_id = 2").orderBy("part").selectExpr("size(spans)").collect()
     assert [size for (size,) in sizes] == [64] * 10 + [60]
     assert set(audit_conversations(examples).collect()) == {
-        audit_of(1, [("", "first"), ("assistant", ""), *(("user", x) for x in ("a", "a", "b", "last"))]),
+        audit_of(
+            1, [("", "first"), ("assistant", ""), *(("user", x) for x in ("a", "a", "b", "last"))]
+        ),
         audit_of(None, [("user", "x"), ("assistant", "</turn>" * 200_000)]),
         audit_of(2, long),
     }

@@ -33,22 +33,22 @@ def test_equals_brute_force(spark, error_rate, block_chars):
         return "".join(chance.choices("abé", k=size))
 
     items = [letters(size) for size in (9, 10, 19, 20, 31, 45, 70)]
-    texts = [
-        letters(chance.randrange(3) * 9) + edited(item, chance.randrange(9), chance) + letters(n % 4)
-        for n, item in enumerate(items * 25)
-    ]
-    flagged = flag_leaks(
-        documents(spark, enumerate(texts)), benchmark(spark, enumerate(items)), error_rate, block_chars
-    )
-    for row in flagged.collect():
-        distances = [(edit_distance(item, row.text, anywhere=True), n) for n, item in enumerate(items)]
+    variants = [edited(item, chance.randrange(9), chance) for item in items * 25]
+    texts = [letters(n % 3 * 9) + variant + letters(n % 4) for n, variant in enumerate(variants)]
+    tables = documents(spark, enumerate(texts)), benchmark(spark, enumerate(items))
+    for row in flag_leaks(*tables, error_rate, block_chars).collect():
+        distances = [
+            (edit_distance(item, row.text, anywhere=True), n) for n, item in enumerate(items)
+        ]
         assert row.leaks == sorted(x for x in distances if x[0] <= error_rate * len(items[x[1]]))
 
 
 def test_odd_rows(spark):
     # The question is made up for the test.
     question = "Which river runs through the old town of Examplia?"
-    items = benchmark(spark, [(1, question), (1, question), (2, None), (3, " ?! "), (None, prose(5, 20))])
+    items = benchmark(
+        spark, [(1, question), (1, question), (2, None), (3, " ?! "), (None, prose(5, 20))]
+    )
     clean = [(1, None), (2, ""), (3, question[:30]), (None, "other"), (3, question[:30])]
     leaked = [
         (4, "WHICH river — runs\nthrough the “old” town of Exemplia"),
@@ -73,5 +73,6 @@ def test_fragments_find_an_item_that_lost_its_inner_lines(spark):
 
 
 def test_empty_tables(spark):
-    assert flag_leaks(documents(spark, [(1, "a")]), benchmark(spark, [])).collect() == [(1, "a", [])]
+    flagged = flag_leaks(documents(spark, [(1, "a")]), benchmark(spark, []))
+    assert flagged.collect() == [(1, "a", [])]
     assert drop_leaks(documents(spark, []), benchmark(spark, [(1, "a")])).collect() == []

@@ -19,7 +19,7 @@ NOTICES = {
     "Photo: CC BY-NC 4.0. Text: CC-BY 3.0": ["cc-by", "cc-by-nc"],
     "Creative Commons Attribution-NonCommercial-NoDerivatives": ["cc-by-nc-nd"],
     "the GNU Lesser General\nPublic License, version 2.1": ["lgpl-2.1"],
-    "GNU General Public License as published by the Free Software Foundation, either version 3": ["gpl-3.0"],
+    "GNU General Public License as published by the FSF, either version 3": ["gpl-3.0"],
     "GNU Affero General Public License": ["agpl"],
     "Dual: the MIT License or the Apache License, Version 2.0": ["apache-2.0", "mit"],
     "Copyright (c) 2020 Nobody. ALL RIGHTS RESERVED.": ["copyright", "reserved"],
@@ -63,7 +63,11 @@ def test_detections_equal_every_rule_on_every_text(spark):
 
 
 def test_priority_decides_equal_spans_and_overlaps_both_stand(spark):
-    rules = [Rule("first", "a", "a b", 0.2), Rule("second", "b", "a b", 0.9), Rule("next", "c", "b c", 0.5)]
+    rules = [
+        Rule("first", "a", "a b", 0.2),
+        Rule("second", "b", "a b", 0.9),
+        Rule("next", "c", "b c", 0.5),
+    ]
     (row,) = scan_licenses(documents(spark, [(1, "a b c")]), rules).collect()
     assert (row.licenses, row.license_score) == (["first", "next"], 0.5)
 
@@ -73,5 +77,6 @@ def test_odd_rows(spark):
     result = scan_licenses(with_clashing_columns(documents(spark, rows))).collect()
     assert_clashing_columns_kept(result)
     assert [row.n_words for row in result] == [0, 0, 2, 2, 300_002]
-    assert [[found.start for found in row.detections] for row in result] == [[], [], [0], [0], [300_000]]
+    starts = [[found.start for found in row.detections] for row in result]
+    assert starts == [[], [], [0], [0], [300_000]]
     assert scan_licenses(documents(spark, [])).collect() == []

@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from bandwatch.llm import line_dedup
-from bandwatch.llm.line_dedup import banded_distance, remove_repeated_lines
+from bandwatch.llm.edit_distance import banded_distance
+from bandwatch.llm.line_dedup import remove_repeated_lines
 from tests.building import physical_plan
 from tests.llm.corpora import (
     assert_clashing_columns_kept,
@@ -20,8 +21,9 @@ from tests.llm.corpora import (
 
 def brute_force(texts: list[str], max_edits: int, min_chars: int) -> list[list[int]]:
     def repeats(line: str, other: str) -> bool:
-        comparable = min(len(line), len(other)) >= min_chars and abs(len(line) - len(other)) <= max_edits
-        return line == other or comparable and edit_distance(line, other) <= max_edits
+        if min(len(line), len(other)) < min_chars or abs(len(line) - len(other)) > max_edits:
+            return line == other
+        return edit_distance(line, other) <= max_edits
 
     seen, removed = [], []
     for text in texts:
@@ -37,7 +39,12 @@ def brute_force(texts: list[str], max_edits: int, min_chars: int) -> list[list[i
 def test_banded_distance_equals_levenshtein(spark, max_edits):
     chance = random.Random(max_edits)
     words = ["".join(chance.choices("abé😀", k=chance.randrange(90))) for _ in range(600)]
-    pairs = [("", ""), ("", "a"), ("ab", ""), *((w, edited(w, chance.randrange(8), chance)) for w in words)]
+    pairs = [
+        ("", ""),
+        ("", "a"),
+        ("ab", ""),
+        *((w, edited(w, chance.randrange(8), chance)) for w in words),
+    ]
     found = spark.createDataFrame(pairs, "a STRING, b STRING").select(
         banded_distance(F.col("a"), F.col("b"), max_edits), F.levenshtein("a", "b")
     )
@@ -54,7 +61,8 @@ def test_equals_brute_force(spark, monkeypatch, max_edits, crowded_lines):
         for _ in range(60)
     ]
     result = remove_repeated_lines(documents(spark, enumerate(texts)), max_edits, min_chars=10)
-    assert [row.removed_lines for row in sorted(result.collect())] == brute_force(texts, max_edits, 10)
+    removed = [row.removed_lines for row in sorted(result.collect())]
+    assert removed == brute_force(texts, max_edits, 10)
 
 
 def test_odd_rows(spark):

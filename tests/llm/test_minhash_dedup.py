@@ -6,7 +6,8 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from bandwatch.llm.minhash_dedup import NearDuplicates, WeightedSets, dart_signatures
+from bandwatch.llm.dart_minhash import WeightedSets, dart_signatures
+from bandwatch.llm.minhash_dedup import NearDuplicates
 from tests.llm.corpora import (
     assert_clashing_columns_kept,
     components,
@@ -47,7 +48,9 @@ def test_signatures_agree_as_often_as_the_weighted_jaccard_similarity(scale):
     elements = np.tile(np.arange(40, dtype=np.uint64), 2)
     sets = WeightedSets(elements, np.r_[a, b], np.array([0, 40, 40, 80]))
     one, empty, other = dart_signatures(sets, 3_000)
-    assert (one == other).mean() == pytest.approx(np.minimum(a, b).sum() / np.maximum(a, b).sum(), abs=0.03)
+    assert (one == other).mean() == pytest.approx(
+        np.minimum(a, b).sum() / np.maximum(a, b).sum(), abs=0.03
+    )
     assert one.all() and not empty.any()
     assert (dart_signatures(sets.part(2, 3), 3_000) == other).all()
 
@@ -55,7 +58,8 @@ def test_signatures_agree_as_often_as_the_weighted_jaccard_similarity(scale):
 @pytest.mark.parametrize("block_texts", [256, 4])
 def test_equals_brute_force(spark, block_texts):
     texts = families(block_texts)
-    groups = NearDuplicates(block_texts=block_texts).groups(documents(spark, enumerate(texts))).collect()
+    docs = documents(spark, enumerate(texts))
+    groups = NearDuplicates(block_texts=block_texts).groups(docs).collect()
     expected = brute_force(texts)
     assert 10 < len(set(expected.values())) < 100
     assert {row.doc_id: row.group_id for row in groups} == expected
@@ -71,7 +75,16 @@ def test_the_threshold_itself_links(spark):
 
 def test_odd_rows(spark):
     text, tie, long = prose(1, 80), prose(2, 80), prose(3, 250_000)
-    stay = [(None, text), (None, text), (1, text), (3, None), (5, "?!"), (6, "..."), (7, "two words"), (9, long)]
+    stay = [
+        (None, text),
+        (None, text),
+        (1, text),
+        (3, None),
+        (5, "?!"),
+        (6, "..."),
+        (7, "two words"),
+        (9, long),
+    ]
     go = [(1, text), (2, f"{text.upper()}!"), (4, ""), (8, "Two, words"), (10, f"{long} more")]
     docs = with_clashing_columns(documents(spark, [*stay, *go, (11, tie), (11, f"{tie} x")]))
     result = NearDuplicates().drop(docs).collect()

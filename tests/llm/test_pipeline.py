@@ -42,12 +42,16 @@ def test_each_stage_takes_effect_on_odd_rows(spark, corpus_dir):
         (5, f"its own line\n{FOOTER}"),
         (7, ""),
     ]
-    docs = with_clashing_columns(spark.createDataFrame(with_metadata(survivors + others), DOCUMENTS))
+    docs = with_clashing_columns(
+        spark.createDataFrame(with_metadata(survivors + others), DOCUMENTS)
+    )
     dropped = {}
     for name, stage in corpus_pipeline.STAGES[:-1]:
         kept = materialize(stage(spark, docs, corpus_dir), name)
         assert kept.dtypes == docs.dtypes
-        dropped[name] = sorted(row[0] for row in docs[["doc_id"]].exceptAll(kept[["doc_id"]]).collect())
+        dropped[name] = sorted(
+            row[0] for row in docs[["doc_id"]].exceptAll(kept[["doc_id"]]).collect()
+        )
         docs = kept
     assert list(dropped.values()) == [[0], [2], [1, 3, 7], [4]]
 

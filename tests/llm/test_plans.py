@@ -27,7 +27,9 @@ def texts(sample_dir) -> dict[int, str]:
     return column_by_id(sample_dir, "documents", "text")
 
 
-@pytest.mark.parametrize("name, table", [("warc_round_trip", "pages"), ("substring_dedup", "documents")])
+@pytest.mark.parametrize(
+    "name, table", [("warc_round_trip", "pages"), ("substring_dedup", "documents")]
+)
 def test_plans_equal_their_sql(spark, sample_dir, name, table):
     with duckdb.connect() as connection:
         connection.read_parquet(f"{sample_dir}/{table}.parquet").create_view(table)
@@ -60,7 +62,9 @@ def test_license_scan(spark, sample_dir, texts):
 
 
 def test_benchmark_leaks(spark, sample_dir, texts):
-    items = [" ".join(plain_words(x)) for x in column_by_id(sample_dir, "benchmark", "text").values()]
+    items = [
+        " ".join(plain_words(x)) for x in column_by_id(sample_dir, "benchmark", "text").values()
+    ]
     plain = {doc_id: " ".join(plain_words(text)) for doc_id, text in texts.items()}
     verbatim = {doc_id for doc_id, text in plain.items() if any(item in text for item in items)}
     result = plans.benchmark_leaks(spark, sample_dir).collect()

@@ -17,7 +17,9 @@ def brute_force(texts: list[str], window: int) -> list[list[str]]:
     seen, kept = set(), []
     for words in map(str.split, texts):
         windows = [tuple(words[i : i + window]) for i in range(len(words) - window + 1)]
-        gone = {i + j for i, content in enumerate(windows) if content in seen for j in range(window)}
+        gone = {
+            i + j for i, content in enumerate(windows) if content in seen for j in range(window)
+        }
         kept.append([word for i, word in enumerate(words) if i not in gone])
         seen.update(windows)
     return kept
@@ -30,7 +32,10 @@ def patchwork(seed: int) -> list[str]:
     for number in range(80):
         source = chance.choice(texts).split()
         start = chance.randrange(len(source))
-        parts = [" ".join(source[start : start + chance.randrange(30)]), "the same stock phrase again"]
+        parts = [
+            " ".join(source[start : start + chance.randrange(30)]),
+            "the same stock phrase again",
+        ]
         parts += [prose(1000 * seed + 2 * number + i, chance.randrange(12), 3) for i in range(2)]
         texts.append(" ".join(chance.sample(parts, len(parts))))
     return [*texts, "la " * 40, "la " * 9, texts[3]]
@@ -54,14 +59,18 @@ def test_matching_statistics(passages, text, before):
 @pytest.mark.parametrize("window, shard_words", [(8, 100_000), (8, 60), (1, 100)])
 def test_equals_brute_force(spark, window, shard_words):
     texts = patchwork(shard_words)
-    result = sorted(remove_repeated_spans(documents(spark, enumerate(texts)), window, shard_words).collect())
+    result = sorted(
+        remove_repeated_spans(documents(spark, enumerate(texts)), window, shard_words).collect()
+    )
     assert [row.text.split() for row in result] == brute_force(texts, window)
     assert [row.n_words for row in result] == [len(text.split()) for text in texts]
     assert all(row.n_words - row.n_removed == len(row.text.split()) for row in result)
 
 
 def test_automata_are_broadcast_when_they_fit(spark):
-    assert "BroadcastHashJoin" in physical_plan(repeated_spans(documents(spark, enumerate(patchwork(1))), 8))
+    assert "BroadcastHashJoin" in physical_plan(
+        repeated_spans(documents(spark, enumerate(patchwork(1))), 8)
+    )
 
 
 def test_automata_that_do_not_fit_give_the_same_result(spark, no_broadcasts):

@@ -18,7 +18,11 @@ def brute_force_segments(values: list[float], offset: int = 0) -> list[tuple]:
         return []
     i, j = max(spans, key=lambda span: (sum(values[span[0] : span[1]]), span[0] - span[1]))
     best = offset + i, offset + j, sum(values[i:j])
-    return [*brute_force_segments(values[:i], offset), best, *brute_force_segments(values[j:], offset + j)]
+    return [
+        *brute_force_segments(values[:i], offset),
+        best,
+        *brute_force_segments(values[j:], offset + j),
+    ]
 
 
 def labels(spark, rows):
@@ -28,13 +32,16 @@ def labels(spark, rows):
 @pytest.fixture(scope="module")
 def model(spark) -> toxicity.ToxicityModel:
     chance = random.Random(0)
-    rows = [
-        (n, prose(n, 60, 300) + "".join(f" zork{chance.randrange(40)}" for _ in range(3 * (n % 5 == 0))))
-        for n in range(400)
-    ]
+
+    def insults(count: int) -> str:
+        return "".join(f" zork{chance.randrange(40)}" for _ in range(count))
+
+    rows = [(n, prose(n, 60, 300) + insults(3 * (n % 5 == 0))) for n in range(400)]
     odd = [(None, 1), (1, None), (2, 0), (999, 1)]
     given = labels(spark, [*((n, int(n % 5 == 0)) for n in range(402)), *odd])
-    return toxicity.fit(with_clashing_columns(documents(spark, [*rows, (400, None), (401, "")])), given)
+    return toxicity.fit(
+        with_clashing_columns(documents(spark, [*rows, (400, None), (401, "")])), given
+    )
 
 
 @given(st.lists(st.sampled_from([-1, -1, -1, 1, 2, 3]), max_size=25))
