@@ -1,9 +1,12 @@
 """Grouping near-duplicate embeddings by cross-polytope hashing (Andoni et al., 2015).
 
-A vector is rotated by three rounds of sign flips and fast Hadamard transforms, and hashed to its
+A vector is rotated by three passes of sign flips and fast Hadamard transforms, and hashed to its
 nearest signed axis. A table's key joins several such hashes. Each vector lives in one bucket per
 table and also probes those that it came closest to falling in. Pairs that meet are verified on
 their exact cosine, in tiles of bounded size that emit counts and a spanning forest, never pairs.
+
+A mass of near copies needs no comparisons at all. Vectors within half the threshold's angle of a
+crowded bucket's centre form a *ball*, and by the triangle inequality all of them are linked.
 """
 
 import math
@@ -14,13 +17,16 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bandwatch.llm.batches import Columns, flat_map_batches, list_bounds
+from bandwatch.llm.batches import Columns, flat_map_batches, list_bounds, with_computed
 from bandwatch.llm.grouping import in_tiles, with_leaders
 from bandwatch.llm.words import mix
 from bandwatch.operators.components import connected_components, least_reachable
+from bandwatch.operators.lookup import broadcast_if_small
 from bandwatch.workspace import materialize
 
 # How many numbers are rotated at once.
@@ -94,7 +100,7 @@ def hadamard(values: np.ndarray) -> np.ndarray:
 
 
 def near_duplicate_vectors(
-    vectors: DataFrame, threshold: float = 0.93, recall: float = 0.99, block_vectors: int = 512
+    vectors: DataFrame, threshold: float = 0.93, recall: float = 0.99, block_vectors: int = 1_024
 ) -> DataFrame:
     """For each row of (`vec_id`, `embedding`, `label`): `vec_id`, `n_links`, `component_id`, `kept`.
 
@@ -121,18 +127,17 @@ def near_duplicate_vectors(
     count, dimensions = scopes.agg(F.max("count"), F.max("dimensions")).first()
     hashing = CrossPolytope.planned(count or 1, dimensions or 1, threshold, recall)
 
-    schema = "node BIGINT, scope BIGINT, copies BIGINT, unit ARRAY<DOUBLE>, keys ARRAY<BIGINT>"
-    hashed = materialize(flat_map_batches(points, partial(_hash, hashing=hashing), schema), "hashed")
-    member = F.struct("node", "block", "partner", "active", "copies", "unit", "keys")
-    tiles = (
-        in_tiles(_occupied_buckets(hashed, hashing.probes), F.lit(1 / block_vectors))
-        .join(hashed, "node")
-        .groupBy("tile", "scope", "table")
-        .agg(F.collect_list(member).alias("members"))
+    schema = "buckets ARRAY<BIGINT>, codes ARRAY<INT>"
+    hashed = with_computed(points, ["scope", "embedding"], partial(_hash, hashing), schema)
+    hashed = materialize(hashed, "hashed")
+    members = _occupied_buckets(hashed, hashing.probes)
+    balls = _balls(members, points, threshold, block_vectors)
+    links = flat_map_batches(
+        _tiles(members, balls, hashed, block_vectors),
+        partial(_verify, hashing=hashing, threshold=threshold),
+        "node BIGINT, other BIGINT, n_links BIGINT",
     )
-    verify = partial(_verify, hashing=hashing, threshold=threshold)
-    links = flat_map_batches(tiles, verify, "node BIGINT, other BIGINT, n_links BIGINT")
-    links = materialize(links, "links")
+    links = materialize(links.union(balls), "links")
 
     degrees = (
         links.select("node", "n_links")
@@ -150,57 +155,125 @@ def near_duplicate_vectors(
     )
 
 
-def _hash(piece: pa.RecordBatch, hashing: CrossPolytope) -> Iterator[Columns]:
-    """Each point as a padded unit vector, with its keys. Scopes share no bucket."""
-    sizes = np.diff(list_bounds(piece["embedding"]))
-    units = np.zeros((len(sizes), hashing.width))
-    units[np.arange(hashing.width) < sizes[:, None]] = piece["embedding"].flatten().to_numpy()
+def _units(embeddings: pa.ListArray, width: int) -> np.ndarray:
+    """The vectors in double precision, scaled to length 1 and padded to `width`."""
+    sizes = np.diff(list_bounds(embeddings))
+    units = np.zeros((len(sizes), width))
+    units[np.arange(width) < sizes[:, None]] = embeddings.flatten().to_numpy()
     units /= np.abs(units).max(axis=1, keepdims=True)
-    units /= np.linalg.norm(units, axis=1, keepdims=True)
-    keys = hashing.keys(units).view(np.int64) ^ piece["scope"].to_numpy()[:, None, None]
-    yield *piece.columns[:3], list(units), list(keys.reshape(len(units), -1))
+    return units / np.linalg.norm(units, axis=1, keepdims=True)
+
+
+def _hash(hashing: CrossPolytope, scopes: pa.Array, embeddings: pa.ListArray) -> Columns:
+    """Each vector's buckets, which no two scopes share, and the same as shorter codes."""
+    keys = hashing.keys(_units(embeddings, hashing.width)).view(np.int64)
+    buckets = keys.reshape(len(scopes), -1) ^ scopes.to_numpy()[:, None]
+    return list(buckets), list(buckets.astype(np.int32))
 
 
 def _occupied_buckets(hashed: DataFrame, probes: int) -> DataFrame:
-    """The vectors that live in (`active`) or probe a bucket in which they meet another."""
-    entries = hashed.selectExpr("node", "posexplode(keys) AS (slot, bucket)").selectExpr(
-        "bucket", "node", f"int(slot div {probes}) AS table", f"slot % {probes} = 0 AS active"
+    """The vectors that live in (`host`) or probe a bucket in which they meet another."""
+    entries = hashed.selectExpr("node", "posexplode(buckets) AS (slot, bucket)").selectExpr(
+        "bucket", "node", f"int(slot div {probes}) AS table", f"slot % {probes} = 0 AS host"
     )
     occupied = (
         entries.groupBy("bucket")
-        .agg(F.expr("count(*) > 1 AND max(active) AS occupied"))
+        .agg(F.expr("count(*) > 1 AND max(host) AS occupied"))
         .where("occupied")
     )
     return materialize(entries.join(materialize(occupied, "buckets"), "bucket", "semi"), "members")
 
 
+def _balls(members: DataFrame, points: DataFrame, threshold: float, crowd: int) -> DataFrame:
+    """Each `node` that is in a `ball`, named after its least node, with its `n_links` there.
+
+    A node near the centres of several crowded buckets joins the ball of the fullest.
+    """
+    crowded = members.where("host").groupBy("bucket").count().where(F.col("count") > crowd)
+    crowded = materialize(crowded, "crowded")
+    if crowded.isEmpty():
+        return members.selectExpr("node", "node AS ball", "0L AS n_links").limit(0)
+
+    def scaled(embeddings: pa.ListArray) -> Columns:
+        sizes = np.diff(list_bounds(embeddings))
+        return [[unit[:size] for unit, size in zip(_units(embeddings, sizes.max()), sizes)]]
+
+    def dot(a: str, b: str) -> Column:
+        return F.expr(f"aggregate(zip_with({a}, {b}, (x, y) -> x * y), 0D, (sum, x) -> sum + x)")
+
+    vectors = members.join(broadcast_if_small(crowded), "bucket").join(points, "node")
+    vectors = with_computed(vectors, ["embedding"], scaled, "embedding ARRAY<DOUBLE>")
+    centre = vector_to_array(Summarizer.mean(array_to_vector(F.col("embedding"))))
+    centres = vectors.where("host").groupBy("bucket", "scope").agg(centre.alias("centre"))
+    # The cosine of half the angle, and a margin that rounding cannot cross.
+    least_cosine = math.sqrt((1 + threshold) / 2) + 1e-9
+    inside = (
+        vectors.join(broadcast_if_small(materialize(centres, "centres")), ["bucket", "scope"])
+        .where(dot("embedding", "centre") > least_cosine * F.sqrt(dot("centre", "centre")))
+        .groupBy("node", "copies")
+        .agg(F.expr("max(struct(count, bucket)).bucket AS bucket"))
+    )
+    inside = materialize(inside, "inside")
+    totals = inside.groupBy("bucket").agg(F.min("node").alias("ball"), F.sum("copies").alias("n"))
+    balls = inside.join(broadcast_if_small(materialize(totals, "totals")), "bucket")
+    return balls.selectExpr("node", "ball", "n - copies AS n_links")
+
+
+def _tiles(members: DataFrame, balls: DataFrame, hashed: DataFrame, block: int) -> DataFrame:
+    """The members of each tile, with their vectors. A host meets the members of greater `rank`.
+
+    The vectors of a ball leave their many buckets for one of their own. Its hosts are the others
+    that shared a bucket with any of them, but for those in an earlier ball.
+    """
+    placed = members.join(broadcast_if_small(balls), "node", "left")
+    reach = placed.where("ball IS NOT NULL").selectExpr("bucket", "ball AS nearby").distinct()
+    neighbours = (
+        placed.join(broadcast_if_small(materialize(reach, "reach")), "bucket")
+        .where("ball IS NULL OR ball > nearby")
+        .selectExpr("nearby", "node", "0 AS table", "true AS host", "0L AS rank")
+        .distinct()
+    )
+    meetings = (
+        placed.where("ball IS NULL")
+        .selectExpr("bucket", "node", "table", "host AS active", "node AS rank")
+        .union(balls.selectExpr("ball", "node", "0", "false", "1L"))
+        .union(neighbours)
+    )
+    member = F.struct("node", "rank", "block", "partner", "active", "copies", "embedding", "codes")
+    return (
+        in_tiles(materialize(meetings, "meetings"), F.lit(1 / block))
+        .join(hashed, "node")
+        .groupBy("tile", "scope", "table")
+        .agg(F.collect_list(member).alias("members"))
+    )
+
+
 def _verify(piece: pa.RecordBatch, hashing: CrossPolytope, threshold: float) -> Iterator[Columns]:
     """For each linked member of a tile, a member that it is connected to and its number of links.
 
     A pair is counted once: in the first table where the greater node probes the lesser's bucket.
     """
-    *scalars, units, keys = piece["members"].flatten().flatten()
-    nodes, blocks, partners, active, copies = (x.to_numpy(zero_copy_only=False) for x in scalars)
-    units = units.flatten().to_numpy().reshape(len(nodes), hashing.width)
-    keys = keys.flatten().to_numpy().reshape(len(nodes), hashing.tables, hashing.probes)
+    *scalars, embeddings, codes = piece["members"].flatten().flatten()
+    nodes, ranks, blocks, partners, is_host, copies = (
+        column.to_numpy(zero_copy_only=False) for column in scalars
+    )
+    units = _units(embeddings, hashing.width)
+    codes = codes.flatten().to_numpy().reshape(len(nodes), hashing.tables, hashing.probes)
     roots, n_links = np.arange(len(nodes)), np.zeros(len(nodes), np.int64)
-    tiles = zip(piece["table"].to_pylist(), pairwise(list_bounds(piece["members"])))
-    for table, (start, stop) in tiles:
-        members = start + np.argsort(nodes[start:stop])
-        hosts = np.flatnonzero(active[members])
-        close = units[members[hosts]] @ units[members].T >= threshold
-        host, guest = np.nonzero(close & (partners[members[hosts], None] == blocks[members]))
-        host = hosts[host]
-        host, guest = host[host < guest], guest[host < guest]
+    for table, edges in zip(piece["table"].to_pylist(), pairwise(list_bounds(piece["members"]))):
+        guests = np.arange(*edges)
+        hosts = guests[is_host[guests]]
+        linked = units[hosts] @ units[guests].T >= threshold
+        linked &= (ranks[hosts, None] < ranks[guests]) & (partners[hosts, None] == blocks[guests])
         for earlier in range(table):
-            if not len(host):
+            if not linked.any():
                 break
-            seen = keys[members, earlier]
-            fresh = ~(seen[guest] == seen[host, :1]).any(axis=1)
-            host, guest = host[fresh], guest[fresh]
-        if len(host):
-            np.add.at(n_links, members[host], copies[members[guest]])
-            np.add.at(n_links, members[guest], copies[members[host]])
-            roots[members] = members[least_reachable(len(members), host, guest)]
-    linked = np.flatnonzero(n_links)
-    yield nodes[linked], nodes[roots[linked]], n_links[linked]
+            homes, home_of = np.unique(codes[hosts, earlier, 0], return_inverse=True)
+            linked &= ~(homes[:, None, None] == codes[guests, earlier]).any(axis=2)[home_of]
+        if linked.any():
+            n_links[hosts] += linked @ copies[guests]
+            n_links[guests] += copies[hosts] @ linked
+            host, guest = np.nonzero(linked)
+            roots[guests] = guests[least_reachable(len(guests), hosts[host] - guests[0], guest)]
+    found = np.flatnonzero(n_links)
+    yield nodes[found], nodes[roots[found]], n_links[found]

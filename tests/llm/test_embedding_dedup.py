@@ -4,6 +4,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from bandwatch.llm import embedding_dedup
 from bandwatch.llm.embedding_dedup import CrossPolytope, hadamard, near_duplicate_vectors
 from tests.llm.corpora import components, with_clashing_columns
 
@@ -52,6 +53,15 @@ def test_crowded_clusters_equal_brute_force(spark, block_vectors):
     assert sorted(result.collect()) == expected
 
 
+def test_a_mass_of_near_copies_is_linked_without_comparisons(spark, monkeypatch):
+    tiles, build = [], embedding_dedup._tiles
+    monkeypatch.setattr(embedding_dedup, "_tiles", lambda *given: tiles.append(build(*given)) or tiles[0])
+    points = 1 + 0.1 * np.random.default_rng(0).standard_normal((3_000, 64))
+    result = near_duplicate_vectors(vectors(spark, ((i, x, 0) for i, x in enumerate(points.tolist()))))
+    assert sorted(result.collect()) == [(i, 2_999, 0, i == 0) for i in range(3_000)]
+    assert tiles[0].isEmpty()
+
+
 def test_odd_rows(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [1.0, math.inf]]
     rows = [
