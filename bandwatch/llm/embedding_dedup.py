@@ -43,7 +43,9 @@ class CrossPolytope(NamedTuple):
     seed: int = 0
 
     @classmethod
-    def planned(cls, count: int, dimensions: int, threshold: float, recall: float) -> "CrossPolytope":
+    def planned(
+        cls, count: int, dimensions: int, threshold: float, recall: float
+    ) -> "CrossPolytope":
         """Keys so long that a vector among `count` seldom meets a stranger, and enough tables to
         find the share `recall` of the pairs right at `threshold`. Closer pairs are found oftener.
         """
@@ -74,7 +76,7 @@ class CrossPolytope(NamedTuple):
         return np.moveaxis(rotated, 0, -1)
 
     def _probe(self, rotated: np.ndarray) -> np.ndarray:
-        """The cheapest choices of an axis per hash. An axis costs its squared gap to the nearest."""
+        """The cheapest choices of an axis per hash. An axis costs its squared gap to the best."""
         keys = mix(np.arange(1, self.tables + 1, dtype=np.uint64))[None, :, None]
         costs = np.zeros(keys.shape, np.float32)
         for coordinates in rotated:
@@ -102,7 +104,7 @@ def hadamard(values: np.ndarray) -> np.ndarray:
 def near_duplicate_vectors(
     vectors: DataFrame, threshold: float = 0.93, recall: float = 0.99, block_vectors: int = 1_024
 ) -> DataFrame:
-    """For each row of (`vec_id`, `embedding`, `label`): `vec_id`, `n_links`, `component_id`, `kept`.
+    """Per row of (`vec_id`, `embedding`, `label`): `vec_id`, `n_links`, `component_id`, `kept`.
 
     Rows are linked if their labels and lengths are equal and their cosine, in double precision, is
     at least `threshold`. `component_id` is the least id that links reach, and rows with that id are

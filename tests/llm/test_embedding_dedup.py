@@ -13,6 +13,10 @@ def vectors(spark, rows):
     return spark.createDataFrame(list(rows), "vec_id BIGINT, embedding ARRAY<DOUBLE>, label INT")
 
 
+def one_label(spark, points: np.ndarray):
+    return vectors(spark, ((i, point, 0) for i, point in enumerate(points.tolist())))
+
+
 def pairs_at(cosine: float, count: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
     frames = np.linalg.qr(np.random.default_rng(seed).standard_normal((count, 64, 2)))[0]
     return frames[..., 0], cosine * frames[..., 0] + math.sqrt(1 - cosine**2) * frames[..., 1]
@@ -32,7 +36,7 @@ def test_planned_tables_reach_their_recall_at_any_size(count):
 
 def test_recall_just_above_the_threshold_and_no_link_just_below(spark):
     points = np.concatenate([*pairs_at(0.9301, 400, seed=1), *pairs_at(0.9299, 400, seed=2)])
-    result = near_duplicate_vectors(vectors(spark, ((i, x, 0) for i, x in enumerate(points.tolist()))))
+    result = near_duplicate_vectors(one_label(spark, points))
     n_links = [row.n_links for row in sorted(result.collect())]
     assert np.mean(n_links[:800]) >= 0.97 and max(n_links) == 1 and not any(n_links[800:])
 
@@ -55,9 +59,14 @@ def test_crowded_clusters_equal_brute_force(spark, block_vectors):
 
 def test_a_mass_of_near_copies_is_linked_without_comparisons(spark, monkeypatch):
     tiles, build = [], embedding_dedup._tiles
-    monkeypatch.setattr(embedding_dedup, "_tiles", lambda *given: tiles.append(build(*given)) or tiles[0])
+
+    def build_and_keep(*given):
+        tiles.append(build(*given))
+        return tiles[0]
+
+    monkeypatch.setattr(embedding_dedup, "_tiles", build_and_keep)
     points = 1 + 0.1 * np.random.default_rng(0).standard_normal((3_000, 64))
-    result = near_duplicate_vectors(vectors(spark, ((i, x, 0) for i, x in enumerate(points.tolist()))))
+    result = near_duplicate_vectors(one_label(spark, points))
     assert sorted(result.collect()) == [(i, 2_999, 0, i == 0) for i in range(3_000)]
     assert tiles[0].isEmpty()
 
