@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bandwatch.llm.warc import RECORD, field, revisit_header
+from bandwatch.llm.warc import RECORD, field, revisit_header, write_warc
 from bandwatch.sources.files import Files
 from bandwatch.workspace import freeing_shuffles, materialize
 
@@ -52,15 +52,31 @@ class ContentArchive:
 
     def records(self) -> DataFrame:
         """Every record, byte for byte as it was added. A missing or altered payload is an error."""
-        return self._with_payloads(self.table("headers"))
+        return _with_payloads(self.table("headers"), self.table("payloads"))
 
-    def deduplicated(self, order: Column | None = None, min_bytes: int = 0) -> DataFrame:
-        """The records, with each response that repeats a payload turned into a revisit.
+    def export(
+        self, folder: str, order: Column | None = None, min_bytes: int = 0, slices: int = 2
+    ) -> None:
+        """Write WARC files to the new `folder`, with repeated responses turned into revisits.
 
         Of the responses with one payload of at least `min_bytes`, the first by `order` stays and
         the others refer to it. The default order is by date; nulls come last, and the header bytes
-        break ties.
+        break ties. The digests are joined in `slices`, one after another, so only that share of the
+        payloads is ever on the executors' disks.
         """
+        marked = self._with_originals(order, min_bytes)
+        for number in range(slices):
+            in_slice = F.pmod(F.crc32("digest"), F.lit(slices)) == number
+            headers = marked.where(in_slice)
+            revisits = headers.where("original IS NOT NULL").select(
+                revisit_header(F.col("original"), F.col("entry")), "http_header", F.lit(b"")
+            )
+            payloads = self.table("payloads").where(in_slice)
+            whole = _with_payloads(headers.where("original IS NULL"), payloads)
+            write_warc(whole.union(revisits), f"{folder}/{number}")
+
+    def _with_originals(self, order: Column | None, min_bytes: int) -> DataFrame:
+        """The headers, with the header of the `original` for each that repeats a response."""
         order = field("WARC-Date") if order is None else order
         eligible = (field("WARC-Type") == "response") & (F.col("size") >= min_bytes)
         headers = self.table("headers")
@@ -76,20 +92,16 @@ class ContentArchive:
         marked = headers.join(materialize(firsts, "first-captures"), "digest", "left").select(
             *headers.columns, F.when(repeats, F.col("first.warc_header")).alias("original")
         )
-        marked = materialize(marked, "captures")
-        revisits = marked.where("original IS NOT NULL").select(
-            revisit_header(F.col("original"), F.col("entry")), "http_header", F.lit(b"")
-        )
-        return self._with_payloads(marked.where("original IS NULL")).union(revisits)
-
-    def _with_payloads(self, headers: DataFrame) -> DataFrame:
-        verified = self.table("payloads").where(_digest() == F.col("digest"))
-        lost = F.raise_error(F.concat(F.lit("no intact payload has the digest "), F.hex("digest")))
-        return (
-            headers.join(verified, "digest", "left")
-            .withColumn("payload", F.coalesce("payload", lost))
-            .select(*RECORD)
-        )
+        return materialize(marked, "captures")
+
+
+def _with_payloads(headers: DataFrame, payloads: DataFrame) -> DataFrame:
+    lost = F.raise_error(F.concat(F.lit("no intact payload has the digest "), F.hex("digest")))
+    return (
+        headers.join(payloads.where(_digest() == F.col("digest")), "digest", "left")
+        .withColumn("payload", F.coalesce("payload", lost))
+        .select(*RECORD)
+    )
 
 
 def _digest() -> Column:

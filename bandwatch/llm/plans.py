@@ -41,7 +41,7 @@ def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     page_id = warc.field(warc.PAGE_ID).cast("long")
     archive = ContentArchive(spark, f"{folder}/store")
     archive.add(warc.page_records(read_table(spark, data_dir, "pages")))
-    warc.write_warc(archive.deduplicated(order=page_id), f"{folder}/files")
+    archive.export(f"{folder}/files", order=page_id)
 
     listing = warc.read_warc(spark, f"{folder}/files").select(
         page_id.alias("page_id"),

@@ -119,7 +119,7 @@ def write_warc(records: DataFrame, folder: str, records_per_file: int = 5_000) -
 
 
 def read_warc(spark: SparkSession, path: str) -> DataFrame:
-    """The records of the `*.warc` and `*.warc.gz` files at `path`. A damaged file is an error.
+    """The records of the `*.warc` and `*.warc.gz` files under `path`. A damaged file is an error.
 
     A task holds one file as it is stored, and unpacks it record by record.
     """
@@ -135,7 +135,8 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
                     records, size = [], 0
             yield as_columns(records, 3)
 
-    files = spark.read.format("binaryFile").load(path, pathGlobFilter="*.{warc,warc.gz}")
+    reader = spark.read.options(pathGlobFilter="*.{warc,warc.gz}", recursiveFileLookup=True)
+    files = reader.load(path, "binaryFile")
     schema = ", ".join(f"{name} BINARY" for name in RECORD)
     return flat_map_batches(files.select("path", "content"), unpack, schema)
 

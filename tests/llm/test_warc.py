@@ -53,7 +53,7 @@ def test_payloads_are_stored_once_and_records_come_back_exactly(spark, archive):
 def test_repeats_become_revisits_of_the_first(spark, archive, tmp_path, min_bytes, responses):
     page = warc.field(warc.PAGE_ID).cast("long")
     archive.add(records(spark, PAGES))
-    warc.write_warc(archive.deduplicated(page, min_bytes), str(tmp_path / "out"), records_per_file=2)
+    archive.export(str(tmp_path / "out"), page, min_bytes)
     names = ("WARC-Type", "WARC-Record-ID", "WARC-Refers-To", "WARC-Payload-Digest")
     read = warc.read_warc(spark, str(tmp_path / "out")).select(page, "payload", *map(warc.field, names))
     rows = read.toDF("page", "payload", "type", "id", "refers_to", "digest").collect()
@@ -106,5 +106,5 @@ def test_an_altered_payload_is_an_error(spark, archive, tmp_path):
 
 def test_empty_table(spark, archive, tmp_path):
     archive.add(records(spark, []))
-    warc.write_warc(archive.deduplicated(), str(tmp_path / "out"))
+    archive.export(str(tmp_path / "out"))
     assert warc.read_warc(spark, str(tmp_path / "out")).collect() == []
