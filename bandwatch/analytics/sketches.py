@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bandwatch.functions.times import DAY, HOUR, period_start, utc_date
-from bandwatch.operators.register import with_building
+from bandwatch.operators.lookup import join_lookup
+from bandwatch.operators.register import placed_sensors
 from bandwatch.operators.windows import LATENESS_SECONDS
 from bandwatch.operators.wire import decode_readings
 from bandwatch.schemas import METRICS
@@ -50,7 +51,8 @@ def active_sensors(sketches: DataFrame) -> DataFrame:
 
 def metric_quantiles(readings: DataFrame, sensors: DataFrame, accuracy: int = 1_000) -> DataFrame:
     """Per building, date and metric, percentiles whose rank is off by about 1 in `accuracy`."""
-    placed = with_building(readings.where("event_time IS NOT NULL"), sensors)
+    timed = readings.where("event_time IS NOT NULL")
+    placed = join_lookup(timed, placed_sensors(sensors), "sensor_id")
     summaries = [
         F.struct(
             F.count(metric.name).alias("n"),
