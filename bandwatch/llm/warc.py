@@ -40,13 +40,17 @@ def page_records(pages: DataFrame, captured_at: str = "1970-01-01T00:00:00Z") ->
     captures = pages.select(
         "page_id", url.alias("url"), F.coalesce("html", F.lit("")).cast("binary").alias("payload")
     )
-    http_fields = {"Content-Type": "text/html; charset=utf-8", "Content-Length": F.length("payload")}
+    http_fields = {
+        "Content-Type": "text/html; charset=utf-8",
+        "Content-Length": F.length("payload"),
+    }
     captures = captures.withColumns(
         {"sha1": base32_sha1("payload"), "http_header": _header("HTTP/1.1 200 OK", http_fields)}
     )
+    identity = F.concat_ws(" ", "page_id", "url", "sha1", F.lit(captured_at))
     fields = {
         "WARC-Type": "response",
-        "WARC-Record-ID": _named_uuid(F.concat_ws(" ", "page_id", "url", "sha1", F.lit(captured_at))),
+        "WARC-Record-ID": _named_uuid(identity),
         "WARC-Date": captured_at,
         "WARC-Target-URI": F.col("url"),
         PAGE_ID: F.col("page_id"),
@@ -92,7 +96,7 @@ def revisit_header(original: Column, uuid: Column) -> Column:
     return F.concat(_lines("WARC/1.1", fields), others).cast("binary")
 
 
-def write_warc(records: DataFrame, folder: str, records_per_file: int = 5_000) -> None:
+def write_warc(records: DataFrame, folder: str, records_per_file: int = 50_000) -> None:
     """Write `records` to `*.warc.gz` files in the new `folder`, each as its own gzip member.
 
     Spark's text sink does the writing, so that the files of a failed task are never seen. It ends
@@ -110,7 +114,7 @@ def write_warc(records: DataFrame, folder: str, records_per_file: int = 5_000) -
         lambda piece: [list(map(member, piece["record"].to_pylist()))],
         "member BINARY",
     )
-    writer = members.selectExpr("string(member)").write.option("maxRecordsPerFile", records_per_file)
+    writer = members.selectExpr("string(member)").write.options(maxRecordsPerFile=records_per_file)
     with freeing_shuffles(records.sparkSession):
         writer.text(folder, compression="none", lineSep="\0")
     files = Files(records.sparkSession)
@@ -161,7 +165,9 @@ def _parse(name: str, content: pa.Buffer) -> Iterator[tuple[bytes, bytes, bytes]
 
 def _lines(first: str, fields: dict[str, Column | str]) -> Column:
     """`first` and a line for each field that is not null."""
-    lines = (F.concat(F.lit(f"{name}: "), F.lit(value).cast("string")) for name, value in fields.items())
+    lines = (
+        F.concat(F.lit(f"{name}: "), F.lit(value).cast("string")) for name, value in fields.items()
+    )
     return F.concat_ws("\r\n", F.lit(first), *lines, F.lit(""))
 
 

@@ -25,9 +25,10 @@ PAGES = [
     (9, "http://d.example/", "\r\n\r\nWARC/1.1\r\nContent-Length: 3\r\n\r\n\x00"),
 ]
 FOREIGN = (
-    b"WARC/1.0\r\nwarc-type: warcinfo\r\nX-Odd:  \xff kept \r\ncontent-length:7\r\n\r\na\r\n\r\nb\xfe\r\n\r\n"
-    b"WARC/1.0\r\nWARC-Type: request\r\nContent-Type: application/http\r\nContent-Length: 18\r\n\r\n"
-    b"GET / HTTP/1.1\r\n\r\n\r\n\r\n"
+    b"WARC/1.0\r\nwarc-type: warcinfo\r\nX-Odd:  \xff kept \r\ncontent-length:7\r\n\r\n"
+    b"a\r\n\r\nb\xfe\r\n\r\n"
+    b"WARC/1.0\r\nWARC-Type: request\r\nContent-Type: application/http\r\n"
+    b"Content-Length: 18\r\n\r\nGET / HTTP/1.1\r\n\r\n\r\n\r\n"
 )
 
 
@@ -45,7 +46,8 @@ def test_payloads_are_stored_once_and_records_come_back_exactly(spark, archive):
     for _ in range(2):
         archive.add(records(spark, PAGES))
     stored = archive.table("payloads").collect()
-    assert len(stored) == 3 and all(hashlib.sha256(row.payload).digest() == row.digest for row in stored)
+    assert len(stored) == 3
+    assert all(hashlib.sha256(row.payload).digest() == row.digest for row in stored)
     assert Counter(archive.records().collect()) == Counter(records(spark, PAGES * 2).collect())
 
 
@@ -55,8 +57,9 @@ def test_repeats_become_revisits_of_the_first(spark, archive, tmp_path, min_byte
     archive.add(records(spark, PAGES))
     archive.export(str(tmp_path / "out"), page, min_bytes)
     names = ("WARC-Type", "WARC-Record-ID", "WARC-Refers-To", "WARC-Payload-Digest")
-    read = warc.read_warc(spark, str(tmp_path / "out")).select(page, "payload", *map(warc.field, names))
-    rows = read.toDF("page", "payload", "type", "id", "refers_to", "digest").collect()
+    read = warc.read_warc(spark, str(tmp_path / "out"))
+    fields = read.select(page, "payload", *map(warc.field, names))
+    rows = fields.toDF("page", "payload", "type", "id", "refers_to", "digest").collect()
 
     by_id = {row.id: row for row in rows}
     assert len(by_id) == len(PAGES)
