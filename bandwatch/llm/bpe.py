@@ -101,7 +101,10 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, packed: bool = False) -> Dat
     """`docs` with the `token_ids` of each whole text and their number, `n_tokens`.
 
     Ids are an array, or if `packed` little-endian 32-bit integers in a binary, as training loaders
-    map them. A null or empty text has none. No special tokens are added.
+    map them. No special tokens are added.
+
+    A null or empty text has no ids, and a long one is never cut. Every row is encoded, repeated or
+    without an id, and no rows give none. Input columns named like the results are replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(tuple(vocabulary))
     # Classes beyond the basic plane are slow to match, so texts within it go without them.
@@ -129,7 +132,8 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, packed: bool = False) -> Dat
 def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """`rows` with the `text` of their `token_ids`, packed or not, special tokens included.
 
-    Null ids give an empty text, unknown ids are skipped, and broken UTF-8 becomes U+FFFD.
+    Null ids give an empty text, unknown ids are skipped, and broken UTF-8 becomes U+FFFD. Each row
+    gives one row, whose `text` is replaced if it had one.
     """
     unknown = len(vocabulary.tokens)
     spellings = pa.array([token.encode("latin-1") for token in [*vocabulary.tokens, ""]])

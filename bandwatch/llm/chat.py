@@ -65,7 +65,8 @@ def format_conversations(
     and `loss` marks the contents of `learned_roles`.
 
     Turns go by number with nulls last, then by role and text. Repeated rows are repeated turns. A
-    null role or text is empty, and the rows without a `conv_id` are one conversation.
+    null role or text is empty, and the rows without a `conv_id` are one conversation. A text is
+    never cut, and no rows give none.
     """
 
     def render(turns: list[dict]) -> tuple:

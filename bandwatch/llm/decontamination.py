@@ -37,7 +37,10 @@ def flag_leaks(
     punctuation. An item leaks if some stretch of the text is within `error_rate` edits per
     character of the whole item; `distance` is the fewest edits. An item without words matches
     nothing, and one of a few characters matches wherever they occur. Repeated items count once.
-    Only the text of a document matters, so a row without an id is judged like any other.
+
+    Only the text is used, whole, so repeated rows and rows without an id are judged like any other.
+    A null or empty text leaks nothing, and an empty benchmark flags nothing. No rows give none,
+    and an input column `leaks` is replaced.
     """
     leaks = (
         _matches(docs, benchmark, error_rate, block_chars)

@@ -109,7 +109,8 @@ def near_duplicate_vectors(
     Rows are linked if their labels and lengths are equal and their cosine, in double precision, is
     at least `threshold`. `component_id` is the least id that links reach, and rows with that id are
     kept. Every row counts, so repeated rows link with each other. A row links with nothing if its
-    id, label or vector is null, or if the vector is empty, zero or has a null or infinite part.
+    id, label or vector is null, or if the vector is empty, zero or has a null or non-finite part.
+    No rows give none, and other columns are ignored.
     """
     usable = """vec_id IS NOT NULL AND label IS NOT NULL AND exists(embedding, x -> x != 0)
                 AND forall(embedding, x -> abs(x) < double('inf'))"""

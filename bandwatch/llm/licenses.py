@@ -46,8 +46,11 @@ def scan_licenses(docs: DataFrame, rules: Sequence[Rule] | None = None) -> DataF
     Words are the runs of ASCII letters, digits and non-ASCII characters, with A-Z in lower case. A
     detection has its rule's `label`, `pattern` and `confidence`, word numbers `start` and `stop`,
     and whether it is `suppressed`; between equal spans the earlier rule wins. `licenses` are the
-    sorted labels of those that stand, and the score is their highest confidence. A null or empty
-    text has no words, no detections and the score 0.
+    sorted labels of those that stand, and the score is their highest confidence.
+
+    Only the text is used, whole, so repeated rows and rows without an id are scanned as usual.
+    A null or empty text has no words, no detections and the score 0. No rows give none, and input
+    columns named like the results are replaced.
     """
     rules = standard_rules() if rules is None else rules
     gates: dict[str, list[int]] = defaultdict(list)

@@ -30,6 +30,9 @@ def remove_repeated_lines(
     """`docs` without the lines of `repeated_lines`, whose numbers are in the column `report`.
 
     The other lines stay as they were. A text that loses all lines is empty; a null one stays null.
+    Lines and texts may be of any length. Repeated rows are one document and fare alike; between
+    different texts of one id, `text_id` decides. No rows give none. Other columns pass through, but
+    for one named like `report`.
     """
     removed = (
         repeated_lines(docs, max_edits, min_chars)

@@ -45,7 +45,9 @@ class NearDuplicates:
         """For each row: `doc_id`, `text_id`, `group_id` and `kept`.
 
         `group_id` is the least id that links reach, and that document is kept; between rows of
-        that id, the least `text_id` decides. A row without an id is kept and has no group.
+        that id, the least `text_id` decides. A row without an id is kept and has no group. Texts of
+        any length count whole. Repeated rows fare alike, no rows give none, and other columns are
+        ignored.
         """
         node = F.when(F.col("doc_id").isNotNull(), text_id())
         texts = docs.select("doc_id", node.alias("node"), "text")

@@ -43,7 +43,8 @@ def remove_repeated_spans(
     """`docs` without the `repeated_spans` of their texts, each with the white space after it.
 
     Adds `n_words` of the original, `n_removed` and `removed_spans`. All other white space stays as
-    it was, and a null text stays null.
+    it was, and a null text stays null. Texts may be of any length, and repeated rows fare alike. No
+    rows give none. Other columns pass through, but for those named like the results.
     """
     spans = (
         repeated_spans(docs, min_words, shard_words)

@@ -122,7 +122,11 @@ def score(docs: DataFrame, model: ToxicityModel, significance: float = 0.05) ->
     """`docs` with `score`, the probability of being toxic, and their `toxic_passages`.
 
     A passage has word numbers `start` and `stop`, its `log_odds`, and a `p_value` of at most
-    `significance`. Only the text is used. A null or empty one gets the lowest score.
+    `significance`; of equally good overlapping segments, the shortest counts.
+
+    Only the text is used, whole, so repeated rows and rows without an id are scored like any other.
+    A null or empty text gets the lowest score. No rows give none, and input columns named like the
+    results are replaced.
     """
     schema = """score DOUBLE, toxic_passages
                 ARRAY<STRUCT<start: BIGINT, stop: BIGINT, log_odds: DOUBLE, p_value: DOUBLE>>"""

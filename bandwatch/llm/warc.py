@@ -32,7 +32,8 @@ def page_records(pages: DataFrame, captured_at: str = "1970-01-01T00:00:00Z") ->
     """A response record for each row of (`page_id`, `url`, `html`); other columns are ignored.
 
     The payload is the HTML in UTF-8, empty if it is null. White space in a URL is percent-encoded,
-    a null URL is `about:blank`, and a null id is left out. Equal rows give equal records.
+    a null URL is `about:blank`, and a null id is left out. Equal rows give equal records, no rows
+    give none, and a page is never cut.
     """
     url = F.coalesce("url", F.lit("about:blank"))
     for char in " \t\r\n":
