@@ -3,6 +3,7 @@
 Each stage takes `(spark, docs, sf_dir)`, where `sf_dir` is the corpus folder, and works on all that
 the stage before it kept. All stages but the last return the columns that they were given. A null
 text counts as empty, no stage needs any other column to be filled, and an empty table stays empty.
+Texts of any length are processed whole, and extra columns pass through whatever their names.
 """
 
 from pyspark.sql import DataFrame, SparkSession
