@@ -17,7 +17,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from bandwatch.llm.batches import Columns, as_columns, flat_map_batches, map_batches, with_computed
@@ -267,7 +267,20 @@ def _term_log_odds(examples: DataFrame, max_terms: int, prior: float) -> dict[st
     g = 2 * (surplus(toxic, share) + surplus(clean, 1 - share))
     log_odds = F.log(toxic / share + prior) - F.log(clean / (1 - share) + prior)
     telling = counts.where((log_odds >= MIN_LOG_ODDS) & (g >= MIN_G)).orderBy(g.desc(), "term")
-    return dict(telling.limit(max_terms).select("term", log_odds).collect())
+    rows = telling.limit(max_terms).withColumn("log_odds", log_odds).collect()
+    too_broad = _too_broad(rows, share)
+    return {row.term: row.log_odds for row in rows if row.term not in too_broad}
+
+
+def _too_broad(terms: list[Row], share: float) -> set[str]:
+    """The stems that only look toxic through one longer term, and otherwise start clean words."""
+    stems, found = {row.term: row for row in terms}, set()
+    least_ratio = math.exp(MIN_LOG_ODDS) * share / (1 - share)
+    for longer in terms:
+        for stem in filter(None, (stems.get(f"{longer.term[:n]}*") for n in STEM_CHARS)):
+            if stem.toxic - longer.toxic < least_ratio * (stem.clean - longer.clean):
+                found.add(stem.term)
+    return found
 
 
 def _summaries(hits: DataFrame, calibration: Calibration) -> DataFrame:

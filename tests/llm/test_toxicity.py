@@ -85,6 +85,13 @@ def test_many_variants_of_one_toxic_text_do_not_taint_its_other_words(spark):
     assert set(learned.log_odds) == {"zor*", "zork*", "zork"}
 
 
+def test_a_clean_word_is_not_blamed_for_starting_like_a_toxic_one(spark):
+    endings = ["zork"] * 30 + ["zorro"] * 3 + [""] * 300
+    docs = documents(spark, ((n, f"{prose(n, 40)} {ending}") for n, ending in enumerate(endings)))
+    learned = toxicity.fit(docs, labels(spark, ((n, int(n < 30)) for n in range(333))))
+    assert set(learned.log_odds) == {"zork*", "zork"}
+
+
 @pytest.mark.parametrize("given", [[], [(1, 0)]])
 def test_without_toxic_examples_everything_is_clean(spark, given):
     docs = documents(spark, [(1, "zork1 zork2")])
