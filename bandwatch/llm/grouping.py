@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bandwatch.operators.lookup import broadcast_if_small
-from bandwatch.workspace import materialize
+from bandwatch.workspace import materialize, session_settings
 
 
 def text_id() -> Column:
@@ -27,6 +27,13 @@ def stored_findings(findings: DataFrame, label: str) -> DataFrame:
     return materialize(findings, label).hint("shuffle_hash")
 
 
+def materialize_spread(rows: DataFrame, label: str) -> DataFrame:
+    """Like `materialize`, for much work on few bytes: small shuffle partitions are not merged."""
+    unmerged = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with session_settings(rows.sparkSession, unmerged):
+        return materialize(rows, label)
+
+
 def attach(rows: DataFrame, findings: DataFrame, **keys: Column) -> DataFrame:
     """`rows` with the other columns of the finding whose `keys` they match, or with nulls."""
     # Keys become columns first, so that a text is not shuffled just to be hashed again.

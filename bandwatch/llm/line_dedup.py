@@ -13,14 +13,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bandwatch.llm.edit_distance import banded_distance, code_points, let
-from bandwatch.llm.grouping import attach, stored_findings, text_id
-from bandwatch.workspace import materialize, session_settings
+from bandwatch.llm.grouping import attach, materialize_spread, stored_findings, text_id
+from bandwatch.workspace import materialize
 
 # A segment that more distinct lines share is split further by `_class_keys`.
 CROWDED_LINES = 32
 
 _PAIR_HASHES = 3
-_COALESCING = "spark.sql.adaptive.coalescePartitions.enabled"
 _PLACE = ("doc_id", "text_id", "line_no")
 
 
@@ -216,7 +215,5 @@ def _with_earlier_neighbour(originals: DataFrame, max_edits: int) -> DataFrame:
         F.expr("b.place < a.place"),
         banded_distance(F.col("a.line"), F.col("b.line"), max_edits) <= max_edits,
     ]
-    # Few bytes can mean much work here, so it is spread over all tasks however small it looks.
     near = entries.alias("a").join(entries.alias("b").hint("merge"), conditions, "semi")
-    with session_settings(near.sparkSession, {_COALESCING: "false"}):
-        return materialize(near.select("place"), "near-lines")
+    return materialize_spread(near.select("place"), "near-lines")

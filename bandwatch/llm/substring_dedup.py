@@ -23,7 +23,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bandwatch.llm.batches import Columns, as_columns, map_batches, with_computed
-from bandwatch.llm.grouping import attach, stored_findings, text_id, with_block_counts
+from bandwatch.llm.grouping import (
+    attach,
+    materialize_spread,
+    stored_findings,
+    text_id,
+    with_block_counts,
+)
 from bandwatch.llm.suffix_automaton import SuffixAutomaton
 from bandwatch.llm.words import gram_hashes, sliding, split_words
 from bandwatch.operators.lookup import broadcast_if_small
@@ -225,7 +231,8 @@ def _automata(references: DataFrame) -> DataFrame:
 
     passages = F.expr("collect_set(struct(doc_id, words)) AS passages")
     shards = references.groupBy("shard").agg(passages)
-    return materialize(map_batches(shards, build, "shard BIGINT, automaton BINARY"), "automata")
+    automata = map_batches(shards, build, "shard BIGINT, automaton BINARY")
+    return materialize_spread(automata, "automata")
 
 
 def _matched_spans(piece: pa.RecordBatch, min_words: int) -> Iterator[tuple]:
