@@ -33,6 +33,8 @@ COPY_BANDS = 12
 # is this large. Chance reaches a G of 20 about once in 250,000 terms.
 MIN_LOG_ODDS = 2.0
 MIN_G = 20.0
+# The forms of a stem tend to come together, so a term must also be in this many toxic texts.
+MIN_TEXTS = 3
 
 
 class Calibration(NamedTuple):
@@ -229,7 +231,11 @@ def _judge(texts: pa.StringArray, model: ToxicityModel, significance: float) ->
 
 
 def _count_terms(piece: pa.RecordBatch) -> Iterator[Columns]:
-    """In how many toxic and clean texts each term occurs. The empty term counts distinct words."""
+    """Each term's words in toxic and in clean texts, and the number of toxic texts that have it.
+
+    A word counts once per text, so a stem counts once for each of its forms there. That lets few
+    examples establish a stem whose forms are all rare. The empty term counts all words.
+    """
     words = split_words(fold(piece["text"]))
     n_texts, toxic = piece.num_rows, piece["toxic"].to_numpy(zero_copy_only=False)
 
@@ -237,19 +243,22 @@ def _count_terms(piece: pa.RecordBatch) -> Iterator[Columns]:
         return np.divmod(pc.unique(codes.astype(np.int64) * n_texts + texts).to_numpy(), n_texts)
 
     codes, texts = once_per_text(words.codes, words.owners())
-    yield [""], [toxic[texts].sum()], [(~toxic[texts]).sum()]
+    in_toxic = toxic[texts]
+    yield [""], [in_toxic.sum()], [(~in_toxic).sum()], [toxic.sum()]
     for terms in _terms(words.vocabulary):
         terms = terms.dictionary_encode(null_encoding="encode")
-        term, text = once_per_text(terms.indices.to_numpy()[codes], texts)
-        sides, size = (term[toxic[text]], term[~toxic[text]]), len(terms.dictionary)
-        yield terms.dictionary, *(np.bincount(side, minlength=size) for side in sides)
+        term, size = terms.indices.to_numpy()[codes], len(terms.dictionary)
+        by_text, _ = once_per_text(term[in_toxic], texts[in_toxic])
+        tallies = term[in_toxic], term[~in_toxic], by_text
+        yield terms.dictionary, *(np.bincount(tally, minlength=size) for tally in tallies)
 
 
 def _term_log_odds(examples: DataFrame, max_terms: int, prior: float) -> dict[str, float]:
+    schema = "term STRING, toxic BIGINT, clean BIGINT, texts BIGINT"
     counts = (
-        flat_map_batches(examples, _count_terms, "term STRING, toxic BIGINT, clean BIGINT")
+        flat_map_batches(examples, _count_terms, schema)
         .groupBy("term")
-        .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
+        .agg(*(F.sum(name).alias(name) for name in ("toxic", "clean", "texts")))
         .where("toxic > 0 AND term IS NOT NULL")
     )
     counts = materialize(counts, "term-counts")
@@ -266,8 +275,9 @@ def _term_log_odds(examples: DataFrame, max_terms: int, prior: float) -> dict[st
 
     g = 2 * (surplus(toxic, share) + surplus(clean, 1 - share))
     log_odds = F.log(toxic / share + prior) - F.log(clean / (1 - share) + prior)
-    telling = counts.where((log_odds >= MIN_LOG_ODDS) & (g >= MIN_G)).orderBy(g.desc(), "term")
-    rows = telling.limit(max_terms).withColumn("log_odds", log_odds).collect()
+    telling = (log_odds >= MIN_LOG_ODDS) & (g >= MIN_G) & (F.col("texts") >= MIN_TEXTS)
+    best = counts.where(telling).orderBy(g.desc(), "term").limit(max_terms)
+    rows = best.withColumn("log_odds", log_odds).collect()
     too_broad = _too_broad(rows, share)
     return {row.term: row.log_odds for row in rows if row.term not in too_broad}
 

@@ -92,6 +92,17 @@ def test_a_clean_word_is_not_blamed_for_starting_like_a_toxic_one(spark):
     assert set(learned.log_odds) == {"zork*", "zork"}
 
 
+@pytest.mark.parametrize("n_texts, terms", [(3, {"zor*", "zork*"}), (2, set())])
+def test_the_forms_of_a_stem_add_up_if_several_texts_have_them(spark, n_texts, terms):
+    def text(n: int) -> str:
+        forms = (f"zork{letter}{n}" for letter in "abcdefghijkl"[n::n_texts] if n < n_texts)
+        return " ".join([prose(n, 40), *forms])
+
+    docs = documents(spark, ((n, text(n)) for n in range(100)))
+    learned = toxicity.fit(docs, labels(spark, ((n, int(n < 20)) for n in range(100))))
+    assert set(learned.log_odds) == terms
+
+
 @pytest.mark.parametrize("given", [[], [(1, 0)]])
 def test_without_toxic_examples_everything_is_clean(spark, given):
     docs = documents(spark, [(1, "zork1 zork2")])
