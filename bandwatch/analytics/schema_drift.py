@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bandwatch.functions.json_values import ANY_STRING, NO_LIMITS, VALID_CONTENT, is_object
+from bandwatch.functions.json_values import ANY_STRING, VALID_CONTENT, members
 from bandwatch.functions.times import utc_date
 
 # What a skeleton keeps of each piece of a payload is in parentheses.
@@ -14,18 +14,16 @@ def field_kinds(records: DataFrame) -> DataFrame:
     """Per arrival date, the top-level fields that payloads had and the JSON kinds of their values.
 
     Payloads are counted by skeleton first, and only the distinct skeletons are parsed. Of a
-    repeated field, the last counts. Spark cannot return a name of over 50,000 characters, so a
-    payload with one is left out of this report, though its readings are decoded.
+    repeated field, the last counts. Names may be of any length.
     """
     text = F.try_validate_utf8(F.col("record_value").cast("string"))
     skeletons = records.groupBy(
         utc_date("arrived_at").alias("arrival_date"), _skeleton(text).alias("skeleton")
     ).agg(F.count("*").alias("records"), F.min("arrived_at").alias("first_seen"))
 
-    members = F.map_entries(F.from_json("skeleton", "MAP<STRING, STRING>", NO_LIMITS))
     last_member = F.col("members")[F.array_position("members.key", F.col("field_name")) - 1]
     return (
-        skeletons.withColumn("members", F.when(is_object(F.col("skeleton")), F.reverse(members)))
+        skeletons.withColumn("members", F.reverse(members(F.col("skeleton"))))
         .withColumn("field_name", F.explode(F.array_distinct("members.key")))
         .groupBy("arrival_date", "field_name", _kind(last_member["value"]).alias("json_kind"))
         .agg(F.sum("records").alias("records"), F.min("first_seen").alias("first_seen"))

@@ -72,6 +72,38 @@ def _defused(text: Column) -> Column:
     return F.when(F.octet_length(text) > 1_000, defused).otherwise(text)
 
 
+def members(text: Column) -> Column:
+    """The `key` and the text of the `value` of each top-level field; null unless `is_object`.
+
+    The parser refuses very long names, but no long values. So a long name gives way to a marker
+    with its place in the text, and is then read from there as a value.
+    """
+    marker = f"m{secrets.token_hex(4)}"
+    name = rf'\A"{VALID_CONTENT}"[ \t\r\n]*+:\z'
+
+    def parsed(text: Column) -> Column:
+        fields = F.from_json(text, "MAP<STRING, STRING>", NO_LIMITS)
+        return F.when(is_object(text), F.map_entries(fields))
+
+    def shortened(piece: Column, place: Column) -> Column:
+        is_long_name = (F.octet_length(piece) > 1_000) & piece.rlike(name)
+        return F.when(is_long_name, F.format_string(f'"{marker}%d":', place)).otherwise(piece)
+
+    def by_pieces(pieces: Column) -> Column:
+        def restored(member: Column) -> Column:
+            piece = pieces[F.substring_index(member["key"], marker, -1).cast("int")]
+            listed = F.concat(F.lit("["), F.btrim(piece, F.lit(":")), F.lit("]"))
+            long_name = F.from_json(listed, "ARRAY<STRING>", NO_LIMITS)[0]
+            key = F.when(member["key"].startswith(marker), long_name).otherwise(member["key"])
+            return member.withField("key", key)
+
+        return F.transform(parsed(F.concat_ws("", F.transform(pieces, shortened))), restored)
+
+    pieces = F.regexp_extract_all(text, F.lit(rf'{ANY_STRING}(?:\s*+:)?+|[^"]++'), 0)
+    is_short = F.octet_length(text) <= 1_000
+    return F.when(is_short, parsed(text)).otherwise(F.transform(F.array(pieces), by_pieces)[0])
+
+
 def as_string(value: Column) -> Column:
     """The content of a JSON string; null for other kinds."""
     return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))

@@ -209,6 +209,20 @@ def test_schema_drift_counts_a_repeated_field_once_with_its_last_kind(spark):
     }
 
 
+def test_schema_drift_reports_names_of_any_length(spark):
+    name = 'n":[é' * 20_000
+    escaped, plain = json.dumps(name), json.dumps(name, ensure_ascii=False)
+    values = [
+        f'{{{escaped}: 1, "a": "x", {plain} \n: [2]}}',
+        f'{{"a": {{{plain}: null}}}}',
+        f'{{{plain}: 1 "a": 2}}',
+        f'{{"\\x{plain[1:]}: 1, "a": 2}}',
+    ]
+    drift = field_kinds(frame(spark, [record(None, v) for v in values], schemas.RECORDS))
+    found = set(rows_of(drift, "field_name", "json_kind", "records"))
+    assert found == {(name, "array", 1), ("a", "string", 1), ("a", "object", 1)}
+
+
 def test_reading_format(spark):
     readings = frame(spark, [(100001, 25, None, at(5.25)), (None,) * 4], schemas.READINGS)
     keyed = f'{{"id":"100001","temperature":25,"event_time":{T0 + 5}.250000}}'.encode()
