@@ -16,7 +16,7 @@ import re
 import struct
 import sys
 from collections.abc import Callable
-from itertools import pairwise
+from itertools import count, pairwise
 from pathlib import Path
 from typing import NamedTuple
 
@@ -31,6 +31,8 @@ from bandwatch.llm.batches import Columns, list_bounds, with_computed
 # How many distinct words a task remembers before it starts afresh, and up to which length.
 REMEMBERED_WORDS = 400_000
 REMEMBERED_CHARS = 64
+# New words are mostly made of the same few pairs of tokens, so their tests are remembered too.
+REMEMBERED_PAIRS = 500_000
 
 _NEVER = sys.maxsize
 
@@ -67,6 +69,8 @@ class Vocabulary(NamedTuple):
         spelled |= {number: token.encode().decode("latin-1") for token, number in specials.items()}
         tokens = [spelled.get(number, "") for number in range(max(spelled) + 1)]
         single = {number: (-1, number, number) for token, number in ids.items() if len(token) == 1}
+        if len(single) < 256:
+            raise ValueError(f"{path} lacks a token for some bytes")
         vocabulary = cls(tokens, {}, single, specials)
         for rank, merge in enumerate(spec["model"]["merges"]):
             head, tail = merge.split(" ") if isinstance(merge, str) else merge
@@ -155,25 +159,36 @@ def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
 def _word_encoder(vocabulary: Vocabulary) -> Callable[[str], bytes]:
     """A function from one word to its packed ids."""
-    sizes, compatible = [len(token) for token in vocabulary.tokens], vocabulary.compatible
-    suffixes = ahocorasick.Automaton(ahocorasick.STORE_INTS)
+    sizes = [len(token) for token in vocabulary.tokens]
+    suffixes = ahocorasick.Automaton()
     for token in vocabulary.made_by:
-        suffixes.add_word(vocabulary.tokens[token], token)
+        # The last item says, for each token tested so far, whether this one may follow it.
+        suffixes.add_word(vocabulary.tokens[token], (token, -sizes[token], {}))
     suffixes.make_automaton()
+    tests = count(1)
+
+    def test(before: int | None, token: int, may_follow: dict) -> bool:
+        if next(tests) % REMEMBERED_PAIRS == 0:
+            for *_, remembered in suffixes.values():
+                remembered.clear()
+        may_follow[before] = before is None or vocabulary.compatible(before, token)
+        return may_follow[before]
 
     def encode_word(word: str) -> bytes:
-        raw = word.encode().decode("latin-1")
-        last: list[int] = []
-        for end, token in suffixes.iter(raw):
-            if end == len(last):
-                before = end - sizes[token]
-                if before < 0 or compatible(last[before], token):
+        last: list[int | None] = [None]
+        done = 0
+        for end, match in suffixes.iter(word.encode().decode("latin-1")):
+            if end == done:
+                token, back, may_follow = match
+                fits = may_follow.get(last[back])
+                if fits or fits is None and test(last[back], token, may_follow):
                     last.append(token)
-        ids, end = [], len(raw) - 1
-        while end >= 0:
-            ids.append(last[end])
-            end -= sizes[last[end]]
-        return struct.pack(f"<{len(ids)}I", *reversed(ids))
+                    done += 1
+        ids = []
+        while done:
+            ids.append(last[done])
+            done -= sizes[last[done]]
+        return struct.pack(f"<{len(ids)}I", *ids[::-1])
 
     return encode_word
 
@@ -210,7 +225,7 @@ def _word_pattern(code_points: int) -> re.Pattern:
 
     letter, digit, space = map(members, (r"\p{L}", r"\p{N}", r"\s"))
     return re.compile(
-        f"'(?:s|t|re|ve|m|ll|d)| ?[{letter}]+| ?[{digit}]+| ?[^{space}{letter}{digit}]+"
+        f" ?+[{letter}]++|'(?:s|t|re|ve|m|ll|d)| ?+[^{space}{letter}{digit}]++| ?+[{digit}]++"
         f"|[{space}]+(?![^{space}])|[{space}]+"
     )
 

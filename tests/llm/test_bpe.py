@@ -46,6 +46,14 @@ def test_ids_equal_the_librarys_and_decode_to_the_text(spark, library, vocabular
         assert (row.n_tokens, row.text) == (len(row.token_ids), text)
 
 
+def test_forgetting_words_and_pairs_changes_no_id(spark, library, vocabulary, monkeypatch):
+    monkeypatch.setattr(bpe, "REMEMBERED_WORDS", 10)
+    monkeypatch.setattr(bpe, "REMEMBERED_PAIRS", 100)
+    text = prose(2, 1_000)
+    (row,) = bpe.encode(documents(spark, [(1, text)]), vocabulary).collect()
+    assert row.token_ids == library.encode(text, add_special_tokens=False).ids
+
+
 def test_packed_ids_of_repeated_rows_without_ids(spark, library, vocabulary):
     docs = with_clashing_columns(documents(spark, [(None, "héllo wörld")] * 2))
     result = bpe.decode(bpe.encode(docs, vocabulary, packed=True), vocabulary).collect()
