@@ -123,13 +123,15 @@ def _scan(texts: DataFrame, block: pa.Table, error_rate: float) -> DataFrame:
         if pattern
     ]
     pieces = ahocorasick.Automaton()
-    for number, (_, pattern, budget, _) in enumerate(items):
+    for number, (_, pattern, budget, halves) in enumerate(items):
         end = -1
-        for piece in _split(pattern, budget + 1):
+        for place, piece in enumerate(_split(pattern, budget + 1)):
             end += len(piece)
+            partner = 2 * (place ^ 1)
+            head, tail = halves[partner : partner + 2] or ("", "")
             if piece not in pieces:
                 pieces.add_word(piece, [])
-            pieces.get(piece).append((number, end))
+            pieces.get(piece).append((number, end, head, tail, len(piece + head + tail) + 1))
     pieces.make_automaton()
     if not items:
         return texts.sparkSession.createDataFrame([], _MATCH)
@@ -147,9 +149,8 @@ def _scan(texts: DataFrame, block: pa.Table, error_rate: float) -> DataFrame:
 
 def _search(text: str, items: list[tuple], pieces: ahocorasick.Automaton) -> Iterator[tuple]:
     """The id and least distance of each item that is within its budget somewhere in `text`."""
-    starts = {(number, at - end) for at, uses in pieces.iter(text) for number, end in uses}
     closest: dict[int, int] = {}
-    for number, start in starts:
+    for number, start in set(_starts(text, pieces)):
         _, pattern, budget, halves = items[number]
         if closest.get(number) == 0:
             continue
@@ -162,6 +163,20 @@ def _search(text: str, items: list[tuple], pieces: ahocorasick.Automaton) -> Ite
     return ((items[number][0], distance) for number, distance in closest.items())
 
 
+def _starts(text: str, pieces: ahocorasick.Automaton) -> Iterator[tuple[int, int]]:
+    """The number of each item with a piece in `text`, and where the item would start.
+
+    Neighbouring pieces are partners. A match has fewer edits than pieces, so either a piece without
+    a partner is intact, or two partners share one edit at most. Then one of them is intact, and
+    half of the other lies beside it. Hits without such a half need no closer look.
+    """
+    for at, uses in pieces.iter(text):
+        for number, end, head, tail, reach in uses:
+            beside = text[max(0, at - reach) : at + reach]
+            if head in beside or tail in beside:
+                yield number, at - end
+
+
 def _split(pattern: str, parts: int) -> list[str]:
     edges = (len(pattern) * part // parts for part in range(parts + 1))
     return [pattern[start:stop] for start, stop in pairwise(edges)]

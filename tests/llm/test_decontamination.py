@@ -1,3 +1,4 @@
+import itertools
 import random
 from collections import Counter
 
@@ -43,6 +44,15 @@ def test_equals_brute_force(spark, error_rate, block_chars):
         assert row.leaks == sorted(x for x in distances if x[0] <= error_rate * len(items[x[1]]))
 
 
+def test_no_way_of_spending_the_whole_budget_hides_an_item(spark):
+    # No letter comes twice, so no piece or half of one is found by chance.
+    chance, letters = random.Random(0), map(chr, itertools.count(0x4E00))
+    items = ["".join(itertools.islice(letters, size)) for size in (10, 20, 35, 40, 59)]
+    texts = [edited(item, len(item) // 10, chance) for item in items * 1_000]
+    docs = documents(spark, enumerate(texts))
+    assert drop_leaks(docs, benchmark(spark, enumerate(items))).collect() == []
+
+
 def test_odd_rows(spark):
     # The question is made up for the test.
     question = "Which river runs through the old town of Examplia?"
