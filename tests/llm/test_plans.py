@@ -11,7 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 from tokenizers import Tokenizer
 
-from bandwatch.llm import plans
+from bandwatch.llm import plans, toxicity
 from bandwatch.llm.definitions import definition
 from tests.comparing import assert_same_table
 from tests.llm.corpora import plain_words
@@ -80,3 +80,13 @@ def test_toxicity_on_held_out_labels(spark, sample_dir):
     caught = outcomes.count((1, 1))
     assert caught / (caught + outcomes.count((0, 1))) >= 0.9
     assert caught / (caught + outcomes.count((1, 0))) >= 0.85
+
+
+def test_a_few_hundred_labels_are_enough_to_learn_toxicity(spark, sample_dir):
+    larger_dir = str(Path(sample_dir).with_name("sf0.1"))
+    docs, labels = (plans.read_table(spark, larger_dir, name) for name in ("documents", "labels"))
+    unseen = docs.join(plans.read_table(spark, sample_dir, "documents"), "text", "anti")
+    scored = toxicity.score(unseen.join(labels, "doc_id"), plans.toxicity_model(spark, sample_dir))
+    judged = scored.selectExpr("toxic", "int(score >= 0.5) AS rejected")
+    rejected = dict(judged.groupBy("toxic").avg("rejected").collect())
+    assert rejected[1] >= 0.9 and rejected[0] <= 0.02
