@@ -17,6 +17,15 @@ def totals() -> list[Column]:
     return aggregates
 
 
+def addends() -> dict[str, Column]:
+    """What one reading adds to each of the `totals`."""
+    parts = {"n_readings": F.lit(1)}
+    for metric in METRICS:
+        parts[metric.total] = F.col(metric.name)
+        parts[metric.count] = F.isnotnull(metric.name).cast("int")
+    return parts
+
+
 def merged_totals() -> list[Column]:
     """Aggregates that combine rows of `totals`."""
     return [F.sum(name).alias(name) for name in TOTAL_COLUMNS]

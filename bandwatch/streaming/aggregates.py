@@ -6,17 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from bandwatch.functions.means import rounded_means, totals
+from bandwatch.functions.means import addends, merged_totals, rounded_means, totals
 from bandwatch.operators.windows import ALERT_WINDOWS, LATENESS_SECONDS, Sliding
 from bandwatch.sources.versioned_table import VersionedTable
+from bandwatch.streaming.bursts import bursts
 from bandwatch.streaming.runner import LIVE, REFRESH, start, start_table
-from bandwatch.streaming.state import (
-    CLOCK_LEAD,
-    fleet_state,
-    real_time,
-    session_state,
-    with_lateness,
-)
+from bandwatch.streaming.state import CLOCK_LEAD, fleet_state, keyed_state, real_time, with_lateness
 
 SESSION_GAP_SECONDS = 30
 
@@ -87,9 +82,9 @@ def streaming_sessions(
 ) -> DataFrame:
     """For each non-null `by`, the bursts of readings at most `gap` seconds apart, with means."""
     return (
-        with_lateness(readings.where(F.isnotnull(by)), lateness)
-        .groupBy(by, F.session_window("clock", f"{gap} seconds"))
-        .agg(*totals())
+        bursts(readings.where(F.isnotnull(by)), by, gap, addends(), lateness)
+        .groupBy(by, F.session_window("clock", F.col("reach")))
+        .agg(*merged_totals())
         .select(
             by,
             real_time("session_window.start").alias("session_start"),
@@ -104,5 +99,5 @@ def start_sessions(
     readings: DataFrame, table: str, checkpoint: str, trigger: str = LIVE
 ) -> StreamingQuery:
     """Append each session to `table` once its sensor has fallen quiet."""
-    settings = session_state(readings.sparkSession)
+    settings = keyed_state(readings.sparkSession)
     return start_table(streaming_sessions(readings), table, checkpoint, trigger, settings)

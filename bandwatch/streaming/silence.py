@@ -12,8 +12,9 @@ from pyspark.sql.streaming import StreamingQuery
 from bandwatch.functions.times import MINUTE, is_credible, plus_seconds
 from bandwatch.operators.register import with_building
 from bandwatch.sources.files import Files, read_folder, stream_folder
+from bandwatch.streaming.bursts import bursts
 from bandwatch.streaming.runner import LIVE, start_table
-from bandwatch.streaming.state import CLOCK_LEAD, real_time, session_state, with_lateness
+from bandwatch.streaming.state import CLOCK_LEAD, keyed_state, real_time
 
 _WATCHED = "building_id BIGINT, since TIMESTAMP"
 
@@ -36,21 +37,23 @@ def start_silence_alarms(
     `history` is as in `with_building`.
     """
     timed = readings.where(is_credible("event_time"))
-    heard = with_lateness(with_building(timed, sensors, f"{checkpoint}/register", history))
+    placed = with_building(timed, sensors, f"{checkpoint}/register", history)
+    heard = bursts(placed, "building_id", after, {"readings": F.lit(1)})
     # The start of a watch opens a session like a reading, but does not move the watermark.
     watches = _watches(sensors, since, f"{checkpoint}/watched")
-    signs = heard.select("building_id", "clock", F.lit(1).alias("readings")).union(
-        watches.select("building_id", plus_seconds("since", CLOCK_LEAD), F.lit(0))
+    reach = F.make_interval(secs=F.lit(after))
+    signs = heard.select("building_id", "clock", "reach", "readings").union(
+        watches.select("building_id", plus_seconds("since", CLOCK_LEAD), reach, F.lit(0))
     )
     alarm_at = real_time("session_window.end")
     last_heard = F.when(F.col("readings_before") > 0, plus_seconds(alarm_at, -after))
     alarms = (
-        signs.groupBy("building_id", F.session_window("clock", f"{after} seconds"))
+        signs.groupBy("building_id", F.session_window("clock", F.col("reach")))
         .agg(F.sum("readings").alias("readings_before"))
         .withColumns({"last_heard": last_heard, "alarm_at": alarm_at})
         .select("building_id", "last_heard", "alarm_at", "readings_before")
     )
-    return start_table(alarms, table, checkpoint, trigger, session_state(readings.sparkSession))
+    return start_table(alarms, table, checkpoint, trigger, keyed_state(readings.sparkSession))
 
 
 def _watches(sensors: DataFrame, since: int | None, folder: str) -> DataFrame:

@@ -80,12 +80,6 @@ def keyed_state(spark: SparkSession) -> dict[str, str]:
     return settings
 
 
-def session_state(spark: SparkSession) -> dict[str, str]:
-    """For sessions. Tasks merge their own rows first, so a busy key shuffles only a few."""
-    merging = "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition"
-    return keyed_state(spark) | {merging: "true"}
-
-
 def _shuffle_partitions(spark: SparkSession) -> int:
     """The session's number. State is never coalesced, so one machine defaults to its cores."""
     context = spark.sparkContext
