@@ -156,7 +156,7 @@ def watch(args: Namespace) -> None:
 
 def archive(args: Namespace) -> None:
     """Copy a site's sensor topic, byte for byte, into dated folders."""
-    follow(archives.start_archive(_sensor_records(args), args.table, args.checkpoint, args.trigger))
+    archives.run_archive(_sensor_records(args), args.table, args.checkpoint, args.trigger, follow)
 
 
 def compact(args: Namespace) -> None:

@@ -35,7 +35,7 @@ def _day_by_day(spark: SparkSession, data_dir: str, log: str = "sensor_records")
 def _archived_log(spark: SparkSession, data_dir: str) -> str:
     table, checkpoint = _table_and_checkpoint(spark, "archive")
     records = Dataset(spark, data_dir).stream("sensor_records")
-    finish(archive.start_archive(records, table, checkpoint, BACKLOG))
+    archive.run_archive(records, table, checkpoint, BACKLOG)
     return table
 
 

@@ -3,6 +3,7 @@
 An archive is a record folder, so any job can replay it after the broker has let the records go.
 """
 
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,18 +12,37 @@ from pyspark.sql.streaming import StreamingQuery
 
 from bandwatch.functions.times import utc_date
 from bandwatch.schemas import POSITION_COLUMNS, RECORDS
-from bandwatch.streaming.runner import LIVE, start
+from bandwatch.sources.files import BOUNDED_ROW_GROUPS, OPEN_FILES
+from bandwatch.streaming.runner import LIVE, finish, start
+from bandwatch.workspace import session_settings
 
 
 def start_archive(
     records: DataFrame, archive: str, checkpoint: str, trigger: str = LIVE
 ) -> StreamingQuery:
-    """Append every record of a stream to `archive`, repeated and unreadable ones included."""
+    """Append every record of a stream to `archive`, repeated and unreadable ones included.
+
+    Tasks sort their records by date unless the session has `OPEN_FILES` set, as in `run_archive`.
+    """
     dated = records.withColumn("arrival_date", utc_date("arrived_at"))
-    writer = dated.writeStream.format("parquet").partitionBy("arrival_date").option("path", archive)
+    writer = dated.writeStream.format("parquet").partitionBy("arrival_date")
+    writer = writer.options(path=archive, **BOUNDED_ROW_GROUPS)
     return start(records.sparkSession, writer, checkpoint, trigger)
 
 
+def run_archive(
+    records: DataFrame,
+    archive: str,
+    checkpoint: str,
+    trigger: str = LIVE,
+    wait: Callable[[StreamingQuery], None] = finish,
+) -> None:
+    """Start the archive and `wait` for its end. Each record goes straight to its date's file."""
+    # The file sink asks the caller's session at every batch, not the query's copy of it.
+    with session_settings(records.sparkSession, OPEN_FILES):
+        wait(start_archive(records, archive, checkpoint, trigger))
+
+
 def read_archive(spark: SparkSession, archive: str) -> DataFrame:
     return spark.read.schema(f"{RECORDS}, arrival_date DATE").parquet(archive)
 
