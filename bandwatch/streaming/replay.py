@@ -5,15 +5,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from bandwatch.functions.times import DAY, period_number
-from bandwatch.sources.files import Files, stream_folder
+from bandwatch.sources.files import BOUNDED_ROW_GROUPS, OPEN_FILES, Files, stream_folder
 from bandwatch.streaming.runner import catch_up
-from bandwatch.workspace import new_folder
+from bandwatch.workspace import new_folder, session_settings
 
 
 class Replay:
     """A copy of `rows`, cut into numbered deliveries that land in an inbox one at a time.
 
-    The copy is made in one pass on entering the context, and removed on leaving it.
+    The copy is made in one pass without a sort on entering the context, and removed on leaving it.
     """
 
     def __init__(self, rows: DataFrame, delivery: Column) -> None:
@@ -37,8 +37,10 @@ class Replay:
         return cls(readings, sum((F.when(second > cut, 1).otherwise(0) for cut in cuts), F.lit(0)))
 
     def __enter__(self) -> "Replay":
-        writer = self._rows.withColumn("delivery", self._delivery).write
-        writer.parquet(f"{self._folder}/waiting", partitionBy="delivery")
+        numbered = self._rows.withColumn("delivery", self._delivery)
+        writer = numbered.write.options(**BOUNDED_ROW_GROUPS)
+        with session_settings(numbered.sparkSession, OPEN_FILES):
+            writer.parquet(f"{self._folder}/waiting", partitionBy="delivery")
         names = self._files.names(f"{self._folder}/waiting")
         self._waiting = sorted(int(name.removeprefix("delivery=")) for name in names)
         if self._waiting:
