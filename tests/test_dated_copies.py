@@ -17,6 +17,7 @@ RECORD_COUNT = 101
 
 COPYING_PLANS = [
     "archive_sensor_records",
+    "incremental_hourly_rollup",
     "stream_latest_readings",
 ]
 
