@@ -18,6 +18,7 @@ RECORD_COUNT = 101
 COPYING_PLANS = [
     "archive_sensor_records",
     "incremental_hourly_rollup",
+    "repair_late_alerts",
     "stream_latest_readings",
 ]
 
