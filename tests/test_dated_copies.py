@@ -19,6 +19,7 @@ COPYING_PLANS = [
     "archive_sensor_records",
     "incremental_hourly_rollup",
     "repair_late_alerts",
+    "repair_late_windows",
     "stream_latest_readings",
 ]
 
