@@ -20,6 +20,7 @@ COPYING_PLANS = [
     "incremental_hourly_rollup",
     "repair_late_alerts",
     "repair_late_windows",
+    "stream_alerts_rule_reload",
     "stream_latest_readings",
 ]
 
