@@ -21,6 +21,7 @@ COPYING_PLANS = [
     "repair_late_alerts",
     "repair_late_windows",
     "stream_alerts_rule_reload",
+    "stream_late_data",
     "stream_latest_readings",
 ]
 
