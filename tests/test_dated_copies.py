@@ -23,6 +23,7 @@ COPYING_PLANS = [
     "stream_alerts_rule_reload",
     "stream_late_data",
     "stream_latest_readings",
+    "stream_readings_feed",
 ]
 
 
