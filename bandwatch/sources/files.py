@@ -9,7 +9,8 @@ from pyspark.sql.types import StructType
 
 # A partitioned write sorts all the rows of a task, unless the task may keep a file open for each
 # partition. This setting covers a month of dates; a task that meets more sorts what is left.
-OPEN_FILES = {"spark.sql.maxConcurrentOutputFileWriters": "32"}
+OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+OPEN_FILES = {OPEN_FILES_SETTING: "32"}
 # Each open file buffers a row group. With this writer option, all of them fit in 512 MiB.
 BOUNDED_ROW_GROUPS = {"parquet.block.size": str(16 * 2**20)}
 

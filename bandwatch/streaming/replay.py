@@ -1,11 +1,20 @@
 """Replaying a stored table to a streaming job piece by piece, as it would have arrived."""
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from bandwatch.functions.times import DAY, period_number
-from bandwatch.sources.files import BOUNDED_ROW_GROUPS, OPEN_FILES, Files, stream_folder
+from bandwatch.sources.files import (
+    BOUNDED_ROW_GROUPS,
+    OPEN_FILES,
+    OPEN_FILES_SETTING,
+    Files,
+    read_folder,
+    stream_folder,
+)
 from bandwatch.streaming.runner import catch_up
 from bandwatch.workspace import new_folder, session_settings
 
@@ -13,7 +22,8 @@ from bandwatch.workspace import new_folder, session_settings
 class Replay:
     """A copy of `rows`, cut into numbered deliveries that land in an inbox one at a time.
 
-    The copy is made in one pass without a sort on entering the context, and removed on leaving it.
+    The copy is made without a sort on entering the context, and removed on leaving it. A row is
+    written once for up to 31 deliveries, and once more for each further factor of 31.
     """
 
     def __init__(self, rows: DataFrame, delivery: Column) -> None:
@@ -34,13 +44,13 @@ class Replay:
         shares = [k / deliveries for k in range(1, deliveries)]
         second = F.unix_seconds("event_time")
         cuts = readings.agg(F.percentile_approx(second, shares, 100)).first()[0] or []
-        return cls(readings, sum((F.when(second > cut, 1).otherwise(0) for cut in cuts), F.lit(0)))
+        return cls(readings, _cuts_below(second, cuts))
 
     def __enter__(self) -> "Replay":
         numbered = self._rows.withColumn("delivery", self._delivery)
-        writer = numbered.write.options(**BOUNDED_ROW_GROUPS)
+        (numbers,) = numbered.agg(F.collect_set("delivery")).first()
         with session_settings(numbered.sparkSession, OPEN_FILES):
-            writer.parquet(f"{self._folder}/waiting", partitionBy="delivery")
+            self._deal(numbered, sorted(numbers))
         names = self._files.names(f"{self._folder}/waiting")
         self._waiting = sorted(int(name.removeprefix("delivery=")) for name in names)
         if self._waiting:
@@ -72,3 +82,30 @@ class Replay:
                 catch_up(query)
         finally:
             query.stop()
+
+    def _deal(self, numbered: DataFrame, numbers: list[int]) -> None:
+        """Write the deliveries `numbers`, by way of bundles if they are too many for one pass."""
+        spark = numbered.sparkSession
+        # A task turns to sorting as soon as it opens the last file that it is allowed.
+        fan_out = int(spark.conf.get(OPEN_FILES_SETTING)) - 1
+        if len(numbers) <= fan_out:
+            _append_by(numbered, "delivery", f"{self._folder}/waiting")
+            return
+        size = max(fan_out, math.ceil(len(numbers) / fan_out))
+        bundles = [numbers[k : k + size] for k in range(0, len(numbers), size)]
+        choice = _cuts_below(F.col("delivery"), [bundle[-1] for bundle in bundles[:-1]])
+        folder = f"{self._folder}/bundles-{numbers[0]}-{numbers[-1]}"
+        _append_by(numbered.withColumn("delivery_bundle", choice), "delivery_bundle", folder)
+        for k, bundle in enumerate(bundles):
+            path = f"{folder}/delivery_bundle={k}"
+            self._deal(read_folder(spark, path, numbered.schema), bundle)
+            self._files.discard(path)
+
+
+def _cuts_below(value: Column, cuts: list[int]) -> Column:
+    """How many of `cuts` are less than `value`."""
+    return sum((F.when(value > cut, 1).otherwise(0) for cut in cuts), F.lit(0))
+
+
+def _append_by(rows: DataFrame, column: str, folder: str) -> None:
+    rows.write.options(**BOUNDED_ROW_GROUPS).parquet(folder, mode="append", partitionBy=column)

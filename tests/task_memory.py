@@ -16,6 +16,8 @@ class Task(NamedTuple):
     rows_read: int
     rows_written: int
     peak_bytes: int
+    # Unlike `peak_bytes`, this includes the sort of a writer that has run out of open files.
+    granted_bytes: int
 
 
 @contextlib.contextmanager
@@ -45,4 +47,5 @@ def recorded_tasks(spark: SparkSession, folder: Path) -> Iterator[list[Task]]:
         if metrics := json.loads(line).get("Task Metrics"):
             read, written = metrics["Input Metrics"], metrics["Output Metrics"]
             peak = metrics["Peak Execution Memory"]
-            tasks.append(Task(read["Records Read"], written["Records Written"], peak))
+            granted = metrics["Peak On Heap Execution Memory"]
+            tasks.append(Task(read["Records Read"], written["Records Written"], peak, granted))
