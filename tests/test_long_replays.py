@@ -19,6 +19,7 @@ REPLAYING_PLANS = [
     "repair_late_alerts",
     "repair_late_windows",
     "stream_alerts_rule_reload",
+    "stream_late_data",
 ]
 
 
